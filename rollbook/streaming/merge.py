@@ -1,0 +1,28 @@
+"""Merging a micro-batch into a stored table at a cost that does not grow with its history."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.sources.revision import Revision
+
+
+def period_of(day: Column | str, unit: str) -> Column:
+    """The first day of the date's month, quarter or year, as text that names a segment."""
+    return F.coalesce(F.trunc(day, unit).cast("string"), F.lit("undated"))
+
+
+def merge_by_period(
+    revision: Revision, name: str, changes: DataFrame, period: Column, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Rewrite only the periods of a table in which ``changes`` has rows.
+
+    ``merge`` gets the stored rows of those periods and returns their replacement. Only the
+    names of the periods are fetched, and the calendar bounds their number.
+    """
+    touched = {row[0] for row in changes.select(period).distinct().collect()}
+    if touched:
+        revision.append_segments(name, merge(revision.take_segments(name, touched.__contains__)), period)
