@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from rollbook.schema import Field
 
 # The only accepted spellings. A cast alone would also take padding, '2024-1-5' or a bare year.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_SPELLINGS = {"date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "int": _INTEGER, "bigint": _INTEGER}
+_INTEGER = "[+-]?[0-9]+"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "date": _DATE, "timestamp_ntz": _DATE + " [0-9]{2}(:[0-9]{2}){2}"}
 
 
 def parse(text: Column, field: Field) -> Column:
     """The text as a value of the field's type; null if it is none."""
     if field.type == "string":
         return text
-    value = text.try_cast(field.type)
-    spelling = _SPELLINGS.get(field.type)
-    return F.when(text.rlike(spelling), value) if spelling else value
+    return F.when(text.rlike(rf"\A{_SPELLINGS[field.type]}\z"), text.try_cast(field.type))
 
 
 def size_of(text: Column | str, field: Field) -> Column:

@@ -6,7 +6,7 @@ row breaks, or into the list of all of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from rollbook.functions.text import fold, is_email, spelled_as
 from rollbook.functions.values import any_holds, first_label, parse, size_of
 from rollbook.plans.joins import lookup, with_match_flag
 from rollbook.schema import ATTENDANCE, COURSE, STUDENT, TABLES, Field, Table
-from rollbook.sources.changes import with_declared_types
+from rollbook.sources.changes import is_assigned, with_declared_types
 from rollbook.sources.database import Tables
 from rollbook.sources.records import without_nulls
 
@@ -36,10 +36,6 @@ RULES = (
 _FLAG_PREFIX = "breaks_"
 
 
-def _always(_column: str) -> Column:
-    return F.lit(True)
-
-
 def failed_checks(table: Table) -> dict[str, Column]:
     """The table's own checks on a typed row, each true where it fails. Missing values pass."""
     checks = {}
@@ -72,17 +68,24 @@ def key_columns(table: Table, columns: Sequence[str]) -> dict[str, Column]:
 
 def flag_values(rows: DataFrame, table: Table) -> DataFrame:
     """Flag the rules that a typed row can break on its own."""
-    return _flag(rows, _column_faults(table, _always) | _listed(failed_checks(table)))
+    missing = [F.isnull(field.name) for field in table.fields if field.required]
+    return _flag(rows, {"not_null": missing, "length": _overlong(table)} | _listed(failed_checks(table)))
 
 
-def flag_submitted_values(submitted: DataFrame, table: Table, is_set: Callable[[str], Column] = _always) -> DataFrame:
-    """Flag the rules that a row of text can break on its own, and give it its declared types.
+def flag_submitted_values(submitted: DataFrame, table: Table, is_update: Column | bool = False) -> DataFrame:
+    """Flag the rules that a request's text can break on its own, and give it its declared types.
 
-    ``is_set`` tells whether the row sets a column at all. An update need not set a required one.
+    An insert needs the required columns and any key that is not generated. An update only must
+    not set one of them to null.
     """
+    missing = [
+        F.isnull(field.name) & F.when(F.lit(is_update), is_assigned(field.name)).otherwise(not field.generated)
+        for field in table.fields
+        if field.required or field.name == table.key
+    ]
     mistyped = [is_mistyped(F.col(field.name), field) for field in table.fields if field.type != "string"]
-    typed = with_declared_types(_flag(submitted, _column_faults(table, is_set) | {"type": mistyped}), table)
-    return _flag(typed, _listed(failed_checks(table)))
+    flagged = _flag(submitted, {"not_null": missing, "length": _overlong(table), "type": mistyped})
+    return _flag(with_declared_types(flagged, table), _listed(failed_checks(table)))
 
 
 def flag_primary_key(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
@@ -145,11 +148,8 @@ def _with_clash_flag(rows: DataFrame, key: Mapping[str, Column], shared: DataFra
     return marked.drop(*key)
 
 
-def _column_faults(table: Table, is_set: Callable[[str], Column]) -> dict[str, list[Column]]:
-    return {
-        "not_null": [is_set(field.name) & F.isnull(field.name) for field in table.fields if field.required],
-        "length": [is_too_long(field.name, field) for field in table.fields if field.max_size],
-    }
+def _overlong(table: Table) -> list[Column]:
+    return [is_too_long(field.name, field) for field in table.fields if field.max_size]
 
 
 def _listed(faults: Mapping[str, Column]) -> dict[str, list[Column]]:

@@ -39,7 +39,7 @@ def insert_students_atomic(
     revision = Revision.of(spark, database, output)
     submitted = submitted_text(read_requests(spark, CHANGE_REQUESTS, requests, revision), STUDENT)
     flagged = flag_foreign_keys(flag_submitted_values(submitted, STUDENT), STUDENT, revision)
-    is_invalid = first_broken_rule(flagged).isNotNull() | F.isnull("student_id")
+    is_invalid = first_broken_rule(flagged).isNotNull()
     rows = materialize(flagged.select("statement_id", "request_seq", *STUDENT.columns, is_invalid.alias("invalid")))
 
     outcomes = revision.append("statement_outcomes", _decide_statements(rows, revision["student"]))
