@@ -59,4 +59,5 @@ def _add_job_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         elif default is False:
             command.add_argument(flag, action="store_true")
         else:
-            command.add_argument(flag, type=_READERS.get(type(default), str), default=default, help=f"default: {default}")
+            reader = _READERS.get(type(default), str)
+            command.add_argument(flag, type=reader, default=default, help=f"default: {default}")

@@ -47,8 +47,11 @@ def fold(text: Column | str) -> Column:
 
 def label_value(text: Column | str, values: Mapping[str, object]) -> Column:
     """The value of the ASCII label that ``text`` matches ignoring case and accents, else null."""
-    entries = [F.lit(item) for label, value in values.items() for item in (label.lower(), value)]
-    return F.try_element_at(F.create_map(*entries), fold(text))
+    results = F.lit(list(values.values()))
+    as_spelled = F.map_from_arrays(F.lit(list(values)), results)
+    folded = F.map_from_arrays(F.lit([label.lower() for label in values]), results)
+    # Nearly all texts are spelled exactly, and are spared the folding.
+    return F.coalesce(F.try_element_at(as_spelled, text), F.try_element_at(folded, fold(text)))
 
 
 def spelled_as(text: Column | str, labels: Iterable[str]) -> Column:

@@ -18,11 +18,11 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "date": _DATE, "timestamp_ntz": _DATE + " [0-9]{2}(:[0-9]{2}){2}"}
 
 
-def parse(text: Column, field: Field) -> Column:
-    """The text as a value of the field's type; null if it is none."""
-    if field.type == "string":
+def parse(text: Column, kind: str) -> Column:
+    """The text as a value of a declared type; null if it is none."""
+    if kind == "string":
         return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[field.type]}\z"), text.try_cast(field.type))
+    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
 
 
 def size_of(text: Column | str, field: Field) -> Column:

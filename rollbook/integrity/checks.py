@@ -7,17 +7,20 @@ and ``value`` (what is wrong), all as text. Clean tables give no rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grades import is_on_scale
-from rollbook.functions.values import any_holds, size_of
+from rollbook.functions.values import any_holds, holds, size_of
 from rollbook.integrity.rules import failed_checks, is_mistyped, is_too_long, key_columns, parent_keys, shared_keys
-from rollbook.plans.joins import lookup, union_all
+from rollbook.plans.concurrency import side_by_side
+from rollbook.plans.joins import lookup, narrowed, union_all
+from rollbook.plans.lineage import materialize
 from rollbook.schema import ATTENDANCE, COURSE, ENROLLMENT, INSERT, RECORD_TABLES, SEMESTER, UPDATE, Field, Table
-from rollbook.sources.changes import last_assignments
-from rollbook.sources.database import Source, open_tables
+from rollbook.sources.changes import each_assignment, is_last_assignment
+from rollbook.sources.database import Source, literal_table, open_tables
 from rollbook.sources.records import without_nulls
 
 # The rule that unreadable text breaks, by declared type. Timestamps are not checked.
@@ -61,9 +64,12 @@ def check_unique_composite(spark: SparkSession, database: Source) -> DataFrame:
     def violations(table: Table, rule: str, key: tuple[str, ...]) -> DataFrame:
         rows = without_nulls(tables[table.name], *key).select(table.key, *key)
         shared = rows.groupBy(*key).agg((F.min(table.key) < F.max(table.key)).alias("shared")).where("shared")
-        return _violations(lookup(rows, shared, key, "left_semi").distinct(), table, rule, _joined(*key))
+        shared = materialize(shared)
+        clashing = lookup(narrowed(rows, shared, key), shared, key, "left_semi")
+        return _violations(clashing.distinct(), table, rule, _joined(*key))
 
-    return union_all(violations(table, rule, key) for table, rule, key in _unique_keys() if len(key) > 1)
+    checks = [partial(violations, table, rule, key) for table, rule, key in _unique_keys() if len(key) > 1]
+    return union_all(side_by_side(spark, *checks))
 
 
 def check_not_null(spark: SparkSession, database: Source) -> DataFrame:
@@ -146,31 +152,25 @@ def check_types(spark: SparkSession, database: Source) -> DataFrame:
     The rule is ``date``, ``integer`` or ``length``. Nothing is trimmed first.
     """
     changes = open_tables(spark, database)["change_requests"].where(F.col("action_type").isin(INSERT, UPDATE))
-    target, value = F.concat_ws(".", "table_name", "column_name"), F.col("raw_value")
-    rules = [
-        F.when(target.isin(targets) & is_too_long(value, kind), "length")
-        if kind.max_size
-        else F.when(target.isin(targets) & is_mistyped(value, kind), _TYPE_RULES[kind.type])
-        for kind, targets in _columns_by_kind().items()
-    ]
+    declared = literal_table(
+        spark,
+        "table_name string, column_name string, type string, chars int, octets int",
+        [(table.name, f.name, f.type, f.chars, f.octets) for table in RECORD_TABLES for f in table.fields],
+    )
+    value = F.col("raw_value")
+    rule = F.when((F.char_length(value) > F.col("chars")) | (F.octet_length(value) > F.col("octets")), "length")
+    for kind, name in _TYPE_RULES.items():
+        rule = rule.when((F.col("type") == kind) & is_mistyped(value, kind), name)
+    # Few values fail, so only those are searched for a later assignment that overrules them.
+    counts = F.when(rule.isNotNull(), is_last_assignment())
     return (
-        last_assignments(changes, "request_seq", "table_name")
-        .select("request_seq", "table_name", "column_name", F.coalesce(*rules).alias("rule"), value.alias("value"))
-        .where("rule IS NOT NULL")
+        each_assignment(changes, "request_seq", "table_name")
+        .join(F.broadcast(declared), ["table_name", "column_name"])
+        .where(holds(counts))
+        .select("request_seq", "table_name", "column_name", rule.alias("rule"), value.alias("value"))
     )
 
 
-def _columns_by_kind() -> dict[Field, list[str]]:
-    """The checked columns as ``table.column``, grouped by type and length limit."""
-    columns: dict[Field, list[str]] = {}
-    for table in RECORD_TABLES:
-        for field in table.fields:
-            if field.max_size or field.type in _TYPE_RULES:
-                kind = Field("raw_value", field.type, field.chars, field.octets)
-                columns.setdefault(kind, []).append(f"{table.name}.{field.name}")
-    return columns
-
-
 def _unique_keys() -> list[tuple[Table, str, tuple[str, ...]]]:
     return [(table, rule, key) for table in RECORD_TABLES for rule, key in table.unique.items()]
 

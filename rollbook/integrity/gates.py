@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import email_error, is_email
 from rollbook.functions.values import any_holds
 from rollbook.operators.ordered import OrderedGroups, nearest
-from rollbook.plans.joins import lookup, union_all
+from rollbook.plans.joins import lookup, narrowed, union_all
 from rollbook.schema import DELETE, RECORD_TABLES, STUDENT, UPDATE, Table, children_of
 from rollbook.sources.changes import assigned, changes_key, changes_to, is_assigned
 from rollbook.sources.database import Source, open_tables
@@ -58,7 +58,7 @@ def restrict_delete(spark: SparkSession, database: Source) -> DataFrame:
         (F.col("table_name") == parent.name) & ((F.col("action_type") == DELETE) | changes_key(parent))
         for parent in parents
     )
-    requests = tables["change_requests"].where(removes_key).select("request_seq", "table_name", "action_type", "row_key")
+    requests = tables["change_requests"].where(removes_key)
 
     def uses(parent: Table, holder: Table, column: str) -> DataFrame:
         return tables[holder.name].selectExpr(
@@ -70,8 +70,9 @@ def restrict_delete(spark: SparkSession, database: Source) -> DataFrame:
     references = [uses(parent, child, field.name) for parent in parents for child, field in children_of(parent)]
     found = F.bool_or("is_parent")
     states = (
-        union_all(own_keys + references)
+        narrowed(union_all(own_keys + references), requests, target)
         .groupBy(target)
         .agg(found.alias("found"), (found & ~F.bool_and("is_parent")).alias("blocked"))
     )
-    return lookup(requests, states, target, "left").fillna(False, ["found", "blocked"])
+    judged = lookup(requests, states, target, "left").fillna(False, ["found", "blocked"])
+    return judged.select("request_seq", "table_name", "action_type", "row_key", "found", "blocked")

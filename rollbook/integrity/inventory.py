@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.plans.concurrency import side_by_side
 from rollbook.schema import RECORD_TABLES, Table
-from rollbook.sources.database import Database, Folder, SchemaMismatch
+from rollbook.sources.database import Database, Folder, SchemaMismatch, literal_table
 
 _PROFILE = "table_name string, column_name string, position int, data_type string, row_count bigint, null_count bigint"
 
@@ -39,7 +39,7 @@ def scan_table(spark: SparkSession, database: Folder) -> DataFrame:
         for table, counted in zip(RECORD_TABLES, counts)
         for position, field in enumerate(table.fields, start=1)
     ]
-    return spark.createDataFrame(profile, _PROFILE)
+    return literal_table(spark, _PROFILE, profile)
 
 
 def _verified_counts(tables: Database, table: Table) -> Row:

@@ -7,13 +7,16 @@ row breaks, or into the list of all of them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold, is_email, spelled_as
 from rollbook.functions.values import any_holds, first_label, parse, size_of
-from rollbook.plans.joins import lookup, with_match_flag
+from rollbook.plans.concurrency import side_by_side
+from rollbook.plans.joins import lookup, narrowed, with_match_flag
+from rollbook.plans.lineage import materialize
 from rollbook.schema import ATTENDANCE, COURSE, STUDENT, TABLES, Field, Table
 from rollbook.sources.changes import is_assigned, with_declared_types
 from rollbook.sources.database import Tables
@@ -56,9 +59,9 @@ def is_too_long(text: Column | str, field: Field) -> Column:
     return size_of(text, field) > field.max_size
 
 
-def is_mistyped(text: Column, field: Field) -> Column:
-    """Whether the text is present but no value of the field's type."""
-    return text.isNotNull() & parse(text, field).isNull()
+def is_mistyped(text: Column, kind: str) -> Column:
+    """Whether the text is present but no value of a declared type."""
+    return text.isNotNull() & parse(text, kind).isNull()
 
 
 def key_columns(table: Table, columns: Sequence[str]) -> dict[str, Column]:
@@ -83,34 +86,38 @@ def flag_submitted_values(submitted: DataFrame, table: Table, is_update: Column
         for field in table.fields
         if field.required or field.name == table.key
     ]
-    mistyped = [is_mistyped(F.col(field.name), field) for field in table.fields if field.type != "string"]
+    mistyped = [is_mistyped(F.col(field.name), field.type) for field in table.fields if field.type != "string"]
     flagged = _flag(submitted, {"not_null": missing, "length": _overlong(table), "type": mistyped})
     return _flag(with_declared_types(flagged, table), _listed(failed_checks(table)))
 
 
-def flag_primary_key(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
-    """Flag the rows whose primary key is null, or is held by another new row or a stored one."""
-    key = key_columns(table, [table.key])
-    rows = _with_clash_flag(rows, key, shared_keys(rows, key, stored), "_clash")
-    return _flag(rows, {"primary_key": [F.col("_clash"), F.isnull(table.key)]}).drop("_clash")
+def flag_keys(rows: DataFrame, table: Table, stored: DataFrame | None = None, numbered: bool = False) -> DataFrame:
+    """Flag the rows that share their primary key or a unique key with another new row or a stored one.
 
+    A null primary key is flagged too, unless the rows are ``numbered`` later. The shared keys are
+    stored first, so that Spark knows their size and shuffles the rows only if there are many.
+    """
+    keys = {f"_clash_{rule}": key_columns(table, columns) for rule, columns in table.unique.items()}
+    faults = {"unique": [F.col(flag) for flag in keys]}
+    if not numbered:
+        keys["_clash"] = key_columns(table, [table.key])
+        faults["primary_key"] = [F.col("_clash"), F.isnull(table.key)]
 
-def flag_unique_keys(rows: DataFrame, table: Table, among: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Flag the rows that share any other key with a new row or a stored one.
+    counts = [partial(materialize, shared_keys(rows, key, stored)) for key in keys.values()]
+    for (flag, key), shared in zip(keys.items(), side_by_side(rows.sparkSession, *counts)):
+        rows = lookup(rows.withColumns(key), shared.withColumn(flag, F.lit(True)), key, "left").drop(*key)
+    return _flag(rows, faults).drop(*keys)
 
-    ``among`` is the new rows before any join, which are cheaper to count keys in.
-    """
-    flags = {f"_clash_{rule}": key_columns(table, columns) for rule, columns in table.unique.items()}
-    for flag, key in flags.items():
-        rows = _with_clash_flag(rows, key, shared_keys(among, key, stored), flag)
-    return _flag(rows, {"unique": map(F.col, flags)}).drop(*flags)
 
+def flag_foreign_keys(rows: DataFrame, table: Table, parents: Tables, among: DataFrame | None = None) -> DataFrame:
+    """Flag the rows that name a parent which ``parents`` lacks.
 
-def flag_foreign_keys(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Flag the rows that name a parent which ``parents`` lacks."""
+    If the new rows are few, pass them as ``among`` too, and most other parents are never shuffled.
+    """
     flags = {f"_known_{field.name}": field for field in table.references}
     for flag, field in flags.items():
-        rows = with_match_flag(rows, parent_keys(field, parents), field.name, flag)
+        keys = parent_keys(field, parents)
+        rows = with_match_flag(rows, keys if among is None else narrowed(keys, among, field.name), field.name, flag)
     orphaned = [F.isnotnull(field.name) & ~F.col(flag) for flag, field in flags.items()]
     return _flag(rows, {"foreign_key": orphaned}).drop(*flags)
 
@@ -121,14 +128,14 @@ def parent_keys(reference: Field, tables: Tables) -> DataFrame:
 
 
 def shared_keys(rows: DataFrame, key: Mapping[str, Column], stored: DataFrame | None = None) -> DataFrame:
-    """The values of ``key`` that a row shares with another row, or with a stored one.
+    """Values of ``key`` that are held twice, including all that a row shares with another or a stored one.
 
     Keys holding a null never clash. They are counted, not windowed, so a key on a great many
     rows shrinks before the shuffle.
     """
     holders = without_nulls(rows.withColumns(key).select(*key), *key)
     if stored is not None:
-        holders = holders.union(lookup(stored.withColumns(key).select(*key), holders.distinct(), key, "left_semi"))
+        holders = holders.union(narrowed(stored.withColumns(key).select(*key), holders, key))
     return holders.groupBy(*key).count().where("count > 1").drop("count")
 
 
@@ -143,11 +150,6 @@ def broken_rules(flagged: DataFrame) -> Column:
     return F.array_remove(F.array(*labels), "")
 
 
-def _with_clash_flag(rows: DataFrame, key: Mapping[str, Column], shared: DataFrame, flag: str) -> DataFrame:
-    marked = lookup(rows.withColumns(key), shared.withColumn(flag, F.lit(True)), key, "left")
-    return marked.drop(*key)
-
-
 def _overlong(table: Table) -> list[Column]:
     return [is_too_long(field.name, field) for field in table.fields if field.max_size]
 

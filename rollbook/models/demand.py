@@ -46,7 +46,8 @@ def forecast_offering_size(spark: SparkSession, database: Source, year: int = 20
     forecasts = offerings.where(F.col("year") == year).withColumn("predicted", F.lit(float(overall)))
     for group in _PEERS:
         peers = past.groupBy(*group).agg(median.alias("median"), F.count("*").alias("peers"))
-        pulled = (F.col("peers") * F.col("median") + _PRIOR_WEIGHT * F.col("predicted")) / (F.col("peers") + _PRIOR_WEIGHT)
+        pull = F.col("peers") / (F.col("peers") + _PRIOR_WEIGHT)
+        pulled = pull * F.col("median") + (1 - pull) * F.col("predicted")
         forecasts = lookup(forecasts, peers, group, "left").withColumn("predicted", F.coalesce(pulled, "predicted"))
         forecasts = forecasts.drop("median", "peers")
     return forecasts.select("offering_id", "actual", "predicted")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.grades import grade_tenths, scale_grade
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import materialize
-from rollbook.sources.database import Folder, Source, Tables, open_tables
+from rollbook.sources.database import Folder, Source, Tables, literal_table, open_tables
 from rollbook.sources.records import counting_marks, distinct_enrollments, mark_totals, offerings_with
 from rollbook.sources.revision import Revision
 
@@ -46,7 +46,7 @@ def predict_course_failure(
     examples = materialize(_examples(open_tables(spark, database)))
     weights = _fit(examples.where((F.col("start_date") < since) & F.isnotnull("label")))
     revision = Revision(spark, output)
-    revision.replace(MODEL, spark.range(1, numPartitions=1).select([F.lit(w).alias(name) for name, w in weights.items()]))
+    revision.replace(MODEL, literal_table(spark, ", ".join(f"{name} double" for name in weights), [weights.values()]))
     revision.publish()
     return _scored(examples, weights, since)
 
@@ -72,9 +72,9 @@ def _examples(tables: Tables) -> DataFrame:
         .where(F.col("attendance_date") < F.date_add("start_date", _EARLY_DAYS))
     )
     with_marks = enrollments.join(mark_totals(early_marks, "enrollment_id"), "enrollment_id", "left")
-    return lookup(with_marks, _past_results(enrollments), ["student_id", "start_date"], "left").selectExpr(
-        "enrollment_id", "start_date", "label", *(f"coalesce({value}, 0) AS {name}" for name, value in _FEATURES.items())
-    )
+    with_past = lookup(with_marks, _past_results(enrollments), ["student_id", "start_date"], "left")
+    features = (f"coalesce({value}, 0) AS {name}" for name, value in _FEATURES.items())
+    return with_past.selectExpr("enrollment_id", "start_date", "label", *features)
 
 
 def _past_results(enrollments: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def recommend_courses(
         members = _join_groups(history, _home_groups(_group_courses(history, members, courses)))
 
     group_courses = materialize(_group_courses(history, members, courses))
-    candidates = _candidates(members, group_courses, courses, limit).join(history, ["student_id", "course_id"], "left_anti")
+    candidates = _candidates(members, group_courses, courses, limit).join(history, history.columns, "left_anti")
     best_first = Window.partitionBy("student_id").orderBy(F.desc("score"), "course_id")
     ranked = candidates.select("student_id", F.row_number().over(best_first).alias("position"), "course_id", "score")
     return ranked.where(F.col("position") <= limit)
@@ -55,12 +55,13 @@ def recommend_courses(
 
 def _join_groups(history: DataFrame, votes: DataFrame) -> DataFrame:
     """Put each student in the ``peer_group`` for which their courses vote with most ``strength``."""
+    winner = F.max(F.struct("votes", "peer_group"))["peer_group"]
     members = (
         lookup(history, votes, "course_id")
         .groupBy("student_id", "peer_group")
         .agg(F.sum((F.col("strength") * _VOTE_SCALE).cast("decimal(20)")).alias("votes"), F.count("*").alias("courses"))
         .groupBy("student_id")
-        .agg(F.max(F.struct("votes", "peer_group"))["peer_group"].alias("peer_group"), F.sum("courses").alias("courses"))
+        .agg(winner.alias("peer_group"), F.sum("courses").alias("courses"))
     )
     members = materialize(members)
     return lookup(members, members.groupBy("peer_group").agg(F.count("*").alias("peers")), "peer_group")

@@ -10,28 +10,32 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import OrderedGroups
+from rollbook.operators.ordered import OrderedGroups, total
 from rollbook.plans.joins import lookup, union_all
 from rollbook.plans.lineage import materialize
 
+_ENDS = ("one", "other")
 
-def color_greedily(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` that has an edge its ``degree`` and a ``color`` from 1.
 
-    ``edges`` holds each edge once, as ``one`` and ``other``, with a ``region`` that both ends
-    lie in. Nodes take turns by falling degree, and each takes the lowest color that no earlier
-    neighbor has. The result does not depend on how the work is split.
+def color_greedily(edges: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Give every ``node`` its ``degree`` and a ``color`` from 1, the lowest that no earlier neighbor has.
 
-    A node waits only for neighbors of at least its own degree, so a hub waits for few. A large
-    region is cut into slices of turns. In each pass every slice colors the nodes whose earlier
-    neighbors are known, which finishes at least the first slice that is left.
+    The nodes of the cliques come first, and the others follow by falling degree, so a hub waits
+    for few. A large region is cut into slices of turns. In each pass every slice colors the nodes
+    whose earlier neighbors are known, which finishes at least the first slice that is left. The
+    result does not depend on how the work is split.
+
+    Args:
+        edges: Each edge once, as ``one`` and ``other``, with a ``region`` that both ends lie in.
+        cliques: ``region`` and ``node``. A region's nodes here are all neighbors of each other,
+            whether or not ``edges`` says so. It is read more than once.
     """
-    edges = materialize(edges)
-    ends = edges.select("region", F.explode(F.array("one", "other")).alias("node"))
-    degrees = materialize(ends.groupBy("region", "node").agg(F.count("*").alias("degree")))
+    cliques = materialize(_numbered(cliques))
+    edges = materialize(_not_within(cliques, edges))
+    degrees = materialize(_degrees(edges, cliques))
 
     turns = OrderedGroups.of(materialize(_waits(edges, degrees)), "region", ["rank", "shuffle", "node"])
-    colored = []
+    colored = [cliques.select("node", "color")]
     while True:
         colors = materialize(turns.walk(_color_ready_nodes, "node string, color int"))
         colored.append(colors)
@@ -40,22 +44,49 @@ def color_greedily(edges: DataFrame) -> DataFrame:
         turns = _still_waiting(turns, colors)
         if turns.rows.isEmpty():
             break
-    return degrees.join(union_all(colored), "node").select("node", "degree", "color")
+    return degrees.select("node", "degree").join(union_all(colored), "node")
+
+
+def _numbered(cliques: DataFrame) -> DataFrame:
+    """The nodes of each clique with the colors from 1 up, and their ``degree`` within it."""
+    every_node = total(F.lit(1))
+    ranked = OrderedGroups.of(cliques, "region", "node").with_preceding(before=every_node)
+    return ranked.with_following(after=every_node).rows.selectExpr(
+        "region", "node", "int(before + 1) AS color", "before + after AS degree"
+    )
+
+
+def _not_within(cliques: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges with an end outside the cliques, and the color ``taken`` by an end inside."""
+    for end in _ENDS:
+        edges = lookup(edges, cliques.selectExpr(f"node AS {end}", f"color AS {end}_color"), end, "left")
+    outside = edges.where("one_color IS NULL OR other_color IS NULL")
+    return outside.select("region", *_ENDS, F.coalesce("one_color", "other_color").alias("taken"))
+
+
+def _degrees(edges: DataFrame, cliques: DataFrame) -> DataFrame:
+    ends = edges.select("region", F.explode(F.array(*_ENDS)).alias("node"), F.lit(1).alias("degree"))
+    return (
+        union_all([ends, cliques])
+        .groupBy("region", "node")
+        .agg(F.sum("degree").alias("degree"), F.max("color").isNull().alias("uncolored"))
+    )
 
 
 def _waits(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """A row for each node, and one more for each earlier ``neighbor`` that it must wait for."""
+    """A row for each uncolored node, and one more for each earlier ``neighbor`` that it must wait for."""
     # Ties are shuffled, or a path numbered in order would be one long chain of waiting.
-    turn = F.struct((-F.col("degree")).alias("rank"), F.hash("node").alias("shuffle"), "node")
-    for end in ("one", "other"):
+    turn = F.struct("uncolored", (-F.col("degree")).alias("rank"), F.hash("node").alias("shuffle"), "node")
+    for end in _ENDS:
         edges = lookup(edges, degrees.select(F.col("node").alias(end), turn.alias(f"{end}_turn")), end)
     waits = edges.select(
         "region",
         F.greatest("one_turn", "other_turn").alias("turn"),
         F.least("one_turn", "other_turn")["node"].alias("neighbor"),
+        "taken",
     )
-    rows = union_all([waits, degrees.select("region", turn.alias("turn"))])
-    return rows.select("region", "turn.*", "neighbor", F.when(F.isnull("neighbor"), 0).alias("taken"))
+    own_rows = degrees.where("uncolored").select("region", turn.alias("turn"), F.lit(0).alias("taken"))
+    return union_all([waits, own_rows]).select("region", "turn.rank", "turn.shuffle", "turn.node", "neighbor", "taken")
 
 
 def _still_waiting(turns: OrderedGroups, colors: DataFrame) -> OrderedGroups:

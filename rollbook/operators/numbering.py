@@ -7,17 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.lineage import materialize
 
 
-def next_id(stored: DataFrame, column: str) -> int:
-    """One above the largest stored id, or 1 if there is none."""
-    largest = stored.agg(F.max(column)).first()[0]
-    return 1 if largest is None else largest + 1
+def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: DataFrame) -> DataFrame:
+    """Add ``column``, counting up in ascending ``order`` with nulls first.
 
-
-def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], start: int = 1) -> DataFrame:
-    """Add ``column``, counting up from ``start`` in ascending ``order`` with nulls first.
+    The ids start one above the largest in ``after``, which has a single column, or at 1.
 
     A distributed sort numbers the rows within each of its partitions, and only the partition
     sizes are fetched to shift those numbers. The sorted rows are stored first, because a
@@ -25,12 +22,17 @@ def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], start: i
     ids do not depend on how the input is ordered or split.
     """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order).withColumns(places))
+    placed, (largest,) = side_by_side(
+        rows.sparkSession,
+        lambda: materialize(rows.orderBy(*order).withColumns(places)),
+        after.agg(F.max(*after.columns)).first,
+    )
     partitions = placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect()
 
+    next_id = (largest or 0) + 1
     shifts = [0] * (1 + max((partition for partition, _, _ in partitions), default=0))
     for partition, first_place, size in sorted(partitions):
-        shifts[partition] = start - first_place
-        start += size
+        shifts[partition] = next_id - first_place
+        next_id += size
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_partition]")
     return placed.withColumn(column, F.col("_place") + shift).drop(*places)

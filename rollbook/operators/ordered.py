@@ -72,22 +72,25 @@ class OrderedGroups:
     is_split: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Keys, order: Keys) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Keys, order: Keys, sized_like: DataFrame | None = None) -> OrderedGroups:
         """Find the crowded groups from a sample and slice them. Rows that tie share a slice.
 
-        ``rows`` is read more than once, so it should be a scan or a materialized result.
+        ``rows`` is read more than once, so it should be a scan or a materialized result. If it is
+        costly, pass ``sized_like``: a scan with groups at least as large, to be sampled instead.
         """
         keys, order, spark = key_list(keys), key_list(order), rows.sparkSession
-        whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
-        crowded = _crowded_groups(rows, keys)
+        no_slice = F.lit(None).cast("int")
+        crowded = _crowded_groups(rows if sized_like is None else sized_like, keys)
         if not crowded:
-            return cls(whole, keys, order, is_split=False)
+            return cls(rows.withColumn(SLICE, no_slice), keys, order, is_split=False)
 
+        if sized_like is not None:
+            rows = materialize(rows)
         is_crowded = F.xxhash64(*keys).isin(list(crowded))
         slices = min(2 * math.ceil(sum(crowded.values()) / group_rows(spark)), shuffle_partitions(spark))
         ranged = rows.where(is_crowded).repartitionByRange(slices, *keys, *order)
         sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-        return cls(whole.where(~is_crowded).unionByName(sliced), keys, order, is_split=True)
+        return cls(rows.where(~is_crowded).withColumn(SLICE, no_slice).unionByName(sliced), keys, order, is_split=True)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Filter the rows or add columns, leaving keys, order and slices as they are."""

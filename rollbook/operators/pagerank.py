@@ -1,62 +1,99 @@
-"""Weighted PageRank as a chain of joins and sums."""
+"""Weighted PageRank as a chain of joins and sums.
+
+Links are given as *routes*. A route is a sequence of hops, each a table of ``source``, ``target``
+and a whole-number ``weight``. It links the nodes at its two ends by the product of the weights,
+summed over all ways through it. A table of plain links is a route of one hop. Longer routes let
+"each of these nodes links to each of those" be stated in as many rows as there are nodes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.plans.joins import lookup, union_all, with_match_flag
+from rollbook.plans.joins import lookup, union_all
 from rollbook.plans.lineage import materialize
 
-_STEPS_PER_PLAN = 10
+Route = Sequence[DataFrame]
 
+# The place of the extra node that holds the total score of the dead ends.
+_POOL = -1
 
-def pagerank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each ``node`` with its ``score`` after exactly ``steps`` steps from an even start.
+_STEPS_PER_PLAN = 5
 
-    ``nodes`` has one column of distinct strings, and ``links`` has ``source``, ``target`` and a
-    positive ``weight``. A dead end, which has no link out, passes its score to all nodes evenly.
 
-    The dead ends' total is carried by one extra node, the pool. A step is then a single join
-    and sum with nothing to fetch in between, so many steps run as one plan that shuffles the
-    links once.
+def pagerank(nodes: DataFrame, routes: Sequence[Route], steps: int, damping: float) -> DataFrame:
+    """Each ``node`` with its ``score`` after exactly ``steps`` steps from an even start.
+
+    ``nodes`` has one column of distinct values. The first route must have a single hop, and all
+    hops are read more than once. A dead end, which has no link out, passes its score to all nodes
+    evenly. Their total travels in one extra node, the pool, so nothing has to be fetched between
+    steps, and several steps run as one plan that shuffles the links once.
     """
-    links = materialize(links)
-    sources = links.select(F.col("source").alias("node"))
-    nodes = materialize(with_match_flag(nodes.toDF("node"), sources, "node", "leads_on"))
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(~F.col("leads_on"))).first()
+    nodes = materialize(_with_out_weight(nodes.toDF("node"), routes))
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    # The pool is the one row whose node is null; wrapping it in a struct lets it be a join key.
-    even_share = F.when(F.isnull("place.node"), dead_ends).otherwise(1) / size
-    pool = nodes.sparkSession.range(1).select(F.lit(None).cast("string").alias("node"))
-    places = nodes.select("node").union(pool).select(F.struct("node").alias("place"))
-    from_pool = places.select(
-        F.struct(F.lit(None).cast("string").alias("node")).alias("origin"), "place", even_share.alias("share")
-    )
-    flows = materialize(union_all([_link_flows(nodes, links), from_pool]))
+    even_share = F.when(F.col("node") == _POOL, dead_ends).otherwise(1) / size
+    pool = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    scores = nodes.select("place").union(pool).toDF("node").withColumn("amount", even_share)
+    from_pool = scores.selectExpr(f"{_POOL}L AS source", "node AS target", "amount AS weight")
 
-    scores = places.withColumn("score", even_share)
+    (direct,), *relayed = (_as_shares(route, nodes) for route in routes)
+    flows = [[materialize(hop) for hop in route] for route in [[direct.unionByName(from_pool)], *relayed]]
     for step in range(1, steps + 1):
-        received = F.sum(F.col("share") * F.col("score"))
-        scores = (
-            lookup(flows, scores.toDF("origin", "score"), "origin")
-            .groupBy("place")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-        if step % _STEPS_PER_PLAN == 0:
+        scores = _follow(flows, scores).withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
+        # Several routes each read the scores, which would double the plan with every step.
+        if relayed or step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores.select("place.node", "score").where("node IS NOT NULL")
-
-
-def _link_flows(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The share of its score that each node sends to each other, and to the pool."""
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    known = lookup(lookup(links, totals, "source"), nodes.withColumnRenamed("node", "target"), "target")
-    targets = F.when(F.col("leads_on"), F.array("target")).otherwise(F.array("target", F.lit(None)))
-    return known.withColumn("node", F.explode(targets)).select(
-        F.struct(F.col("source").alias("node")).alias("origin"),
-        F.struct("node").alias("place"),
-        (F.col("weight") / F.col("total")).alias("share"),
+    return nodes.join(scores.toDF("place", "score"), "place").select("node", "score")
+
+
+def _with_out_weight(nodes: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Add the total weight of each node's links, and a number, its ``place``, that is cheap to join on."""
+    backwards = [
+        [hop.selectExpr("target AS source", "source AS target", "weight") for hop in reversed(route)]
+        for route in routes
+    ]
+    return nodes.join(_follow(backwards, nodes.withColumn("amount", F.lit(1))), "node", "left").select(
+        "node", F.monotonically_increasing_id().alias("place"), F.coalesce("amount", F.lit(0)).alias("out_weight")
     )
+
+
+def _as_shares(route: Route, nodes: DataFrame) -> Route:
+    """The route between places, weighted by the share of its score that the first node sends along it.
+
+    Whatever reaches a dead end also reaches the pool.
+    """
+    hops = list(route)
+    senders = nodes.where("out_weight > 0").withColumnRenamed("node", "source")
+    hops[0] = lookup(hops[0], senders, "source").selectExpr(
+        "place AS source", "target", "weight / out_weight AS weight"
+    )
+    reached = F.when(F.col("out_weight") > 0, F.array("place")).otherwise(F.array("place", F.lit(_POOL)))
+    hops[-1] = lookup(hops[-1], nodes.withColumnRenamed("node", "target"), "target").select(
+        "source", F.explode(reached).alias("target"), "weight"
+    )
+    return hops
+
+
+def _follow(routes: Sequence[Route], amounts: DataFrame) -> DataFrame:
+    """The ``amount`` that each ``node`` receives when every node sends its own along all routes."""
+
+    def sent(hop: DataFrame, held: DataFrame) -> DataFrame:
+        carrying = lookup(hop, held.withColumnRenamed("node", "source"), "source")
+        return carrying.selectExpr("target AS node", "weight * amount AS amount")
+
+    def summed(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy("node").agg(F.sum("amount").alias("amount"))
+
+    delivered = []
+    for *relays, last in routes:
+        held = amounts
+        for hop in relays:
+            held = summed(sent(hop, held))
+        delivered.append(sent(last, held))
+    return summed(union_all(delivered))

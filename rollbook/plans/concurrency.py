@@ -1,9 +1,10 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs at once, so that a small one does not leave the cluster idle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,12 +13,14 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run the actions at once, so that a small job does not leave the cluster idle.
-
-    They keep the caller's job group. All of them end before the first failure is raised.
-    """
-    inherit = inheritable_thread_target(spark)
+@contextmanager
+def in_background(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
+    """Start the actions in the caller's job group. The block ends only when all of them have."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
-    return [action.result() for action in running]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run the actions at once and return their results. All end before the first failure is raised."""
+    with in_background(spark, *actions) as running:
+        return [action.result() for action in running]

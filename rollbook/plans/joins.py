@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side only after checking its size.
+The only broadcast that they force is a filter of fixed size. Spark broadcasts any other side
+only after checking how large it is.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from rollbook.plans.sizing import shuffle_partitions, tile_rows
 
 Keys = str | Iterable[str]
 
+# A key filter has at most this many words of 64 bits. It lets 3% of the unwanted rows through
+# at eight million keys, and gradually stops helping beyond that.
+_FILTER_WORDS = 2**20
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -31,11 +36,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 
     Adaptive execution spreads an oversized join partition over many tasks, but only if the join
     shares its shuffle with no other operator. A ``distinct`` or ``groupBy`` on the same key
-    just before or after it silently turns that off. Joining on an expression that merely equals
-    the key gives the join a shuffle of its own, and costs nothing when a side is broadcast.
+    just before or after it silently turns that off. Joining on expressions that merely equal
+    the key gives the join a shuffle of its own, and costs nothing when a side is broadcast. The
+    two sides use different ones, so that ``table`` may itself be a lookup on the same key.
     """
     renamed = {key: f"_looked_up_{key}" for key in key_list(on)}
-    same_key = " AND ".join(f"nvl({own}, {own}) = nvl({other}, {other})" for own, other in renamed.items())
+    same_key = " AND ".join(f"least({own}, {own}) = greatest({other}, {other})" for own, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
@@ -45,6 +51,21 @@ def with_match_flag(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> D
     return lookup(rows, known, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """All rows whose key is in ``wanted`` and a few others, found without shuffling ``rows``.
+
+    This goes before an exact join or aggregate when a few requests meet a large table. A semi
+    join would shuffle the table whenever Spark cannot tell in advance that the keys are few. Here
+    they are folded into a Bloom filter, whose size is bounded however many there are. The key must
+    have the same types on both sides.
+    """
+    digest = f"xxhash64({', '.join(key_list(on))})"
+    word = f"({digest} & {_FILTER_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.pagerank import pagerank
+from rollbook.operators.pagerank import Route, pagerank
 from rollbook.plans.joins import lookup, tiled_join
 from rollbook.plans.lineage import materialize
+from rollbook.plans.sizing import tile_rows
 from rollbook.sources.database import Source, Tables, open_tables
 from rollbook.sources.records import offerings_with, without_nulls
 
@@ -45,21 +46,69 @@ def course_pathway_rank(spark: SparkSession, database: Source, steps: int = 20,
     """Courses scored by how central they are in students' paths from one semester to the next.
 
     A course links to each other course that a student took in their next semester, weighted by
-    the number of such students. The score is the course's PageRank; scores sum to 1.
+    the number of different students who did. The score is the course's PageRank; scores sum to 1.
+
+    The links of an ordinary student are listed one by one. Those of a catch-all id, which may
+    hold every course of a semester, are stated between bundles of courses instead.
     """
     taken = _courses_taken(open_tables(spark, database), "start_date", "course_id")
-    next_term = F.lead("start_date").over(Window.partitionBy("student_id").orderBy("start_date"))
-    terms = taken.select("student_id", "start_date").distinct().withColumn("next_date", next_term)
+    # These windows have one row per semester start, so the calendar bounds them.
+    student = Window.partitionBy("student_id")
+    terms = taken.groupBy("student_id", "start_date").agg(
+        F.row_number().over(student.orderBy("start_date")).alias("term"),
+        (F.max(F.count("*")).over(student) > tile_rows(spark)).alias("is_catch_all"),
+    )
+    paths = materialize(lookup(taken, terms, ["student_id", "start_date"]))
+
+    links, relayed = _listed_links(paths.where("NOT is_catch_all")), []
+    if not paths.where("is_catch_all").isEmpty():
+        route, self_links = _bundled_links(paths.where("is_catch_all"))
+        links, relayed = links.union(self_links), [route]
+    courses = taken.select("course_id").distinct()
+    return pagerank(courses, [[materialize(links)], *relayed], steps, damping).toDF("course_id", "score")
+
+
+def _consecutive_terms(paths: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The column as ``source`` and as ``target``, keyed so that a student's term meets their next."""
+    return (
+        paths.selectExpr("student_id", "term + 1 AS term", f"{column} AS source"),
+        paths.selectExpr("student_id", "term", f"{column} AS target"),
+    )
 
-    leaving = lookup(taken, without_nulls(terms, "next_date"), ["student_id", "start_date"])
-    sources = leaving.select("student_id", F.col("next_date").alias("term"), F.col("course_id").alias("source"))
-    links = (
-        tiled_join(materialize(sources), taken.toDF("student_id", "term", "target"), ["student_id", "term"])
+
+def _listed_links(paths: DataFrame) -> DataFrame:
+    """The weighted links of students whose terms are all small enough to pair."""
+    leaving, arriving = _consecutive_terms(paths, "course_id")
+    return (
+        leaving.join(arriving, ["student_id", "term"])
         .where("source != target")
         .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count_distinct("student_id").alias("weight"))
     )
-    return pagerank(taken.select("course_id").distinct(), links, steps, damping).toDF("course_id", "score")
+
+
+def _bundled_links(paths: DataFrame) -> tuple[Route, DataFrame]:
+    """The links as a route through bundles, and the links of weight -1 that cancel its loops.
+
+    A bundle is the courses that one student took in exactly the same terms, so the calendar
+    bounds their number. If a term of one bundle comes just before a term of another, the student
+    links every course of the first to every course of the second, once.
+    """
+    key = ["student_id", "terms"]
+    courses = paths.groupBy("student_id", "course_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    bundles = materialize(courses.select(key).distinct().withColumn("bundle", F.monotonically_increasing_id()))
+    members = materialize(lookup(courses, bundles, key))
+
+    leaving, arriving = _consecutive_terms(bundles.withColumn("term", F.explode("terms")), "bundle")
+    crossings = tiled_join(leaving, arriving, ["student_id", "term"]).select("source", "target").distinct()
+    crossings = materialize(crossings.withColumn("weight", F.lit(1)))
+    route = [
+        members.selectExpr("course_id AS source", "bundle AS target", "1 AS weight"),
+        crossings,
+        members.selectExpr("bundle AS source", "course_id AS target", "1 AS weight"),
+    ]
+    looping = lookup(members, crossings.where("source = target").selectExpr("source AS bundle"), "bundle")
+    return route, looping.selectExpr("course_id AS source", "course_id AS target", "-1 AS weight")
 
 
 def _courses_taken(tables: Tables, *columns: str) -> DataFrame:

@@ -59,7 +59,8 @@ def approx_attending_students(spark: SparkSession, database: Source) -> DataFram
 def approx_attendance_quantiles(spark: SparkSession, database: Source) -> DataFrame:
     """Estimated percentiles of the attendance rate among each semester's enrollments with marks."""
     tables = open_tables(spark, database)
-    semesters = lookup(distinct_enrollments(tables, "offering_id"), offerings_with(tables, "semester_id"), "offering_id")
+    offerings = offerings_with(tables, "semester_id")
+    semesters = lookup(distinct_enrollments(tables, "offering_id"), offerings, "offering_id")
     fractions = [percent / 100 for percent in _PERCENTILES]
     quantiles = F.percentile_approx(F.expr("(present + late) / marks"), fractions, round(1 / _RANK_ERROR))
     return (

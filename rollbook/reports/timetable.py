@@ -60,20 +60,26 @@ def _overlaps(bookings: DataFrame, owner: list[str]) -> DataFrame:
 def exam_slots(spark: SparkSession, database: Source) -> DataFrame:
     """An exam slot for each offering, such that no student has two exams at once.
 
-    Offerings of one semester conflict if they share a student. Those with most conflicts choose
-    first, and each takes the lowest slot left, which keeps the exam period short.
+    Offerings of one semester conflict if they share a student. Those of the semester's busiest
+    student all conflict, so they take the first slots without being paired, which matters when a
+    catch-all id sits every exam. The others follow, most conflicts first, each in the lowest slot left.
     """
     tables = open_tables(spark, database)
     offerings = offerings_with(tables, "semester_id")
     sitting = ["student_id", "semester_id"]
     exams = materialize(lookup(_seated_students(tables), offerings, "offering_id").select(*sitting, "offering_id"))
+    most_exams = F.max(F.struct("count", "student_id"))["student_id"].alias("student_id")
+    busiest = materialize(exams.groupBy(sitting).count().groupBy("semester_id").agg(most_exams))
+
+    others = lookup(exams, busiest, sitting, "left_anti")
     conflicts = (
-        tiled_join(exams.toDF(*sitting, "one"), exams.toDF(*sitting, "other"), sitting)
+        tiled_join(others.toDF(*sitting, "one"), others.toDF(*sitting, "other"), sitting)
         .where("one < other")
         .select(F.col("semester_id").alias("region"), "one", "other")
         .distinct()
     )
-    slots = color_greedily(conflicts).toDF("offering_id", "conflicts", "slot")
+    cliques = lookup(exams, busiest, sitting).selectExpr("semester_id AS region", "offering_id AS node")
+    slots = color_greedily(conflicts, cliques).toDF("offering_id", "conflicts", "slot")
     return offerings.join(slots, "offering_id", "left").fillna({"conflicts": 0, "slot": 1})
 
 

@@ -53,14 +53,16 @@ def changes_key(table: Table) -> Column:
     return (F.col("action_type") == UPDATE) & is_assigned(table.key) & ~keeps_key
 
 
-def last_assignments(changes: DataFrame, *columns: str) -> DataFrame:
-    """One row per assignment that counts: the given columns, ``column_name`` and ``raw_value``."""
-    entries = changes.select(
-        *columns,
-        F.reverse("assignments.column_name").alias("names"),
-        F.posexplode(F.reverse("assignments")).alias("from_end", "entry"),
-    )
-    return entries.where("array_position(names, entry.column_name) = from_end + 1").select(*columns, "entry.*")
+def each_assignment(changes: DataFrame, *columns: str) -> DataFrame:
+    """One row per assignment, with the given columns, its ``column_name`` and its ``raw_value``."""
+    named = changes.select(*columns, "assignments", F.col("assignments.column_name").alias("names"))
+    entries = named.select(*columns, "names", F.posexplode("assignments").alias("place", "entry"))
+    return entries.select(*columns, "names", "place", "entry.*")
+
+
+def is_last_assignment() -> Column:
+    """Whether a row of ``each_assignment`` is the one that counts for its column."""
+    return F.array_position(F.reverse("names"), F.col("column_name")) == F.size("names") - F.col("place")
 
 
 def submitted_text(changes: DataFrame, table: Table) -> DataFrame:
@@ -71,5 +73,5 @@ def submitted_text(changes: DataFrame, table: Table) -> DataFrame:
 
 def with_declared_types(submitted: DataFrame, table: Table) -> DataFrame:
     """Turn the table's text columns into their declared types; unreadable text becomes null."""
-    typed = {field.name: parse(F.col(field.name), field) for field in table.fields if field.type != "string"}
+    typed = {field.name: parse(F.col(field.name), field.type) for field in table.fields if field.type != "string"}
     return submitted.withColumns(typed)

@@ -6,7 +6,10 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollbook.schema import TABLES, Table
 from rollbook.sources import files
@@ -68,11 +71,18 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Mapping) else Database(spark, source)
 
 
+def literal_table(spark: SparkSession, ddl: str, rows: Iterable[Iterable] = ()) -> DataFrame:
+    """A few rows as part of the plan, so that reading them starts no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 def read_parts(spark: SparkSession, name: str, ddl: str, parts: Iterable[Part]) -> DataFrame:
     """Read parts of a table with the given schema, first checking those that others wrote."""
     paths = [part.path for part in parts]
     if not paths:
-        return spark.createDataFrame([], ddl).limit(0)
+        return literal_table(spark, ddl)
     for path in paths:
         if path.endswith(_EXPORT_SUFFIX):
             _verify_export(spark, name, path, files.modified_at(spark, path))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import label_value
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import lookup, narrowed
 from rollbook.schema import ATTENDANCE_STATUSES, COURSE, SEMESTER
 from rollbook.sources.database import Tables
 
@@ -27,9 +27,8 @@ def distinct_enrollments(tables: Tables, *columns: str) -> DataFrame:
 
 
 def requested_enrollments(tables: Tables, requests: DataFrame, *columns: str) -> DataFrame:
-    """Like ``distinct_enrollments``, but narrowed to the ids in ``requests`` before any shuffle."""
-    wanted = requests.select("enrollment_id").distinct()
-    return lookup(tables["enrollment"].select("enrollment_id", *columns), wanted, "enrollment_id", "left_semi").distinct()
+    """Like ``distinct_enrollments``, but without most of those that ``requests`` does not name."""
+    return narrowed(tables["enrollment"], requests, "enrollment_id").select("enrollment_id", *columns).distinct()
 
 
 def offerings_with(tables: Tables, *columns: str) -> DataFrame:
@@ -60,6 +59,13 @@ def offering_seats(tables: Tables) -> DataFrame:
     )
 
 
+def requested_seats(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Like ``offering_seats``, but without most of the offerings that ``requests`` does not name."""
+    return offering_seats(
+        {name: narrowed(tables[name], requests, "offering_id") for name in ("course_offering", "enrollment")}
+    )
+
+
 def home_departments(tables: Tables) -> DataFrame:
     """Each student's ``home_dept_id``: the smallest department among the rows with that id."""
     placed = without_nulls(tables["student"], "student_id", "dept_id")

@@ -103,7 +103,7 @@ class Revision(Tables):
         """Add rows in one part for each value of ``segment``, which ``take_segments`` can reopen."""
         path = self._new_path(name)
         labeled = _declared_columns(name, rows).withColumn("segment", segment)
-        labeled.hint("rebalance", "segment").write.partitionBy("segment").parquet(path)
+        labeled.write.partitionBy("segment").parquet(path)
         folders = files.partition_folders(self.spark, path, "segment")
         return self._add(name, rows, [Part(folder, label) for label, folder in folders.items()])
 

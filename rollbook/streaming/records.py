@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_active
 from rollbook.functions.values import any_holds, first_label
-from rollbook.plans.joins import lookup, with_match_flag
+from rollbook.plans.concurrency import side_by_side
+from rollbook.plans.joins import narrowed, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.schema import ACTIONS, ATTENDANCE, ATTENDANCE_STATUSES, ENROLLMENT, ENROLLMENT_AUDIT
 from rollbook.sources.database import Folder
-from rollbook.sources.records import MARK_KEY, counting_marks, with_mark, without_nulls
+from rollbook.sources.records import MARK_KEY, counting_marks, requested_enrollments, with_mark, without_nulls
 from rollbook.sources.revision import Revision
 from rollbook.streaming.merge import merge_by_period, period_of
 from rollbook.streaming.runner import StreamJob
@@ -41,21 +42,27 @@ def stream_attendance(
 
 
 def _upsert_marks(revision: Revision, marks: DataFrame, _number: int) -> None:
+    # Few ids are unknown, so joining those instead of the enrollments rarely shuffles the marks.
+    named = marks.select("enrollment_id").distinct()
+    unknown = materialize(named.join(requested_enrollments(revision, marks), "enrollment_id", "left_anti"))
     faults = {
         "not_null": any_holds(F.isnull(field.name) for field in ATTENDANCE.fields if field.required),
         "status": F.isnull("mark"),
-        "foreign_key": ~F.col("is_enrolled"),
+        "foreign_key": F.col("is_unknown"),
     }
-    known = with_match_flag(with_mark(marks), revision["enrollment"], "enrollment_id", "is_enrolled")
-    judged = materialize(known.select(*ATTENDANCE.columns, first_label(faults).alias("error")))
+    flagged = with_match_flag(with_mark(marks), unknown, "enrollment_id", "is_unknown")
+    judged = flagged.select(*ATTENDANCE.columns, first_label(faults).alias("error"))
     accepted = judged.where("error IS NULL").drop("error")
 
     def upsert(stored: DataFrame) -> DataFrame:
         status = F.get(F.lit(list(ATTENDANCE_STATUSES)), "mark")
         return counting_marks(stored.unionByName(accepted)).withColumn("status", status).select(ATTENDANCE.columns)
 
-    revision.append(_REFUSED_MARKS, judged.where("error IS NOT NULL"))
-    merge_by_period(revision, _CURRENT_MARKS, accepted, period_of("attendance_date", "quarter"), upsert)
+    side_by_side(
+        revision.spark,
+        lambda: revision.append(_REFUSED_MARKS, judged.where("error IS NOT NULL")),
+        lambda: merge_by_period(revision, _CURRENT_MARKS, accepted, period_of("attendance_date", "quarter"), upsert),
+    )
 
 
 def stream_audit_activity(
@@ -114,7 +121,7 @@ def _list_offered_courses(revision: Revision) -> None:
 
 def _count_enrollments(revision: Revision, enrollments: DataFrame, _number: int) -> None:
     arrived = enrollments.select("enrollment_id", "offering_id", is_active("status").alias("active")).distinct()
-    seen = revision[_COUNTED].join(arrived, "enrollment_id", "left_semi")
+    seen = narrowed(revision[_COUNTED], enrollments, "enrollment_id")
     fresh = revision.append(_COUNTED, arrived.join(seen, "enrollment_id", "left_anti"))
 
     per_offering = fresh.groupBy("offering_id").agg(F.count("*").alias("added"), F.count_if("active").alias("active"))

@@ -9,7 +9,8 @@ from rollbook.defaults import ACCOUNT
 from rollbook.functions.text import is_email
 from rollbook.functions.values import first_label, holds, sort_key
 from rollbook.plans.concurrency import side_by_side
-from rollbook.plans.joins import lookup, with_match_flag
+from rollbook.plans.joins import lookup, narrowed, with_match_flag
+from rollbook.plans.lineage import materialize
 from rollbook.schema import CHANGE_REQUESTS, ENROLL_REQUESTS, GRADE_REQUESTS, STUDENT, UPDATE
 from rollbook.sources.changes import ARRIVAL_ORDER, submitted_text, with_declared_types
 from rollbook.sources.database import Folder
@@ -60,7 +61,7 @@ def stream_grades(
         updates = grading.successful(revision.append(grading.OUTCOMES, decided))
 
         def regrade(stored: DataFrame) -> DataFrame:
-            return grading.with_last_grades(stored.distinct(), updates, ARRIVAL_ORDER)
+            return grading.with_last_grades(stored, updates, ARRIVAL_ORDER)
 
         side_by_side(
             spark,
@@ -68,8 +69,8 @@ def stream_grades(
             lambda: record_writes(revision, updates, UPDATE, ARRIVAL_ORDER, changed_by),
         )
 
-    schema = f"{GRADE_REQUESTS.ddl}, student_id string, offering_id string, enrollment_date date, result string, batch bigint"
-    job = StreamJob(GRADE_REQUESTS, {grading.OUTCOMES: schema}, apply_batch)
+    added = "student_id string, offering_id string, enrollment_date date, result string, batch bigint"
+    job = StreamJob(GRADE_REQUESTS, {grading.OUTCOMES: f"{GRADE_REQUESTS.ddl}, {added}"}, apply_batch)
     outcomes = job.run(spark, database, output, inbox)[grading.OUTCOMES]
     last_update = F.max_by("request_seq", sort_key(["batch", *ARRIVAL_ORDER])).alias("request_seq")
     finals = grading.successful(outcomes).groupBy("enrollment_id").agg(last_update)
@@ -95,10 +96,11 @@ def stream_new_students(
 
 def _admit_students(revision: Revision, changes: DataFrame, _number: int) -> None:
     faults = {"invalid_email": ~is_email("email"), "missing_value": F.isnull("student_id") | F.isnull("email")}
-    submitted = submitted_text(changes, STUDENT).withColumn("fault", first_label(faults))
+    columns = [*ARRIVAL_ORDER, *STUDENT.columns, first_label(faults).alias("fault")]
+    submitted = materialize(submitted_text(changes, STUDENT).select(columns))
     arrival = sort_key(ARRIVAL_ORDER)
     firsts = submitted.where("fault IS NULL").groupBy("student_id").agg(F.min(arrival).alias("first_arrival"))
-    known = lookup(revision["student"].select("student_id"), firsts, "student_id", "left_semi").distinct()
+    known = narrowed(revision["student"], submitted, "student_id").select("student_id").distinct()
 
     is_stored = holds(arrival == F.col("first_arrival"))
     outcome = F.coalesce("fault", F.when(is_stored, "stored").otherwise("duplicate_id"))

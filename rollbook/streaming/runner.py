@@ -20,8 +20,8 @@ from rollbook.sources import files
 from rollbook.sources.database import Database, Folder
 from rollbook.sources.revision import Revision
 
-# A backfill of requests takes this many daily deliveries at a time.
-_DELIVERIES_PER_BATCH = 3
+# A backfill of requests takes a week of daily deliveries at a time, as each batch scans the stored tables.
+_DELIVERIES_PER_BATCH = 7
 
 # Where order does not matter, a long backlog is cut into batches of about this size.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -107,7 +107,8 @@ def _land_deliveries(requests: DataFrame, folder: str) -> Iterator[str]:
 
     Yields the inbox after each move. Deliveries that an earlier run landed stay as they are.
     """
-    spark, staging, inbox = requests.sparkSession, files.fresh_path(f"{folder}/_staging"), f"{folder}/_deliveries/inbox"
+    spark = requests.sparkSession
+    staging, inbox = files.fresh_path(f"{folder}/_staging"), f"{folder}/_deliveries/inbox"
     wave = F.ceil(F.col("delivery_no") / _DELIVERIES_PER_BATCH)
     requests.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
     waves = files.partition_folders(spark, staging, "wave")

@@ -13,8 +13,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.schema import ENROLL_REQUESTS
 from rollbook.plans.joins import lookup
+from rollbook.schema import ENROLL_REQUESTS
 from rollbook.sources.database import Folder
 from rollbook.sources.records import without_nulls
 from rollbook.sources.revision import Revision
@@ -47,9 +47,10 @@ def stream_request_sessions(
             return
         reopened, _ = (revision.take_segments(name, lambda day: int(day) >= reach) for name in (_PIECES, _VISITS))
         ending_day = _day_number(F.col("last_at"))
-        pieces = revision.append_segments(_PIECES, _join_visits(reopened.unionByName(arrived), pause_minutes), ending_day)
-        visits = pieces.groupBy(_VISIT).agg(F.sum("requests").alias("requests"), F.count("offering_id").alias("offerings"))
-        revision.append_segments(_VISITS, visits, ending_day)
+        merged = _join_visits(reopened.unionByName(arrived), pause_minutes)
+        pieces = revision.append_segments(_PIECES, merged, ending_day)
+        totals = F.sum("requests").alias("requests"), F.count("offering_id").alias("offerings")
+        revision.append_segments(_VISITS, pieces.groupBy(_VISIT).agg(*totals), ending_day)
 
     outputs = {_PIECES: f"{_VISIT_SCHEMA}, offering_id string", _VISITS: f"{_VISIT_SCHEMA}, offerings bigint"}
     return StreamJob(ENROLL_REQUESTS, outputs, apply_batch).run(spark, database, output, inbox)[_VISITS]

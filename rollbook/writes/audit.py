@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.defaults import ACCOUNT, LOADED_AT
 from rollbook.functions.values import wall_clock
-from rollbook.operators.numbering import next_id, with_serial_ids
+from rollbook.operators.numbering import with_serial_ids
 from rollbook.schema import ENROLLMENT_AUDIT, INSERT
 from rollbook.sources.database import Folder
 from rollbook.sources.records import distinct_enrollments
@@ -37,7 +37,7 @@ def record_writes(
         F.lit(action).alias("action_type"),
         (wall_clock(at) if at else F.col("requested_at")).alias("action_date"),
     )
-    numbered = with_serial_ids(records, "audit_id", order, next_id(revision[ENROLLMENT_AUDIT.name], "audit_id"))
+    numbered = with_serial_ids(records, "audit_id", order, after=revision[ENROLLMENT_AUDIT.name].select("audit_id"))
     return revision.append(ENROLLMENT_AUDIT.name, numbered.withColumn("changed_by", F.lit(changed_by)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.defaults import ACCOUNT
 from rollbook.functions.values import first_label
 from rollbook.plans.concurrency import side_by_side
-from rollbook.plans.joins import lookup, union_all, with_match_flag
+from rollbook.plans.joins import lookup, narrowed, union_all, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.schema import CHANGE_REQUESTS, DELETE, ENROLLMENT, STUDENT, Table
 from rollbook.sources.changes import CALL_ORDER, changes_to, read_requests
@@ -79,7 +79,7 @@ def purge_students(
     stored = revision["student"].groupBy("student_id").agg(F.count("*").alias("student_rows"))
     students = materialize(first_requests.join(stored, "student_id"))
     enrollments = materialize(lookup(revision["enrollment"].select(AUDITED_IDS), students, "student_id").distinct())
-    summary = _purge_summary(students, enrollments, revision["attendance"])
+    summary = _purge_summary(students, enrollments, marks_of(revision, enrollments))
 
     purged, *_ = side_by_side(
         spark,
@@ -98,9 +98,9 @@ def delete_requests(changes: DataFrame, table: Table) -> DataFrame:
     return changes_to(changes, table, DELETE).select("request_seq", F.col("row_key").alias(table.key), "requested_at")
 
 
-def with_blocked_flag(requests: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``blocked``: whether any attendance row, valid or not, has the row's ``enrollment_id``."""
-    return with_match_flag(requests, tables["attendance"], "enrollment_id", "blocked")
+def marks_of(tables: Tables, enrollments: DataFrame) -> DataFrame:
+    """All attendance rows of the given enrollments, valid or not, and a few others."""
+    return narrowed(tables["attendance"], enrollments, "enrollment_id")
 
 
 def _decide_deletes(tables: Tables, changes: DataFrame) -> DataFrame:
@@ -108,8 +108,9 @@ def _decide_deletes(tables: Tables, changes: DataFrame) -> DataFrame:
     requests = delete_requests(changes, ENROLLMENT)
     first_requests = requests.groupBy("enrollment_id").agg(F.min("request_seq").alias("first_seq"))
     targets = first_requests.join(requested_enrollments(tables, requests, "student_id", "offering_id"), "enrollment_id")
+    targets = with_match_flag(targets, marks_of(tables, requests), "enrollment_id", "blocked")
     removes = ~F.col("blocked") & (F.col("request_seq") == F.col("first_seq"))
-    return lookup(requests, with_blocked_flag(targets, tables), "enrollment_id", "left").select(
+    return lookup(requests, targets, "enrollment_id", "left").select(
         "request_seq",
         "enrollment_id",
         first_label({"deleted": removes, "blocked": F.col("blocked")}, otherwise="not_found").alias("outcome"),

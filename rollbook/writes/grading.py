@@ -53,7 +53,7 @@ def update_grades(
     revision = Revision.of(spark, database, output)
     calls = read_requests(spark, GRADE_REQUESTS, requests, revision)
     outcomes = revision.append(OUTCOMES, decide_grades(revision, calls))
-    regraded = with_last_grades(revision["enrollment"].distinct(), successful(outcomes))
+    regraded = with_last_grades(revision["enrollment"], successful(outcomes))
     side_by_side(
         spark,
         lambda: revision.replace("enrollment", regraded),

@@ -8,7 +8,7 @@ matter. Refused rows go to the table's quarantine, ``NAME_quarantine``, with the
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
@@ -20,8 +20,8 @@ from rollbook.defaults import ACCOUNT, LOADED_AT
 from rollbook.functions.text import spelled_as
 from rollbook.integrity import rules
 from rollbook.integrity.checks import check_grade
-from rollbook.operators.numbering import next_id, with_serial_ids
-from rollbook.plans.concurrency import side_by_side
+from rollbook.operators.numbering import with_serial_ids
+from rollbook.plans.concurrency import in_background, side_by_side
 from rollbook.plans.joins import union_all
 from rollbook.plans.lineage import materialize
 from rollbook.reports.views import register_views
@@ -73,8 +73,13 @@ def load_database(
     """
     raw, revision = Database(spark, database), Revision.apart_from(spark, database, output)
     revision.create(ENROLLMENT_AUDIT.name, ENROLLMENT_AUDIT.ddl)
-    for wave in _parents_first():
-        side_by_side(spark, *(partial(_load_raw, revision, table, raw[table.name], revision) for table in wave))
+    # Keys clash within one table, so the large tables are searched while their parents load.
+    searches = (partial(rules.flag_keys, raw[name], table) for name, table in LOADABLE.items())
+    with in_background(spark, *searches) as searching:
+        keyed = dict(zip(LOADABLE, searching))
+        for wave in _parents_first():
+            loads = [partial(_load_raw, revision, table, keyed[table.name].result(), revision) for table in wave]
+            side_by_side(spark, *loads)
     side_by_side(
         spark,
         lambda: record_writes(revision, revision["enrollment"], INSERT, ["enrollment_id"], changed_by, loaded_at),
@@ -90,7 +95,7 @@ def load_students(
 ) -> DataFrame:
     """Load the raw student file into an empty table, telling for each row which rules it breaks."""
     raw, revision = Database(spark, database), Revision.apart_from(spark, database, output)
-    _load_raw(revision, STUDENT, raw["student"], raw)
+    _load_raw(revision, STUDENT, rules.flag_keys(raw["student"], STUDENT), raw)
     refused = revision[quarantine_of(STUDENT)]
     if abort_on_error and not refused.isEmpty():
         revision.create(STUDENT.name, STUDENT.ddl)
@@ -172,7 +177,7 @@ def assign_ids(spark: SparkSession, database: Source) -> DataFrame:
     attendance = open_tables(spark, database)["attendance"]
     marks = attendance.select("attendance_id", "enrollment_id", "attendance_date").distinct()
     order = ["enrollment_id", "attendance_date", "attendance_id"]
-    return with_serial_ids(marks, "new_id", order, next_id(attendance, "attendance_id"))
+    return with_serial_ids(marks, "new_id", order, after=attendance.select("attendance_id"))
 
 
 def _parents_first() -> Iterator[list[Table]]:
@@ -184,22 +189,23 @@ def _parents_first() -> Iterator[list[Table]]:
         waves.done(*ready)
 
 
-def _load_raw(revision: Revision, table: Table, rows: DataFrame, parents: Tables) -> None:
-    """Write the raw rows to the table or to its quarantine, where ``broken`` lists their faults."""
-    flagged = rules.flag_unique_keys(rules.flag_primary_key(rows, table), table, among=rows)
-    flagged = rules.flag_values(rules.flag_foreign_keys(flagged, table, parents), table)
+def _load_raw(revision: Revision, table: Table, keyed: DataFrame, parents: Tables) -> None:
+    """Write raw rows whose keys are flagged to the table or to its quarantine, where ``broken`` lists their faults."""
+    flagged = rules.flag_values(rules.flag_foreign_keys(keyed, table, parents), table)
     judged = flagged.select(*table.columns, rules.broken_rules(flagged).alias("broken"))
     revision.append_split(table.name, quarantine_of(table), judged, F.size("broken") == 0)
 
 
 def _judge_inserts(tables: Tables, table: Table, changes: DataFrame) -> DataFrame:
     """The requested inserts as typed rows, with the text submitted and their first ``error``."""
-    rows = materialize(rules.flag_submitted_values(submitted_text(changes, table), table))
-    stored = tables[table.name]
-    flagged = rows if table[table.key].generated else rules.flag_primary_key(rows, table, stored)
-    flagged = rules.flag_foreign_keys(rules.flag_unique_keys(flagged, table, rows, stored), table, tables)
-    error = rules.first_broken_rule(flagged, _MARK_RULES if table is ATTENDANCE else rules.RULES)
-    return materialize(flagged.select("request_seq", "requested_at", "assignments", *table.columns, error.alias("error")))
+    submitted, numbered = submitted_text(changes, table), table[table.key].generated
+    if numbered:
+        # The load gives the ids itself, so one that was submitted is not even read.
+        submitted = submitted.withColumn(table.key, F.lit(None).cast("string"))
+    rows = materialize(rules.flag_submitted_values(submitted, table))
+    flagged = rules.flag_foreign_keys(rules.flag_keys(rows, table, tables[table.name], numbered), table, tables, rows)
+    error = rules.first_broken_rule(flagged, _MARK_RULES if table is ATTENDANCE else rules.RULES).alias("error")
+    return materialize(flagged.select("request_seq", "requested_at", "assignments", *table.columns, error))
 
 
 def _as_stored(accepted: DataFrame, table: Table, tables: Tables) -> DataFrame:
@@ -207,13 +213,14 @@ def _as_stored(accepted: DataFrame, table: Table, tables: Tables) -> DataFrame:
     labels = {field.name: spelled_as(field.name, field.labels) for field in table.fields if field.labels}
     accepted = accepted.withColumns(labels)
     if table[table.key].generated:
-        return with_serial_ids(accepted, table.key, CALL_ORDER, next_id(tables[table.name], table.key))
+        return with_serial_ids(accepted, table.key, CALL_ORDER, after=tables[table.name].select(table.key))
     return accepted
 
 
 def _abort(revision: Revision, table: Table) -> None:
-    refused = revision.publish()[quarantine_of(table)].count()
-    raise LoadAborted(f"{refused} rows break a rule, so none was added; see {quarantine_of(table)} in {revision.folder}")
+    quarantine = quarantine_of(table)
+    refused = revision.publish()[quarantine].count()
+    raise LoadAborted(f"{refused} rows break a rule, so none was added; see {quarantine} in {revision.folder}")
 
 
 def _warn_of_grades(revision: Revision) -> None:

@@ -23,7 +23,8 @@ def compact_database(spark: SparkSession, database: Folder, output: Folder | Non
     if not source:
         raise FileNotFoundError(f"{source.folder} holds no tables")
     side_by_side(spark, *(partial(revision.replace, name, rows) for name, rows in source.items()))
+    parts = {name: len(source.stored(name).parts) for name in source}
     return union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{len(source.stored(name).parts)} AS parts", "count(*) AS row_count")
+        rows.selectExpr(f"'{name}' AS table_name", f"{parts[name]} AS parts", "count(*) AS row_count")
         for name, rows in revision.publish().items()
     )

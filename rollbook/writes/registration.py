@@ -19,15 +19,15 @@ from rollbook.functions.values import first_label, holds
 from rollbook.operators.ordered import OrderedGroups, nearest
 from rollbook.operators.seats import FOREVER, UNLIMITED, admit_claims
 from rollbook.plans.concurrency import side_by_side
-from rollbook.plans.joins import lookup, union_all, with_match_flag
+from rollbook.plans.joins import lookup, narrowed, union_all, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.schema import ACTIONS, CHANGE_REQUESTS, ENROLL_REQUESTS, ENROLLMENT, GRADE_REQUESTS
 from rollbook.sources.changes import read_requests
 from rollbook.sources.database import Folder, Source, Tables
-from rollbook.sources.records import PAIR, offering_seats
+from rollbook.sources.records import PAIR, requested_enrollments, requested_seats
 from rollbook.sources.revision import Revision
 from rollbook.writes.audit import AUDITED_IDS, record_writes
-from rollbook.writes.deletes import delete_requests
+from rollbook.writes.deletes import delete_requests, marks_of
 from rollbook.writes.enroll import new_enrollment_id, new_enrollments
 from rollbook.writes.grading import with_last_grades
 
@@ -55,22 +55,22 @@ def registration_replay(
     )
     drops = delete_requests(changes, ENROLLMENT)
     endings = materialize(_endings(drops, revision))
-    stored = _with_ending(revision["enrollment"].distinct(), endings).withColumn("held_from", F.lit(_BEFORE_ANY_CALL))
-    stored = materialize(stored)
-
-    enrolled = _decide_enrolls(revision, _with_ending(enrolls.withColumn("enrollment_id", new_enrollment_id()), endings), stored)
+    enrolled = _decide_enrolls(revision, enrolls, endings)
     created = new_enrollments(enrolled.where("outcome = 'ok'"), "held_until", F.col("request_seq").alias("held_from"))
-    lifetimes = stored.unionByName(created)
-    calls = [enrolled.withColumn("kind", F.lit("enroll")), _decide_grades_and_drops(grades, drops, lifetimes)]
+
+    calls = union_all([grades.withColumn("kind", F.lit("grade")), drops.withColumn("kind", F.lit("delete"))])
+    stored = _with_ending(requested_enrollments(revision, calls, "student_id", "offering_id"), endings)
+    lifetimes = union_all([stored.withColumn("held_from", F.lit(_BEFORE_ANY_CALL)), created])
+    decided = union_all([enrolled.withColumn("kind", F.lit("enroll")), _decide_grades_and_drops(calls, lifetimes)])
     columns = ["kind", "request_seq", "outcome", *AUDITED_IDS, "grade", "requested_at"]
-    outcomes = revision.append("registration_outcomes", union_all(calls).select(columns))
+    outcomes = revision.append("registration_outcomes", decided.select(columns))
 
     successes = outcomes.where("outcome = 'ok'").withColumn("step", F.array_position(F.lit(list(KINDS)), F.col("kind")))
-    final = with_last_grades(lifetimes.where(F.col("held_until") == FOREVER), successes.where("kind = 'grade'"))
+    remaining = lookup(union_all([revision["enrollment"].distinct(), created]), endings, "enrollment_id", "left_anti")
     action = F.element_at(F.lit(list(ACTIONS)), F.col("step").cast("int"))
     side_by_side(
         spark,
-        lambda: revision.replace("enrollment", final),
+        lambda: revision.replace("enrollment", with_last_grades(remaining, successes.where("kind = 'grade'"))),
         lambda: record_writes(revision, successes, action, ["request_seq", "step"], changed_by),
     )
     revision.publish()
@@ -86,7 +86,7 @@ def _endings(drops: DataFrame, tables: Tables) -> DataFrame:
         .groupBy("enrollment_id")
         .agg(F.min("request_seq").alias("held_until"))
     )
-    return first_drops.join(tables["attendance"].select("enrollment_id").distinct(), "enrollment_id", "left_anti")
+    return first_drops.join(marks_of(tables, drops).select("enrollment_id").distinct(), "enrollment_id", "left_anti")
 
 
 def _with_ending(enrollments: DataFrame, endings: DataFrame) -> DataFrame:
@@ -98,39 +98,47 @@ def _is_before_end(held_until: str) -> Column:
     return holds(F.col("request_seq") <= F.col(held_until))
 
 
-def _decide_enrolls(tables: Tables, requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """The enrollment requests with their ``outcome``."""
+def _screen_enrolls(tables: Tables, requests: DataFrame, endings: DataFrame) -> DataFrame:
+    """The enrollment requests with the ``room`` of their offering, and any ``outcome`` that stored rows force."""
     stored_pairs = (
-        lookup(stored, requests.select(PAIR).distinct(), PAIR, "left_semi")
+        _with_ending(narrowed(tables["enrollment"], requests, PAIR), endings)
         .groupBy(PAIR)
         .agg(F.max("held_until").alias("stored_until"))
     )
     room = F.coalesce(F.col("max_capacity") - F.col("seats_taken"), F.lit(UNLIMITED))
-    known = with_match_flag(lookup(requests, stored_pairs, PAIR, "left"), tables["student"], "student_id", "has_student")
-    known = lookup(known, offering_seats(tables).select("offering_id", room.alias("room")), "offering_id", "left")
+    rooms = requested_seats(tables, requests).select("offering_id", room.alias("room"))
+    calls = _with_ending(requests.withColumn("enrollment_id", new_enrollment_id()), endings)
+    known = with_match_flag(lookup(calls, stored_pairs, PAIR, "left"), tables["student"], "student_id", "has_student")
     refusals = {
         "no_student": ~F.col("has_student"),
         "no_offering": F.isnull("room"),
         "duplicate": _is_before_end("stored_until"),
     }
-    screened = materialize(known.select(*requests.columns, "room", first_label(refusals).alias("outcome")))
+    outcome = first_label(refusals).alias("outcome")
+    return lookup(known, rooms, "offering_id", "left").select(*calls.columns, "room", outcome)
 
+
+def _decide_enrolls(tables: Tables, requests: DataFrame, endings: DataFrame) -> DataFrame:
+    """The enrollment requests with their ``outcome``."""
+    screened = materialize(_screen_enrolls(tables, requests, endings))
     claims = screened.where("outcome IS NULL")
-    releases = stored.where(F.col("held_until") < FOREVER).selectExpr("offering_id", "held_until AS request_seq")
-    admitted = admit_claims(claims.select(*PAIR, "request_seq", "held_until", "room"), releases)
-    seat_end = F.when(F.col("admitted"), F.col("held_until"))
-    answered = (
-        OrderedGroups.of(claims, PAIR, "request_seq")
-        .transform(lambda rows: with_match_flag(rows, admitted, "request_seq", "admitted"))
-        .with_preceding(seated_until=nearest(seat_end))
+    ended = requested_enrollments(tables, endings, "offering_id").join(endings, "enrollment_id")
+    admitted, retries = side_by_side(
+        claims.sparkSession,
+        lambda: admit_claims(
+            claims.select(*PAIR, "request_seq", "held_until", "room"),
+            ended.selectExpr("offering_id", "held_until AS request_seq"),
+        ),
+        lambda: OrderedGroups.of(claims, PAIR, "request_seq"),
     )
+    retries = retries.transform(lambda rows: with_match_flag(rows, admitted, "request_seq", "admitted"))
+    answered = retries.with_preceding(seated_until=nearest(F.when(F.col("admitted"), F.col("held_until"))))
     outcome = first_label({"ok": F.col("admitted"), "duplicate": _is_before_end("seated_until")}, otherwise="full")
-    decided = answered.rows.withColumn("outcome", outcome).select(screened.columns)
-    return materialize(screened.where("outcome IS NOT NULL").union(decided))
+    decided = materialize(answered.rows.withColumn("outcome", outcome).select(screened.columns))
+    return screened.where("outcome IS NOT NULL").union(decided)
 
 
-def _decide_grades_and_drops(grades: DataFrame, drops: DataFrame, lifetimes: DataFrame) -> DataFrame:
-    calls = union_all([grades.withColumn("kind", F.lit("grade")), drops.withColumn("kind", F.lit("delete"))])
+def _decide_grades_and_drops(calls: DataFrame, lifetimes: DataFrame) -> DataFrame:
     is_grade = F.col("kind") == "grade"
     refusals = {
         "not_found": ~holds(F.col("request_seq").between(F.col("held_from"), F.col("held_until"))),

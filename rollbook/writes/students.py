@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import INVALID_EMAIL, fold, is_email
@@ -13,7 +13,7 @@ from rollbook.functions.values import any_holds, first_label, holds
 from rollbook.integrity.rules import first_broken_rule, flag_foreign_keys, flag_submitted_values
 from rollbook.operators.statements import Cells, run_in_turn
 from rollbook.plans.concurrency import side_by_side
-from rollbook.plans.joins import lookup, with_match_flag
+from rollbook.plans.joins import lookup, narrowed, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.schema import CHANGE_REQUESTS, STUDENT, UPDATE
 from rollbook.sources.changes import assigned, changes_to, is_assigned, read_requests, submitted_text
@@ -51,13 +51,15 @@ def insert_students_atomic(
 def _decide_statements(rows: DataFrame, students: DataFrame) -> DataFrame:
     """Refuse by aggregation whatever is refused in any order, and let only rivals take turns."""
     claims = _claims(rows, "statement_id").groupBy("statement_id", "cell").count()
-    clashes = with_match_flag(claims, _claims(students), "cell", "taken").where("taken OR count > 1")
+    stored = narrowed(_claims(students), _claims(rows), "cell")
+    clashes = with_match_flag(claims, stored, "cell", "taken").where("taken OR count > 1")
     statements = rows.groupBy("statement_id").agg(
         F.count("*").alias("row_count"), F.min("request_seq").alias("turn"), F.bool_or("invalid").alias("invalid")
     )
     statements = materialize(with_match_flag(statements, clashes, "statement_id", "clashes"))
 
-    open_claims = _claims(lookup(rows.drop("invalid"), statements.where("NOT invalid AND NOT clashes"), "statement_id"), "turn")
+    undecided = statements.where("NOT invalid AND NOT clashes").select("statement_id", "turn")
+    open_claims = _claims(lookup(rows, undecided, "statement_id"), "turn")
     contested = lookup(open_claims, open_claims.groupBy("cell").count().where("count > 1"), "cell", "left_semi")
     touches = contested.selectExpr("*", "true AS reads", "true AS writes", "0L AS holders", "string(NULL) AS content")
     beaten = run_in_turn(materialize(touches), _claim_all_or_none, "turn bigint")
@@ -123,24 +125,24 @@ def _contact_changes(changes: DataFrame) -> DataFrame:
 
 
 def _merge_contact_changes(students: DataFrame, changes: DataFrame) -> DataFrame:
+    """The students with their final details, and the numbers of requests ``applied`` and ``refused``."""
     sound, had_email = F.col("sound"), F.col("had_email")
-    last_values = [
-        F.max(F.when(sound & is_assigned(column), F.struct("request_seq", "repaired", assigned(column).alias("value"))))
-        .alias(f"last_{column}")
-        for column in CONTACT_DETAILS
-    ]
+
+    def last_change(column: str) -> Column:
+        change = F.struct("request_seq", "repaired", assigned(column).alias("value"))
+        return F.max(F.when(sound & is_assigned(column), change)).alias(f"last_{column}")
+
+    def final_value(column: str) -> Column:
+        last = F.col(f"last_{column}")
+        return F.when(last.isNotNull() & (had_email | last["repaired"]), last["value"]).otherwise(F.col(column))
+
     per_student = changes.groupBy("student_id").agg(
         F.count("*").alias("requests"),
         F.count_if(sound).alias("all_sound"),
         F.count_if(sound & F.col("repaired")).alias("sound_once_repaired"),
-        *last_values,
+        *map(last_change, CONTACT_DETAILS),
     )
-    details = {
-        column: F.when(
-            F.isnotnull(f"last_{column}") & (had_email | F.col(f"last_{column}.repaired")), F.col(f"last_{column}.value")
-        ).otherwise(F.col(column))
-        for column in CONTACT_DETAILS
-    }
+    details = {column: final_value(column) for column in CONTACT_DETAILS}
     applied = F.when(had_email, F.col("all_sound")).otherwise(F.col("sound_once_repaired"))
     counts = {"applied": applied, "refused": F.col("requests") - applied}
     return lookup(students, per_student, "student_id", "left").withColumns(details | counts).fillna(0, list(counts))

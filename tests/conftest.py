@@ -55,7 +55,8 @@ def campus(tmp_path):
 
     def write(**extra) -> Path:
         tables = tidy_campus()
-        return write_database(tmp_path / "campus", tables | {name: tables.get(name, []) + extra[name] for name in extra})
+        extended = {name: tables.get(name, []) + rows for name, rows in extra.items()}
+        return write_database(tmp_path / "campus", tables | extended)
 
     return write
 

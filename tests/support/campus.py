@@ -74,7 +74,10 @@ _SCHEDULES = [
     *("Mon 10:00-10:00", "mon 09:00-10:00", "Mon 9:00-10:00", "Mon 09:00-24:00", "Mon 09:00-10:00\n"),
 ]
 _GRADES = ["A", "a-", "B+", "ç+", "Á", "D", "F", "f", "I", "W", "A+", "B ", "", "PASS"]
-_TYPOS = ["", " 7", "+2", "007", "2.5", "99999999999", "2024-02-30", "2024-1-5", "2024-01-05\n", "0000-01-01", "x" * 101]
+_TYPOS = [
+    *("", " 7", "+2", "007", "2.5", "99999999999"),
+    *("2024-02-30", "2024-1-5", "2024-01-05\n", "0000-01-01", "x" * 101),
+]
 _DAY_ONE = date(2023, 9, 25)
 
 
@@ -179,7 +182,7 @@ class MessyCampus:
 
     def _call(self, request_seq: int, **arguments) -> dict:
         moment = FIRST_CALL + timedelta(minutes=10 * request_seq, seconds=self.random.choice([0, 0, 1]))
-        return call(request_seq, requested_at=moment, delivery_no=self.random.randint(1, 6), **arguments)
+        return call(request_seq, requested_at=moment, delivery_no=self.random.randint(5, 10), **arguments)
 
     def _change(self, request_seq: int) -> dict:
         pick = self.random.choice
@@ -192,7 +195,8 @@ class MessyCampus:
             entries = [entry for entry in entries if entry[0] != "attendance_id"]
         if entries and self.random.random() < 0.2:
             entries = [(pick(entries)[0], "overruled"), ("nickname", "ignored"), (None, "ignored"), *entries]
-        row_key = self._enrollment_id(request_seq) if (table, action) == ("enrollment", "DELETE") else self._reference(table)
+        is_drop = (table, action) == ("enrollment", "DELETE")
+        row_key = self._enrollment_id(request_seq) if is_drop else self._reference(table)
         return self._call(
             request_seq,
             statement_id=request_seq + self.random.choice([0, 0, 0, -2, 1]),

@@ -47,7 +47,7 @@ def changes_to(campus: Campus, table: str, action: str) -> Rows:
 
 
 def audit_record(enrollment: dict, action: str, request: dict) -> tuple:
-    return enrollment["enrollment_id"], enrollment["student_id"], enrollment["offering_id"], action, request["requested_at"]
+    return *itemgetter("enrollment_id", "student_id", "offering_id")(enrollment), action, request["requested_at"]
 
 
 def stored_value(text: str | None, field: Field):
@@ -115,8 +115,10 @@ def register(campus: Campus) -> tuple[dict, Rows, list[tuple]]:
         trail.append(audit_record(current.pop(request["row_key"]), "DELETE", request))
         return "ok"
 
-    kinds = {enroll: campus["enroll_requests"], grade: campus["grade_requests"], delete: changes_to(campus, "enrollment", "DELETE")}
-    calls = sorted(((run, request) for run, requests in kinds.items() for request in requests), key=lambda c: by_call(c[1]))
+    drops = changes_to(campus, "enrollment", "DELETE")
+    kinds = {enroll: campus["enroll_requests"], grade: campus["grade_requests"], delete: drops}
+    calls = [(run, request) for run, requests in kinds.items() for request in requests]
+    calls.sort(key=lambda entry: by_call(entry[1]))
     outcomes = {(run.__name__, request["request_seq"]): run(request) for run, request in calls}
     return outcomes, list(current.values()), trail
 
@@ -130,7 +132,8 @@ def insert_students(campus: Campus) -> tuple[dict, Rows]:
         return [key for row in students for key in (("id", row["student_id"]), ("email", folded(row["email"])))]
 
     def parsed(request: dict) -> dict:
-        row = {field.name: stored_value(assignments(request).get(field.name), field) for field in TABLES["student"].fields}
+        given = assignments(request)
+        row = {field.name: stored_value(given.get(field.name), field) for field in TABLES["student"].fields}
         if row["student_id"] is None or row["dept_id"] not in departments or is_malformed(row["email"]):
             raise Refused
         return row
@@ -149,7 +152,10 @@ def insert_students(campus: Campus) -> tuple[dict, Rows]:
 
 
 def replay(campus: Campus) -> tuple[dict, Campus, list[tuple]]:
-    """Run all direct changes. Returns ``applied``, ``not_found`` or ``failed`` for each, the tables and the new audit records."""
+    """Run all direct changes.
+
+    Returns ``applied``, ``not_found`` or ``failed`` for each, the tables and the new audit records.
+    """
     tables = {table.name: campus[table.name] for table in RECORD_TABLES}
     outcomes, trail = {}, []
     for statement in statements(campus["change_requests"]):
@@ -212,7 +218,8 @@ def _check_row(tables: Campus, table: Table, others: Rows, old: dict, new: dict)
         raise Refused
     for columns in [[table.key], *table.unique.values()]:
         key = _key(table, new, columns)
-        if None not in key and key != _key(table, old, columns) and any(_key(table, row, columns) == key for row in others):
+        is_new = None not in key and key != _key(table, old, columns)
+        if is_new and any(_key(table, row, columns) == key for row in others):
             raise Refused
     for field in table.references:
         parents = {row[TABLES[field.parent].key] for row in tables[field.parent]}

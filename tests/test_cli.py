@@ -19,8 +19,8 @@ def test_a_report_is_printed(campus, capsys):
 
 
 def test_a_write_job_takes_its_folders_and_parameters(spark, campus, output, tmp_path):
-    options = ["--output", output, "--save", tmp_path / "result", "--changed-by", "desk", "--loaded-at", "2025-02-01 09:30"]
-    main(["audit_inserts", str(campus()), *map(str, options)])
+    folders = [str(campus()), "--output", str(output), "--save", str(tmp_path / "result")]
+    main(["audit_inserts", *folders, "--changed-by", "desk", "--loaded-at", "2025-02-01 09:30"])
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert values(saved, "changed_by action_date") == [("desk", datetime(2025, 2, 1, 9, 30))] * 4
     assert Database(spark, output)["enrollment_audit"].count() == 5

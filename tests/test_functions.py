@@ -10,7 +10,6 @@ from rollbook.functions.grades import scale_grade
 from rollbook.functions.schedules import with_meeting_times
 from rollbook.functions.text import fold, is_email
 from rollbook.functions.values import parse
-from rollbook.schema import Field
 from tests.support.tables import by_key, frame, values
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
@@ -39,7 +38,11 @@ def test_grades_match_the_scale_loosely(spark):
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [
-        ("int", {"+2": 2, "0" * 30 + "7": 7, "-2147483648": -(2**31)}, ["2147483648", "2.0", " 2", "2\n", "", "+", "٣"]),
+        (
+            "int",
+            {"+2": 2, "0" * 30 + "7": 7, "-2147483648": -(2**31)},
+            ["2147483648", "2.0", " 2", "2\n", "", "+", "٣"],
+        ),
         ("bigint", {"2147483648": 2**31}, [str(2**63), "1e3"]),
         (
             "date",
@@ -49,7 +52,7 @@ def test_grades_match_the_scale_loosely(spark):
     ],
 )
 def test_only_exact_spellings_are_parsed(spark, kind, readable, unreadable):
-    assert_maps(spark, lambda text: parse(text, Field("value", kind)), readable | dict.fromkeys(unreadable))
+    assert_maps(spark, lambda text: parse(text, kind), readable | dict.fromkeys(unreadable))
 
 
 def test_only_readable_schedules_have_meeting_times(spark):

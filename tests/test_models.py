@@ -60,7 +60,8 @@ def test_the_forecast_beats_the_median(spark, generated):
            GROUP BY ALL""",
     ).to_pylist()
     forecasts = records(forecast_offering_size(spark, generated))
-    assert values(forecasts, "offering_id actual") == values([s for s in sizes if s["year"] == 2024], "offering_id actual")
+    held_out = [size for size in sizes if size["year"] == 2024]
+    assert values(forecasts, "offering_id actual") == values(held_out, "offering_id actual")
     median = np.median([size["actual"] for size in sizes if (size["year"] or 2024) < 2024])
     actual, predicted = np.array(values(forecasts, "actual predicted")).T
     assert predicted.min() >= 0
@@ -71,7 +72,8 @@ def test_the_forecast_ignores_the_enrollments_that_it_forecasts(spark, campus):
     tables = Database(spark, campus())
     without_spring = dict(tables) | {"enrollment": tables["enrollment"].where("offering_id = 'O1'")}
     for source in (tables, without_spring):
-        assert by_key(forecast_offering_size(spark, source, 2025), "offering_id", "predicted") == {"O2": 1, "O3": 1, "O4": 1}
+        forecasts = forecast_offering_size(spark, source, 2025)
+        assert by_key(forecasts, "offering_id", "predicted") == {"O2": 1, "O3": 1, "O4": 1}
 
 
 def courses_by_student(folder, condition):
@@ -101,7 +103,9 @@ def test_recommendations_beat_the_most_popular_courses(spark, generated):
     offered = checked_recommendations(recommend_courses(spark, generated), history)
     takers = Counter(course for taken in history.values() for course in taken)
     popular = sorted(takers, key=lambda course: (-takers[course], course))
-    fallback = {student: set([course for course in popular if course not in taken][:5]) for student, taken in history.items()}
+    fallback = {
+        student: set([course for course in popular if course not in taken][:5]) for student, taken in history.items()
+    }
 
     def hits(recommended):
         return sum(bool(recommended[student] & later[student]) for student in history)
@@ -128,8 +132,8 @@ def test_segment_features_on_odd_rows(spark, messy):
     expected = f"""
         WITH points AS (
             SELECT student_id,
-                   avg(MAP {{'a': 4, 'a-': 3.7, 'b+': 3.3, 'c+': 2.3, 'd': 1, 'f': 0}}[lower(strip_accents(grade))]) AS mean_points
-            FROM (SELECT DISTINCT * FROM enrollment) GROUP BY ALL
+                   avg(MAP {{'a': 4, 'a-': 3.7, 'b+': 3.3, 'c+': 2.3, 'd': 1, 'f': 0}}[folded]) AS mean_points
+            FROM (SELECT DISTINCT *, lower(strip_accents(grade)) AS folded FROM enrollment) GROUP BY ALL
         )
         SELECT student_id, mean_points, sum(days_absent) / sum(days_present + days_late + days_absent) AS absent_share,
                sum(days_late) / sum(days_present + days_late + days_absent) AS late_share

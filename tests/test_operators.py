@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.numbering import with_serial_ids
 from rollbook.operators.ordered import SLICE, OrderedGroups, lowest, nearest, total
-from rollbook.plans.joins import lookup, tiled_join
+from rollbook.plans.joins import lookup, narrowed, tiled_join
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from tests.support.tables import by_key, frame, values
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+}
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -22,7 +26,7 @@ def test_serial_ids_do_not_depend_on_the_input_split(spark, configure, partition
     configure(NO_SHORTCUTS)
     rows = [(name, number) for name in (None, "", "Z", "a", "￿", "𠀀") for number in range(50)]
     shuffled = frame(spark, "name number", Random(0).sample(rows, len(rows))).repartition(partitions)
-    numbered = with_serial_ids(shuffled, "id", ["name", "number"], start=2**40)
+    numbered = with_serial_ids(shuffled, "id", ["name", "number"], after=spark.range(2**40 - 3, 2**40))
     assert values(numbered, "id name number") == [(number, *row) for number, row in enumerate(rows, 2**40)]
 
 
@@ -39,8 +43,10 @@ def test_running_values_equal_a_plain_scan(spark, any_group_size):
 
     expected = []
     for key, place, _ in rows:
-        before, after = ([v for k, _, v in side if k == key and v is not None] for side in (rows[:place], rows[place + 1 :]))
-        expected.append((place, sum(before), min(before, default=None), next(reversed(before), None), next(iter(after), None)))
+        sides = rows[:place], rows[place + 1 :]
+        before, after = ([v for k, _, v in side if k == key and v is not None] for side in sides)
+        neighbors = next(reversed(before), None), next(iter(after), None)
+        expected.append((place, sum(before), min(before, default=None), *neighbors))
     assert values(groups.rows, "place sum least previous next") == expected
 
 
@@ -54,8 +60,7 @@ def test_only_crowded_groups_are_sliced(spark, configure):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_a_join_whose_hot_key_spark_splits(spark, configure, how):
-    configure(NO_SHORTCUTS)
-    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1})
+    configure(NO_SHORTCUTS | TINY_PARTITIONS)
     rows = spark.range(20_000, numPartitions=4).selectExpr("string(nullif(greatest(id, 19900), 19999)) AS key", "id")
     table = spark.range(19_000, 19_950).selectExpr("string(nullif(id, 19000)) AS key").distinct()
 
@@ -65,6 +70,25 @@ def test_lookup_is_a_join_whose_hot_key_spark_splits(spark, configure, how):
     assert "skew=true" in sums._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_lookup_in_a_lookup_on_the_same_key_is_still_split(spark, configure):
+    configure(NO_SHORTCUTS | TINY_PARTITIONS)
+    rows = spark.range(20_000, numPartitions=4).selectExpr("greatest(id, 19900) AS key", "id")
+    table = lookup(spark.range(19_000, 19_950).toDF("key"), spark.range(19_500).toDF("key"), "key", "left_anti")
+    found = lookup(rows, table, "key")
+    assert len(found.collect()) == 19_950
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others_without_a_shuffle(spark, configure):
+    configure(NO_SHORTCUTS)
+    columns = ["id", "string(id div 7) AS name", "int(id % 7) AS number"]
+    rows = spark.range(400_000, numPartitions=3).selectExpr(*columns)
+    kept = narrowed(rows, spark.range(0, 400_000, 4).selectExpr(*columns), ["name", "number"])
+    assert kept.where("id % 4 = 0").count() == 100_000
+    assert kept.count() < 101_000
+    assert kept.rdd.getNumPartitions() == 3
+
+
 def test_a_tiled_join_spreads_one_key_and_loses_no_pair(spark, configure):
     configure({GROUP_ROWS_SETTING: 100})
     left = spark.range(120).selectExpr("greatest(id, 100) AS key", "id AS one")

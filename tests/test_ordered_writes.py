@@ -56,12 +56,13 @@ def test_registration_in_one_busy_offering(spark, campus, output, configure, cap
         for request in calls
         if random.random() < drop_rate
     }
+    drops |= {9: "H0", 41: "H1"}
     folder = campus(
         student=[{"student_id": f"B{number}"} for number in range(students)],
         course_offering=[{"offering_id": "HOT", "max_capacity": capacity}],
         enrollment=[{"enrollment_id": f"H{number}", "student_id": "B0", "offering_id": "HOT"} for number in range(2)],
         enroll_requests=calls,
-        change_requests=[change(seq, "DELETE", "enrollment", key) for seq, key in (drops | {9: "H0", 41: "H1"}).items()],
+        change_requests=[change(seq, "DELETE", "enrollment", key) for seq, key in drops.items()],
     )
     assert_registration_is_serial(spark, folder, output)
 
@@ -93,12 +94,13 @@ def test_student_inserts_that_overlap_at_random(spark, campus, output, any_group
     random = Random(4)
     # Made-up faults, one of each kind that makes a statement invalid.
     faults = [{"dob": "2004-02-30"}, {"dept_id": "NONE"}, {"first_name": None}, {"phone": "1" * 16}]
+    refused_emails = ["zoe", "ADA@campus.example"]
     requests = [
         new_student(
             seq,
             random.randrange(120),
             random.choice([f"S{random.randrange(150)}"] * 30 + [None]),
-            random.choice([f"{random.choice(['zoe', 'ZOË'])}{random.randrange(150)}@x.y"] * 30 + ["zoe", "ADA@campus.example"]),
+            random.choice([f"{random.choice(['zoe', 'ZOË'])}{random.randrange(150)}@x.y"] * 30 + refused_emails),
             **random.choice(faults + [{}] * 60),
         )
         for seq in range(200)
@@ -111,7 +113,8 @@ def assert_replay_is_serial(spark, folder, output):
     outcomes, tables, trail = serial.replay(read_database(folder))
     result = records(replay_all_changes(spark, folder, output))
     plain = {"refused": "failed", "aborted": "failed"}
-    assert {seq: plain.get(outcome, outcome) for seq, outcome in by_key(result, "request_seq", "outcome").items()} == outcomes
+    decided = by_key(result, "request_seq", "outcome")
+    assert {seq: plain.get(outcome, outcome) for seq, outcome in decided.items()} == outcomes
 
     after = Database(spark, output)
     triggered = [dict(zip(serial.AUDIT_COLUMNS.split(), record), changed_by="registrar") for record in trail]

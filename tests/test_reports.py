@@ -1,11 +1,11 @@
 """Reports checked by hand, by their laws, or against a brute-force version."""
 
 from collections import Counter, defaultdict
-from datetime import date
 from itertools import pairwise, permutations, product
 
 import pytest
 
+from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from rollbook.reports import standard, views
 from rollbook.reports.courses import course_pairs, course_pathway_rank
 from rollbook.reports.estimates import approx_attendance_quantiles, approx_attending_students, approx_hot_offerings
@@ -96,30 +96,39 @@ def test_course_pairs_with_a_single_student(spark, campus):
     assert values(course_pairs(spark, campus(), min_students=1)) == [("ART1", "ART2", 1, 1 / 3)]
 
 
-def test_pathway_rank_equals_power_iteration(spark, tables):
+def assert_rank_equals_power_iteration(spark, folder, steps):
     terms = defaultdict(lambda: defaultdict(set))
     sql = """SELECT student_id, start_date, course_id
              FROM enrollment JOIN course_offering USING (offering_id) JOIN semester USING (semester_id)"""
-    taken = [row for row in sql_rows(tables, sql) if None not in row]
+    taken = [row for row in sql_rows(folder, sql) if None not in row]
     for student, start, course in taken:
         terms[student][start].add(course)
     links = defaultdict(Counter)
     for by_start in terms.values():
-        for earlier, later in pairwise(sorted(by_start)):
-            for source, target in product(by_start[earlier], by_start[later]):
-                if source != target:
-                    links[source][target] += 1
+        moves = (product(by_start[earlier], by_start[later]) for earlier, later in pairwise(sorted(by_start)))
+        for source, target in set().union(*moves):
+            if source != target:
+                links[source][target] += 1
 
     courses = {course for _, _, course in taken}
     scores = dict.fromkeys(courses, 1 / len(courses))
-    for _ in range(20):
+    for _ in range(steps):
         stranded = sum(score for course, score in scores.items() if course not in links)
         passed = dict.fromkeys(courses, (0.15 + 0.85 * stranded) / len(courses))
         for source, targets in links.items():
             for target, weight in targets.items():
                 passed[target] += 0.85 * scores[source] * weight / targets.total()
         scores = passed
-    assert by_key(course_pathway_rank(spark, tables), "course_id", "score") == pytest.approx(scores, rel=1e-9)
+    assert by_key(course_pathway_rank(spark, folder, steps), "course_id", "score") == pytest.approx(scores, rel=1e-9)
+
+
+def test_pathway_rank_equals_power_iteration(spark, tables):
+    assert_rank_equals_power_iteration(spark, tables, steps=20)
+
+
+def test_pathway_rank_through_bundles_equals_power_iteration(spark, messy, configure):
+    configure({GROUP_ROWS_SETTING: 4})
+    assert_rank_equals_power_iteration(spark, messy, steps=3)
 
 
 def test_pathway_rank_spreads_a_dead_end_evenly(spark, campus):
@@ -129,7 +138,8 @@ def test_pathway_rank_spreads_a_dead_end_evenly(spark, campus):
 
 
 def assert_slots_keep_both_laws(slots, folder):
-    semesters = dict(sql_rows(folder, "SELECT offering_id, semester_id FROM course_offering WHERE semester_id IS NOT NULL"))
+    scheduled = "SELECT offering_id, semester_id FROM course_offering WHERE semester_id IS NOT NULL"
+    semesters = dict(sql_rows(folder, scheduled))
     sittings, rivals = defaultdict(set), defaultdict(set)
     for student, offering in sql_rows(folder, "SELECT student_id, offering_id FROM enrollment"):
         if student is not None and offering in semesters:
@@ -153,7 +163,7 @@ def test_exam_slots_keep_both_laws(spark, data_dir):
 def test_exam_slots_do_not_depend_on_how_the_work_is_split(spark, messy, configure):
     whole = records(exam_slots(spark, messy))
     assert_slots_keep_both_laws(whole, messy)
-    configure({"spark.rollbook.groupRows": 4})
+    configure({GROUP_ROWS_SETTING: 4})
     assert values(exam_slots(spark, messy)) == values(whole)
 
 

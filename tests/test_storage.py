@@ -24,6 +24,10 @@ def with_text_credits(courses):
     return without_credits(courses).append_column("credits", courses["credits"].cast(pa.string()))
 
 
+def with_notes(courses):
+    return courses.append_column("note", courses["dept_id"])
+
+
 def with_second_course_file(folder, target, spoil):
     """A copy of the database whose course table is a directory of a sound file and a spoiled one."""
     shutil.copytree(folder, target, ignore=shutil.ignore_patterns("course.parquet"))
@@ -49,7 +53,7 @@ def test_a_scan_checks_every_file(spark, campus, tmp_path, spoil):
 
 
 def test_a_scan_accepts_extra_columns_and_columns_of_nulls(spark, campus, tmp_path):
-    folder = with_second_course_file(campus(), tmp_path / "wider", lambda rows: rows.append_column("note", rows["dept_id"]))
+    folder = with_second_course_file(campus(), tmp_path / "wider", with_notes)
     profile = scan_table(spark, folder).where("column_name = 'description'")
     assert values(profile) == [("course", "description", 5, "string", 8, 8)]
 
@@ -102,6 +106,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "hdfs:///work/"})) == "hdfs:///work"
+    configured = SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "hdfs:///work/"})
+    assert shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -75,15 +75,16 @@ def test_a_stopped_backfill_enrolls_and_audits_each_success_once(spark, messy, o
     stored = [row["enrollment_id"] for row in before["enrollment"]]
     assert [key for (key,) in values(after["enrollment"], "enrollment_id")] == sorted(stored + created)
     first_new = len(before["enrollment_audit"])
-    assert values(after["enrollment_audit"], "audit_id enrollment_id")[first_new:] == list(enumerate(created, first_new))
+    trail = values(after["enrollment_audit"], "audit_id enrollment_id")
+    assert trail[first_new:] == list(enumerate(created, first_new))
 
 
 def test_streamed_grades_end_up_in_the_table(spark, messy, output):
     outcomes = stream_grades(spark, messy, output)
     final = by_key(outcomes.where("is_final"), "enrollment_id", "grade")
     before, after = read_database(messy), Database(spark, output)
-    stored = {row["enrollment_id"]: row["grade"] for row in before["enrollment"]}
-    assert by_key(after["enrollment"], "enrollment_id", "grade") == stored | final
+    regraded = [row | {"grade": final.get(row["enrollment_id"], row["grade"])} for row in before["enrollment"]]
+    assert values(after["enrollment"]) == values(regraded)
     successes = outcomes.where("result LIKE 'Success%'").count()
     assert after["enrollment_audit"].count() == len(before["enrollment_audit"]) + successes
 
@@ -91,15 +92,17 @@ def test_streamed_grades_end_up_in_the_table(spark, messy, output):
 def test_a_batch_of_marks_rewrites_only_its_own_period(spark, campus, output, inbox):
     columns, autumn, spring = "attendance_id enrollment_id attendance_date status", date(2024, 9, 2), date(2025, 2, 4)
     folder = campus()
-    write_file(inbox / "1.parquet", "attendance", table_rows(columns, (1, "E1", autumn, "late"), (7, "E2", spring, "Absent")))
+    marks = table_rows(columns, (1, "E1", autumn, "late"), (7, "E2", spring, "Absent"))
+    write_file(inbox / "1.parquet", "attendance", marks)
     stream_attendance(spark, folder, output, inbox)
     parts = set(Database(spark, output).stored("current_attendance").parts)
 
-    corrections = [(3, "E2", spring, "Late"), (8, "E2", spring, "Present"), (9, "E2", spring, "?"), (10, "E9", autumn, "Late")]
-    write_file(inbox / "2.parquet", "attendance", table_rows(columns, *corrections))
+    corrections = [(3, "E2", spring, "Late"), (8, "E2", spring, "Present"), (9, "E2", spring, "?")]
+    write_file(inbox / "2.parquet", "attendance", table_rows(columns, *corrections, (10, "E9", autumn, "Late")))
     # A file restored from an archive keeps its old time, and must be read all the same.
     os.utime(inbox / "2.parquet", (1_000_000, 1_000_000))
-    assert values(stream_attendance(spark, folder, output, inbox)) == [("E1", autumn, 1, "Late"), ("E2", spring, 8, "Present")]
+    current = stream_attendance(spark, folder, output, inbox)
+    assert values(current) == [("E1", autumn, 1, "Late"), ("E2", spring, 8, "Present")]
     after = Database(spark, output)
     assert len(parts & set(after.stored("current_attendance").parts)) == 1
     assert values(after["attendance_quarantine"], "attendance_id error") == [(9, "status"), (10, "foreign_key")]

@@ -84,7 +84,8 @@ def test_enrolling_in_two_runs_equals_one_run(spark, messy, tmp_path):
 
 def test_the_last_valid_grade_stays_and_every_valid_one_is_audited(spark, campus, output):
     given = [("E2", "B"), ("E2", "b+"), ("E2", "b+"), ("E2", "A+"), ("E2", None), ("E9", "Z")]
-    folder = campus(grade_requests=[call(seq, enrollment_id=key, grade=grade) for seq, (key, grade) in enumerate(given)])
+    requests = [call(seq, enrollment_id=key, grade=grade) for seq, (key, grade) in enumerate(given)]
+    folder = campus(grade_requests=requests)
     outcomes = grading.update_grades(spark, folder, output)
     assert values(outcomes) == values(grading.grade_outcomes(spark, folder))
     assert list(by_key(outcomes, "request_seq", "result").values()) == [
@@ -142,7 +143,8 @@ def test_a_bad_stored_email_refuses_changes_until_it_is_repaired(spark, campus,
 @pytest.mark.parametrize("name", ["audit_inserts", "audit_updates", "audit_deletes"])
 def test_audit_records_follow_the_stored_ones(spark, messy, output, name):
     added = records(JOBS[name](spark, messy, output))
-    assert values(Database(spark, output)["enrollment_audit"]) == values(read_database(messy)["enrollment_audit"] + added)
+    stored = read_database(messy)["enrollment_audit"]
+    assert values(Database(spark, output)["enrollment_audit"]) == values(stored + added)
 
 
 @pytest.mark.parametrize("name", ["enroll_apply", "grade_apply"])
@@ -211,12 +213,15 @@ def test_loading_enrollments_defaults_audits_and_quarantines(spark, campus, outp
 def test_loaded_marks_get_the_next_ids(spark, campus, output):
     marks = [("E1", "2024-09-02", "Late"), ("E2", "2025-02-04", "présent"), ("E1", "2024-09-11", "ABSENT")]
     requests = [
-        change(seq, "INSERT", "attendance", enrollment_id=key, attendance_date=day, status=status, attendance_id="1")
-        for seq, (key, day, status) in enumerate(marks)
+        change(seq, "INSERT", "attendance", enrollment_id=key, attendance_date=day, status=status, attendance_id=typed)
+        for seq, ((key, day, status), typed) in enumerate(zip(marks, ["1", "1", "next"]))
     ]
     loads.load_attendance(spark, campus(change_requests=requests), output)
     after = Database(spark, output)
-    assert values(after["attendance"])[3:] == [(6, "E2", date(2025, 2, 4), "Present"), (7, "E1", date(2024, 9, 11), "Absent")]
+    assert values(after["attendance"])[3:] == [
+        (6, "E2", date(2025, 2, 4), "Present"),
+        (7, "E1", date(2024, 9, 11), "Absent"),
+    ]
     assert values(after["attendance_quarantine"], "request_seq error") == [(0, "unique")]
 
 
@@ -225,7 +230,8 @@ def test_loaded_marks_get_the_next_ids(spark, campus, output):
 )
 def test_a_stopped_job_shows_nothing_and_reruns_apply_nothing_twice(spark, messy, output, stopping, name):
     def changed_tables():
-        return {table: values(Database(spark, output)[table]) for table in ("enrollment", "attendance", "enrollment_audit")}
+        after = Database(spark, output)
+        return {table: values(after[table]) for table in ("enrollment", "attendance", "enrollment_audit")}
 
     before = {table: (messy / f"{table}.parquet").read_bytes() for table in TABLES}
     with stopping():
