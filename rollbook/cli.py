@@ -11,6 +11,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from rollbook.errors import RollbookError
 from rollbook.jobs import JOBS, Job
 from rollbook.session import build_session
 
@@ -23,7 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = JOBS[job](build_session(master), **options)
+    try:
+        result = JOBS[job](build_session(master), **options)
+    except RollbookError as error:
+        raise SystemExit(f"rollbook {job}: {error.args[0]}") from error
     if save:
         result.write.parquet(save)
     else:
@@ -53,7 +57,7 @@ def _add_job_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
-            command.add_argument(parameter.name, help="folder")
+            command.add_argument(parameter.name)
         elif default is None:
             command.add_argument(flag, metavar="FOLDER", required=parameter.name == "output")
         elif default is False:

@@ -8,9 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.errors import SchemaMismatch
 from rollbook.plans.concurrency import side_by_side
 from rollbook.schema import RECORD_TABLES, Table
-from rollbook.sources.database import Database, Folder, SchemaMismatch, literal_table
+from rollbook.sources.database import Database, Folder, literal_table
 
 _PROFILE = "table_name string, column_name string, position int, data_type string, row_count bigint, null_count bigint"
 

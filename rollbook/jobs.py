@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rollbook.integrity import checks, gates, identities, inventory
+from rollbook.integrity import checks, gates, identities, inventory, summary
 from rollbook.models import anomalies, demand, failure, recommendations, segments
 from rollbook.reports import attendance, courses, enrollment, estimates, grades, standard, timetable, trail, views
 from rollbook.streaming import records, requests, sessions
@@ -26,6 +26,7 @@ _ALL: tuple[Job, ...] = (
     views.student_courses,
     views.department_summary,
     views.sql_views,
+    views.run_sql,
     enroll.enroll_outcomes,
     enroll.enroll_students,
     enroll.enroll_apply,
@@ -35,6 +36,7 @@ _ALL: tuple[Job, ...] = (
     grading.grade_apply,
     grading.audit_updates,
     audit.audit_inserts,
+    audit.repair_audit_trail,
     deletes.delete_enrollments,
     deletes.audit_deletes,
     deletes.purge_students,
@@ -51,6 +53,7 @@ _ALL: tuple[Job, ...] = (
     loads.assign_ids,
     maintenance.compact_database,
     inventory.scan_table,
+    summary.check_database,
     checks.check_primary_key,
     checks.check_unique,
     checks.check_unique_composite,

@@ -38,7 +38,12 @@ def audit_reconciliation(spark: SparkSession, database: Source) -> DataFrame:
 
     The finding is ``unaudited``, ``deleted_but_present``, ``ids_differ`` or ``vanished``.
     """
-    tables = open_tables(spark, database)
+    found = disagreements(open_tables(spark, database))
+    return found.select("enrollment_id", "finding", F.col("audit_id").alias("last_audit_id"))
+
+
+def disagreements(tables: Tables) -> DataFrame:
+    """Each enrollment with a ``finding``, its last record's columns, and its ids in the table as ``stored``."""
     ids = F.struct("student_id", "offering_id")
     stored = distinct_enrollments(tables, "student_id", "offering_id").select("enrollment_id", ids.alias("stored"))
     is_stored, deleted = F.isnotnull("stored"), F.col("deleted")
@@ -50,7 +55,7 @@ def audit_reconciliation(spark: SparkSession, database: Source) -> DataFrame:
     }
     return (
         stored.join(_last_records(_usable_records(tables), "enrollment_id"), "enrollment_id", "full")
-        .select("enrollment_id", first_label(findings).alias("finding"), F.col("audit_id").alias("last_audit_id"))
+        .withColumn("finding", first_label(findings))
         .where("finding IS NOT NULL")
     )
 

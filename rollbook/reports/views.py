@@ -85,3 +85,16 @@ def sql_views(spark: SparkSession, database: Source) -> DataFrame:
         for name, kind in kinds.items()
     )
     return spark.sql(" UNION ALL ".join(sizes))
+
+
+def run_sql(spark: SparkSession, database: Source, statement: str) -> DataFrame:
+    """Answer a Spark SQL statement over all tables of a folder, including a job's outcomes and reports.
+
+    The two views can be named too if the folder holds all record tables.
+    """
+    tables = dict(open_tables(spark, database))
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    if all(table.name in tables for table in RECORD_TABLES):
+        register_views(spark, tables)
+    return spark.sql(statement)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.errors import MissingTable, SchemaMismatch
 from rollbook.schema import TABLES, Table
 from rollbook.sources import files
 from rollbook.sources.manifest import Part, StoredTable, read_manifest
@@ -22,10 +23,6 @@ Source = Folder | Tables
 _EXPORT_SUFFIX = ".parquet"
 
 
-class SchemaMismatch(ValueError):
-    """A file lacks a declared column or stores it with another type."""
-
-
 class Database(Tables):
     """The tables of a folder by name, as they stood when it was opened.
 
@@ -57,7 +54,7 @@ class Database(Tables):
     def stored(self, name: str) -> StoredTable:
         """Where the rows of a table are."""
         if name not in self:
-            raise KeyError(f"{self.folder} holds no table {name!r}")
+            raise MissingTable(f"{self.folder} holds no table {name!r}")
         if self.manifest:
             return self.manifest.tables[name]
         return StoredTable(TABLES[name].ddl, (Part(self._export_path(name)),))

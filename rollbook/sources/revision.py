@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rollbook.errors import MissingTable, UsageError
 from rollbook.plans.lineage import unnamed_output
 from rollbook.schema import TABLES
 from rollbook.sources import files
@@ -41,7 +42,7 @@ class Revision(Tables):
         """An empty revision of ``output``, which must not be the folder that the job reads."""
         revision = cls(spark, output)
         if revision.folder == files.qualified(spark, os.fspath(database)):
-            raise ValueError("the output folder must differ from the input, which a rerun has to find unchanged")
+            raise UsageError("the output folder must differ from the input, which a rerun has to find unchanged")
         return revision
 
     @classmethod
@@ -69,7 +70,7 @@ class Revision(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"the database holds no table {name!r}")
+            raise MissingTable(f"the database holds no table {name!r}")
         stored = self._tables[name]
         return read_parts(self.spark, name, stored.ddl, stored.parts)
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.errors import UsageError
 from rollbook.plans.joins import union_all
 from rollbook.schema import REQUEST_TABLES, Table
 from rollbook.sources import files
@@ -70,7 +71,7 @@ class StreamJob:
                 self.start(revision)
             revision.publish(batch=-1)
         elif revision.previous.batch is None or not self.outputs.keys() <= revision.previous.tables.keys():
-            raise ValueError(f"{revision.folder} holds the output of another job")
+            raise UsageError(f"{revision.folder} holds the output of another job")
         return revision.folder
 
     def _drain(self, spark: SparkSession, paths: list[str], folder: str) -> None:
@@ -103,16 +104,20 @@ def _as_pattern(path: str) -> str:
 
 
 def _land_deliveries(requests: DataFrame, folder: str) -> Iterator[str]:
-    """Move a request table into the output's own inbox a few deliveries at a time, in order.
+    """Copy a request table into the output's own inbox a week of deliveries at a time, in order.
 
-    Yields the inbox after each move. Deliveries that an earlier run landed stay as they are.
+    Yields the inbox whenever it may hold new files. Deliveries that an earlier run landed stay as they are.
     """
-    spark = requests.sparkSession
-    staging, inbox = files.fresh_path(f"{folder}/_staging"), f"{folder}/_deliveries/inbox"
-    wave = F.ceil(F.col("delivery_no") / _DELIVERIES_PER_BATCH)
-    requests.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
-    waves = files.partition_folders(spark, staging, "wave")
-    for number in sorted(waves, key=int):
-        if not files.exists(spark, f"{inbox}/{number}"):
-            files.move(spark, waves[number], f"{inbox}/{number}")
+    spark, inbox = requests.sparkSession, f"{folder}/_deliveries/inbox"
+    landed = [int(number) for number in files.partition_folders(spark, inbox, "delivery")]
+    if landed:
         yield inbox
+
+    staging, delivery = files.fresh_path(f"{folder}/_deliveries/staging"), F.col("delivery_no")
+    waiting = requests.where(~delivery.isin(landed)).withColumn("delivery", delivery)
+    waiting.write.partitionBy("delivery").parquet(staging)
+    staged = files.partition_folders(spark, staging, "delivery")
+    for count, number in enumerate(sorted(staged, key=int), start=1):
+        files.move(spark, staged[number], f"{inbox}/delivery={number}")
+        if count % _DELIVERIES_PER_BATCH == 0 or count == len(staged):
+            yield inbox

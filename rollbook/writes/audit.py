@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import ACCOUNT, LOADED_AT
-from rollbook.functions.values import wall_clock
+from rollbook.functions.values import first_label, wall_clock
 from rollbook.operators.numbering import with_serial_ids
-from rollbook.schema import ENROLLMENT_AUDIT, INSERT
+from rollbook.plans.lineage import materialize
+from rollbook.reports.trail import disagreements
+from rollbook.schema import DELETE, ENROLLMENT_AUDIT, INSERT, UPDATE
 from rollbook.sources.database import Folder
 from rollbook.sources.records import distinct_enrollments
 from rollbook.sources.revision import Revision
@@ -54,3 +56,30 @@ def audit_inserts(
     records = record_writes(revision, loaded, INSERT, ["enrollment_id"], changed_by, loaded_at)
     revision.publish()
     return records
+
+
+def repair_audit_trail(
+    spark: SparkSession,
+    database: Folder,
+    output: Folder | None = None,
+    changed_by: str = ACCOUNT,
+    repaired_at: datetime = LOADED_AT,
+) -> DataFrame:
+    """Append the records that the audit trail lacks to explain the enrollment table, and return them.
+
+    An enrollment that the trail does not know, or holds to be deleted, gets an INSERT; one with
+    other ids an UPDATE; and one that is gone a DELETE. No stored record changes. A repair is dated
+    ``repaired_at``, but never before the record that it corrects, so a second run finds nothing.
+    """
+    revision = Revision.of(spark, database, output)
+    actions = {DELETE: F.isnull("stored"), UPDATE: ~F.col("deleted")}
+    ids = F.coalesce("stored", F.struct("student_id", "offering_id"))
+    repairs = disagreements(revision).select(
+        "enrollment_id",
+        *(ids[column].alias(column) for column in ("student_id", "offering_id")),
+        first_label(actions, otherwise=INSERT).alias("action"),
+        F.greatest("action_date", wall_clock(repaired_at)).alias("requested_at"),
+    )
+    records = record_writes(revision, materialize(repairs), F.col("action"), ["enrollment_id"], changed_by)
+    revision.publish()
+    return records

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.defaults import ACCOUNT, LOADED_AT
+from rollbook.errors import LoadAborted, UsageError
 from rollbook.functions.text import spelled_as
 from rollbook.integrity import rules
 from rollbook.integrity.checks import check_grade
@@ -49,10 +50,6 @@ LOADABLE = {table.name: table for table in RECORD_TABLES if table is not ENROLLM
 _MARK_RULES = ("not_null", "type", "status", "foreign_key", "unique")
 
 
-class LoadAborted(RuntimeError):
-    """A load that was told to abort met refused rows. They are in its quarantine."""
-
-
 def quarantine_of(table: Table) -> str:
     """The name of the table that holds the refused rows of ``table``."""
     return f"{table.name}_quarantine"
@@ -120,7 +117,7 @@ def load_table(
     rule it breaks as ``error``.
     """
     if table not in LOADABLE:
-        raise ValueError(f"cannot load {table!r}; choose one of {', '.join(LOADABLE)}")
+        raise UsageError(f"cannot load {table!r}; choose one of {', '.join(LOADABLE)}")
     declared, revision = LOADABLE[table], Revision.of(spark, database, output)
     judged = _judge_inserts(revision, declared, read_requests(spark, CHANGE_REQUESTS, requests, revision))
     quarantine = partial(revision.append, quarantine_of(declared), judged.where("error IS NOT NULL"))

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.errors import MissingTable
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import union_all
 from rollbook.sources.database import Database, Folder
@@ -21,7 +22,7 @@ def compact_database(spark: SparkSession, database: Folder, output: Folder | Non
     """
     source, revision = Database(spark, database), Revision.apart_from(spark, database, output)
     if not source:
-        raise FileNotFoundError(f"{source.folder} holds no tables")
+        raise MissingTable(f"{source.folder} holds no tables")
     side_by_side(spark, *(partial(revision.replace, name, rows) for name, rows in source.items()))
     parts = {name: len(source.stored(name).parts) for name in source}
     return union_all(

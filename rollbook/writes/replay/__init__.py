@@ -1,6 +1,6 @@
 """Applying a log of direct inserts, updates and deletes as a database would: in order, under all rules.
 
-``edits`` parses the requests and checks their values. ``keys`` works out which keys each
+``edits`` parses the requests and checks their values. ``keys`` works out which ``cells`` each
 statement may touch and counts their stored holders. ``statement`` decides one statement against
-those counts, and ``job`` merges the statements that pass into the tables.
+those counts, ``merge`` writes the statements that pass into the tables, and ``job`` runs it all.
 """

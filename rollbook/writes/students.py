@@ -26,6 +26,8 @@ CONTACT_DETAILS = ("email", "phone", "address")
 MISSING_EMAIL = "Email is required"
 UNKNOWN_STUDENT = "Student not found"
 
+_FEW_RIVALS = 16
+
 
 def insert_students_atomic(
     spark: SparkSession, database: Folder, output: Folder | None = None, requests: Source | None = None
@@ -60,8 +62,9 @@ def _decide_statements(rows: DataFrame, students: DataFrame) -> DataFrame:
 
     undecided = statements.where("NOT invalid AND NOT clashes").select("statement_id", "turn")
     open_claims = _claims(lookup(rows, undecided, "statement_id"), "turn")
-    contested = lookup(open_claims, open_claims.groupBy("cell").count().where("count > 1"), "cell", "left_semi")
-    touches = contested.selectExpr("*", "true AS reads", "true AS writes", "0L AS holders", "string(NULL) AS content")
+    touches = _contested(open_claims).selectExpr(
+        "turn", "cell", "true AS reads", "true AS writes", "0L AS holders", "string(NULL) AS content"
+    )
     beaten = run_in_turn(materialize(touches), _claim_all_or_none, "turn bigint")
 
     refusals = {"invalid": F.col("invalid"), "duplicate": F.col("clashes") | F.col("beaten")}
@@ -76,6 +79,19 @@ def _claims(students: DataFrame, *columns: str) -> DataFrame:
     return students.select(*columns, F.explode(cells).alias("cell"))
 
 
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims on cells that several turns want.
+
+    Cells with the same few rivals decide the same thing, so they count as one. A huge statement
+    that was sent twice is thereby left with a single claim.
+    """
+    contested = lookup(claims, claims.groupBy("cell").count().where("count > 1"), "cell")
+    has_few_rivals = F.col("count") <= _FEW_RIVALS
+    rivalries = contested.where(has_few_rivals).groupBy("cell").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    merged = rivalries.select("turns").distinct().selectExpr("explode(turns) AS turn", "string(turns) AS cell")
+    return merged.unionByName(contested.where(~has_few_rivals).drop("count"))
+
+
 def _claim_all_or_none(claims: list[Any], cells: Cells) -> Iterator[tuple[int]]:
     """Take the statement's cells, or yield its turn if an earlier statement has one of them."""
     if any(cells.holders(claim.cell) for claim in claims):

@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from rollbook.session import build_session
 from rollbook.sources.revision import Revision
 from tests.support.campus import MessyCampus, tidy_campus
+from tests.support.plans import unscalable_steps
 from tests.support.tables import write_database
 
 
@@ -33,6 +35,18 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def screened_writes(monkeypatch):
+    """Fail any test in which a job writes a table through a plan that would not scale."""
+    write = DataFrameWriter.parquet
+
+    def screened(writer, *arguments, **options):
+        assert unscalable_steps(writer._df) == []
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", screened)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated tables at each scale."""

@@ -182,7 +182,7 @@ class MessyCampus:
 
     def _call(self, request_seq: int, **arguments) -> dict:
         moment = FIRST_CALL + timedelta(minutes=10 * request_seq, seconds=self.random.choice([0, 0, 1]))
-        return call(request_seq, requested_at=moment, delivery_no=self.random.randint(5, 10), **arguments)
+        return call(request_seq, requested_at=moment, delivery_no=self.random.randint(1, 12), **arguments)
 
     def _change(self, request_seq: int) -> dict:
         pick = self.random.choice

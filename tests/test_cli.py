@@ -26,12 +26,28 @@ def test_a_write_job_takes_its_folders_and_parameters(spark, campus, output, tmp
     assert Database(spark, output)["enrollment_audit"].count() == 5
 
 
+@pytest.mark.usefixtures("spark")
+def test_sql_reads_the_views_and_the_output_of_a_job(campus, output, capsys):
+    folder = str(campus())
+    main(["run_sql", folder, "SELECT max(faculty_name) FROM student_courses"])
+    assert "Ona Vell" in capsys.readouterr().out
+    main(["publish_reports", folder, "--output", str(output)])
+    main(["run_sql", str(output), "SELECT max(course_title) FROM course_popularity"])
+    assert "Minerals" in capsys.readouterr().out
+
+
 def test_a_write_job_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         main(["enroll_students", "somewhere"])
     assert "--output" in capsys.readouterr().err
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_missing_table_ends_the_command_with_a_message(tmp_path):
+    with pytest.raises(SystemExit, match="^rollbook faculty_roster: .* holds no table 'faculty'$"):
+        main(["faculty_roster", str(tmp_path)])
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

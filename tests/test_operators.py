@@ -12,6 +12,7 @@ from rollbook.operators.numbering import with_serial_ids
 from rollbook.operators.ordered import SLICE, OrderedGroups, lowest, nearest, total
 from rollbook.plans.joins import lookup, narrowed, tiled_join
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
+from tests.support.plans import physical_plan
 from tests.support.tables import by_key, frame, values
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -67,7 +68,7 @@ def test_lookup_is_a_join_whose_hot_key_spark_splits(spark, configure, how):
     # Both the distinct before the join and the aggregate after it would share a plain join's shuffle.
     sums = lookup(rows, table, "key", how).groupBy("key").sum("id")
     assert Counter(sums.collect()) == Counter(rows.join(table, "key", how).groupBy("key").sum("id").collect())
-    assert "skew=true" in sums._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(sums)
 
 
 def test_a_lookup_in_a_lookup_on_the_same_key_is_still_split(spark, configure):
@@ -76,7 +77,7 @@ def test_a_lookup_in_a_lookup_on_the_same_key_is_still_split(spark, configure):
     table = lookup(spark.range(19_000, 19_950).toDF("key"), spark.range(19_500).toDF("key"), "key", "left_anti")
     found = lookup(rows, table, "key")
     assert len(found.collect()) == 19_950
-    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(found)
 
 
 def test_narrowing_keeps_every_wanted_row_and_few_others_without_a_shuffle(spark, configure):

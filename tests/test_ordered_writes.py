@@ -1,11 +1,12 @@
 """Jobs whose calls depend on each other must match a model that takes one call at a time."""
 
+from collections import Counter
 from datetime import date
 from random import Random
 
 import pytest
 
-from rollbook.integrity import checks
+from rollbook.integrity.summary import check_database
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from rollbook.schema import RECORD_TABLES, TABLES
 from rollbook.sources.database import Database
@@ -109,6 +110,17 @@ def test_student_inserts_that_overlap_at_random(spark, campus, output, any_group
     assert set(outcomes.values()) == {"stored", "duplicate", "invalid"}
 
 
+def test_student_inserts_sent_again_or_all_with_one_email(spark, campus, output, any_group_size):
+    resent = [
+        new_student(100 * attempt + row, attempt, f"N{row}", f"n{row}@campus.example")
+        for attempt in range(3)
+        for row in range(40)
+    ]
+    same_email = [new_student(seq, seq, f"N{seq - 262}", "desk@campus.example") for seq in range(300, 340)]
+    outcomes = assert_inserts_are_serial(spark, campus(change_requests=resent + same_email), output)
+    assert [statement for statement, outcome in outcomes.items() if outcome == "stored"] == [0, 302]
+
+
 def assert_replay_is_serial(spark, folder, output):
     outcomes, tables, trail = serial.replay(read_database(folder))
     result = records(replay_all_changes(spark, folder, output))
@@ -166,19 +178,27 @@ def test_replay_follows_a_row_through_its_changes(spark, campus, output):
     assert values(Database(spark, output)["attendance"])[-1] == (6, "E9", date(2025, 2, 4), "Late")
 
 
+def test_replay_of_statements_too_large_for_one_task(spark, campus, output, configure):
+    configure({GROUP_ROWS_SETTING: 50})
+
+    def intake(statement):
+        return [new_student(3 * row + statement, statement, f"N{row}", f"n{row}@campus.example") for row in range(51)]
+
+    # The first intake fails on its last row, so the second, whose calls are interleaved with it, can pass.
+    clash = new_student(400, 0, "S1", "late@campus.example")
+    enrollment = {"enrollment_id": "E9", "student_id": "N50", "offering_id": "O1", "enrollment_date": "2025-01-07"}
+    requests = [*intake(0), clash, *intake(1), change(2, "INSERT", "enrollment", **enrollment)]
+    result = assert_replay_is_serial(spark, campus(change_requests=requests), output)
+    assert Counter(values(result, "statement_id outcome error")) == {
+        (0, "aborted", None): 51,
+        (0, "refused", "primary_key"): 1,
+        (1, "applied", None): 51,
+        (-3, "applied", None): 1,
+    }
+
+
 def test_replay_keeps_a_loaded_database_consistent(spark, data_dir, tmp_path, output):
     load_database(spark, data_dir / "sf0.001", tmp_path / "loaded")
     outcomes = replay_all_changes(spark, tmp_path / "loaded", output, requests=data_dir / "sf0.001")
     assert not outcomes.where("outcome = 'applied'").isEmpty()
-    for check in (
-        checks.check_primary_key,
-        checks.check_unique,
-        checks.check_unique_composite,
-        checks.check_not_null,
-        checks.check_foreign_key,
-        checks.check_lengths,
-        checks.check_credits,
-        checks.check_semester_dates,
-        checks.check_attendance_status,
-    ):
-        assert check(spark, output).collect() == [], check.__name__
+    assert check_database(spark, output, strict=True).where("NOT warning").collect() == []

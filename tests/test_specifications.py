@@ -5,6 +5,7 @@ import pytest
 from rollbook.jobs import JOBS
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from rollbook.specifications import sql_specifications
+from tests.support.plans import unscalable_steps
 from tests.support.tables import assert_same_rows, run_sql
 
 SQL = sql_specifications()
@@ -35,9 +36,10 @@ def test_splitting_groups_changes_nothing(spark, messy, configure, name):
     assert_same_rows(JOBS[name](spark, messy), run_sql(messy, SQL[name]))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"score_course_failure", "compact_database"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"score_course_failure", "compact_database", "run_sql"}))
 def test_job_copes_with_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)
+    assert unscalable_steps(result) == []
     if name in SQL:
         assert_same_rows(result, run_sql(empty, SQL[name]))
     else:

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.errors import MissingTable, SchemaMismatch, UsageError
 from rollbook.integrity.inventory import scan_table
 from rollbook.plans.lineage import CHECKPOINT_SETTING, materialize, shared_folder
-from rollbook.sources.database import Database, SchemaMismatch
+from rollbook.sources.database import Database
 from rollbook.sources.revision import Revision
 from rollbook.writes.audit import audit_inserts
 from rollbook.writes.maintenance import compact_database
@@ -59,7 +60,7 @@ def test_a_scan_accepts_extra_columns_and_columns_of_nulls(spark, campus, tmp_pa
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
-    with pytest.raises(KeyError, match="holds no table 'student'"):
+    with pytest.raises(MissingTable, match="holds no table 'student'"):
         Database(spark, tmp_path)["student"]
 
 
@@ -84,7 +85,7 @@ def test_only_one_of_two_rival_revisions_is_published(spark, output):
 
 def test_a_job_refuses_to_write_into_its_input(spark, campus):
     folder = campus()
-    with pytest.raises(ValueError, match="must differ"):
+    with pytest.raises(UsageError, match="must differ"):
         audit_inserts(spark, folder, f"file://{folder}/")
 
 
@@ -108,5 +109,5 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "hdfs:///work/"})
     assert shared_folder(configured) == "hdfs:///work"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+    with pytest.raises(UsageError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -6,6 +6,7 @@ from operator import itemgetter
 
 import pytest
 
+from rollbook.errors import UsageError
 from rollbook.jobs import JOBS
 from rollbook.schema import TABLES
 from rollbook.sources.database import Database
@@ -23,6 +24,7 @@ from tests.support.tables import (
     run_sql,
     table_rows,
     values,
+    write_database,
     write_file,
 )
 
@@ -79,6 +81,15 @@ def test_a_stopped_backfill_enrolls_and_audits_each_success_once(spark, messy, o
     assert trail[first_new:] == list(enumerate(created, first_new))
 
 
+def test_a_backfill_run_again_takes_the_deliveries_added_since(spark, messy, tmp_path, output):
+    tables = read_database(messy)
+    early = [request for request in tables["enroll_requests"] if request["delivery_no"] <= 5]
+    growing = write_database(tmp_path / "growing", tables | {"enroll_requests": early})
+    assert stream_request_sessions(spark, growing, output).count() > 0
+    write_database(growing, tables)
+    assert_same_rows(stream_request_sessions(spark, growing, output), run_sql(messy, SQL["stream_request_sessions"]))
+
+
 def test_streamed_grades_end_up_in_the_table(spark, messy, output):
     outcomes = stream_grades(spark, messy, output)
     final = by_key(outcomes.where("is_final"), "enrollment_id", "grade")
@@ -125,5 +136,5 @@ def test_a_late_request_joins_two_visits_across_midnight(spark, campus, output,
 def test_a_stream_refuses_the_output_of_another(spark, campus, output):
     folder = campus()
     stream_audit_activity(spark, folder, output)
-    with pytest.raises(ValueError, match="another job"):
+    with pytest.raises(UsageError, match="another job"):
         stream_attendance(spark, folder, output)

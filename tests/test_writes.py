@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
+from rollbook.errors import LoadAborted
 from rollbook.jobs import JOBS
+from rollbook.reports.trail import audit_reconciliation
 from rollbook.schema import TABLES
 from rollbook.sources.database import Database
 from rollbook.specifications import sql_specifications
-from rollbook.writes import deletes, enroll, grading, loads, students
+from rollbook.writes import audit, deletes, enroll, grading, loads, students
 from tests.support import serial
 from tests.support.tables import (
     FIRST_CALL,
@@ -140,13 +142,19 @@ def test_a_bad_stored_email_refuses_changes_until_it_is_repaired(spark, campus,
     assert reasons == {1: "Invalid email format", 4: students.MISSING_EMAIL, 5: students.UNKNOWN_STUDENT}
 
 
-@pytest.mark.parametrize("name", ["audit_inserts", "audit_updates", "audit_deletes"])
+@pytest.mark.parametrize("name", ["audit_inserts", "audit_updates", "audit_deletes", "repair_audit_trail"])
 def test_audit_records_follow_the_stored_ones(spark, messy, output, name):
     added = records(JOBS[name](spark, messy, output))
     stored = read_database(messy)["enrollment_audit"]
     assert values(Database(spark, output)["enrollment_audit"]) == values(stored + added)
 
 
+def test_a_repaired_trail_explains_the_table_even_if_it_has_later_records(spark, messy, output):
+    repairs = audit.repair_audit_trail(spark, messy, output, repaired_at=datetime(2023, 10, 1))
+    assert values(repairs, "enrollment_id") == values(audit_reconciliation(spark, messy), "enrollment_id")
+    assert audit_reconciliation(spark, output).collect() == []
+
+
 @pytest.mark.parametrize("name", ["enroll_apply", "grade_apply"])
 def test_the_applied_table_is_written(spark, messy, output, name):
     JOBS[name](spark, messy, output)
@@ -185,7 +193,7 @@ def test_loading_students_quarantines_or_aborts(spark, campus, output):
     loads.load_students(spark, folder, output)
     assert values(Database(spark, output)["student"]) == values(read_database(folder)["student"])[:4]
 
-    with pytest.raises(loads.LoadAborted):
+    with pytest.raises(LoadAborted):
         loads.load_students(spark, folder, output / "strict", abort_on_error=True)
     aborted = Database(spark, output / "strict")
     assert aborted["student"].isEmpty()
@@ -199,7 +207,7 @@ def test_loading_enrollments_defaults_audits_and_quarantines(spark, campus, outp
 
     requests = [submitted(1, "O4"), submitted(2, "O2", status=None), submitted(3, "O3", enrollment_date="7 January")]
     folder = campus(change_requests=requests)
-    with pytest.raises(loads.LoadAborted):
+    with pytest.raises(LoadAborted):
         loads.load_enrollments(spark, folder, output, abort_on_error=True)
     assert Database(spark, output)["enrollment"].count() == 4
 
