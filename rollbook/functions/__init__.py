@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All of them are built-in Spark functions."""
+"""Column expressions shared by the jobs. All of them are built-in Spark functions.
+
+Expressions that are generated for every declared column are written as SQL text. Spark parses that
+in one call, whereas each operator on a ``Column`` is a call of its own from Python.
+"""

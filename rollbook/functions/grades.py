@@ -25,19 +25,19 @@ GRADE_TENTHS = {
 }
 
 
-def scale_grade(grade: Column | str) -> Column:
+def scale_grade(column: str) -> Column:
     """The grade as the scale spells it, ignoring case and accents; null if off the scale."""
-    return spelled_as(grade, GRADE_SCALE)
+    return spelled_as(column, GRADE_SCALE)
 
 
-def is_on_scale(grade: Column | str) -> Column:
+def is_on_scale(column: str) -> Column:
     """Whether the grade may be given. A null grade may not."""
-    return scale_grade(grade).isNotNull()
+    return scale_grade(column).isNotNull()
 
 
-def grade_tenths(grade: Column | str) -> Column:
+def grade_tenths(column: str) -> Column:
     """Ten times the grade's points; null for a grade that carries none."""
-    return label_value(grade, GRADE_TENTHS)
+    return label_value(column, GRADE_TENTHS)
 
 
 def grade_average(tenths: Column, weight: Column) -> Column:

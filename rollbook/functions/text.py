@@ -32,36 +32,38 @@ def _plain_letters() -> dict[str, str]:
     return plain
 
 
-def fold(text: Column | str) -> Column:
+def _folded_sql(column: str) -> str:
+    plain = _plain_letters()
+    unaccented = f"translate(lower({column}), '{''.join(plain)}', '{''.join(plain.values())}')"
+    is_ascii = f"octet_length({column}) = char_length({column})"
+    return f"if({is_ascii}, lower({column}), regexp_replace({unaccented}, r'{_ACCENTS}', ''))"
+
+
+def fold(column: str) -> Column:
     """A key that is equal for texts that differ only in case and accents.
 
     Spark's accent-blind collation is not used: it also equates different kinds of white space
     and skips control characters, and grouping by a collated key sorts instead of hashing.
     """
-    plain = _plain_letters()
-    lowered = F.lower(text)
-    unaccented = F.translate(lowered, "".join(plain), "".join(plain.values()))
-    is_ascii = F.octet_length(text) == F.char_length(text)
-    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(unaccented, _ACCENTS, ""))
+    return F.expr(_folded_sql(column))
 
 
-def label_value(text: Column | str, values: Mapping[str, object]) -> Column:
-    """The value of the ASCII label that ``text`` matches ignoring case and accents, else null."""
-    results = F.lit(list(values.values()))
-    as_spelled = F.map_from_arrays(F.lit(list(values)), results)
-    folded = F.map_from_arrays(F.lit([label.lower() for label in values]), results)
+def label_value(column: str, values: Mapping[str, str | int]) -> Column:
+    """The value of the ASCII label that the text matches ignoring case and accents, else null."""
+    as_spelled = ", ".join(f"{label!r}, {value!r}" for label, value in values.items())
+    folded = ", ".join(f"{label.lower()!r}, {value!r}" for label, value in values.items())
     # Nearly all texts are spelled exactly, and are spared the folding.
-    return F.coalesce(F.try_element_at(as_spelled, text), F.try_element_at(folded, fold(text)))
+    return F.expr(f"coalesce(map({as_spelled})[{column}], map({folded})[{_folded_sql(column)}])")
 
 
-def spelled_as(text: Column | str, labels: Iterable[str]) -> Column:
-    """The label that ``text`` matches ignoring case and accents, else null."""
-    return label_value(text, {label: label for label in labels})
+def spelled_as(column: str, labels: Iterable[str]) -> Column:
+    """The label that the text matches ignoring case and accents, else null."""
+    return label_value(column, {label: label for label in labels})
 
 
-def is_active(status: Column | str) -> Column:
+def is_active(column: str) -> Column:
     """Whether an enrollment status means active. A null status does not."""
-    return fold(status).eqNullSafe(ACTIVE.lower())
+    return fold(column).eqNullSafe(ACTIVE.lower())
 
 
 def is_email(text: Column | str) -> Column:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,16 +16,21 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "date": _DATE, "timestamp_ntz": _DATE + " [0-9]{2}(:[0-9]{2}){2}"}
 
 
-def parse(text: Column, kind: str) -> Column:
-    """The text as a value of a declared type; null if it is none."""
+def parsed_sql(column: str, kind: str) -> str:
+    """SQL for a text column as a value of a declared type; null if it is none."""
     if kind == "string":
-        return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+        return column
+    return rf"CASE WHEN {column} RLIKE r'\A{_SPELLINGS[kind]}\z' THEN try_cast({column} AS {kind}) END"
 
 
-def size_of(text: Column | str, field: Field) -> Column:
-    """The length of the text in the unit of the field's limit."""
-    return F.octet_length(text) if field.octets else F.char_length(text)
+def mistyped_sql(column: str, kind: str) -> str:
+    """SQL for whether a text column holds something that is no value of a declared type."""
+    return f"{column} IS NOT NULL AND {parsed_sql(column, kind)} IS NULL"
+
+
+def size_sql(field: Field) -> str:
+    """SQL for the length of a field's value, in the unit of its limit."""
+    return f"octet_length({field.name})" if field.octets else f"char_length({field.name})"
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -45,12 +48,12 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def any_holds(conditions: Iterable[Column]) -> Column:
-    """Whether some condition is true; never null."""
-    return holds(reduce(operator.or_, conditions, F.lit(False)))
+def any_holds(conditions: Iterable[str]) -> Column:
+    """Whether any of some SQL conditions is true; never null."""
+    return holds(F.expr(" OR ".join(conditions) or "false"))
 
 
 def first_label(conditions: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
     """The label of the first condition that is true, else ``otherwise``."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.coalesce(*labels, F.lit(otherwise).cast("string"))
+    return F.coalesce(*labels, F.lit(otherwise))

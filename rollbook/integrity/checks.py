@@ -6,15 +6,21 @@ and ``value`` (what is wrong), all as text. Clean tables give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.grades import is_on_scale
-from rollbook.functions.values import any_holds, holds, size_of
-from rollbook.integrity.rules import failed_checks, is_mistyped, is_too_long, key_columns, parent_keys, shared_keys
+from rollbook.functions.values import any_holds, first_label, holds, mistyped_sql, size_sql
+from rollbook.integrity.rules import (
+    failed_checks,
+    has_overlong_value,
+    key_columns,
+    lacks_required_value,
+    parent_keys,
+    shared_keys,
+)
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup, narrowed, union_all
 from rollbook.plans.lineage import materialize
@@ -23,8 +29,8 @@ from rollbook.sources.changes import each_assignment, is_last_assignment
 from rollbook.sources.database import Source, literal_table, open_tables
 from rollbook.sources.records import without_nulls
 
-# The rule that unreadable text breaks, by declared type. Timestamps are not checked.
-_TYPE_RULES = {"date": "date", "int": "integer", "bigint": "integer"}
+# The rules that unreadable text breaks, with the declared types that they cover. Timestamps are not checked.
+_TYPE_RULES = {"date": ["date"], "integer": ["int", "bigint"]}
 
 
 def check_primary_key(spark: SparkSession, database: Source) -> DataFrame:
@@ -32,9 +38,8 @@ def check_primary_key(spark: SparkSession, database: Source) -> DataFrame:
     tables = open_tables(spark, database)
 
     def violations(table: Table) -> DataFrame:
-        is_null = F.isnull(table.key)
-        keys = tables[table.name].groupBy(table.key).count().where(is_null | (F.col("count") > 1))
-        return _violations(keys, table, F.when(is_null, "null_key").otherwise("repeated_key"), F.col("count"))
+        keys = tables[table.name].groupBy(table.key).count().where(f"{table.key} IS NULL OR count > 1")
+        return _violations(keys, table, f"if({table.key} IS NULL, 'null_key', 'repeated_key')", "count")
 
     return union_all(map(violations, RECORD_TABLES))
 
@@ -49,7 +54,7 @@ def check_unique(spark: SparkSession, database: Source) -> DataFrame:
     def violations(table: Table, rule: str, column: str) -> DataFrame:
         rows, key = tables[table.name], key_columns(table, [column])
         clashing = lookup(rows.withColumns(key), shared_keys(rows, key), key, "left_semi")
-        return _violations(clashing, table, rule, F.col(column))
+        return _violations(clashing, table, f"'{rule}'", column)
 
     return union_all(violations(table, rule, *key) for table, rule, key in _unique_keys() if len(key) == 1)
 
@@ -66,7 +71,7 @@ def check_unique_composite(spark: SparkSession, database: Source) -> DataFrame:
         shared = rows.groupBy(*key).agg((F.min(table.key) < F.max(table.key)).alias("shared")).where("shared")
         shared = materialize(shared)
         clashing = lookup(narrowed(rows, shared, key), shared, key, "left_semi")
-        return _violations(clashing.distinct(), table, rule, _joined(*key))
+        return _violations(clashing.distinct(), table, f"'{rule}'", _joined_sql(key))
 
     checks = [partial(violations, table, rule, key) for table, rule, key in _unique_keys() if len(key) > 1]
     return union_all(side_by_side(spark, *checks))
@@ -77,8 +82,10 @@ def check_not_null(spark: SparkSession, database: Source) -> DataFrame:
     tables = open_tables(spark, database)
 
     def violations(table: Table) -> DataFrame:
-        faults = {field.name: F.isnull(field.name) for field in table.fields if field.required}
-        return _violations(_row_per_fault(tables[table.name], faults), table, F.col("rule"), F.lit(None))
+        names = (f"if({field.name} IS NULL, '{field.name}', NULL)" for field in table.fields if field.required)
+        faulty = tables[table.name].where(lacks_required_value(table))
+        missing = faulty.selectExpr(table.key, f"explode(array({', '.join(names)})) AS column_name")
+        return _violations(without_nulls(missing, "column_name"), table, "column_name", "NULL")
 
     return union_all(violations(table) for table in RECORD_TABLES if any(field.required for field in table.fields))
 
@@ -90,7 +97,7 @@ def check_foreign_key(spark: SparkSession, database: Source) -> DataFrame:
     def violations(table: Table, reference: Field) -> DataFrame:
         children = without_nulls(tables[table.name], reference.name)
         orphans = lookup(children, parent_keys(reference, tables).distinct(), reference.name, "left_anti")
-        return _violations(orphans, table, reference.name, F.col(reference.name))
+        return _violations(orphans, table, f"'{reference.name}'", reference.name)
 
     return union_all(violations(table, reference) for table in RECORD_TABLES for reference in table.references)
 
@@ -98,19 +105,19 @@ def check_foreign_key(spark: SparkSession, database: Source) -> DataFrame:
 def check_credits(spark: SparkSession, database: Source) -> DataFrame:
     """Courses whose credits are zero or negative."""
     courses = open_tables(spark, database)["course"].where(failed_checks(COURSE)["credits_positive"])
-    return _violations(courses, COURSE, "credits_positive", F.col("credits"))
+    return _violations(courses, COURSE, "'credits_positive'", "credits")
 
 
 def check_semester_dates(spark: SparkSession, database: Source) -> DataFrame:
     """Semesters that end on or before the day they start."""
     semesters = open_tables(spark, database)["semester"].where(failed_checks(SEMESTER)["date_check"])
-    return _violations(semesters, SEMESTER, "date_check", _joined(*SEMESTER.ascending))
+    return _violations(semesters, SEMESTER, "'date_check'", _joined_sql(SEMESTER.ascending))
 
 
 def check_attendance_status(spark: SparkSession, database: Source) -> DataFrame:
     """Marks whose status is not Present, Absent or Late, ignoring case and accents."""
     marks = open_tables(spark, database)["attendance"].where(failed_checks(ATTENDANCE)["status"])
-    return _violations(marks, ATTENDANCE, "valid_status", F.col("status")).distinct()
+    return _violations(marks, ATTENDANCE, "'valid_status'", "status").distinct()
 
 
 def check_grade(spark: SparkSession, database: Source) -> DataFrame:
@@ -119,7 +126,7 @@ def check_grade(spark: SparkSession, database: Source) -> DataFrame:
     These are warnings: only grade requests enforce the scale, and loads accept such rows.
     """
     enrollments = open_tables(spark, database)["enrollment"].where(F.isnotnull("grade") & ~is_on_scale("grade"))
-    return _violations(enrollments, ENROLLMENT, "valid_grade", F.col("grade")).distinct()
+    return _violations(enrollments, ENROLLMENT, "'valid_grade'", "grade").distinct()
 
 
 def check_lengths(spark: SparkSession, database: Source) -> DataFrame:
@@ -127,20 +134,13 @@ def check_lengths(spark: SparkSession, database: Source) -> DataFrame:
     tables = open_tables(spark, database)
 
     def violations(table: Table) -> DataFrame:
-        limited = [field for field in table.fields if field.max_size]
-        sizes = [
-            F.struct(
-                F.lit(field.name).alias("rule"),
-                size_of(field.name, field).alias("size"),
-                F.lit(field.max_size).alias("max_size"),
-            )
-            for field in limited
-        ]
-        return (
-            tables[table.name]
-            .where(any_holds(is_too_long(field.name, field) for field in limited))
-            .select(F.lit(table.name).alias("table_name"), _row_key(table), F.inline(F.array(sizes)))
+        sizes = ", ".join(
+            f"struct('{field.name}' AS rule, {size_sql(field)} AS size, {field.max_size} AS max_size)"
+            for field in table.fields
+            if field.max_size
         )
+        faulty = tables[table.name].where(has_overlong_value(table))
+        return faulty.selectExpr(f"'{table.name}' AS table_name", _row_key_sql(table), f"inline(array({sizes}))")
 
     found = union_all(map(violations, RECORD_TABLES)).where("size > max_size")
     return found.select("table_name", "rule", "row_key", "size", "max_size")
@@ -157,17 +157,17 @@ def check_types(spark: SparkSession, database: Source) -> DataFrame:
         "table_name string, column_name string, type string, chars int, octets int",
         [(table.name, f.name, f.type, f.chars, f.octets) for table in RECORD_TABLES for f in table.fields],
     )
-    value = F.col("raw_value")
-    rule = F.when((F.char_length(value) > F.col("chars")) | (F.octet_length(value) > F.col("octets")), "length")
-    for kind, name in _TYPE_RULES.items():
-        rule = rule.when((F.col("type") == kind) & is_mistyped(value, kind), name)
+    faults = {"length": F.expr("char_length(raw_value) > chars OR octet_length(raw_value) > octets")}
+    for name, kinds in _TYPE_RULES.items():
+        faults[name] = any_holds(f"type = '{kind}' AND {mistyped_sql('raw_value', kind)}" for kind in kinds)
+    rule = first_label(faults)
     # Few values fail, so only those are searched for a later assignment that overrules them.
     counts = F.when(rule.isNotNull(), is_last_assignment())
     return (
         each_assignment(changes, "request_seq", "table_name")
         .join(F.broadcast(declared), ["table_name", "column_name"])
         .where(holds(counts))
-        .select("request_seq", "table_name", "column_name", rule.alias("rule"), value.alias("value"))
+        .select("request_seq", "table_name", "column_name", rule.alias("rule"), F.col("raw_value").alias("value"))
     )
 
 
@@ -175,24 +175,15 @@ def _unique_keys() -> list[tuple[Table, str, tuple[str, ...]]]:
     return [(table, rule, key) for table in RECORD_TABLES for rule, key in table.unique.items()]
 
 
-def _row_per_fault(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Each row once for every fault it has, with the fault's name as ``rule``, in one scan."""
-    names = F.array(*(F.when(fault, name) for name, fault in faults.items()))
-    return rows.where(any_holds(faults.values())).withColumn("rule", F.explode(names)).where("rule IS NOT NULL")
+def _joined_sql(columns: tuple[str, ...]) -> str:
+    return f"concat_ws('|', {', '.join(f'string({column})' for column in columns)})"
 
 
-def _joined(*columns: str) -> Column:
-    return F.concat_ws("|", *(F.col(column).cast("string") for column in columns))
+def _row_key_sql(table: Table) -> str:
+    return f"string({table.key}) AS row_key"
 
 
-def _row_key(table: Table) -> Column:
-    return F.col(table.key).cast("string").alias("row_key")
-
-
-def _violations(rows: DataFrame, table: Table, rule: Column | str, value: Column) -> DataFrame:
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        _row_key(table),
-        value.cast("string").alias("value"),
+def _violations(rows: DataFrame, table: Table, rule_sql: str, value_sql: str) -> DataFrame:
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name", f"{rule_sql} AS rule", _row_key_sql(table), f"string({value_sql}) AS value"
     )

@@ -10,7 +10,7 @@ from rollbook.functions.values import any_holds
 from rollbook.operators.ordered import OrderedGroups, nearest
 from rollbook.plans.joins import lookup, narrowed, union_all
 from rollbook.schema import DELETE, RECORD_TABLES, STUDENT, UPDATE, Table, children_of
-from rollbook.sources.changes import assigned, changes_key, changes_to, is_assigned
+from rollbook.sources.changes import assigned, assigned_sql, changes_to, is_assigned, is_assigned_sql
 from rollbook.sources.database import Source, open_tables
 from rollbook.sources.records import without_nulls
 
@@ -54,11 +54,7 @@ def restrict_delete(spark: SparkSession, database: Source) -> DataFrame:
     """
     tables = open_tables(spark, database)
     parents = [table for table in RECORD_TABLES if children_of(table)]
-    removes_key = any_holds(
-        (F.col("table_name") == parent.name) & ((F.col("action_type") == DELETE) | changes_key(parent))
-        for parent in parents
-    )
-    requests = tables["change_requests"].where(removes_key)
+    requests = tables["change_requests"].where(any_holds(map(_removes_key_sql, parents)))
 
     def uses(parent: Table, holder: Table, column: str) -> DataFrame:
         return tables[holder.name].selectExpr(
@@ -76,3 +72,9 @@ def restrict_delete(spark: SparkSession, database: Source) -> DataFrame:
     )
     judged = lookup(requests, states, target, "left").fillna(False, ["found", "blocked"])
     return judged.select("request_seq", "table_name", "action_type", "row_key", "found", "blocked")
+
+
+def _removes_key_sql(table: Table) -> str:
+    """SQL for whether a request deletes a row of the table or gives it another primary key."""
+    other_key = f"{is_assigned_sql(table.key)} AND {assigned_sql(table.key)} IS DISTINCT FROM row_key"
+    return f"table_name = '{table.name}' AND (action_type = '{DELETE}' OR action_type = '{UPDATE}' AND {other_key})"

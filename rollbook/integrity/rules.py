@@ -1,24 +1,24 @@
 """Judging rows that are about to be stored against their table's declared rules.
 
-Each step adds one boolean column per rule. A job then turns those into the first rule that a
-row breaks, or into the list of all of them.
+Each step adds one column per rule, which is true where the row breaks it. A job then turns those
+into the first broken rule, or into the list of all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold, is_email, spelled_as
-from rollbook.functions.values import any_holds, first_label, parse, size_of
+from rollbook.functions.values import any_holds, first_label, mistyped_sql, size_sql
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup, narrowed, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.schema import ATTENDANCE, COURSE, STUDENT, TABLES, Field, Table
-from rollbook.sources.changes import is_assigned, with_declared_types
+from rollbook.sources.changes import is_assigned_sql, with_declared_types
 from rollbook.sources.database import Tables
 from rollbook.sources.records import without_nulls
 
@@ -54,14 +54,14 @@ def failed_checks(table: Table) -> dict[str, Column]:
     return checks
 
 
-def is_too_long(text: Column | str, field: Field) -> Column:
-    """Whether the text exceeds the limit of a field that has one."""
-    return size_of(text, field) > field.max_size
+def lacks_required_value(table: Table) -> Column:
+    """Whether a required column other than the primary key is null."""
+    return any_holds(f"{field.name} IS NULL" for field in table.fields if field.required)
 
 
-def is_mistyped(text: Column, kind: str) -> Column:
-    """Whether the text is present but no value of a declared type."""
-    return text.isNotNull() & parse(text, kind).isNull()
+def has_overlong_value(table: Table) -> Column:
+    """Whether a text exceeds the limit of its column."""
+    return any_holds(f"{size_sql(field)} > {field.max_size}" for field in table.fields if field.max_size)
 
 
 def key_columns(table: Table, columns: Sequence[str]) -> dict[str, Column]:
@@ -71,24 +71,24 @@ def key_columns(table: Table, columns: Sequence[str]) -> dict[str, Column]:
 
 def flag_values(rows: DataFrame, table: Table) -> DataFrame:
     """Flag the rules that a typed row can break on its own."""
-    missing = [F.isnull(field.name) for field in table.fields if field.required]
-    return _flag(rows, {"not_null": missing, "length": _overlong(table)} | _listed(failed_checks(table)))
+    faults = {"not_null": lacks_required_value(table), "length": has_overlong_value(table)}
+    return _flag(rows, faults | failed_checks(table))
 
 
-def flag_submitted_values(submitted: DataFrame, table: Table, is_update: Column | bool = False) -> DataFrame:
+def flag_submitted_values(submitted: DataFrame, table: Table, is_update: str = "false") -> DataFrame:
     """Flag the rules that a request's text can break on its own, and give it its declared types.
 
-    An insert needs the required columns and any key that is not generated. An update only must
-    not set one of them to null.
+    An insert needs the required columns and any key that is not generated. A request that meets
+    the SQL condition ``is_update`` only must not set one of them to null.
     """
-    missing = [
-        F.isnull(field.name) & F.when(F.lit(is_update), is_assigned(field.name)).otherwise(not field.generated)
+    missing = any_holds(
+        f"{field.name} IS NULL AND if({is_update}, {is_assigned_sql(field.name)}, {not field.generated})"
         for field in table.fields
         if field.required or field.name == table.key
-    ]
-    mistyped = [is_mistyped(F.col(field.name), field.type) for field in table.fields if field.type != "string"]
-    flagged = _flag(submitted, {"not_null": missing, "length": _overlong(table), "type": mistyped})
-    return _flag(with_declared_types(flagged, table), _listed(failed_checks(table)))
+    )
+    mistyped = any_holds(mistyped_sql(field.name, field.type) for field in table.fields if field.type != "string")
+    flagged = _flag(submitted, {"not_null": missing, "length": has_overlong_value(table), "type": mistyped})
+    return _flag(with_declared_types(flagged, table), failed_checks(table))
 
 
 def flag_keys(rows: DataFrame, table: Table, stored: DataFrame | None = None, numbered: bool = False) -> DataFrame:
@@ -98,10 +98,10 @@ def flag_keys(rows: DataFrame, table: Table, stored: DataFrame | None = None, nu
     stored first, so that Spark knows their size and shuffles the rows only if there are many.
     """
     keys = {f"_clash_{rule}": key_columns(table, columns) for rule, columns in table.unique.items()}
-    faults = {"unique": [F.col(flag) for flag in keys]}
+    faults = {"unique": any_holds(keys)}
     if not numbered:
         keys["_clash"] = key_columns(table, [table.key])
-        faults["primary_key"] = [F.col("_clash"), F.isnull(table.key)]
+        faults["primary_key"] = any_holds(["_clash", f"{table.key} IS NULL"])
 
     counts = [partial(materialize, shared_keys(rows, key, stored)) for key in keys.values()]
     for (flag, key), shared in zip(keys.items(), side_by_side(rows.sparkSession, *counts)):
@@ -118,13 +118,13 @@ def flag_foreign_keys(rows: DataFrame, table: Table, parents: Tables, among: Dat
     for flag, field in flags.items():
         keys = parent_keys(field, parents)
         rows = with_match_flag(rows, keys if among is None else narrowed(keys, among, field.name), field.name, flag)
-    orphaned = [F.isnotnull(field.name) & ~F.col(flag) for flag, field in flags.items()]
+    orphaned = any_holds(f"{field.name} IS NOT NULL AND NOT {flag}" for flag, field in flags.items())
     return _flag(rows, {"foreign_key": orphaned}).drop(*flags)
 
 
 def parent_keys(reference: Field, tables: Tables) -> DataFrame:
     """The keys that a referring column may hold, under that column's name."""
-    return tables[reference.parent].select(F.col(TABLES[reference.parent].key).alias(reference.name))
+    return tables[reference.parent].selectExpr(f"{TABLES[reference.parent].key} AS {reference.name}")
 
 
 def shared_keys(rows: DataFrame, key: Mapping[str, Column], stored: DataFrame | None = None) -> DataFrame:
@@ -150,16 +150,8 @@ def broken_rules(flagged: DataFrame) -> Column:
     return F.array_remove(F.array(*labels), "")
 
 
-def _overlong(table: Table) -> list[Column]:
-    return [is_too_long(field.name, field) for field in table.fields if field.max_size]
-
-
-def _listed(faults: Mapping[str, Column]) -> dict[str, list[Column]]:
-    return {rule: [fault] for rule, fault in faults.items()}
-
-
-def _flag(rows: DataFrame, faults: Mapping[str, Iterable[Column]]) -> DataFrame:
-    return rows.withColumns({_FLAG_PREFIX + rule: any_holds(ways) for rule, ways in faults.items()})
+def _flag(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({_FLAG_PREFIX + rule: fault for rule, fault in faults.items()})
 
 
 def _flags(flagged: DataFrame, rules: Sequence[str]) -> dict[str, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import OrderedGroups, total
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import lookup, union_all
 from rollbook.plans.lineage import materialize
 from rollbook.sources.database import Source, open_tables
 from rollbook.sources.records import offerings_with, without_nulls
@@ -39,7 +39,8 @@ def recommend_courses(
     taken = lookup(without_nulls(tables["enrollment"], "student_id"), offerings, "offering_id")
     history = materialize(taken.select("student_id", "course_id").distinct())
     students = history.select("student_id").distinct().count()
-    courses = history.groupBy("course_id").agg(F.count("*").alias("takers"), (F.count("*") / students).alias("share"))
+    takers = F.count("*")
+    courses = materialize(history.groupBy("course_id").agg(takers.alias("takers"), (takers / students).alias("share")))
 
     seed_strength = F.col("share") * F.exp(-F.col("share") / _TELLING_SHARE)
     members = _join_groups(history, courses.withColumns({"peer_group": F.col("course_id"), "strength": seed_strength}))
@@ -92,10 +93,11 @@ def _candidates(members: DataFrame, group_courses: DataFrame, courses: DataFrame
     """
     reach = members.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("courses") + limit - 1)))
     # All other students count as one more peer, who took each course with its overall share.
-    in_group = _ranked(group_courses.selectExpr("peer_group", "course_id", "peer_takers + share AS support"))
-    overall = _ranked(courses.selectExpr("'' AS peer_group", "course_id", "share AS support")).drop("peer_group")
+    in_group = group_courses.selectExpr("peer_group", "course_id", "peer_takers + share AS support")
+    lists = _ranked(union_all([in_group, courses.selectExpr("course_id", "share AS support")]))
+    overall = lists.where("peer_group IS NULL").drop("peer_group")
     return (
-        lookup(reach, in_group, ["peer_group", "ahead"])
+        lookup(reach, lists, ["peer_group", "ahead"])
         .unionByName(lookup(reach, overall, "ahead"))
         .groupBy("student_id", "course_id")
         .agg(F.max(F.col("support") / (F.col("peers") + 1)).alias("score"))
@@ -105,4 +107,4 @@ def _candidates(members: DataFrame, group_courses: DataFrame, courses: DataFrame
 def _ranked(lists: DataFrame) -> DataFrame:
     """Add ``ahead``: the number of courses with more ``support`` in the same group's list."""
     groups = OrderedGroups.of(lists.withColumn("order", -F.col("support")), "peer_group", ["order", "course_id"])
-    return groups.with_preceding(ahead=total(F.lit(1))).rows.select(*lists.columns, "ahead")
+    return materialize(groups.with_preceding(ahead=total(F.lit(1))).rows.select(*lists.columns, "ahead"))

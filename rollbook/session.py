@@ -11,9 +11,10 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Row counts and the largest stored id are then answered from Parquet footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
-    # The ids that a stream has seen grow with the table, so they are kept off the heap.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and micro-batches repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's running counts never expire, so they are kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.values import holds, parse
-from rollbook.schema import INSERT, UPDATE, Field, Table
+from rollbook.functions.values import any_holds, parsed_sql
+from rollbook.schema import INSERT, Field, Table
 from rollbook.sources.database import Source, Tables, open_tables
 
 # A table of requests takes effect in the order of the calls. A stream cannot wait for
@@ -26,18 +26,28 @@ def read_requests(spark: SparkSession, table: Table, requests: Source | None, da
 
 def changes_to(changes: DataFrame, table: Table, action: str) -> DataFrame:
     """The change requests for one kind of write to one table."""
-    return changes.where((F.col("table_name") == table.name) & (F.col("action_type") == action))
+    return changes.where(f"table_name = '{table.name}' AND action_type = '{action}'")
 
 
-def is_assigned(column: Column | str) -> Column:
-    """Whether the request names the column, even to set it to null."""
-    return holds(F.array_contains("assignments.column_name", column))
+def is_assigned_sql(column: str) -> str:
+    """SQL for whether the request names the column, even to set it to null."""
+    return f"coalesce(array_contains(assignments.column_name, '{column}'), false)"
+
+
+def assigned_sql(column: str) -> str:
+    """SQL for the text last assigned to the column; null if it is omitted."""
+    from_end = f"int(array_position(reverse(assignments.column_name), '{column}'))"
+    return f"get(reverse(assignments.raw_value), {from_end} - 1)"
+
+
+def is_assigned(*columns: str) -> Column:
+    """Whether the request names any of the columns."""
+    return any_holds(map(is_assigned_sql, columns))
 
 
 def assigned(column: str) -> Column:
     """The text last assigned to the column; null if it is omitted."""
-    from_end = F.array_position(F.reverse("assignments.column_name"), column).cast("int")
-    return F.get(F.reverse("assignments.raw_value"), from_end - 1)
+    return F.expr(assigned_sql(column))
 
 
 def assigned_or_default(field: Field) -> Column:
@@ -47,12 +57,6 @@ def assigned_or_default(field: Field) -> Column:
     return F.when(is_assigned(field.name), assigned(field.name)).otherwise(field.default)
 
 
-def changes_key(table: Table) -> Column:
-    """Whether the request is an update that gives the row of ``table`` another primary key."""
-    keeps_key = assigned(table.key).eqNullSafe(F.col("row_key"))
-    return (F.col("action_type") == UPDATE) & is_assigned(table.key) & ~keeps_key
-
-
 def each_assignment(changes: DataFrame, *columns: str) -> DataFrame:
     """One row per assignment, with the given columns, its ``column_name`` and its ``raw_value``."""
     named = changes.select(*columns, "assignments", F.col("assignments.column_name").alias("names"))
@@ -73,5 +77,4 @@ def submitted_text(changes: DataFrame, table: Table) -> DataFrame:
 
 def with_declared_types(submitted: DataFrame, table: Table) -> DataFrame:
     """Turn the table's text columns into their declared types; unreadable text becomes null."""
-    typed = {field.name: parse(F.col(field.name), field.type) for field in table.fields if field.type != "string"}
-    return submitted.withColumns(typed)
+    return submitted.withColumns({field.name: F.expr(parsed_sql(field.name, field.type)) for field in table.fields})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ class Database(Tables):
         self.spark = spark
         self.folder = files.qualified(spark, os.fspath(folder))
         self.manifest = read_manifest(spark, self.folder)
+        # A table's files are listed once, so every step of a job sees the same ones.
+        self._read = cache(partial(read_parts, spark))
 
     def __contains__(self, name: object) -> bool:
         if self.manifest:
@@ -49,7 +51,7 @@ class Database(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         stored = self.stored(name)
-        return read_parts(self.spark, name, stored.ddl, stored.parts)
+        return self._read(name, stored.ddl, stored.parts)
 
     def stored(self, name: str) -> StoredTable:
         """Where the rows of a table are."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -36,6 +37,7 @@ class Revision(Tables):
         self.folder = output_folder(spark, output)
         self.previous = read_manifest(spark, self.folder) or Manifest({})
         self._tables: dict[str, StoredTable] = {}
+        self._read = cache(partial(read_parts, spark))
 
     @classmethod
     def apart_from(cls, spark: SparkSession, database: Folder, output: Folder | None) -> Revision:
@@ -72,7 +74,7 @@ class Revision(Tables):
         if name not in self:
             raise MissingTable(f"the database holds no table {name!r}")
         stored = self._tables[name]
-        return read_parts(self.spark, name, stored.ddl, stored.parts)
+        return self._read(name, stored.ddl, stored.parts)
 
     def create(self, name: str, ddl: str) -> None:
         """Start a table afresh, with no rows."""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_active
-from rollbook.functions.values import any_holds, first_label
+from rollbook.functions.values import first_label
+from rollbook.integrity.rules import lacks_required_value
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import narrowed, with_match_flag
 from rollbook.plans.lineage import materialize
@@ -46,7 +47,7 @@ def _upsert_marks(revision: Revision, marks: DataFrame, _number: int) -> None:
     named = marks.select("enrollment_id").distinct()
     unknown = materialize(named.join(requested_enrollments(revision, marks), "enrollment_id", "left_anti"))
     faults = {
-        "not_null": any_holds(F.isnull(field.name) for field in ATTENDANCE.fields if field.required),
+        "not_null": lacks_required_value(ATTENDANCE),
         "status": F.isnull("mark"),
         "foreign_key": F.col("is_unknown"),
     }

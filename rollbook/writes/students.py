@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import INVALID_EMAIL, fold, is_email
-from rollbook.functions.values import any_holds, first_label, holds
+from rollbook.functions.values import first_label, holds
 from rollbook.integrity.rules import first_broken_rule, flag_foreign_keys, flag_submitted_values
 from rollbook.operators.statements import Cells, run_in_turn
 from rollbook.plans.concurrency import side_by_side
@@ -129,7 +129,7 @@ def _contact_changes(changes: DataFrame) -> DataFrame:
     These two flags decide everything: a row with a good stored email takes the sound requests,
     and any other row takes those that are sound and repaired. No request needs its predecessor.
     """
-    updates = changes_to(changes, STUDENT, UPDATE).where(any_holds(map(is_assigned, CONTACT_DETAILS)))
+    updates = changes_to(changes, STUDENT, UPDATE).where(is_assigned(*CONTACT_DETAILS))
     updates = updates.select("request_seq", F.col("row_key").alias("student_id"), "assignments", "requested_at")
     sets_good_email = holds(is_email(assigned("email")))
     repairs = updates.where(sets_good_email).groupBy("student_id").agg(F.min("request_seq").alias("repair_seq"))

@@ -28,15 +28,18 @@ def spark():
         "spark.driver.memory": "4g",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        # Many short jobs on few rows finish sooner without the optimizing compiler and large pages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture(autouse=True)
-def screened_writes(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def screened_writes():
     """Fail any test in which a job writes a table through a plan that would not scale."""
     write = DataFrameWriter.parquet
 
@@ -44,7 +47,9 @@ def screened_writes(monkeypatch):
         assert unscalable_steps(writer._df) == []
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", screened)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", screened)
+        yield
 
 
 @pytest.fixture(scope="session")

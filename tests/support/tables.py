@@ -102,11 +102,12 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare column names and rows, in any order, allowing for floating-point rounding."""
-    assert result.columns == expected.column_names
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    assert found.column_names == expected.column_names
     rounded = [
         tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
         for row in values(expected.to_pylist())
     ]
-    assert values(result) == rounded
+    assert values(found.to_pylist()) == rounded

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.grades import scale_grade
 from rollbook.functions.schedules import with_meeting_times
 from rollbook.functions.text import fold, is_email
-from rollbook.functions.values import parse
+from rollbook.functions.values import parsed_sql
 from tests.support.tables import by_key, frame, values
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
@@ -17,7 +17,7 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 def assert_maps(spark, expression, expected):
     texts = frame(spark, "text", [(text,) for text in expected])
-    assert by_key(texts.withColumn("result", expression(F.col("text"))), "text", "result") == expected
+    assert by_key(texts.withColumn("result", expression("text")), "text", "result") == expected
 
 
 def test_folding_ignores_case_and_accents_but_not_white_space(spark):
@@ -52,7 +52,7 @@ def test_grades_match_the_scale_loosely(spark):
     ],
 )
 def test_only_exact_spellings_are_parsed(spark, kind, readable, unreadable):
-    assert_maps(spark, lambda text: parse(text, kind), readable | dict.fromkeys(unreadable))
+    assert_maps(spark, lambda text: F.expr(parsed_sql(text, kind)), readable | dict.fromkeys(unreadable))
 
 
 def test_only_readable_schedules_have_meeting_times(spark):

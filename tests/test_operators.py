@@ -26,7 +26,7 @@ TINY_PARTITIONS = {
 def test_serial_ids_do_not_depend_on_the_input_split(spark, configure, partitions):
     configure(NO_SHORTCUTS)
     rows = [(name, number) for name in (None, "", "Z", "a", "￿", "𠀀") for number in range(50)]
-    shuffled = frame(spark, "name number", Random(0).sample(rows, len(rows))).repartition(partitions)
+    shuffled = frame(spark, "name number", Random(0).sample(rows, len(rows))).repartition(partitions, "number")
     numbered = with_serial_ids(shuffled, "id", ["name", "number"], after=spark.range(2**40 - 3, 2**40))
     assert values(numbered, "id name number") == [(number, *row) for number, row in enumerate(rows, 2**40)]
 

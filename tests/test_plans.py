@@ -1,4 +1,4 @@
-"""The shape of the plans. Every job is also screened for unscalable steps while it runs on empty tables."""
+"""The shape of the plans. Every job is also screened for unscalable steps while the other tests run it."""
 
 import pytest
 from pyspark.sql import Window

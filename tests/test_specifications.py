@@ -1,5 +1,7 @@
 """Every job that has a SQL statement of its result must agree with it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.jobs import JOBS
@@ -23,24 +25,56 @@ SPLITTING_JOBS = [
 ]
 
 
+def run_selected_jobs(request, spark, folder, settings):
+    """Run the jobs of all selected tests that use a fixture, and return a future for each.
+
+    On so few rows a job mostly plans, so several run at once, each in a session of its own.
+    """
+
+    def run(name):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        result = JOBS[name](session, folder)
+        assert unscalable_steps(result) == []
+        return result.toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, messy):
+    return run_selected_jobs(request, spark, messy, {})
+
+
+@pytest.fixture(scope="module")
+def with_split_groups(request, spark, messy):
+    return run_selected_jobs(request, spark, messy, {GROUP_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, empty):
+    return run_selected_jobs(request, spark, empty, {})
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_job_agrees_with_its_sql_on_odd_rows(spark, messy, name):
+def test_job_agrees_with_its_sql_on_odd_rows(on_odd_rows, messy, name):
     expected = run_sql(messy, SQL[name])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, messy), expected)
+    assert_same_rows(on_odd_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
-def test_splitting_groups_changes_nothing(spark, messy, configure, name):
-    configure({GROUP_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert_same_rows(JOBS[name](spark, messy), run_sql(messy, SQL[name]))
+def test_splitting_groups_changes_nothing(with_split_groups, messy, name):
+    assert_same_rows(with_split_groups[name].result(), run_sql(messy, SQL[name]))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"score_course_failure", "compact_database", "run_sql"}))
-def test_job_copes_with_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    assert unscalable_steps(result) == []
+def test_job_copes_with_empty_tables(on_no_rows, empty, name):
+    result = on_no_rows[name].result()
     if name in SQL:
         assert_same_rows(result, run_sql(empty, SQL[name]))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
