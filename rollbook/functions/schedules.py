@@ -29,8 +29,3 @@ def with_meeting_times(offerings: DataFrame) -> DataFrame:
         "ends": _minute_of_day(F.substring_index(schedule, "-", -1)),
     }
     return offerings.where(schedule.rlike(_SCHEDULE)).withColumns(times).where("ends > starts")
-
-
-def meets_on(day: Column) -> Column:
-    """Whether the date falls on one of the row's ``weekdays``."""
-    return F.bit_get("weekdays", F.weekday(day)) == 1

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.plans.lineage import materialize
 from rollbook.plans.sizing import shuffle_partitions, tile_rows
 
 Keys = str | Iterable[str]
@@ -20,6 +21,8 @@ Keys = str | Iterable[str]
 # at eight million keys, and gradually stops helping beyond that.
 _FILTER_WORDS = 2**20
 
+_SAMPLED_ROWS_PER_TILE = 10
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -72,13 +75,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     The output for a key is the product of its two sides, so a key can swamp a task while its
     input still looks small to adaptive execution. A large key is therefore salted into a grid:
     each left row joins one row of tiles and each right row one column, and any two meet in
-    exactly one tile of bounded size. Both inputs are read twice.
+    exactly one tile of bounded size. The grids are sized from a sample, which affects only how
+    evenly the work is spread. Both inputs are read twice.
     """
     keys, spark = key_list(on), left.sparkSession
-    sides = union_all([left.select(*keys, F.lit(1).alias("_down")), right.select(*keys, F.lit(1).alias("_across"))])
-    grids = (
-        sides.groupBy(keys)
-        .agg(*(F.ceil(F.count(axis) / tile_rows(spark)).alias(axis) for axis in ("_down", "_across")))
+    sampled_per_tile = min(tile_rows(spark), _SAMPLED_ROWS_PER_TILE)
+    sides = union_all([left.selectExpr(*keys, "1 AS _down"), right.selectExpr(*keys, "1 AS _across")])
+    grids = materialize(
+        sides.sample(sampled_per_tile / tile_rows(spark), seed=0)
+        .groupBy(keys)
+        .agg(*(F.expr(f"count({axis}) div {sampled_per_tile} + 1 AS {axis}") for axis in ("_down", "_across")))
         .where("_down * _across > 1")
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.schedules import meets_on, with_meeting_times
+from rollbook.functions import day_sets
+from rollbook.functions.schedules import with_meeting_times
 from rollbook.plans.joins import lookup
 from rollbook.sources.database import Source, open_tables
 from rollbook.sources.records import (
@@ -92,37 +93,40 @@ def roll_coverage(spark: SparkSession, database: Source) -> DataFrame:
     """Each offering's timetable against the days with any mark: missed rolls and stray dates.
 
     Only offerings with a readable schedule in a semester that ends after it starts are listed.
+    The marks are folded into sets of days before they are shuffled.
     """
     tables = open_tables(spark, database)
-    marks = without_nulls(tables["attendance"], *MARK_KEY).select(MARK_KEY)
-    # The set holds calendar days, so it stays small however many students an offering has.
     recorded = (
-        lookup(marks, distinct_enrollments(tables, "offering_id"), "enrollment_id")
-        .select("offering_id", "attendance_date")
-        .distinct()
-        .groupBy("offering_id")
-        .agg(F.collect_set("attendance_date").alias("recorded"))
+        without_nulls(tables["attendance"], *MARK_KEY)
+        .groupBy("enrollment_id", day_sets.block_of("attendance_date").alias("block"))
+        .agg(F.bit_or(day_sets.single_day("attendance_date")).alias("recorded"))
+        .join(distinct_enrollments(tables, "offering_id"), "enrollment_id")
+        .groupBy("offering_id", "block")
+        .agg(F.bit_or("recorded").alias("recorded"))
     )
     offerings = offerings_with(tables, "schedule", "start_date", "end_date").where("end_date > start_date")
-    days = (
+    terms = (
         with_meeting_times(offerings)
-        .join(recorded, "offering_id", "left")
-        .withColumn("recorded", F.coalesce("recorded", F.array()))
-        .select(
-            "offering_id",
-            "recorded",
-            F.filter(F.sequence("start_date", "end_date"), meets_on).alias("scheduled"),
-            F.filter("recorded", lambda day: day.between(F.col("start_date"), F.col("end_date"))).alias("in_term"),
-        )
+        .withColumn("block", F.explode(F.sequence(day_sets.block_of("start_date"), day_sets.block_of("end_date"))))
+        .select("offering_id", "block", "weekdays", day_sets.between("start_date", "end_date").alias("in_term"))
     )
+    in_term, held = F.col("in_term"), F.col("recorded")
+    scheduled = in_term.bitwiseAND(day_sets.every_week("weekdays"))
     counted = {
-        "scheduled_days": F.col("scheduled"),
-        "covered_days": F.array_intersect("scheduled", "recorded"),
-        "off_schedule_days": F.array_except("in_term", "scheduled"),
-        "outside_days": F.array_except("recorded", "in_term"),
+        "scheduled_days": scheduled,
+        "covered_days": held.bitwiseAND(scheduled),
+        "off_schedule_days": day_sets.without(held.bitwiseAND(in_term), scheduled),
+        "outside_days": day_sets.without(held, in_term),
     }
-    return days.select(
-        "offering_id",
-        *(F.size(dates).cast("bigint").alias(name) for name, dates in counted.items()),
-        F.array_min(F.array_except("scheduled", "recorded")).alias("first_missed"),
+    return (
+        terms.join(recorded, ["offering_id", "block"], "full")
+        .fillna(0)
+        .groupBy("offering_id")
+        .agg(
+            *(F.sum(F.bit_count(days)).alias(name) for name, days in counted.items()),
+            F.min(day_sets.earliest(day_sets.without(scheduled, held))).alias("first_missed"),
+            F.bool_or(in_term != 0).alias("has_timetable"),
+        )
+        .where("has_timetable")
+        .drop("has_timetable")
     )

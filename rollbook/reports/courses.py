@@ -31,7 +31,8 @@ def course_pairs(spark: SparkSession, database: Source, min_students: int = 3) -
         .groupBy("course_a", "course_b")
         .count()
     )
-    courses = taken.groupBy("course_id").agg(F.count("*"), F.collect_list(F.when(is_busiest, F.col("student_id"))))
+    takers = taken.groupBy("course_id", F.when(is_busiest, F.col("student_id")).alias("busiest")).count()
+    courses = takers.groupBy("course_id").agg(F.sum("count"), F.collect_list("busiest"))
     for side in "ab":
         pairs = lookup(pairs, courses.toDF(f"course_{side}", f"takers_{side}", f"busiest_{side}"), f"course_{side}")
 

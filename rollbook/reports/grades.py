@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.defaults import AS_OF
 from rollbook.functions.grades import GRADE_SCALE, grade_average, grade_tenths, is_on_scale, scale_grade
 from rollbook.plans.joins import lookup
+from rollbook.plans.lineage import materialize
 from rollbook.sources.database import Source, Tables, open_tables
 from rollbook.sources.records import distinct_enrollments, home_departments, offerings_with, without_nulls
 
@@ -101,10 +102,14 @@ def course_retakes(spark: SparkSession, database: Source) -> DataFrame:
     """The students who took a course in several semesters, with their first and last grade."""
     tables = open_tables(spark, database)
     offerings = offerings_with(tables, "course_id", "semester_id", "start_date")
+    taken = lookup(without_nulls(tables["enrollment"], "student_id"), materialize(offerings), "offering_id")
+    # Most pairs occur once. A plain count finds the others far sooner than comparing their rows does.
+    pair = ["student_id", "course_id"]
+    repeated = taken.groupBy(pair).count().where("count > 1")
     attempt = F.struct("start_date", "enrollment_id", "semester_id", "grade")
     return (
-        lookup(without_nulls(tables["enrollment"], "student_id"), offerings, "offering_id")
-        .groupBy("student_id", "course_id")
+        lookup(taken, repeated, pair, "left_semi")
+        .groupBy(pair)
         .agg(
             # The set is bounded by the semester calendar, and saves a shuffle over a distinct count.
             F.size(F.collect_set("semester_id")).cast("bigint").alias("attempts"),

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids share long prefixes and so sort slowly. Spark hashes instead where it has seen that a side fits.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops and micro-batches repeat more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A stream's running counts never expire, so they are kept off the heap.

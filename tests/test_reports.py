@@ -1,12 +1,15 @@
 """Reports checked by hand, by their laws, or against a brute-force version."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import pairwise, permutations, product
+from random import Random
 
 import pytest
 
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from rollbook.reports import standard, views
+from rollbook.reports.attendance import roll_coverage
 from rollbook.reports.courses import course_pairs, course_pathway_rank
 from rollbook.reports.estimates import approx_attendance_quantiles, approx_attending_students, approx_hot_offerings
 from rollbook.reports.grades import department_top_students
@@ -14,7 +17,7 @@ from rollbook.reports.timetable import exam_slots
 from rollbook.sources.database import Database
 from rollbook.specifications import sql_specifications
 from rollbook.writes.enroll import enroll_students
-from tests.support.tables import by_key, call, records, run_sql, table_rows, values
+from tests.support.tables import assert_same_rows, by_key, call, records, run_sql, table_rows, values
 
 
 @pytest.fixture(params=["odd", "generated"])
@@ -92,6 +95,30 @@ def test_averages_that_are_equal_fractions_tie(spark, campus):
     assert values(ranking) == [("GEO", 1, "S3", 10, 3.0), ("GEO", 2, "S2", 8, 3.0)]
 
 
+def test_roll_coverage_for_terms_of_any_length_and_start(spark, campus):
+    random, origin = Random(3), date(1969, 10, 1)
+    starts = [origin + timedelta(number) for number in range(140)]
+    numbered = [(f"X{number}", start) for number, start in enumerate(starts)]
+    schedules = ["Mon 09:00-10:00", "Sun 09:00-10:00", "Mon/Tue/Wed/Thu/Fri/Sat/Sun 09:00-10:00", "never"]
+    folder = campus(
+        semester=[
+            {"semester_id": key, "start_date": start, "end_date": start + timedelta(random.choice([1, 5, 62, 63, 200]))}
+            for key, start in numbered
+        ],
+        course_offering=[
+            {"offering_id": key, "semester_id": key, "schedule": random.choice(schedules)} for key, _ in numbered
+        ],
+        enrollment=[{"enrollment_id": key, "offering_id": key} for key, _ in numbered],
+        attendance=[
+            {"enrollment_id": key, "attendance_date": start + timedelta(day)}
+            for key, start in numbered[5:]
+            for day in range(-70, 150)
+            if random.random() < 0.97
+        ],
+    )
+    assert_same_rows(roll_coverage(spark, folder), run_sql(folder, sql_specifications()["roll_coverage"]))
+
+
 def test_course_pairs_with_a_single_student(spark, campus):
     assert values(course_pairs(spark, campus(), min_students=1)) == [("ART1", "ART2", 1, 1 / 3)]
 
