@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.errors import SchemaMismatch
 from rollbook.plans.concurrency import side_by_side
+from rollbook.plans.joins import union_all
 from rollbook.schema import RECORD_TABLES, Table
 from rollbook.sources.database import Database, Folder, literal_table
 
@@ -45,13 +46,14 @@ def scan_table(spark: SparkSession, database: Folder) -> DataFrame:
 
 def _verified_counts(tables: Database, table: Table) -> Row:
     rows = tables[table.name]
+    if len(rows.inputFiles()) <= 1:
+        return _counts(rows)
+
     paths = [part.path for part in tables.stored(table.name).parts]
-    has_unchecked_files = len(rows.inputFiles()) > 1
-    if has_unchecked_files:
-        _verify_types_agree(tables.spark, table, paths)
-    counts = _counts(rows)
+    _verify_types_agree(tables.spark, table, paths)
     # A column that a file lacks reads as null, or as its default if it has one; the counts tell.
-    if has_unchecked_files and counts != _counts(tables.spark.read.schema(_with_defaults(table)).parquet(*paths)):
+    counts, filling = _counts(rows), tables.spark.read.schema(_with_defaults(table))
+    if counts != _counts(union_all(filling.parquet(path).select(table.columns) for path in paths)):
         raise SchemaMismatch(f"a file of the table {table.name} in {tables.folder} lacks a declared column")
     return counts
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.errors import MissingTable, SchemaMismatch
+from rollbook.plans.joins import union_all
 from rollbook.schema import TABLES, Table
 from rollbook.sources import files
 from rollbook.sources.manifest import Part, StoredTable, read_manifest
@@ -80,12 +81,16 @@ def literal_table(spark: SparkSession, ddl: str, rows: Iterable[Iterable] = ())
 def read_parts(spark: SparkSession, name: str, ddl: str, parts: Iterable[Part]) -> DataFrame:
     """Read parts of a table with the given schema, first checking those that others wrote."""
     paths = [part.path for part in parts]
-    if not paths:
-        return literal_table(spark, ddl)
-    for path in paths:
-        if path.endswith(_EXPORT_SUFFIX):
-            _verify_export(spark, name, path, files.modified_at(spark, path))
-    return spark.read.schema(ddl).parquet(*paths)
+    pieces = [_read_export(spark, name, path) for path in paths if path.endswith(_EXPORT_SUFFIX)]
+    if written := [path for path in paths if not path.endswith(_EXPORT_SUFFIX)]:
+        pieces.append(spark.read.schema(ddl).parquet(*written))
+    return union_all(pieces) if pieces else literal_table(spark, ddl)
+
+
+def _read_export(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """An export is read on its own, as it may be partitioned, even by a column that is not declared."""
+    _verify_export(spark, name, path, files.modified_at(spark, path))
+    return spark.read.schema(TABLES[name].ddl).parquet(path).selectExpr(*TABLES[name].columns)
 
 
 @lru_cache(maxsize=256)

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When the file or folder last changed, in milliseconds since 1970."""
     system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Merging a micro-batch into a stored table at a cost that does not grow with its history."""
+"""Merging changes into a stored table at a cost that does not grow with its history."""
 
 from __future__ import annotations
 
@@ -20,9 +20,14 @@ def merge_by_period(
 ) -> None:
     """Rewrite only the periods of a table in which ``changes`` has rows.
 
-    ``merge`` gets the stored rows of those periods and returns their replacement. Only the
-    names of the periods are fetched, and the calendar bounds their number.
+    ``merge`` gets the stored rows of those periods, and any that are not yet stored by period, and
+    returns their replacement. Only the names of the periods are fetched, which the calendar bounds.
     """
     touched = {row[0] for row in changes.select(period).distinct().collect()}
     if touched:
         revision.append_segments(name, merge(revision.take_segments(name, touched.__contains__)), period)
+
+
+def merge_enrollments(revision: Revision, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the years of the enrollment table in which ``changes`` has an ``enrollment_date``."""
+    merge_by_period(revision, "enrollment", changes, period_of("enrollment_date", "year"), merge)

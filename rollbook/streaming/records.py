@@ -16,9 +16,9 @@ from rollbook.plans.joins import narrowed, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.schema import ACTIONS, ATTENDANCE, ATTENDANCE_STATUSES, ENROLLMENT, ENROLLMENT_AUDIT
 from rollbook.sources.database import Folder
+from rollbook.sources.periods import merge_by_period, period_of
 from rollbook.sources.records import MARK_KEY, counting_marks, requested_enrollments, with_mark, without_nulls
 from rollbook.sources.revision import Revision
-from rollbook.streaming.merge import merge_by_period, period_of
 from rollbook.streaming.runner import StreamJob
 
 _CURRENT_MARKS, _REFUSED_MARKS = "current_attendance", "attendance_quarantine"

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from rollbook.defaults import ACCOUNT
 from rollbook.functions.text import is_email
 from rollbook.functions.values import first_label, holds, sort_key
-from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup, narrowed, with_match_flag
 from rollbook.plans.lineage import materialize
-from rollbook.schema import CHANGE_REQUESTS, ENROLL_REQUESTS, GRADE_REQUESTS, STUDENT, UPDATE
+from rollbook.schema import CHANGE_REQUESTS, ENROLL_REQUESTS, GRADE_REQUESTS, STUDENT
 from rollbook.sources.changes import ARRIVAL_ORDER, submitted_text, with_declared_types
 from rollbook.sources.database import Folder
 from rollbook.sources.revision import Revision
-from rollbook.streaming.merge import merge_by_period, period_of
 from rollbook.streaming.runner import StreamJob
 from rollbook.writes import enroll, grading
-from rollbook.writes.audit import record_writes
 
 _STORED_STUDENTS, _REFUSED_STUDENTS = "stored_students", "refused_students"
 
@@ -57,19 +54,10 @@ def stream_grades(
     """
 
     def apply_batch(revision: Revision, requests: DataFrame, number: int) -> None:
-        decided = grading.decide_grades(revision, requests).withColumn("batch", F.lit(number).cast("bigint"))
-        updates = grading.successful(revision.append(grading.OUTCOMES, decided))
+        numbered = requests.withColumn("batch", F.lit(number).cast("bigint"))
+        grading.apply_grades(revision, numbered, ARRIVAL_ORDER, changed_by)
 
-        def regrade(stored: DataFrame) -> DataFrame:
-            return grading.with_last_grades(stored, updates, ARRIVAL_ORDER)
-
-        side_by_side(
-            spark,
-            lambda: merge_by_period(revision, "enrollment", updates, period_of("enrollment_date", "year"), regrade),
-            lambda: record_writes(revision, updates, UPDATE, ARRIVAL_ORDER, changed_by),
-        )
-
-    added = "student_id string, offering_id string, enrollment_date date, result string, batch bigint"
+    added = "batch bigint, student_id string, offering_id string, enrollment_date date, result string"
     job = StreamJob(GRADE_REQUESTS, {grading.OUTCOMES: f"{GRADE_REQUESTS.ddl}, {added}"}, apply_batch)
     outcomes = job.run(spark, database, output, inbox)[grading.OUTCOMES]
     last_update = F.max_by("request_seq", sort_key(["batch", *ARRIVAL_ORDER])).alias("request_seq")

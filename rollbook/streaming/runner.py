@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rollbook.errors import UsageError
 from rollbook.plans.joins import union_all
@@ -50,18 +51,34 @@ class StreamJob:
         """Process all that has arrived, and return the output as it then stands."""
         folder = self._prepare(Revision.of(spark, database, output))
         if inbox is not None:
-            self._drain(spark, [os.fspath(inbox)], folder)
+            self._drain(self._arrivals(spark, os.fspath(inbox)), folder)
         elif self._is_ordered:
             for landed in _land_deliveries(Database(spark, database)[self.table.name], folder):
-                self._drain(spark, [landed], folder)
-        elif parts := Database(spark, database).stored(self.table.name).parts:
-            self._drain(spark, [_as_pattern(part.path) for part in parts], folder)
+                self._drain(self._arrivals(spark, landed), folder)
+        elif history := self._history(Database(spark, database)):
+            self._drain(union_all(history), folder)
         return Database(spark, folder)
 
     @property
     def _is_ordered(self) -> bool:
         return self.table in REQUEST_TABLES
 
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark skips a file that is a week older than the newest one.
+        reader = spark.readStream.schema(self.table.ddl).option("maxFileAge", "36500d")
+        # File times say nothing about call order, so requests that have arrived form one batch.
+        return reader if self._is_ordered else reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+
+    def _arrivals(self, spark: SparkSession, inbox: str) -> DataFrame:
+        """The files anywhere below a folder, as a stream."""
+        return self._reader(spark).option("recursiveFileLookup", True).parquet(inbox)
+
+    def _history(self, database: Database) -> list[DataFrame]:
+        """Each part of the stored table as a stream."""
+        spark, columns = database.spark, database[self.table.name].columns
+        paths = [_as_stream_source(spark, part.path) for part in database.stored(self.table.name).parts]
+        return [self._reader(spark).parquet(path).select(columns) for path in paths]
+
     def _prepare(self, revision: Revision) -> str:
         """Publish the starting state, unless an earlier run has."""
         if not revision.previous.tables:
@@ -74,17 +91,9 @@ class StreamJob:
             raise UsageError(f"{revision.folder} holds the output of another job")
         return revision.folder
 
-    def _drain(self, spark: SparkSession, paths: list[str], folder: str) -> None:
-        reader = spark.readStream.schema(self.table.ddl).option("recursiveFileLookup", True)
-        # File times say nothing about call order, so requests that have arrived form one batch.
-        if not self._is_ordered:
-            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-        # By default Spark skips a file that is a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        stream = union_all(map(reader.parquet, paths))
-
+    def _drain(self, stream: DataFrame, folder: str) -> None:
         def publish_batch(batch: DataFrame, number: int) -> None:
-            revision = Revision.continuing(spark, folder)
+            revision = Revision.continuing(stream.sparkSession, folder)
             if number > revision.previous.batch:
                 self.apply_batch(revision, batch, number)
                 revision.publish(batch=number)
@@ -97,10 +106,10 @@ class StreamJob:
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _as_pattern(path: str) -> str:
-    """A glob that matches just the path. A file stream takes no single file by its plain name."""
+def _as_stream_source(spark: SparkSession, path: str) -> str:
+    """A file stream takes no single file by its plain name, but does take a glob that matches just it."""
     parent, _, name = path.rpartition("/")
-    return f"{parent}/{{{name}}}"
+    return path if files.is_folder(spark, path) else f"{parent}/{{{name}}}"
 
 
 def _land_deliveries(requests: DataFrame, folder: str) -> Iterator[str]:

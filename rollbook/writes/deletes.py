@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from rollbook.plans.lineage import materialize
 from rollbook.schema import CHANGE_REQUESTS, DELETE, ENROLLMENT, STUDENT, Table
 from rollbook.sources.changes import CALL_ORDER, changes_to, read_requests
 from rollbook.sources.database import Folder, Source, Tables
+from rollbook.sources.periods import merge_enrollments
 from rollbook.sources.records import requested_enrollments
 from rollbook.sources.revision import Revision
 from rollbook.writes.audit import AUDITED_IDS, record_writes
@@ -36,11 +39,11 @@ def delete_enrollments(
     removed = outcomes.where("outcome = 'deleted'")
     side_by_side(
         spark,
-        lambda: _remove(revision, "enrollment", removed, "enrollment_id"),
+        lambda: merge_enrollments(revision, removed, partial(_without, removed, "enrollment_id")),
         lambda: record_writes(revision, removed, DELETE, CALL_ORDER, changed_by),
     )
     revision.publish()
-    return outcomes.drop("requested_at")
+    return outcomes.drop("enrollment_date", "requested_at")
 
 
 def audit_deletes(
@@ -71,22 +74,23 @@ def purge_students(
     each student, which is also written as ``purged_students``.
     """
     revision = Revision.of(spark, database, output)
-    first_requests = (
-        delete_requests(read_requests(spark, CHANGE_REQUESTS, requests, revision), STUDENT)
-        .groupBy("student_id")
-        .agg(F.min("request_seq").alias("request_seq"), F.min_by("requested_at", "request_seq").alias("requested_at"))
+    deletes = delete_requests(read_requests(spark, CHANGE_REQUESTS, requests, revision), STUDENT)
+    first_requests = deletes.groupBy("student_id").agg(
+        F.min("request_seq").alias("request_seq"), F.min_by("requested_at", "request_seq").alias("requested_at")
     )
-    stored = revision["student"].groupBy("student_id").agg(F.count("*").alias("student_rows"))
-    students = materialize(first_requests.join(stored, "student_id"))
-    enrollments = materialize(lookup(revision["enrollment"].select(AUDITED_IDS), students, "student_id").distinct())
+    stored, enrolled = (narrowed(revision[name], deletes, "student_id") for name in ("student", "enrollment"))
+    sizes = stored.groupBy("student_id").agg(F.count("*").alias("student_rows"))
+    students = materialize(first_requests.join(sizes, "student_id"))
+    enrollments = enrolled.select(*AUDITED_IDS, "enrollment_date").distinct()
+    enrollments = materialize(lookup(enrollments, students, "student_id"))
     summary = _purge_summary(students, enrollments, marks_of(revision, enrollments))
 
     purged, *_ = side_by_side(
         spark,
         lambda: revision.append("purged_students", summary),
-        lambda: _remove(revision, "student", students, "student_id"),
-        lambda: _remove(revision, "enrollment", students, "student_id"),
-        lambda: _remove(revision, "attendance", enrollments, "enrollment_id"),
+        lambda: revision.replace("student", _without(students, "student_id", revision["student"])),
+        lambda: merge_enrollments(revision, enrollments, partial(_without, students, "student_id")),
+        lambda: revision.replace("attendance", _without(enrollments, "enrollment_id", revision["attendance"])),
         lambda: record_writes(revision, enrollments, DELETE, [*CALL_ORDER, "enrollment_id"], changed_by),
     )
     revision.publish()
@@ -105,22 +109,22 @@ def marks_of(tables: Tables, enrollments: DataFrame) -> DataFrame:
 
 def _decide_deletes(tables: Tables, changes: DataFrame) -> DataFrame:
     """Only an enrollment's first request can remove it; the later ones no longer find it."""
-    requests = delete_requests(changes, ENROLLMENT)
+    requests, details = delete_requests(changes, ENROLLMENT), ["student_id", "offering_id", "enrollment_date"]
     first_requests = requests.groupBy("enrollment_id").agg(F.min("request_seq").alias("first_seq"))
-    targets = first_requests.join(requested_enrollments(tables, requests, "student_id", "offering_id"), "enrollment_id")
+    targets = first_requests.join(requested_enrollments(tables, requests, *details), "enrollment_id")
     targets = with_match_flag(targets, marks_of(tables, requests), "enrollment_id", "blocked")
     removes = ~F.col("blocked") & (F.col("request_seq") == F.col("first_seq"))
     return lookup(requests, targets, "enrollment_id", "left").select(
         "request_seq",
         "enrollment_id",
         first_label({"deleted": removes, "blocked": F.col("blocked")}, otherwise="not_found").alias("outcome"),
-        *(F.when(removes, F.col(column)).alias(column) for column in ("student_id", "offering_id")),
+        *(F.when(removes, F.col(column)).alias(column) for column in details),
         "requested_at",
     )
 
 
-def _remove(revision: Revision, table: str, keys: DataFrame, column: str) -> DataFrame:
-    return revision.replace(table, lookup(revision[table], keys.select(column), column, "left_anti"))
+def _without(keys: DataFrame, column: str, stored: DataFrame) -> DataFrame:
+    return lookup(stored, keys.select(column), column, "left_anti")
 
 
 def _purge_summary(students: DataFrame, enrollments: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from rollbook.plans.joins import lookup
 from rollbook.schema import GRADE_REQUESTS, UPDATE
 from rollbook.sources.changes import CALL_ORDER, read_requests
 from rollbook.sources.database import Folder, Source, Tables, open_tables
+from rollbook.sources.periods import merge_enrollments
 from rollbook.sources.records import requested_enrollments
 from rollbook.sources.revision import Revision
 from rollbook.writes.audit import record_writes
@@ -52,13 +53,7 @@ def update_grades(
     """
     revision = Revision.of(spark, database, output)
     calls = read_requests(spark, GRADE_REQUESTS, requests, revision)
-    outcomes = revision.append(OUTCOMES, decide_grades(revision, calls))
-    regraded = with_last_grades(revision["enrollment"], successful(outcomes))
-    side_by_side(
-        spark,
-        lambda: revision.replace("enrollment", regraded),
-        lambda: record_writes(revision, successful(outcomes), UPDATE, CALL_ORDER, changed_by),
-    )
+    outcomes = apply_grades(revision, calls, CALL_ORDER, changed_by)
     revision.publish()
     return outcomes.select(RESULT)
 
@@ -103,6 +98,18 @@ def decide_grades(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
+def apply_grades(revision: Revision, requests: DataFrame, order: Sequence[str], changed_by: str) -> DataFrame:
+    """Add the outcomes, merged grades and audit records to a revision. Returns the outcomes."""
+    outcomes = revision.append(OUTCOMES, decide_grades(revision, requests))
+    updates = successful(outcomes)
+    side_by_side(
+        revision.spark,
+        lambda: merge_enrollments(revision, updates, lambda stored: with_last_grades(stored, updates, order)),
+        lambda: record_writes(revision, updates, UPDATE, order, changed_by),
+    )
+    return outcomes
+
+
 def successful(outcomes: DataFrame) -> DataFrame:
     """The outcomes of the requests that set a grade."""
     return outcomes.where(F.col("result").startswith(GRADED))

@@ -108,7 +108,8 @@ def _screen_enrolls(tables: Tables, requests: DataFrame, endings: DataFrame) ->
     room = F.coalesce(F.col("max_capacity") - F.col("seats_taken"), F.lit(UNLIMITED))
     rooms = requested_seats(tables, requests).select("offering_id", room.alias("room"))
     calls = _with_ending(requests.withColumn("enrollment_id", new_enrollment_id()), endings)
-    known = with_match_flag(lookup(calls, stored_pairs, PAIR, "left"), tables["student"], "student_id", "has_student")
+    students = narrowed(tables["student"], requests, "student_id")
+    known = with_match_flag(lookup(calls, stored_pairs, PAIR, "left"), students, "student_id", "has_student")
     refusals = {
         "no_student": ~F.col("has_student"),
         "no_offering": F.isnull("room"),

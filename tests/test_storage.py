@@ -1,6 +1,7 @@
 """Declared schemas, revisions and the shared folder."""
 
 import shutil
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -12,9 +13,13 @@ from rollbook.integrity.inventory import scan_table
 from rollbook.plans.lineage import CHECKPOINT_SETTING, materialize, shared_folder
 from rollbook.sources.database import Database
 from rollbook.sources.revision import Revision
+from rollbook.streaming.records import stream_attendance
 from rollbook.writes.audit import audit_inserts
+from rollbook.writes.loads import load_attendance
 from rollbook.writes.maintenance import compact_database
-from tests.support.tables import values
+from tests.support.tables import change, values
+
+NEW_MARK = {"enrollment_id": "E2", "attendance_date": "2025-02-04", "status": "Late"}
 
 
 def without_credits(courses):
@@ -59,6 +64,22 @@ def test_a_scan_accepts_extra_columns_and_columns_of_nulls(spark, campus, tmp_pa
     assert values(profile) == [("course", "description", 5, "string", 8, 8)]
 
 
+def test_an_export_may_be_partitioned_by_a_declared_or_another_column(spark, campus, tmp_path, output):
+    plain = campus(change_requests=[change(1, "INSERT", "attendance", **NEW_MARK)])
+    ignored = shutil.ignore_patterns("attendance.parquet")
+    partitioned = shutil.copytree(plain, tmp_path / "partitioned", ignore=ignored)
+    marks = Database(spark, plain)["attendance"]
+    sharded = marks.selectExpr("*", "attendance_id % 2 AS shard")
+    sharded.write.partitionBy("attendance_date", "shard").parquet(str(partitioned / "attendance.parquet"))
+
+    load_attendance(spark, partitioned, output)
+    assert values(Database(spark, output)["attendance"]) == [*values(marks), (6, "E2", date(2025, 2, 4), "Late")]
+    profile = scan_table(spark, output).where("column_name = 'attendance_date'")
+    assert values(profile, "row_count null_count") == [(4, 0)]
+    streamed = stream_attendance(spark, output).select(marks.columns)
+    assert values(streamed) == values(Database(spark, output)["attendance"])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingTable, match="holds no table 'student'"):
         Database(spark, tmp_path)["student"]
