@@ -68,8 +68,8 @@ def check_unique_composite(spark: SparkSession, database: Source) -> DataFrame:
 
     def violations(table: Table, rule: str, key: tuple[str, ...]) -> DataFrame:
         rows = without_nulls(tables[table.name], *key).select(table.key, *key)
-        shared = rows.groupBy(*key).agg((F.min(table.key) < F.max(table.key)).alias("shared")).where("shared")
-        shared = materialize(shared)
+        several_ids = (F.min(table.key) < F.max(table.key)).alias("several_ids")
+        shared = materialize(rows.groupBy(*key).agg(several_ids).where("several_ids"))
         clashing = lookup(narrowed(rows, shared, key), shared, key, "left_semi")
         return _violations(clashing.distinct(), table, f"'{rule}'", _joined_sql(key))
 
@@ -162,11 +162,11 @@ def check_types(spark: SparkSession, database: Source) -> DataFrame:
         faults[name] = any_holds(f"type = '{kind}' AND {mistyped_sql('raw_value', kind)}" for kind in kinds)
     rule = first_label(faults)
     # Few values fail, so only those are searched for a later assignment that overrules them.
-    counts = F.when(rule.isNotNull(), is_last_assignment())
+    is_reported = F.when(rule.isNotNull(), is_last_assignment())
     return (
         each_assignment(changes, "request_seq", "table_name")
         .join(F.broadcast(declared), ["table_name", "column_name"])
-        .where(holds(counts))
+        .where(holds(is_reported))
         .select("request_seq", "table_name", "column_name", rule.alias("rule"), F.col("raw_value").alias("value"))
     )
 

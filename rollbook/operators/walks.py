@@ -8,6 +8,7 @@ from itertools import groupby, islice
 from operator import attrgetter
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -25,9 +26,7 @@ _OUTPUT_BATCH_ROWS = 10_000
 cloudpickle.register_pickle_by_value(rollbook)
 
 
-def walk_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, schema: str
-) -> DataFrame:
+def walk_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, schema: str) -> DataFrame:
     """Feed each group's rows to ``step`` in order, and return what it yields as ``schema``.
 
     Spark shuffles and sorts, and rows cross to Python in Arrow batches that span many groups.
@@ -39,9 +38,19 @@ def walk_groups(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", columns)
-        records = (row for batch in batches for row in map(record, *batch.to_pydict().values()))
+        records = (row for batch in batches for row in map(record, *map(_python_values, batch.columns)))
         results = (result for _, group in groupby(records, group_of) for result in step(group))
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=output)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(walk, schema)
+
+
+def _python_values(column: pa.Array) -> list:
+    """``column.to_pylist()``, several times faster for text, whole numbers and booleans."""
+    if not (pa.types.is_string(column.type) or pa.types.is_integer(column.type) or pa.types.is_boolean(column.type)):
+        return column.to_pylist()
+    # Nulls are left out of the conversion, as they would turn whole numbers into floats.
+    values = np.full(len(column), None)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()

@@ -35,7 +35,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """``rows.join(table, on, how)``, in a form whose hot keys Spark can always split.
+    """``rows.join(table, on, how)``, in a form whose hot keys Spark can split.
 
     Adaptive execution spreads an oversized join partition over many tasks, but only if the join
     shares its shuffle with no other operator. A ``distinct`` or ``groupBy`` on the same key
@@ -87,6 +87,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
         .agg(*(F.expr(f"count({axis}) div {sampled_per_tile} + 1 AS {axis}") for axis in ("_down", "_across")))
         .where("_down * _across > 1")
     )
+    tile = [*keys, "_down", "_across"]
 
     def placed(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         return (
@@ -94,8 +95,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
             .fillna(1, [own_axis, other_axis])
             .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), own_axis) + 1)
             .withColumn(other_axis, F.explode(F.sequence(F.lit(1), other_axis)))
+            # A stated number keeps Spark from merging partitions whose input is small.
+            .repartition(shuffle_partitions(spark), *tile)
         )
 
-    tile = [*keys, "_down", "_across"]
-    spread = placed(left, "_down", "_across").repartition(shuffle_partitions(spark), *tile)
-    return spread.join(placed(right, "_across", "_down"), tile).drop("_down", "_across")
+    return placed(left, "_down", "_across").join(placed(right, "_across", "_down"), tile).drop("_down", "_across")

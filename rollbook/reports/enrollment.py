@@ -37,8 +37,8 @@ def enrollment_rollup(spark: SparkSession, database: Source) -> DataFrame:
     Enrollments and credits add up across groups. Students do not, as one may be in several.
     """
     tables = open_tables(spark, database)
-    courses = tables["course"].select("course_id", "dept_id", "credits")
-    offerings = without_nulls(lookup(tables["course_offering"], courses, "course_id"), "dept_id", "semester_id")
+    catalog = {"course_offering": tables["course_offering"], "course": tables["course"].fillna(0, "credits")}
+    offerings = offerings_with(catalog, "dept_id", "semester_id", "credits")
     groups = (
         lookup(distinct_enrollments(tables, "student_id", "offering_id"), offerings, "offering_id")
         .cube("dept_id", "semester_id")

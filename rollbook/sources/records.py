@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import label_value
 from rollbook.plans.joins import lookup, narrowed
+from rollbook.plans.lineage import materialize
 from rollbook.schema import ATTENDANCE_STATUSES, COURSE, SEMESTER
 from rollbook.sources.database import Tables
 
@@ -34,14 +35,15 @@ def requested_enrollments(tables: Tables, requests: DataFrame, *columns: str) ->
 def offerings_with(tables: Tables, *columns: str) -> DataFrame:
     """``offering_id`` and the given columns of the offering, its course or its semester.
 
-    Offerings that lack any of the values are left out.
+    Offerings that lack any of the values are left out. The result of a join is stored, because Spark
+    overrates its size so much that it would rather move the enrollments to it.
     """
     offerings = tables["course_offering"]
-    for parent in (COURSE, SEMESTER):
-        wanted = [column for column in columns if column in parent.columns and column != parent.key]
-        if wanted:
-            offerings = lookup(offerings, tables[parent.name].select(parent.key, *wanted), parent.key)
-    return without_nulls(offerings.select("offering_id", *columns), *columns)
+    parents = [parent for parent in (COURSE, SEMESTER) if set(columns) & set(parent.columns[1:])]
+    for parent in parents:
+        offerings = lookup(offerings, tables[parent.name], parent.key)
+    complete = without_nulls(offerings.select("offering_id", *columns), *columns)
+    return materialize(complete) if parents else complete
 
 
 def offering_seats(tables: Tables) -> DataFrame:

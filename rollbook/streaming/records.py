@@ -43,9 +43,10 @@ def stream_attendance(
 
 
 def _upsert_marks(revision: Revision, marks: DataFrame, _number: int) -> None:
+    named = materialize(marks.select("enrollment_id", F.trunc("attendance_date", "quarter")).toDF(*MARK_KEY).distinct())
     # Few ids are unknown, so joining those instead of the enrollments rarely shuffles the marks.
-    named = marks.select("enrollment_id").distinct()
-    unknown = materialize(named.join(requested_enrollments(revision, marks), "enrollment_id", "left_anti"))
+    unknown = materialize(named.join(requested_enrollments(revision, named), "enrollment_id", "left_anti"))
+    known = named.join(unknown, "enrollment_id", "left_anti")
     faults = {
         "not_null": lacks_required_value(ATTENDANCE),
         "status": F.isnull("mark"),
@@ -62,7 +63,7 @@ def _upsert_marks(revision: Revision, marks: DataFrame, _number: int) -> None:
     side_by_side(
         revision.spark,
         lambda: revision.append(_REFUSED_MARKS, judged.where("error IS NOT NULL")),
-        lambda: merge_by_period(revision, _CURRENT_MARKS, accepted, period_of("attendance_date", "quarter"), upsert),
+        lambda: merge_by_period(revision, _CURRENT_MARKS, known, period_of("attendance_date", "quarter"), upsert),
     )
 
 

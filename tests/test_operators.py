@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.numbering import with_serial_ids
 from rollbook.operators.ordered import SLICE, OrderedGroups, lowest, nearest, total
+from rollbook.operators.walks import walk_groups
 from rollbook.plans.joins import lookup, narrowed, tiled_join
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from tests.support.plans import physical_plan
@@ -100,6 +101,16 @@ def test_a_tiled_join_spreads_one_key_and_loses_no_pair(spark, configure):
     assert max(loads) < sum(loads) / 3
 
 
+def test_a_walk_sees_exact_python_values_in_order(spark):
+    rows = [("a", 2, None, None, ""), ("b", 1, 0, False, None), ("a", 1, 2**63 - 1, True, "𠀀")]
+
+    def describe(group):
+        yield (repr([tuple(row) for row in group]),)
+
+    walked = walk_groups(frame(spark, "key place number flag text", rows), ["key"], ["place"], describe, "seen string")
+    assert values(walked) == [(repr([rows[2], rows[0]]),), (repr([rows[1]]),)]
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, any_group_size):
     chain, hub = Random(2).sample(range(300), 300), range(1_000, 1_100)
     edges = [*pairwise(chain), *((1_050, spoke) for spoke in hub), (2_000, 2_001), (2_001, 2_000), (3_000, 3_000)]
