@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from rollbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -40,6 +43,11 @@ def _scratch_folder(context: SparkContext, shared: str) -> str:
     return files.temporary_path(context, f"{shared}/rollbook-scratch")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder for files that are not needed once the application ends."""
+    return files.fresh_path(_scratch_folder(spark.sparkContext, shared_folder(spark)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table in the shared folder, and read them from there.
 
@@ -47,6 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size instead of an estimate that grows with every pass of a loop.
     """
     spark = rows.sparkSession
-    path = files.fresh_path(_scratch_folder(spark.sparkContext, shared_folder(spark)))
+    path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _materialized.pop(table, None):
+            files.remove(table.sparkSession, path)

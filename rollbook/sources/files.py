@@ -70,6 +70,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made with ``fresh_path``."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)
