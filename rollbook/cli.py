@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from rollbook.errors import RollbookError
@@ -19,13 +19,13 @@ from rollbook.session import build_session
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     job, master, save, rows = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        result = JOBS[job](build_session(master), **options)
+        result = jobs[job](build_session(master), **options)
     except RollbookError as error:
         raise SystemExit(f"rollbook {job}: {error.args[0]}") from error
     if save:
@@ -34,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Run a job on a folder of academic records.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
