@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import OrderedGroups, total
 from rollbook.plans.joins import lookup, union_all
-from rollbook.plans.lineage import materialize
+from rollbook.plans.lineage import materialize, release
 
 _ENDS = ("one", "other")
 
@@ -41,7 +41,8 @@ def color_greedily(edges: DataFrame, cliques: DataFrame) -> DataFrame:
         colored.append(colors)
         if not turns.is_split:
             break
-        turns = _still_waiting(turns, colors)
+        previous, turns = turns.rows, _still_waiting(turns, colors)
+        release(previous)
         if turns.rows.isEmpty():
             break
     return degrees.select("node", "degree").join(union_all(colored), "node")

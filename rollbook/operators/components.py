@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.walks import walk_groups
 from rollbook.plans.joins import lookup
-from rollbook.plans.lineage import materialize
+from rollbook.plans.lineage import materialize, release
 from rollbook.plans.sizing import group_rows
 
 
@@ -30,15 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > group_rows(edges.sparkSession):
         merged = materialize(_lowest_neighbors(edges, seed=len(merges)))
         merges.append(merged)
+        previous = edges
         for end in ("one", "other"):
             edges = lookup(edges, merged.toDF(end, f"merged_{end}"), end)
         edges = _simplified(edges.select("merged_one", "merged_other"))
+        release(previous)
 
     labels = _label_remainder(edges)
     for merged in reversed(merges):
         relabeled = lookup(merged, labels.toDF("component", "label"), "component", "left")
         labels = relabeled.select("node", F.coalesce("label", "component").alias("component"))
-    return materialize(labels)
+    labels = materialize(labels)
+    release(edges, *merges)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.lineage import materialize
 
 
-def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: DataFrame | None = None) -> DataFrame:
+def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: DataFrame | int = 0) -> DataFrame:
     """Add ``column``, counting up in ascending ``order`` with nulls first.
 
-    The ids start one above the largest in ``after``, which has a single column, or else at 1.
+    The ids start one above ``after``, or above the largest value in its single column.
 
     A distributed sort numbers the rows within each of its partitions, and only the partition
     sizes are fetched to shift those numbers. The sorted rows are stored first, because a
@@ -25,7 +25,7 @@ def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: D
     placed, largest = side_by_side(
         rows.sparkSession,
         lambda: materialize(rows.orderBy(*order).withColumns(places)),
-        lambda: None if after is None else after.agg(F.max(*after.columns)).first()[0],
+        lambda: after if isinstance(after, int) else after.agg(F.max(*after.columns)).first()[0],
     )
     partitions = placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.plans.joins import lookup, union_all
-from rollbook.plans.lineage import materialize
+from rollbook.plans.lineage import materialize, release
 
 Route = Sequence[DataFrame]
 
@@ -44,11 +44,14 @@ def pagerank(nodes: DataFrame, routes: Sequence[Route], steps: int, damping: flo
 
     (direct,), *relayed = (_as_shares(route, nodes) for route in routes)
     flows = [[materialize(hop) for hop in route] for route in [[direct.unionByName(from_pool)], *relayed]]
+    stored = scores
     for step in range(1, steps + 1):
         scores = _follow(flows, scores).withColumn("amount", (1 - damping) * even_share + damping * F.col("amount"))
         # Several routes each read the scores, which would double the plan with every step.
         if relayed or step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     return nodes.join(scores.toDF("place", "score"), "place").select("node", "score")
 
 

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows.
 
-The only broadcast that they force is a filter of fixed size. Spark broadcasts any other side
+The only broadcast that they force is a filter of bounded size. Spark broadcasts any other side
 only after checking how large it is.
 """
 
@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.plans.lineage import materialize
-from rollbook.plans.sizing import shuffle_partitions, tile_rows
+from rollbook.plans.sizing import filter_words, shuffle_partitions, tile_rows
 
 Keys = str | Iterable[str]
 
-# A key filter has at most this many words of 64 bits. It lets 3% of the unwanted rows through
-# at eight million keys, and gradually stops helping beyond that.
-_FILTER_WORDS = 2**20
-
 _SAMPLED_ROWS_PER_TILE = 10
 
 
@@ -60,10 +56,13 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     This goes before an exact join or aggregate when a few requests meet a large table. A semi
     join would shuffle the table whenever Spark cannot tell in advance that the keys are few. Here
     they are folded into a Bloom filter, whose size is bounded however many there are. The key must
-    have the same types on both sides.
+    have the same types on both sides. ``filter_words`` sizes the filter, or turns it off.
     """
+    size = filter_words(rows.sparkSession)
+    if not size:
+        return rows
     digest = f"xxhash64({', '.join(key_list(on))})"
-    word = f"({digest} & {_FILTER_WORDS - 1})"
+    word = f"pmod({digest}, {size})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52))
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 GROUP_ROWS_SETTING = "spark.rollbook.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+FILTER_KEYS_SETTING = "spark.rollbook.filterKeys"
+DEFAULT_FILTER_KEYS = 2**23
+
 
 def group_rows(spark: SparkSession) -> int:
     """The number of rows above which a group is split over several tasks."""
@@ -20,6 +23,14 @@ def tile_rows(spark: SparkSession) -> int:
     return math.isqrt(group_rows(spark))
 
 
+def filter_words(spark: SparkSession) -> int:
+    """The 64-bit words of a key filter, or 0 for none.
+
+    The setting is the number of keys at which the filter, at a byte per key, lets 3% of the unwanted rows through.
+    """
+    return -(-int(spark.conf.get(FILTER_KEYS_SETTING, str(DEFAULT_FILTER_KEYS))) // 8)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's width of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import full_name
-from rollbook.plans.joins import lookup, union_all
+from rollbook.plans.joins import union_all
 from rollbook.schema import COURSE, FACULTY, RECORD_TABLES, STUDENT
 from rollbook.sources.database import Source, Tables, open_tables
 from rollbook.sources.records import distinct_enrollments
@@ -20,16 +20,17 @@ def student_names(tables: Tables) -> DataFrame:
 def with_student_and_class(enrollments: DataFrame, tables: Tables) -> DataFrame:
     """Add the student's name and the offering's course, schedule and teacher; drop rows lacking one.
 
-    Offerings are completed first, so that the enrollments are joined only twice.
+    Offerings are completed first, so that the enrollments are joined only twice. No join here shares
+    its shuffle, so plain ones can be split at hot keys, and a filter on an id reaches both sides.
     """
     teachers = tables["faculty"].select(
         "faculty_id", full_name().alias("faculty_name"), F.col("first_name").alias("faculty_first_name")
     )
     offerings = tables["course_offering"].select("offering_id", "course_id", "faculty_id", "schedule")
-    classes = lookup(offerings, tables["course"].select("course_id", "course_title"), "course_id")
-    classes = lookup(classes, teachers, "faculty_id")
+    classes = offerings.join(tables["course"].select("course_id", "course_title"), "course_id")
+    classes = classes.join(teachers, "faculty_id")
     students = student_names(tables).select("student_id", full_name().alias("student_name"))
-    return lookup(lookup(enrollments, students, "student_id"), classes, "offering_id")
+    return enrollments.join(students, "student_id").join(classes, "offering_id")
 
 
 def student_courses(spark: SparkSession, database: Source) -> DataFrame:

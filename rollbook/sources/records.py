@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import label_value
-from rollbook.plans.joins import lookup, narrowed
-from rollbook.plans.lineage import materialize
+from rollbook.plans.joins import narrowed
 from rollbook.schema import ATTENDANCE_STATUSES, COURSE, SEMESTER
 from rollbook.sources.database import Tables
 
@@ -21,6 +20,9 @@ PRESENT, ABSENT, LATE = range(len(ATTENDANCE_STATUSES))
 PAIR = ["offering_id", "student_id"]
 MARK_KEY = ["enrollment_id", "attendance_date"]
 
+# A table of counts that add up to each offering's enrollments. A stream that enrolls keeps one.
+SEAT_LEDGER = "seat_ledger"
+
 
 def distinct_enrollments(tables: Tables, *columns: str) -> DataFrame:
     """One row per enrollment: ``enrollment_id`` and the given columns."""
@@ -35,15 +37,20 @@ def requested_enrollments(tables: Tables, requests: DataFrame, *columns: str) ->
 def offerings_with(tables: Tables, *columns: str) -> DataFrame:
     """``offering_id`` and the given columns of the offering, its course or its semester.
 
-    Offerings that lack any of the values are left out. The result of a join is stored, because Spark
-    overrates its size so much that it would rather move the enrollments to it.
+    Offerings that lack any of the values are left out.
     """
     offerings = tables["course_offering"]
-    parents = [parent for parent in (COURSE, SEMESTER) if set(columns) & set(parent.columns[1:])]
-    for parent in parents:
-        offerings = lookup(offerings, tables[parent.name], parent.key)
-    complete = without_nulls(offerings.select("offering_id", *columns), *columns)
-    return materialize(complete) if parents else complete
+    for parent in (COURSE, SEMESTER):
+        if set(columns) & set(parent.columns[1:]):
+            offerings = offerings.join(tables[parent.name], parent.key)
+    return without_nulls(offerings.select("offering_id", *columns), *columns)
+
+
+def seats_taken(tables: Tables) -> DataFrame:
+    """The ``count`` of enrollments of each ``offering_id`` that has any, from the seat ledger if one is kept."""
+    if SEAT_LEDGER in tables:
+        return tables[SEAT_LEDGER].groupBy("offering_id").agg(F.sum("count").alias("count"))
+    return distinct_enrollments(tables, "offering_id").groupBy("offering_id").count()
 
 
 def offering_seats(tables: Tables) -> DataFrame:
@@ -52,10 +59,9 @@ def offering_seats(tables: Tables) -> DataFrame:
     Enrollments of any status take a seat.
     """
     spare = F.col("max_capacity") - F.col("seats_taken")
-    taken = distinct_enrollments(tables, "offering_id").groupBy("offering_id").count()
     return (
         tables["course_offering"]
-        .join(taken, "offering_id", "left")
+        .join(seats_taken(tables), "offering_id", "left")
         .select("offering_id", "max_capacity", F.coalesce("count", F.lit(0)).alias("seats_taken"))
         .withColumn("seats_free", F.when(spare < 0, 0).otherwise(spare))
     )
@@ -63,9 +69,8 @@ def offering_seats(tables: Tables) -> DataFrame:
 
 def requested_seats(tables: Tables, requests: DataFrame) -> DataFrame:
     """Like ``offering_seats``, but without most of the offerings that ``requests`` does not name."""
-    return offering_seats(
-        {name: narrowed(tables[name], requests, "offering_id") for name in ("course_offering", "enrollment")}
-    )
+    names = "course_offering", SEAT_LEDGER if SEAT_LEDGER in tables else "enrollment"
+    return offering_seats({name: narrowed(tables[name], requests, "offering_id") for name in names})
 
 
 def home_departments(tables: Tables) -> DataFrame:

@@ -51,7 +51,9 @@ def test_rows_are_dropped_before_they_are_moved(spark, messy, name, step):
 
 
 def test_a_filter_on_a_view_reaches_the_files(spark, messy):
-    assert "EqualTo(student_id,ST1)" in physical_plan(JOBS["student_courses"](spark, messy).where("student_id = 'ST1'"))
+    plan = physical_plan(JOBS["student_courses"](spark, messy).where("student_id = 'ST1'"))
+    filtered = [line for line in plan.splitlines() if "EqualTo(student_id,ST1)" in line]
+    assert ["enrollment_id" in scan for scan in filtered] == [True, False]
 
 
 def test_the_department_summary_multiplies_no_rows(spark, messy):
