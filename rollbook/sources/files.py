@@ -70,6 +70,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that must be free. Readers see all of it or none."""
+    draft = f"{target}.{uuid4().hex}.draft"
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*_locate(spark, source), *_locate(spark, draft), False, spark._jsc.hadoopConfiguration())
+    move(spark, draft, target)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this application made with ``fresh_path``."""
     system, location = _locate(spark, path)

@@ -29,10 +29,11 @@ class Part:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The schema of a table and where its rows are."""
+    """The schema of a table and where its rows are. ``last_id`` is its largest generated id, where that is known."""
 
     ddl: str
     parts: tuple[Part, ...] = ()
+    last_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def read_manifest(spark: SparkSession, folder: str) -> Manifest | None:
 
     content = json.loads(files.read_text(spark, path))
     tables = {
-        name: StoredTable(table["schema"], tuple(part(**entry) for entry in table["parts"]))
+        name: StoredTable(table["schema"], tuple(part(**entry) for entry in table["parts"]), table.get("last_id"))
         for name, table in content["tables"].items()
     }
     return Manifest(tables, content["number"], content["batch"])
@@ -73,7 +74,7 @@ def write_manifest(spark: SparkSession, folder: str, manifest: Manifest) -> None
         return {"path": path, "segment": part.segment}
 
     tables = {
-        name: {"schema": table.ddl, "parts": [entry(part) for part in table.parts]}
+        name: {"schema": table.ddl, "parts": [entry(part) for part in table.parts], "last_id": table.last_id}
         for name, table in sorted(manifest.tables.items())
     }
     content = json.dumps({"number": manifest.number, "batch": manifest.batch, "tables": tables}, indent=1)

@@ -29,5 +29,5 @@ def merge_by_period(
 
 
 def merge_enrollments(revision: Revision, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the years of the enrollment table in which ``changes`` has an ``enrollment_date``."""
-    merge_by_period(revision, "enrollment", changes, period_of("enrollment_date", "year"), merge)
+    """Rewrite the months of the enrollment table in which ``changes`` has an ``enrollment_date``."""
+    merge_by_period(revision, "enrollment", changes, period_of("enrollment_date", "month"), merge)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,8 @@ class Revision(Tables):
         self.spark = spark
         self.folder = output_folder(spark, output)
         self.previous = read_manifest(spark, self.folder) or Manifest({})
+        # Where new parts go. A job may point it to a folder inside the output.
+        self.parts_folder = self.folder
         self._tables: dict[str, StoredTable] = {}
         self._read = cache(partial(read_parts, spark))
 
@@ -105,20 +108,34 @@ class Revision(Tables):
     def append_segments(self, name: str, rows: DataFrame, segment: Column) -> DataFrame:
         """Add rows in one part for each value of ``segment``, which ``take_segments`` can reopen."""
         path = self._new_path(name)
-        labeled = _declared_columns(name, rows).withColumn("segment", segment)
-        labeled.write.partitionBy("segment").parquet(path)
+        labeled = rows.select(*_declared_columns(name, rows).columns, segment.alias("segment"))
+        # Otherwise every task would write a file into every segment.
+        labeled.hint("rebalance", "segment").write.partitionBy("segment").parquet(path)
         folders = files.partition_folders(self.spark, path, "segment")
         return self._add(name, rows, [Part(folder, label) for label, folder in folders.items()])
 
+    def read_segments(self, name: str, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows that ``take_segments`` would return, leaving the table as it is."""
+        stored = self._tables[name]
+        return read_parts(self.spark, name, stored.ddl, [p for p in stored.parts if not p.segment or wanted(p.segment)])
+
     def take_segments(self, name: str, wanted: Callable[[str], bool]) -> DataFrame:
         """Take the wanted segments out of a table and return their rows, to be merged and put back.
 
         Parts that were not written by segment may hold any row, so they are always taken.
         """
-        stored = self._tables[name]
+        stored, taken = self._tables[name], self.read_segments(name, wanted)
         kept = tuple(part for part in stored.parts if part.segment and not wanted(part.segment))
         self._tables[name] = StoredTable(stored.ddl, kept)
-        return read_parts(self.spark, name, stored.ddl, [part for part in stored.parts if part not in kept])
+        return taken
+
+    def last_id(self, name: str) -> int | None:
+        """The table's largest generated id, if that was noted and nothing has been written to it since."""
+        return self._tables[name].last_id
+
+    def note_last_id(self, name: str, last_id: int | None) -> None:
+        """Spare the next writer a scan of the table for its largest id."""
+        self._tables[name] = replace(self._tables[name], last_id=last_id)
 
     def publish(self, batch: int | None = None) -> Database:
         """Make all the writes visible at once. Fails if another job published here meanwhile."""
@@ -126,7 +143,7 @@ class Revision(Tables):
         return Database(self.spark, self.folder)
 
     def _new_path(self, name: str) -> str:
-        return files.fresh_path(f"{self.folder}/{name}")
+        return files.fresh_path(f"{self.parts_folder}/{name}")
 
     def _add(self, name: str, rows: DataFrame, parts: Iterable[Part]) -> DataFrame:
         stored = self._tables.get(name) or StoredTable(_ddl(name, rows))

@@ -39,8 +39,12 @@ def record_writes(
         F.lit(action).alias("action_type"),
         (wall_clock(at) if at else F.col("requested_at")).alias("action_date"),
     )
-    numbered = with_serial_ids(records, "audit_id", order, after=revision[ENROLLMENT_AUDIT.name].select("audit_id"))
-    return revision.append(ENROLLMENT_AUDIT.name, numbered.withColumn("changed_by", F.lit(changed_by)))
+    trail = ENROLLMENT_AUDIT.name
+    stored_ids, last_id = revision[trail].select("audit_id"), revision.last_id(trail)
+    numbered = with_serial_ids(records, "audit_id", order, after=stored_ids if last_id is None else last_id)
+    written = revision.append(trail, numbered.withColumn("changed_by", F.lit(changed_by)))
+    revision.note_last_id(trail, written.agg(F.coalesce(F.max("audit_id"), F.lit(last_id))).first()[0])
+    return written
 
 
 def audit_inserts(
