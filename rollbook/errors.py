@@ -23,3 +23,7 @@ class LoadAborted(RollbookError):
 
 class BrokenRules(RollbookError):
     """A strict check found rows that break a declared rule."""
+
+
+class IdTaken(RollbookError):
+    """A request would create an enrollment under an id that is in use, because its number was used before."""

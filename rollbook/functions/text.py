@@ -43,7 +43,8 @@ def fold(column: str) -> Column:
     """A key that is equal for texts that differ only in case and accents.
 
     Spark's accent-blind collation is not used: it also equates different kinds of white space
-    and skips control characters, and grouping by a collated key sorts instead of hashing.
+    and skips control characters, and grouping by a collated key sorts instead of hashing. Stroked
+    letters such as ø, ł and đ have no accent that Unicode separates, and stay letters of their own.
     """
     return F.expr(_folded_sql(column))
 

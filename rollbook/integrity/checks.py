@@ -24,7 +24,18 @@ from rollbook.integrity.rules import (
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup, narrowed, union_all
 from rollbook.plans.lineage import materialize
-from rollbook.schema import ATTENDANCE, COURSE, ENROLLMENT, INSERT, RECORD_TABLES, SEMESTER, UPDATE, Field, Table
+from rollbook.schema import (
+    ATTENDANCE,
+    COURSE,
+    ENROLLMENT,
+    INSERT,
+    RECORD_TABLES,
+    SEMESTER,
+    STUDENT,
+    UPDATE,
+    Field,
+    Table,
+)
 from rollbook.sources.changes import each_assignment, is_last_assignment
 from rollbook.sources.database import Source, literal_table, open_tables
 from rollbook.sources.records import without_nulls
@@ -108,6 +119,12 @@ def check_credits(spark: SparkSession, database: Source) -> DataFrame:
     return _violations(courses, COURSE, "'credits_positive'", "credits")
 
 
+def check_email_format(spark: SparkSession, database: Source) -> DataFrame:
+    """Students whose email lacks an ``@`` with a dot somewhere after it."""
+    students = open_tables(spark, database)["student"].where(failed_checks(STUDENT)["email_format"])
+    return _violations(students, STUDENT, "'email_format'", "email").distinct()
+
+
 def check_semester_dates(spark: SparkSession, database: Source) -> DataFrame:
     """Semesters that end on or before the day they start."""
     semesters = open_tables(spark, database)["semester"].where(failed_checks(SEMESTER)["date_check"])

@@ -23,6 +23,7 @@ ENFORCED = (
     checks.check_not_null,
     checks.check_foreign_key,
     checks.check_credits,
+    checks.check_email_format,
     checks.check_semester_dates,
     checks.check_attendance_status,
     checks.check_lengths,

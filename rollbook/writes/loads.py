@@ -92,11 +92,12 @@ def load_students(
 ) -> DataFrame:
     """Load the raw student file into an empty table, telling for each row which rules it breaks."""
     raw, revision = Database(spark, database), Revision.apart_from(spark, database, output)
-    _load_raw(revision, STUDENT, rules.flag_keys(raw["student"], STUDENT), raw)
-    refused = revision[quarantine_of(STUDENT)]
+    judged = materialize(_judge_raw(STUDENT, rules.flag_keys(raw["student"], STUDENT), raw))
+    refused = revision.append(quarantine_of(STUDENT), judged.where("size(broken) > 0"))
     if abort_on_error and not refused.isEmpty():
         revision.create(STUDENT.name, STUDENT.ddl)
         _abort(revision, STUDENT)
+    revision.append(STUDENT.name, judged.where("size(broken) = 0"))
     rows = revision.publish()["student"].withColumn("broken", F.array()).unionByName(refused)
     return rows.select("student_id", "email", (F.size("broken") == 0).alias("accepted"), "broken")
 
@@ -188,9 +189,12 @@ def _parents_first() -> Iterator[list[Table]]:
 
 def _load_raw(revision: Revision, table: Table, keyed: DataFrame, parents: Tables) -> None:
     """Write raw rows whose keys are flagged to the table or to its quarantine, where ``broken`` lists their faults."""
+    revision.append_split(table.name, quarantine_of(table), _judge_raw(table, keyed, parents), F.size("broken") == 0)
+
+
+def _judge_raw(table: Table, keyed: DataFrame, parents: Tables) -> DataFrame:
     flagged = rules.flag_values(rules.flag_foreign_keys(keyed, table, parents), table)
-    judged = flagged.select(*table.columns, rules.broken_rules(flagged).alias("broken"))
-    revision.append_split(table.name, quarantine_of(table), judged, F.size("broken") == 0)
+    return flagged.select(*table.columns, rules.broken_rules(flagged).alias("broken"))
 
 
 def _judge_inserts(tables: Tables, table: Table, changes: DataFrame) -> DataFrame:

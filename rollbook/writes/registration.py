@@ -10,6 +10,8 @@ At the same ``request_seq`` an enrollment comes first, then a grade, then a drop
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,14 @@ from rollbook.operators.seats import FOREVER, UNLIMITED, admit_claims
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup, narrowed, union_all, with_match_flag
 from rollbook.plans.lineage import materialize
-from rollbook.schema import ACTIONS, CHANGE_REQUESTS, ENROLL_REQUESTS, ENROLLMENT, GRADE_REQUESTS
+from rollbook.schema import ACTIONS, CHANGE_REQUESTS, ENROLLMENT, ENROLL_REQUESTS, GRADE_REQUESTS
 from rollbook.sources.changes import read_requests
 from rollbook.sources.database import Folder, Source, Tables
 from rollbook.sources.records import PAIR, requested_enrollments, requested_seats
 from rollbook.sources.revision import Revision
 from rollbook.writes.audit import AUDITED_IDS, record_writes
 from rollbook.writes.deletes import delete_requests, marks_of
-from rollbook.writes.enroll import new_enrollment_id, new_enrollments
+from rollbook.writes.enroll import new_enrollment_id, new_enrollments, require_free_ids
 from rollbook.writes.grading import with_last_grades
 
 # The kinds of call, matching the audit actions INSERT, UPDATE and DELETE.
@@ -70,6 +72,7 @@ def registration_replay(
     action = F.element_at(F.lit(list(ACTIONS)), F.col("step").cast("int"))
     side_by_side(
         spark,
+        partial(require_free_ids, revision["enrollment"], created),
         lambda: revision.replace("enrollment", with_last_grades(remaining, successes.where("kind = 'grade'"))),
         lambda: record_writes(revision, successes, action, ["request_seq", "step"], changed_by),
     )

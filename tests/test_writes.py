@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from rollbook.errors import LoadAborted
+from rollbook.errors import BrokenRules, IdTaken, LoadAborted
 from rollbook.jobs import JOBS
 from rollbook.reports.trail import audit_reconciliation
 from rollbook.schema import TABLES
@@ -264,3 +264,23 @@ def test_a_stopped_job_shows_nothing_and_reruns_apply_nothing_twice(spark, messy
     JOBS[name](spark, messy, output)
     assert changed_tables() == finished
     assert {table: (messy / f"{table}.parquet").read_bytes() for table in TABLES} == before
+
+
+@pytest.mark.parametrize("name", ["enroll_students", "enroll_apply", "registration_replay"])
+def test_a_reused_request_number_fails_before_anything_is_published(spark, campus, output, name):
+    earlier = {"enrollment_id": "ENR000000000001", "student_id": "S2", "offering_id": "O3"}
+    with pytest.raises(IdTaken, match="ENR000000000001"):
+        JOBS[name](
+            spark, campus(enrollment=[earlier], enroll_requests=[call(1, student_id="S4", offering_id="O3")]), output
+        )
+    assert not (output / "_manifests").exists()
+
+
+def test_a_malformed_email_fails_a_strict_check_and_an_aborted_load_writes_no_student(spark, campus, output):
+    columns = "student_id first_name last_name dept_id email"
+    folder = campus(student=table_rows(columns, ("S5", "Ed", "Fay", "ART", "nope")))
+    with pytest.raises(BrokenRules):
+        JOBS["check_database"](spark, folder, output / "findings", strict=True)
+    with pytest.raises(LoadAborted):
+        JOBS["load_students"](spark, folder, output / "loaded", abort_on_error=True)
+    assert sorted(path.name for path in (output / "loaded").iterdir()) == ["_manifests", "student_quarantine"]
