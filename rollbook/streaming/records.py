@@ -35,7 +35,8 @@ def stream_attendance(
     """Keep ``current_attendance``, one mark per enrollment and day, from a stream of marks. Returns it.
 
     The valid mark with the highest id stands. Invalid marks and those of unknown enrollments go
-    to ``attendance_quarantine``. A batch rewrites only the quarters that it has marks for.
+    to ``attendance_quarantine``. A batch rewrites only the months that it has marks for, and weighs
+    its marks only against those of the same enrollments.
     """
     outputs = {_CURRENT_MARKS: ATTENDANCE.ddl, _REFUSED_MARKS: f"{ATTENDANCE.ddl}, error string"}
     result = StreamJob(ATTENDANCE, outputs, _upsert_marks).run(spark, database, output, inbox)
@@ -43,7 +44,7 @@ def stream_attendance(
 
 
 def _upsert_marks(revision: Revision, marks: DataFrame, _number: int) -> None:
-    named = materialize(marks.select("enrollment_id", F.trunc("attendance_date", "quarter")).toDF(*MARK_KEY).distinct())
+    named = materialize(marks.select("enrollment_id", F.trunc("attendance_date", "month")).toDF(*MARK_KEY).distinct())
     # Few ids are unknown, so joining those instead of the enrollments rarely shuffles the marks.
     unknown = materialize(named.join(requested_enrollments(revision, named), "enrollment_id", "left_anti"))
     known = named.join(unknown, "enrollment_id", "left_anti")
@@ -58,12 +59,15 @@ def _upsert_marks(revision: Revision, marks: DataFrame, _number: int) -> None:
 
     def upsert(stored: DataFrame) -> DataFrame:
         status = F.get(F.lit(list(ATTENDANCE_STATUSES)), "mark")
-        return counting_marks(stored.unionByName(accepted)).withColumn("status", status).select(ATTENDANCE.columns)
+        flagged = with_match_flag(stored, named, "enrollment_id", "is_named")
+        rivals, others = (flagged.where(F.col("is_named") == side).drop("is_named") for side in (True, False))
+        counting = counting_marks(rivals.unionByName(accepted)).withColumn("status", status)
+        return others.unionByName(counting.select(ATTENDANCE.columns))
 
     side_by_side(
         revision.spark,
         lambda: revision.append(_REFUSED_MARKS, judged.where("error IS NOT NULL")),
-        lambda: merge_by_period(revision, _CURRENT_MARKS, known, period_of("attendance_date", "quarter"), upsert),
+        lambda: merge_by_period(revision, _CURRENT_MARKS, known, period_of("attendance_date", "month"), upsert),
     )
 
 

@@ -13,6 +13,7 @@ from rollbook.plans.lineage import materialize
 from rollbook.schema import CHANGE_REQUESTS, ENROLL_REQUESTS, GRADE_REQUESTS, STUDENT
 from rollbook.sources.changes import ARRIVAL_ORDER, submitted_text, with_declared_types
 from rollbook.sources.database import Folder
+from rollbook.sources.records import SEAT_LEDGER, seats_taken
 from rollbook.sources.revision import Revision
 from rollbook.streaming.runner import StreamJob
 from rollbook.writes import enroll, grading
@@ -29,11 +30,15 @@ def stream_enrollments(
 ) -> DataFrame:
     """Decide enrollment requests as they arrive, enrolling and auditing each success.
 
-    Each batch sees the seats that earlier ones took. Returns the results of all requests so far.
+    Each batch sees the seats that earlier ones took in ``seat_ledger``, so the enrollments are counted
+    only once, at the start. Returns the results of all requests so far.
     """
 
     def apply_batch(revision: Revision, requests: DataFrame, _number: int) -> None:
-        enroll.apply_enrollments(revision, requests, ARRIVAL_ORDER, changed_by)
+        if SEAT_LEDGER not in revision:
+            revision.append(SEAT_LEDGER, seats_taken(revision))
+        decided = enroll.apply_enrollments(revision, requests, ARRIVAL_ORDER, changed_by)
+        revision.append(SEAT_LEDGER, decided.where(F.col("result") == enroll.ENROLLED).groupBy("offering_id").count())
 
     job = StreamJob(ENROLL_REQUESTS, {enroll.OUTCOMES: f"{ENROLL_REQUESTS.ddl}, result string"}, apply_batch)
     outcomes = job.run(spark, database, output, inbox)[enroll.OUTCOMES]
@@ -49,7 +54,7 @@ def stream_grades(
 ) -> DataFrame:
     """Apply grade requests as they arrive, keeping the enrollment table and its audit trail current.
 
-    The table is kept by year of enrollment, and a batch rewrites only the years that it grades.
+    The table is kept by month of enrollment, and a batch rewrites only the months that it grades.
     Returns the results of all requests so far; ``is_final`` marks those whose grade now stands.
     """
 

@@ -13,14 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from rollbook.errors import UsageError
-from rollbook.plans.joins import union_all
 from rollbook.schema import REQUEST_TABLES, Table
 from rollbook.sources import files
 from rollbook.sources.database import Database, Folder
 from rollbook.sources.revision import Revision
+from rollbook.streaming.arrivals import as_one_source, read_arrivals, verify_new_files
 
 # A backfill of requests takes a week of daily deliveries at a time, as each batch scans the stored tables.
 _DELIVERIES_PER_BATCH = 7
@@ -28,6 +27,9 @@ _DELIVERIES_PER_BATCH = 7
 # Where order does not matter, a long backlog is cut into batches of about this size.
 _BYTES_PER_BATCH = 256 * 2**30
 
+# Where an output folder records the files taken, the files verified and the requests backfilled.
+_CHECKPOINT, _VERIFIED, _LANDED = "_checkpoint", "_verified", "_deliveries"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,34 +52,26 @@ class StreamJob:
     def run(self, spark: SparkSession, database: Folder, output: Folder | None, inbox: Folder | None) -> Database:
         """Process all that has arrived, and return the output as it then stands."""
         folder = self._prepare(Revision.of(spark, database, output))
+        _mark_run(spark, folder, "started")
         if inbox is not None:
-            self._drain(self._arrivals(spark, os.fspath(inbox)), folder)
+            inbox = files.qualified(spark, os.fspath(inbox))
+            verify_new_files(spark, self.table, inbox, f"{folder}/{_VERIFIED}")
+            self._drain(self._arrivals(spark, inbox), folder)
         elif self._is_ordered:
             for landed in _land_deliveries(Database(spark, database)[self.table.name], folder):
                 self._drain(self._arrivals(spark, landed), folder)
-        elif history := self._history(Database(spark, database)):
-            self._drain(union_all(history), folder)
+        elif history := as_one_source(Database(spark, database), self.table):
+            self._drain(self._arrivals(spark, history), folder)
+        _mark_run(spark, folder, "finished")
         return Database(spark, folder)
 
     @property
     def _is_ordered(self) -> bool:
         return self.table in REQUEST_TABLES
 
-    def _reader(self, spark: SparkSession) -> DataStreamReader:
-        # By default Spark skips a file that is a week older than the newest one.
-        reader = spark.readStream.schema(self.table.ddl).option("maxFileAge", "36500d")
+    def _arrivals(self, spark: SparkSession, source: str) -> DataFrame:
         # File times say nothing about call order, so requests that have arrived form one batch.
-        return reader if self._is_ordered else reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-
-    def _arrivals(self, spark: SparkSession, inbox: str) -> DataFrame:
-        """The files anywhere below a folder, as a stream."""
-        return self._reader(spark).option("recursiveFileLookup", True).parquet(inbox)
-
-    def _history(self, database: Database) -> list[DataFrame]:
-        """Each part of the stored table as a stream."""
-        spark, columns = database.spark, database[self.table.name].columns
-        paths = [_as_stream_source(spark, part.path) for part in database.stored(self.table.name).parts]
-        return [self._reader(spark).parquet(path).select(columns) for path in paths]
+        return read_arrivals(spark, self.table, source, None if self._is_ordered else _BYTES_PER_BATCH)
 
     def _prepare(self, revision: Revision) -> str:
         """Publish the starting state, unless an earlier run has."""
@@ -102,31 +96,52 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
 
         writer = self.aggregate(stream).writeStream.outputMode("update") if self.aggregate else stream.writeStream
-        writer = writer.foreachBatch(publish_batch).option("checkpointLocation", f"{folder}/_checkpoint")
+        writer = writer.foreachBatch(publish_batch).option("checkpointLocation", f"{folder}/{_CHECKPOINT}")
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _as_stream_source(spark: SparkSession, path: str) -> str:
-    """A file stream takes no single file by its plain name, but does take a glob that matches just it."""
-    parent, _, name = path.rpartition("/")
-    return path if files.is_folder(spark, path) else f"{parent}/{{{name}}}"
+def is_mid_run(spark: SparkSession, folder: str) -> bool:
+    """Whether the stream that writes a folder is running or was stopped, and so may hold input half taken."""
+    return (files.last_match(spark, f"{folder}/_runs/*ed") or "").endswith("started")
+
+
+def copy_progress(spark: SparkSession, folder: str, target: str) -> None:
+    """Let the stream that wrote ``folder`` carry on in ``target``, without taking any file or request again."""
+    for name in (_CHECKPOINT, _VERIFIED):
+        if files.exists(spark, f"{target}/{name}"):
+            files.move(spark, f"{target}/{name}", files.fresh_path(f"{target}/_superseded"))
+        if files.exists(spark, f"{folder}/{name}"):
+            files.copy(spark, f"{folder}/{name}", f"{target}/{name}")
+    if files.exists(spark, f"{folder}/{_LANDED}"):
+        _landed_requests(spark, folder).write.parquet(files.fresh_path(f"{target}/{_LANDED}/earlier"))
+
+
+def _mark_run(spark: SparkSession, folder: str, state: str) -> None:
+    last = files.last_match(spark, f"{folder}/_runs/*ed")
+    number = int(last.rpartition("/")[2].partition(".")[0]) + 1 if last else 0
+    files.create_text(spark, f"{folder}/_runs/{number:010d}.{state}", "")
+
+
+def _landed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("request_seq bigint").parquet(f"{folder}/{_LANDED}", recursiveFileLookup=True)
 
 
 def _land_deliveries(requests: DataFrame, folder: str) -> Iterator[str]:
     """Copy a request table into the output's own inbox a week of deliveries at a time, in order.
 
-    Yields the inbox whenever it may hold new files. Deliveries that an earlier run landed stay as they are.
+    Yields the inbox whenever it may hold new files. Only requests that no earlier run landed are
+    copied, whichever delivery they belong to.
     """
-    spark, inbox = requests.sparkSession, f"{folder}/_deliveries/inbox"
-    landed = [int(number) for number in files.partition_folders(spark, inbox, "delivery")]
-    if landed:
+    spark, inbox = requests.sparkSession, f"{folder}/{_LANDED}/inbox"
+    if files.exists(spark, inbox):
         yield inbox
+    if files.exists(spark, f"{folder}/{_LANDED}"):
+        requests = requests.join(_landed_requests(spark, folder), "request_seq", "left_anti")
 
-    staging, delivery = files.fresh_path(f"{folder}/_deliveries/staging"), F.col("delivery_no")
-    waiting = requests.where(~delivery.isin(landed)).withColumn("delivery", delivery)
-    waiting.write.partitionBy("delivery").parquet(staging)
+    staging = files.fresh_path(f"{folder}/_staging")
+    requests.withColumn("delivery", F.col("delivery_no")).write.partitionBy("delivery").parquet(staging)
     staged = files.partition_folders(spark, staging, "delivery")
     for count, number in enumerate(sorted(staged, key=int), start=1):
-        files.move(spark, staged[number], f"{inbox}/delivery={number}")
+        files.move(spark, staged[number], files.fresh_path(f"{inbox}/delivery={number}"))
         if count % _DELIVERIES_PER_BATCH == 0 or count == len(staged):
             yield inbox

@@ -3,7 +3,7 @@
 Spark's session windows need a watermark, which would drop late requests and hold back the
 visits still open, and they cannot count distinct offerings without gathering them in one row.
 So visits are kept as a table of *pieces*, one per visit and offering, stored by the day on
-which the visit ends. A batch reopens only the days that its requests can reach.
+which the visit ends. A batch reopens only the days with a visit that one of its requests joins.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def stream_request_sessions(
         reach = arrived.agg(_day_number(F.min("first_at") - timedelta(minutes=pause_minutes))).first()[0]
         if reach is None:
             return
-        reopened, _ = (revision.take_segments(name, lambda day: int(day) >= reach) for name in (_PIECES, _VISITS))
+        days = _days_touched(revision.read_segments(_VISITS, lambda day: int(day) >= reach), arrived, pause_minutes)
+        reopened, _ = (revision.take_segments(name, lambda day: int(day) in days) for name in (_PIECES, _VISITS))
         ending_day = _day_number(F.col("last_at"))
         merged = _join_visits(reopened.unionByName(arrived), pause_minutes)
         pieces = revision.append_segments(_PIECES, merged, ending_day)
@@ -60,6 +61,15 @@ def _day_number(moment: Column) -> Column:
     return F.unix_date(F.to_date(moment))
 
 
+def _days_touched(visits: DataFrame, arrived: DataFrame, pause_minutes: int) -> set[int]:
+    """The ending days of the visits that come within a pause of a day on which their student has a new request."""
+    pause = timedelta(minutes=pause_minutes)
+    near = F.sequence(_day_number(F.col("first_at") - pause), _day_number(F.col("last_at") + pause))
+    reaches = visits.select("student_id", _day_number(F.col("last_at")).alias("ending"), F.explode(near).alias("day"))
+    active = arrived.select("student_id", _day_number(F.col("first_at")).alias("day")).distinct()
+    return {row.ending for row in reaches.join(active, ["student_id", "day"]).select("ending").distinct().collect()}
+
+
 def _join_visits(pieces: DataFrame, pause_minutes: int) -> DataFrame:
     """Merge the pieces that overlap or lie within a pause of each other.
 

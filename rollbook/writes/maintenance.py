@@ -5,27 +5,44 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.errors import MissingTable
+from rollbook.errors import MissingTable, UsageError
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import union_all
-from rollbook.sources.database import Database, Folder
+from rollbook.sources.database import Database, Folder, read_parts
 from rollbook.sources.revision import Revision
+from rollbook.streaming.runner import copy_progress, is_mid_run
 
 
 def compact_database(spark: SparkSession, database: Folder, output: Folder | None = None) -> DataFrame:
-    """Copy a database into one self-contained folder, with a single part for each table.
+    """Copy a database into one self-contained folder, with a single part for each table or segment.
 
     A job's output refers to the unchanged files of its input, and a stream adds a part with
     every batch. The copy needs none of those, so the earlier folders can be retired afterwards.
+    A stream carries on in the copy where it left off, once it is given the copy as its output.
     Returns each table with the ``parts`` that it had and its ``row_count``.
     """
     source, revision = Database(spark, database), Revision.apart_from(spark, database, output)
     if not source:
         raise MissingTable(f"{source.folder} holds no tables")
-    side_by_side(spark, *(partial(revision.replace, name, rows) for name, rows in source.items()))
+    if is_mid_run(spark, source.folder):
+        raise UsageError(f"the stream that writes {source.folder} has not finished its run; run it again first")
+    side_by_side(spark, *(partial(_copy_table, source, revision, name) for name in source))
+    copy_progress(spark, source.folder, revision.folder)
+    published = revision.publish(source.manifest.batch if source.manifest else None)
     parts = {name: len(source.stored(name).parts) for name in source}
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"{parts[name]} AS parts", "count(*) AS row_count")
-        for name, rows in revision.publish().items()
+        for name, rows in published.items()
     )
+
+
+def _copy_table(source: Database, revision: Revision, name: str) -> None:
+    stored = source.stored(name)
+    revision.create(name, stored.ddl)
+    if plain := [part for part in stored.parts if not part.segment]:
+        revision.append(name, read_parts(source.spark, name, stored.ddl, plain))
+    if segmented := [part for part in stored.parts if part.segment]:
+        segment = F.regexp_extract(F.input_file_name(), "/segment=([^/]+)/[^/]+$", 1)
+        revision.append_segments(name, read_parts(source.spark, name, stored.ddl, segmented), segment)

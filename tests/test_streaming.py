@@ -4,16 +4,22 @@ import os
 from datetime import date, timedelta
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
-from rollbook.errors import UsageError
+from rollbook.defaults import LOADED_AT
+from rollbook.errors import SchemaMismatch, UsageError
 from rollbook.jobs import JOBS
 from rollbook.schema import TABLES
 from rollbook.sources.database import Database
+from rollbook.sources.records import seats_taken
 from rollbook.specifications import sql_specifications
 from rollbook.streaming.records import stream_attendance, stream_audit_activity
 from rollbook.streaming.requests import stream_enrollments, stream_grades
 from rollbook.streaming.sessions import stream_request_sessions
+from rollbook.writes.audit import audit_inserts
+from rollbook.writes.enroll import ENROLLED, FULL
+from rollbook.writes.maintenance import compact_database
 from tests.support.tables import (
     FIRST_CALL,
     assert_same_rows,
@@ -138,3 +144,83 @@ def test_a_stream_refuses_the_output_of_another(spark, campus, output):
     stream_audit_activity(spark, folder, output)
     with pytest.raises(UsageError, match="another job"):
         stream_attendance(spark, folder, output)
+
+
+def test_a_request_added_to_a_landed_delivery_is_decided_once_even_after_compaction(spark, campus, tmp_path, output):
+    first = call(1, student_id="S2", offering_id="O1")
+    stream_enrollments(spark, campus(enroll_requests=[first]), output)
+    compact_database(spark, output, tmp_path / "compact")
+    later = [call(2, student_id="S3", offering_id="O1"), call(3, student_id="S4", offering_id="O1", delivery_no=2)]
+    for folder in (output, tmp_path / "compact"):
+        outcomes = stream_enrollments(spark, campus(enroll_requests=[first, *later]), folder)
+        assert values(outcomes, "request_seq result") == [(1, ENROLLED), (2, ENROLLED), (3, FULL)]
+
+
+def test_a_partitioned_inbox_equals_a_flat_one(spark, messy, output, inbox):
+    Database(spark, messy)["attendance"].write.partitionBy("status").parquet(str(inbox / "marks" / "deep"))
+    marks = stream_attendance(spark, messy, output / "marks", inbox / "marks")
+    assert_same_rows(marks, run_sql(messy, SQL["stream_attendance"]))
+    Database(spark, messy)["enroll_requests"].write.partitionBy("delivery_no").parquet(str(inbox / "calls"))
+    outcomes = stream_enrollments(spark, messy, output / "calls", inbox / "calls")
+    assert_same_rows(outcomes, run_sql(messy, SQL["stream_enrollments"]))
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_taken_away(spark, campus, output, inbox):
+    folder = campus()
+    write_file(inbox / "1.parquet", "grade_requests", [call(1, enrollment_id="E2", grade="B")])
+    pq.write_table(pq.read_table(inbox / "1.parquet").drop_columns("grade"), inbox / "2.parquet")
+    with pytest.raises(SchemaMismatch, match="2.parquet .* grade is missing"):
+        stream_grades(spark, folder, output, inbox)
+    assert Database(spark, output).manifest.batch == -1
+    with pytest.raises(UsageError, match="not finished"):
+        compact_database(spark, output, output.with_name("compact"))
+    (inbox / "2.parquet").unlink()
+    assert stream_grades(spark, folder, output, inbox).count() == 1
+
+
+def test_a_backfill_from_several_parts_carries_on_from_an_inbox(spark, campus, tmp_path, output, inbox):
+    audit_inserts(spark, campus(), tmp_path / "audited")
+    stream_audit_activity(spark, tmp_path / "audited", output)
+    record = {"audit_id": 99, "action_date": LOADED_AT, "changed_by": "registrar"}
+    write_file(inbox / "1.parquet", "enrollment_audit", [record])
+    activity = stream_audit_activity(spark, tmp_path / "audited", output, inbox)
+    assert values(activity, "changed_by records") == [("portal", 1), ("registrar", 5)]
+
+
+def test_a_compacted_stream_keeps_its_segments_and_audits_nothing_twice(spark, campus, tmp_path, output, inbox):
+    folder, compact = campus(), tmp_path / "compact"
+    write_file(inbox / "1.parquet", "grade_requests", [call(1, enrollment_id="E2", grade="B")])
+    stream_grades(spark, folder, output, inbox)
+    compact_database(spark, output, compact)
+    parts = set(Database(spark, compact).stored("enrollment").parts)
+
+    write_file(inbox / "2.parquet", "grade_requests", [call(2, enrollment_id="E3", grade="C")])
+    stream_grades(spark, folder, compact, inbox)
+    after = Database(spark, compact)
+    assert values(after["enrollment_audit"], "audit_id enrollment_id") == [(10, "E1"), (11, "E2"), (12, "E3")]
+    assert [part.segment for part in parts & set(after.stored("enrollment").parts)] == ["2024-08-01"]
+
+
+def test_a_later_batch_reads_neither_the_trail_nor_the_enrollments_for_counts(spark, campus, output, inbox):
+    folder = campus()
+    write_file(inbox / "1.parquet", "enroll_requests", [call(1, student_id="S2", offering_id="O1")])
+    stream_enrollments(spark, folder, output, inbox)
+    assert all("seat_ledger" in path for path in seats_taken(Database(spark, output)).inputFiles())
+
+    # A scan of the trail would find this id.
+    write_file(folder / "enrollment_audit.parquet", "enrollment_audit", [{"audit_id": 500}])
+    write_file(inbox / "2.parquet", "enroll_requests", [call(2, student_id="S3", offering_id="O1")])
+    stream_enrollments(spark, folder, output, inbox)
+    assert values(Database(spark, output)["enrollment_audit"], "audit_id") == [(11,), (12,), (500,)]
+
+
+def test_a_late_request_leaves_the_days_of_other_visits_alone(spark, campus, output, inbox):
+    folder, days = campus(), [FIRST_CALL + timedelta(days=day) for day in range(5)]
+    write_file(inbox / "1.parquet", "enroll_requests", [call(0, student_id="S1", requested_at=day) for day in days])
+    stream_request_sessions(spark, folder, output, inbox)
+    parts = set(Database(spark, output).stored("request_sessions").parts)
+
+    late = [call(1, student_id="S2", requested_at=days[0]), call(2, student_id="S1", requested_at=days[1])]
+    write_file(inbox / "2.parquet", "enroll_requests", late)
+    assert stream_request_sessions(spark, folder, output, inbox).count() == 6
+    assert len(parts & set(Database(spark, output).stored("request_sessions").parts)) == 4
