@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.pagerank import Route, pagerank
-from rollbook.plans.joins import lookup, tiled_join
+from rollbook.plans.joins import lookup, tiled_join, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.plans.sizing import tile_rows
 from rollbook.sources.database import Source, Tables, open_tables
@@ -16,33 +16,45 @@ from rollbook.sources.records import offerings_with, without_nulls
 def course_pairs(spark: SparkSession, database: Source, min_students: int = 3) -> DataFrame:
     """The pairs of courses that at least ``min_students`` took both of, with their Jaccard index.
 
-    Pairing a student's courses is quadratic in their number, which a catch-all id makes huge.
-    But the ``min_students - 1`` busiest students cannot make a pair qualify on their own. So
-    only the others' courses are paired, and the busiest are added to the pairs that turn up.
+    Pairing a student's courses is quadratic in their number, which a catch-all id makes huge. A pair
+    that no ordinary student took needs ``min_students`` such ids, so their courses are paired only
+    where that many share them. Their part in all other pairs is counted by a join.
     """
     taken = _courses_taken(open_tables(spark, database), "course_id")
-    by_load = taken.groupBy("student_id").count().orderBy(F.desc("count"), "student_id")
-    is_busiest = F.col("student_id").isin([row.student_id for row in by_load.take(min_students - 1)])
-
-    others = taken.where(~is_busiest)
-    pairs = (
-        tiled_join(others.toDF("student_id", "course_a"), others.toDF("student_id", "course_b"), "student_id")
-        .where("course_a < course_b")
-        .groupBy("course_a", "course_b")
-        .count()
+    courses = materialize(taken.groupBy("course_id").count().where(F.col("count") >= min_students))
+    taken = lookup(taken, courses.select("course_id"), "course_id", "left_semi")
+    catch_alls = taken.groupBy("student_id").count().where(F.col("count") > tile_rows(spark))
+    taken = materialize(with_match_flag(taken, catch_alls, "student_id", "is_heavy"))
+    heavy, ordinary = (
+        taken.where(F.col("is_heavy") == side).select("student_id", "course_id") for side in (True, False)
     )
-    takers = taken.groupBy("course_id", F.when(is_busiest, F.col("student_id")).alias("busiest")).count()
-    courses = takers.groupBy("course_id").agg(F.sum("count"), F.collect_list("busiest"))
-    for side in "ab":
-        pairs = lookup(pairs, courses.toDF(f"course_{side}", f"takers_{side}", f"busiest_{side}"), f"course_{side}")
 
-    both = F.col("count") + F.size(F.array_intersect("busiest_a", "busiest_b"))
-    either = F.col("takers_a") + F.col("takers_b") - both
-    return pairs.where(both >= min_students).select(
-        "course_a", "course_b", both.alias("students_both"), (both / either).alias("jaccard")
+    pairs = _paired(ordinary)
+    if not heavy.isEmpty():
+        shared = heavy.groupBy("course_id").count().where(F.col("count") >= min_students)
+        nominated = _paired(lookup(heavy, shared, "course_id", "left_semi")).withColumn("count", F.lit(0))
+        pairs = materialize(_summed(pairs.union(nominated)))
+        with_one = tiled_join(pairs.drop("count"), heavy.toDF("student_id", "course_a"), "course_a")
+        with_both = with_one.join(heavy.toDF("student_id", "course_b"), ["student_id", "course_b"])
+        pairs = _summed(pairs.union(with_both.select("course_a", "course_b", F.lit(1))))
+
+    pairs = pairs.where(F.col("count") >= min_students)
+    for side in "ab":
+        pairs = lookup(pairs, courses.toDF(f"course_{side}", f"takers_{side}"), f"course_{side}")
+    return pairs.selectExpr(
+        "course_a", "course_b", "count AS students_both", "count / (takers_a + takers_b - count) AS jaccard"
     )
 
 
+def _paired(taken: DataFrame) -> DataFrame:
+    both = tiled_join(taken.toDF("student_id", "course_a"), taken.toDF("student_id", "course_b"), "student_id")
+    return both.where("course_a < course_b").groupBy("course_a", "course_b").count()
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("course_a", "course_b").agg(F.sum("count").alias("count"))
+
+
 def course_pathway_rank(spark: SparkSession, database: Source, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Courses scored by how central they are in students' paths from one semester to the next.
 

@@ -11,6 +11,7 @@ from rollbook.functions.text import full_name, is_active
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup, union_all
 from rollbook.reports.views import student_names, with_student_and_class
+from rollbook.sources import files
 from rollbook.sources.database import Folder, Source, open_tables
 from rollbook.sources.records import distinct_enrollments
 from rollbook.sources.revision import Revision
@@ -98,13 +99,24 @@ STANDARD_REPORTS = (
 def publish_reports(spark: SparkSession, database: Folder, output: Folder | None = None) -> DataFrame:
     """Write the six standard reports from one state of the tables, each to its own folder.
 
-    The new reports replace earlier ones in ``output`` all at once. Returns the rows written
-    for each report.
+    ``output/NAME`` holds plain Parquet with the newest report alone, for any reader. Those folders
+    are swapped one after the other, while a reader that opens ``output`` as a database sees all six
+    change at once. Earlier reports stay under ``_versions``. Returns the rows written for each report.
     """
     tables, revision = open_tables(spark, database), Revision.apart_from(spark, database, output)
+    revision.parts_folder = f"{revision.folder}/_versions"
     reports = {report.__name__: report(spark, tables) for report in STANDARD_REPORTS}
     side_by_side(spark, *(partial(revision.replace, name, rows) for name, rows in reports.items()))
     published = revision.publish()
+
+    def put_in_place(name: str) -> None:
+        draft, plain = files.fresh_path(f"{revision.parts_folder}/{name}"), f"{revision.folder}/{name}"
+        published[name].write.parquet(draft)
+        if files.exists(spark, plain):
+            files.move(spark, plain, files.fresh_path(f"{revision.parts_folder}/{name}"))
+        files.move(spark, draft, plain)
+
+    side_by_side(spark, *(partial(put_in_place, name) for name in reports))
     return union_all(
         published[name].agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name in reports
     )

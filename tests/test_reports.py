@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise, permutations, product
+from itertools import combinations, pairwise, permutations, product
 from random import Random
 
 import pytest
@@ -17,7 +17,7 @@ from rollbook.reports.timetable import exam_slots
 from rollbook.sources.database import Database
 from rollbook.specifications import sql_specifications
 from rollbook.writes.enroll import enroll_students
-from tests.support.tables import assert_same_rows, by_key, call, records, run_sql, table_rows, values
+from tests.support.tables import assert_same_rows, by_key, call, frame, records, run_sql, table_rows, values
 
 
 @pytest.fixture(params=["odd", "generated"])
@@ -73,6 +73,10 @@ def test_publishing_again_replaces_all_reports(spark, campus, empty, output, sto
     assert set(by_key(standard.publish_reports(spark, empty, output), "report", "row_count").values()) == {0}
     assert [report.count() for report in Database(spark, output).values()] == [0] * 6
 
+    standard.publish_reports(spark, folder, output)
+    assert spark.read.parquet(str(output / "student_roster"), recursiveFileLookup=True).count() == 4
+    assert spark.read.parquet(str(output / "faculty_roster")).count() == 3
+
 
 def test_sql_names_follow_a_write(spark, campus, output):
     folder = campus(enroll_requests=[call(1, student_id="S4", offering_id="O3")])
@@ -233,3 +237,16 @@ def test_hot_offerings_among_more_ids_than_the_sketch_has_counters(spark, campus
     result = records(approx_hot_offerings(spark, campus(enroll_requests=[call(0, offering_id=name) for name in ids])))
     assert by_key(result, "offering_id", "requests") == pytest.approx({"hot": 10_861, "edge": 80}, abs=40)
     assert {row["total_requests"] for row in result} == {40_000}
+
+
+def test_course_pairs_with_five_catch_all_ids(spark, configure):
+    configure({GROUP_ROWS_SETTING: 25})
+    takes = {f"X{own}": range(4 * own, 4 * own + 14) for own in range(5)}
+    takes |= {f"S{own}": [own % 4, 5, 28 + own % 2] for own in range(9)}
+    tables = {
+        "enrollment": frame(spark, "student_id offering_id", [(who, f"O{own}") for who in takes for own in takes[who]]),
+        "course_offering": frame(spark, "offering_id course_id", [(f"O{own}", f"C{own:02}") for own in range(30)]),
+    }
+    both = Counter(pair for courses in takes.values() for pair in combinations(sorted(courses), 2))
+    expected = [(f"C{one:02}", f"C{other:02}", count) for (one, other), count in sorted(both.items()) if count >= 3]
+    assert values(course_pairs(spark, tables), "course_a course_b students_both") == expected
