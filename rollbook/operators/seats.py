@@ -1,7 +1,9 @@
 """Handing out seats in call order while drops give seats back.
 
-Each decision changes what the next call sees, so an ordinary offering is simply walked in
-order. An offering too busy for one task is decided from running sums instead. They bound the
+Claims that no drop can affect are simply ranked. Among the others each decision changes what the
+next call sees, so an ordinary offering is walked in order.
+
+An offering too busy for one task is decided from running sums instead. They bound the
 seats held at every moment from above and below, which settles most calls without knowing the
 earlier outcomes. The first slice of the offering is walked as well, so a pass always gains
 ground, and passes repeat on the calls left in doubt until those fit one task.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.values import holds
 from rollbook.operators.ordered import SLICE, OrderedGroups, lowest, total
-from rollbook.plans.joins import lookup, union_all
+from rollbook.plans.joins import lookup, union_all, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.sources.records import PAIR
 
@@ -42,8 +44,17 @@ def admit_claims(claims: DataFrame, releases: DataFrame) -> DataFrame:
             seats taken before any call.
         releases: ``offering_id`` and ``request_seq`` of each call that frees one of those seats.
     """
-    admitted = []
-    moves = _moves(releases, "request_seq", 1)
+    is_limited = F.col("room") < UNLIMITED
+    # Without a limit a drop concerns only its own student, and with one the whole offering.
+    claims = claims.withColumn(
+        "rivals", F.struct("offering_id", F.when(~is_limited, F.col("student_id")).alias("student"))
+    )
+    freed = releases.select(F.struct("offering_id", F.lit(None).cast("string").alias("student")).alias("rivals"))
+    flagged = with_match_flag(claims, _dropped(claims).select("rivals").union(freed), "rivals", "has_drops")
+    flagged = materialize(flagged.drop("rivals"))
+
+    admitted = [_admit_first_comers(flagged.where("NOT has_drops"))]
+    claims, moves = flagged.where("has_drops").drop("has_drops"), _moves(releases, "request_seq", 1)
     while True:
         events = OrderedGroups.of(materialize(_events(claims, moves)), "offering_id", ["moment", "kind"])
         if not events.is_split:
@@ -54,6 +65,15 @@ def admit_claims(claims: DataFrame, releases: DataFrame) -> DataFrame:
         moves = lookup(moves, claims.select("offering_id").distinct(), "offering_id", "left_semi")
 
 
+def _admit_first_comers(claims: DataFrame) -> DataFrame:
+    """Where no seat is given back, each student's first claim queues, and the head of the queue fills the room."""
+    firsts = claims.groupBy(*PAIR, "room").agg(
+        F.min("request_seq").alias("request_seq"), F.min("held_until").alias("held_until")
+    )
+    queues = OrderedGroups.of(firsts, "offering_id", "request_seq", sized_like=claims)
+    return materialize(queues.with_preceding(ahead=total(F.lit(1))).rows.where("ahead < room").select(_HOLD))
+
+
 def _dropped(claims: DataFrame) -> DataFrame:
     return claims.where(F.col("held_until") < FOREVER)
 
