@@ -1,6 +1,7 @@
 """The command line: ``python -m rollbook JOB DATABASE [options]``.
 
-A job's options are the parameters of its function.
+A job's options are the parameters of its function. The time and the account that a job records
+default to the real ones.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
+from rollbook.defaults import current_account, now
 from rollbook.errors import RollbookError
 from rollbook.jobs import JOBS, Job
 from rollbook.session import build_session
@@ -18,6 +20,8 @@ from rollbook.session import build_session
 # How an option is read, by the type of its default. Folders and names stay text.
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_TIMES_OF_WRITING = ("loaded_at", "repaired_at", "changed_at")
+
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and show or save its result."""
@@ -54,12 +58,17 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 def _add_job_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     _session, *parameters = inspect.signature(job).parameters.values()
+    moment = now()
+    present = {"changed_by": current_account()} | dict.fromkeys(_TIMES_OF_WRITING, moment)
     for parameter in parameters:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
             command.add_argument(parameter.name)
+        elif parameter.name in present:
+            value = present[parameter.name]
+            command.add_argument(flag, type=_READERS.get(type(value), str), default=value, help=f"default: {value}")
         elif default is None:
-            command.add_argument(flag, metavar="FOLDER", required=parameter.name == "output")
+            command.add_argument(flag, metavar="PATH", required=parameter.name in ("output", "archive"))
         elif default is False:
             command.add_argument(flag, action="store_true")
         else:

@@ -1,9 +1,10 @@
 """Default values of the run parameters.
 
-No job reads the clock or the account that runs it. Both are arguments, so that a rerun writes
-the same rows. A scheduler is expected to pass its own values.
+Called as functions, jobs take fixed times and a fixed account unless given others, so that a rerun
+writes the same rows. The command line and ``process_deliveries`` use the real ones instead.
 """
 
+import getpass
 from datetime import date, datetime
 
 # The day that a report is drawn up for.
@@ -14,3 +15,13 @@ LOADED_AT = datetime(2025, 1, 15, 12)
 
 # The account recorded in the audit trail.
 ACCOUNT = "registrar"
+
+
+def now() -> datetime:
+    """The local time in whole seconds."""
+    return datetime.now().replace(microsecond=0)
+
+
+def current_account() -> str:
+    """The login name of whoever runs the job."""
+    return getpass.getuser()

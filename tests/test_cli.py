@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from rollbook.cli import main
+from rollbook.defaults import current_account, now
 from rollbook.jobs import JOBS
 from rollbook.sources.database import Database
 from tests.support.tables import values
@@ -52,3 +53,10 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert JOBS.keys() <= set(capsys.readouterr().out.split())
+
+
+def test_the_command_line_records_the_real_time_and_account(spark, campus, output):
+    began = now()
+    main(["audit_inserts", str(campus()), "--output", str(output)])
+    _, account, moment = values(Database(spark, output)["enrollment_audit"], "audit_id changed_by action_date")[-1]
+    assert account == current_account() and began <= moment <= now()
