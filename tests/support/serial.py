@@ -152,25 +152,101 @@ def insert_students(campus: Campus) -> tuple[dict, Rows]:
 
 
 def replay(campus: Campus) -> tuple[dict, Campus, list[tuple]]:
-    """Run all direct changes.
-
-    Returns ``applied``, ``not_found`` or ``failed`` for each, the tables and the new audit records.
-    """
-    tables = {table.name: campus[table.name] for table in RECORD_TABLES}
-    outcomes, trail = {}, []
+    """Run all direct changes. Returns the outcome of each, the tables and the new audit records."""
+    run = _Run(campus)
     for statement in statements(campus["change_requests"]):
-        draft = dict(tables)
-        try:
-            written = [_write(draft, request) for request in statement]
-        except Refused:
-            outcomes |= {request["request_seq"]: "failed" for request in statement}
-            continue
-        tables = draft
+        run.change(statement)
+    return {seq: outcome for (_, seq), outcome in run.outcomes.items()}, run.tables, run.trail
+
+
+def deliver(campus: Campus) -> tuple[dict, Campus, list[tuple]]:
+    """Run the calls and the direct changes together. Outcomes are by kind and number."""
+    run = _Run(campus)
+    turns = [(run.enroll, [request]) for request in campus["enroll_requests"]]
+    turns += [(run.grade, [request]) for request in campus["grade_requests"]]
+    turns += [(run.change, statement) for statement in statements(campus["change_requests"])]
+    for take, rows in sorted(turns, key=lambda turn: (max(row["delivery_no"] for row in turn[1]), by_call(turn[1][0]))):
+        take(rows)
+    return run.outcomes, run.tables, run.trail
+
+
+class _Run:
+    """A database that takes one statement or call at a time."""
+
+    def __init__(self, campus: Campus) -> None:
+        self.tables = {table.name: campus[table.name] for table in RECORD_TABLES}
+        self.outcomes, self.trail, self.last_ids = {}, [], {}
+        for table in (table for table in RECORD_TABLES if table.fields[0].generated):
+            given = [
+                _sound_values(request) or {}
+                for request in campus["change_requests"]
+                if request["table_name"] == table.name
+            ]
+            self.last_ids[table.name] = max(
+                {row.get(table.key) for row in campus[table.name] + given} - {None}, default=0
+            )
+
+    def change(self, statement: Rows) -> None:
+        draft, written = dict(self.tables), []
+        for request in list(map(self._with_id, statement)):
+            try:
+                written.append(_write(draft, request))
+            except Refused:
+                self.outcomes |= {("change", other["request_seq"]): "aborted" for other in statement}
+                self.outcomes["change", request["request_seq"]] = "refused"
+                return
+        self.tables = draft
         for request, row in zip(statement, written):
-            outcomes[request["request_seq"]] = "applied" if row else "not_found"
+            self.outcomes["change", request["request_seq"]] = "applied" if row else "not_found"
             if row and request["table_name"] == "enrollment":
-                trail.append(audit_record(row, request["action_type"], request))
-    return outcomes, tables, trail
+                self.trail.append(audit_record(row, request["action_type"], request))
+
+    def enroll(self, calls: Rows) -> None:
+        (call,), stored = calls, self.tables["enrollment"]
+        new = {"enrollment_id": f"ENR{call['request_seq']:012d}", "enrollment_date": call["requested_at"].date()}
+        new |= {"student_id": call["student_id"], "offering_id": call["offering_id"], "grade": None, "status": "Active"}
+        capacities = {row["offering_id"]: row["max_capacity"] for row in self.tables["course_offering"]}
+        seated = {row["enrollment_id"]: row["student_id"] for row in stored if row["offering_id"] == new["offering_id"]}
+        ladder = {
+            "no_student": new["student_id"] not in {row["student_id"] for row in self.tables["student"]} - {None},
+            "no_offering": new["offering_id"] not in capacities,
+            "duplicate": new["student_id"] in seated.values(),
+            "full": capacities.get(new["offering_id"]) is not None and len(seated) >= capacities[new["offering_id"]],
+            "id_taken": any(row["enrollment_id"] == new["enrollment_id"] for row in stored),
+        }
+        self.outcomes["enroll", call["request_seq"]] = next(filter(ladder.get, ladder), "ok")
+        if not any(ladder.values()):
+            self.tables["enrollment"] = [*stored, new]
+            self.trail.append(audit_record(new, "INSERT", call))
+
+    def grade(self, calls: Rows) -> None:
+        (call,), stored = calls, self.tables["enrollment"]
+        found = [row for row in stored if row["enrollment_id"] == call["enrollment_id"]]
+        is_valid = folded(call["grade"]) in "a a- b+ b b- c+ c c- d+ d f i w".split()
+        self.outcomes["grade", call["request_seq"]] = "not_found" if not found else "ok" if is_valid else "invalid"
+        if found and is_valid:
+            self.tables["enrollment"] = [row | {"grade": call["grade"]} if row in found else row for row in stored]
+            self.trail.append(audit_record(found[0], "UPDATE", call))
+
+    def _with_id(self, request: dict) -> dict:
+        name, given = request["table_name"], _sound_values(request) if request["table_name"] in self.last_ids else None
+        if request["action_type"] != "INSERT" or given is None or given[TABLES[name].key] is not None:
+            return request
+        self.last_ids[name] += 1
+        generated = {"column_name": TABLES[name].key, "raw_value": str(self.last_ids[name])}
+        return request | {"assignments": [*(request["assignments"] or []), generated]}
+
+
+def _sound_values(request: dict) -> dict | None:
+    """The values that an insert or update sets; None if one of them is refused in any case."""
+    table, given = TABLES[request["table_name"]], assignments(request)
+    if request["action_type"] == "INSERT":
+        given = {field.name: field.default for field in table.fields} | given
+    try:
+        values = {field.name: stored_value(given[field.name], field) for field in table.fields if field.name in given}
+    except Refused:
+        return None
+    return values if request["action_type"] in ("INSERT", "UPDATE") else None
 
 
 def _write(tables: Campus, request: dict) -> dict | None:

@@ -124,9 +124,7 @@ def test_student_inserts_sent_again_or_all_with_one_email(spark, campus, output,
 def assert_replay_is_serial(spark, folder, output):
     outcomes, tables, trail = serial.replay(read_database(folder))
     result = records(replay_all_changes(spark, folder, output))
-    plain = {"refused": "failed", "aborted": "failed"}
-    decided = by_key(result, "request_seq", "outcome")
-    assert {seq: plain.get(outcome, outcome) for seq, outcome in decided.items()} == outcomes
+    assert by_key(result, "request_seq", "outcome") == outcomes
 
     after = Database(spark, output)
     triggered = [dict(zip(serial.AUDIT_COLUMNS.split(), record), changed_by="registrar") for record in trail]
@@ -170,6 +168,11 @@ def test_replay_follows_a_row_through_its_changes(spark, campus, output):
         (change(10, "UPDATE", "semester", "SPR2025", end_date="2025-02-03"), "date_check"),
         (change(11, "UPDATE", "student", "S5", phone="1"), "email_format"),
         (change(12, "UPDATE", "student", "S1", phone="1"), "ambiguous_key"),
+        (change(13, "INSERT", "attendance", enrollment_id="E4", attendance_date="2025-02-07", status="Absent"), None),
+        (change(14, "DELETE", "attendance", "7"), None),
+        (change(15, "DELETE", "enrollment", "E4"), None),
+        (change(16, "INSERT", "department", statement=1, dept_id="ART", dept_name="Again"), "primary_key"),
+        (change(17, "INSERT", "department", statement=1, dept_id="NEW"), None),
     ]
     students = [{"student_id": "S5", "email": "none"}, {"student_id": "S1", "email": "other@campus.example"}]
     folder = campus(student=students, change_requests=[request for request, _ in changes])
