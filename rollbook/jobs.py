@@ -10,7 +10,19 @@ from rollbook.integrity import checks, gates, identities, inventory, summary
 from rollbook.models import anomalies, demand, failure, recommendations, segments
 from rollbook.reports import attendance, courses, enrollment, estimates, grades, standard, timetable, trail, views
 from rollbook.streaming import records, requests, sessions
-from rollbook.writes import audit, deletes, enroll, grading, loads, maintenance, registration, students
+from rollbook.writes import (
+    archive,
+    audit,
+    deletes,
+    enroll,
+    grading,
+    loads,
+    maintenance,
+    merging,
+    registration,
+    students,
+)
+from rollbook.writes.replay import deliveries
 from rollbook.writes.replay import job as replay
 
 Job = Callable[..., DataFrame]
@@ -44,6 +56,9 @@ _ALL: tuple[Job, ...] = (
     students.update_students,
     registration.registration_replay,
     replay.replay_all_changes,
+    deliveries.process_deliveries,
+    merging.merge_duplicate_students,
+    archive.archive_semesters,
     loads.load_database,
     loads.load_students,
     loads.load_table,
@@ -60,6 +75,7 @@ _ALL: tuple[Job, ...] = (
     checks.check_not_null,
     checks.check_foreign_key,
     checks.check_credits,
+    checks.check_email_format,
     checks.check_semester_dates,
     checks.check_grade,
     checks.check_attendance_status,
