@@ -54,7 +54,7 @@ def list_packages(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """The ``url``, ``timestamp``, ``mime`` and ``digest`` of each indexed record, with its range for ``read_ranges``."""
+    """The ``url``, ``timestamp``, ``mime`` and ``digest`` of each indexed record, with its range."""
     schema = f"{_RANGE}, url string, timestamp string, mime string, digest string"
     return _from_packages(packages.select("path"), _indexed_records, schema)
 
@@ -85,7 +85,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     original, is_revisit = unused_name(records, "original"), F.col("record_type") == "revisit"
     values = F.struct(F.col("page_id").alias("refers_to"), *columns)
-    originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("original_id")).agg(F.max(values).alias(original))
+    originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("original_id")).agg(
+        F.max(values).alias(original)
+    )
     revisits = lookup(records.where(is_revisit), originals, "original_id", "left")
     resolved = revisits.withColumns({name: F.col(original)[name] for name in (*columns, "refers_to")}).drop(original)
     others = records.where(~is_revisit.eqNullSafe(True)).withColumn("refers_to", F.lit(None))
@@ -118,7 +120,9 @@ def _from_packages(
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     # A stated number keeps Spark from merging partitions of small rows that each stand for much work.
-    spread = requests.where("path IS NOT NULL").repartition(shuffle_partitions(requests.sparkSession), *requests.columns)
+    spread = requests.where("path IS NOT NULL").repartition(
+        shuffle_partitions(requests.sparkSession), *requests.columns
+    )
     return spread.sortWithinPartitions(*requests.columns).mapInArrow(in_batches, schema)
 
 
@@ -133,7 +137,9 @@ def _warc_files(members: Iterable[Member]) -> list[Member]:
 
 def _index_entries(package: pa.NativeFile, members: Sequence[Member]) -> Iterator[tuple[Member, str, dict]]:
     """The file, timestamp and fields of each index line that points into a stored WARC file."""
-    stored = {member.name.removeprefix("archive/"): member for member in _warc_files(members) if member.method == STORED}
+    stored = {
+        member.name.removeprefix("archive/"): member for member in _warc_files(members) if member.method == STORED
+    }
     for index in members:
         if re.search(r"\.cdxj?(\.gz)?$", index.name):
             for line in _open(package, index.offset, index.size, index.method):

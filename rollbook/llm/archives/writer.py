@@ -96,9 +96,13 @@ class _Package:
     def fill(self, pages: Iterator[dict], limit: int) -> None:
         """Take pages until there are none left or the records reach ``limit`` bytes."""
         self._add(f"archive/{_RECORDS}", self._records(pages, limit))
-        index = sorted(f"{_sort_key(entry['url'])} {self.stamp} {json.dumps(entry)}\n".encode() for entry in self.entries)
+        index = sorted(
+            f"{_sort_key(entry['url'])} {self.stamp} {json.dumps(entry)}\n".encode() for entry in self.entries
+        )
         self._add("indexes/index.cdx.gz", [gzip.compress(b"".join(index), _GZIP_LEVEL, mtime=0)])
-        listing = chain([{"format": "json-pages-1.0", "id": "pages"}], ({"url": e["url"], "ts": self.date} for e in self.entries))
+        listing = chain(
+            [{"format": "json-pages-1.0", "id": "pages"}], ({"url": e["url"], "ts": self.date} for e in self.entries)
+        )
         self._add("pages/pages.jsonl", (f"{json.dumps(line)}\n".encode() for line in listing))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": self.resources}
         self._add("datapackage.json", [json.dumps(description).encode()])

@@ -25,7 +25,9 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern
     return fixed + best_fit_decreasing(remainder, capacity)
 
 
-def reduce_by_dominance(histogram: Mapping[int, int], capacity: int) -> tuple[list[tuple[Pattern, int]], dict[int, int]]:
+def reduce_by_dominance(
+    histogram: Mapping[int, int], capacity: int
+) -> tuple[list[tuple[Pattern, int]], dict[int, int]]:
     """The bins that can be fixed without making the best packing any worse, and the pieces left over."""
     stock, fixed = _Stock(histogram), []
     shrinking = True

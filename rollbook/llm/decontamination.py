@@ -51,9 +51,13 @@ def find_contamination(
     digest, hits = unused_name(docs, "digest"), unused_name(docs, "hits")
     passes = [store(docs.select(text_digest().alias(digest), first.alias("hits")))]
     for search in chain([second], searches):
-        passes.append(store(docs.select(text_digest().alias(digest), search.alias("hits")).where("size(hits.items) > 0")))
+        passes.append(
+            store(docs.select(text_digest().alias(digest), search.alias("hits")).where("size(hits.items) > 0"))
+        )
     lists = [F.flatten(F.collect_set(f"hits.{name}")).alias(name) for name in ("words", "chars", "items")]
-    gathered = union_all(passes).groupBy(digest).agg(F.struct(F.max("hits.n_words").alias("n_words"), *lists).alias(hits))
+    gathered = union_all(passes).groupBy(digest).agg(
+        F.struct(F.max("hits.n_words").alias("n_words"), *lists).alias(hits)
+    )
     joined = lookup(docs.withColumn(digest, text_digest()), gathered, digest)
     return with_fields(joined, _summary(F.col(hits))).drop(digest, hits)
 

@@ -57,7 +57,11 @@ def deduplicated_lines(spark: SparkSession, folder: Folder, min_documents: int =
 
 
 def packed_pieces(
-    spark: SparkSession, folder: Folder, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    spark: SparkSession,
+    folder: Folder,
+    tokenizer: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
 ) -> DataFrame:
     """Pack the documents into sequences, and tell where each piece goes."""
     pieces = cut_pieces(_documents(spark, folder), tokenizer, capacity, end_id)

@@ -98,7 +98,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         "class_id": F.coalesce(f"{found}.class_id", "doc_id"),
         "class_size": F.coalesce(f"{found}.class_size", F.lit(1)),
     }
-    return lookup(docs.withColumn(digest, text_digest()), classes, digest, "left").withColumns(labels).drop(digest, found)
+    return lookup(
+        docs.withColumn(digest, text_digest()), classes, digest, "left"
+    ).withColumns(labels).drop(digest, found)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

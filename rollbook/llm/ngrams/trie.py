@@ -140,7 +140,9 @@ class Trie:
             pointers = EliasFano.of(bounds_of(successors[is_context]))
             for edge in (0, -1):
                 seen[edge] = smoothing.seen.get(tuple(ngrams[:length, level.firsts[edge]].tolist()), 1)
-                successors[edge] = smoothing.successors.get(tuple(ngrams[: length - 1, context_firsts[edge]].tolist()), 0)
+                successors[edge] = smoothing.successors.get(
+                    tuple(ngrams[: length - 1, context_firsts[edge]].tolist()), 0
+                )
 
             discount = smoothing.discounts[length]
             backoffs = quantize(np.where(successors > 0, discount * successors / context_seen, 1)[is_context])

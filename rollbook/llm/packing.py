@@ -39,7 +39,9 @@ def cut_pieces(
         raise UsageError("capacity must be at least 1")
     texts = docs.select("doc_id", "text")
     cut = partial(_cut, definition=read_tokenizer(docs.sparkSession, tokenizer_path), capacity=capacity, end_id=end_id)
-    return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, token_ids binary")
+    return texts.mapInArrow(
+        cut, f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, token_ids binary"
+    )
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

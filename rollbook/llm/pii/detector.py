@@ -39,7 +39,9 @@ class Detector:
             overlaps = (span["start"] < candidate["end"]) & (candidate["start"] < span["end"])
             return overlaps & (span["kind"] == candidate["kind"])
 
-        proposed = examples.select("spans", F.xxhash64(text).alias("hash"), F.explode_outer(candidates(text)).alias("candidate"))
+        proposed = examples.select(
+            "spans", F.xxhash64(text).alias("hash"), F.explode_outer(candidates(text)).alias("candidate")
+        )
         labeled = proposed.where(F.isnotnull(candidate)).select(
             "hash", "candidate.kind", "candidate.features", F.exists("spans", confirms).eqNullSafe(True).alias("label")
         )
@@ -64,7 +66,7 @@ class Detector:
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``personal_data``: spans in order of ``start``, with ``end``, ``kind``, ``by_rule`` and the model's ``score``.
+    """Add ``personal_data``: spans in order of ``start``, with ``end``, ``kind``, ``by_rule`` and ``score``.
 
     Well-formed emails, IPv4 addresses, card numbers and international phone numbers are always
     found, by rule. The detector adds disguised emails, IPv6 addresses, mistyped cards, national

@@ -20,7 +20,9 @@ _DISTINCTIVE = {
 
 # Layouts that are personal only beside a word that says so.
 _AMBIGUOUS = {
-    "card": ("4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "4###############", "37## ###### #####"),
+    "card": (
+        "4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "4###############", "37## ###### #####"
+    ),
     "phone": ("##########", "###-####", "### ### ####", "0### #######", "0##/#######", "### ## ## ##"),
     "ssn": ("#########", "### ## ####"),
     "birthdate": ("1#/0#/19##", "2#.0#.19##", "19##-0#-1#", "#/#/200#", "200#-0#-2#"),

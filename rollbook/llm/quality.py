@@ -80,7 +80,9 @@ def apply_quality_rules(
     return with_fields(docs, quality_report(text_or_empty(), rules, stop_words))
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """The documents that break no rule, with their columns unchanged."""
     return docs.where(quality_report(text_or_empty(), rules, stop_words)["kept"])
 

@@ -29,7 +29,9 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     text, and those without a turn come last.
     """
     rows = turns.select(
-        "conv_id", F.isnull("turn").alias("unplaced"), "turn", *(text_or_empty(name).alias(name) for name in ("role", "text"))
+        "conv_id", F.isnull("turn").alias("unplaced"), "turn", *(
+            text_or_empty(name).alias(name) for name in ("role", "text")
+        )
     )
     logs = OrderedGroups.of(rows, "conv_id", ["unplaced", "turn", "role", "text"])
     numbered = logs.with_preceding(message_id=total(F.lit(1))).rows
@@ -66,7 +68,9 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, loss_roles: Seque
 
     turns = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
     spoken = steps.join(_least(nodes, "above", "gain", "role", "text"), _MESSAGE)
-    paths = spoken.groupBy(F.col("tree.conv_id").alias("conv_id"), "branch", "leaf_id", "score").agg(turns.alias("turns"))
+    paths = spoken.groupBy(
+        F.col("tree.conv_id").alias("conv_id"), "branch", "leaf_id", "score"
+    ).agg(turns.alias("turns"))
     return with_fields(paths, rendered(F.col("turns"), loss_roles)).drop("turns")
 
 

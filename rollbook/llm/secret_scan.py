@@ -99,7 +99,9 @@ class SecretModel:
             valid = F.filter(matches(text, pattern), lambda match: match["value"].rlike(f"^{opening}"))
             return F.transform(valid, lambda match: finding(match, kind))
 
-        scored = F.transform(matches(text, _TOKEN), lambda match: finding(match, "random", self.evidence(match["value"])))
+        scored = F.transform(
+            matches(text, _TOKEN), lambda match: finding(match, "random", self.evidence(match["value"]))
+        )
         accepted = F.filter(scored, lambda each: each["score"] >= self.min_evidence)
         return without_covered(F.concat(*map(ruled, RULES), accepted))
 
@@ -171,7 +173,9 @@ def _steps(value: Column) -> Column:
     """Each character of a string with the one before it, as one number."""
 
     def pairs(states: Column) -> Column:
-        return F.transform(states, lambda state, index: F.coalesce(F.get(states, index - 1), F.lit(0)) * _STATES + state)
+        return F.transform(
+            states, lambda state, index: F.coalesce(F.get(states, index - 1), F.lit(0)) * _STATES + state
+        )
 
     characters = F.array_remove(F.split(F.rtrim(value, F.lit("=")), ""), "")
     return let(F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character)), pairs)

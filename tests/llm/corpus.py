@@ -36,7 +36,9 @@ def prose(words: int, seed: int) -> str:
     """Invented words, a fifth of them stop words."""
     choose = random.Random(seed)
     return " ".join(
-        choose.choice(["the", "of", "and"]) if place % 5 == 2 else "".join(choose.choices(_SYLLABLES, k=choose.randint(2, 4)))
+        choose.choice(["the", "of", "and"]) if place % 5 == 2 else "".join(
+            choose.choices(_SYLLABLES, k=choose.randint(2, 4))
+        )
         for place in range(words)
     )
 

@@ -31,7 +31,9 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return literal_table(spark, "page_id bigint, url string, html string", rows).selectExpr("*", "1 AS content", "2 AS payload")
+    return literal_table(spark, "page_id bigint, url string, html string", rows).selectExpr(
+        "*", "1 AS content", "2 AS payload"
+    )
 
 
 def zipped(members, comment=b""):
@@ -50,11 +52,16 @@ def test_members_are_located_from_the_directory(monkeypatch, zip64):
     members = {"é/stored": (b"abc" * 50, 0), "empty": (b"", 0), "deflated": (prose(90_000, seed=1).encode(), 8)}
     data = zipped(members, comment=b"PK\x05\x06" + b"\x00" * 30)
     package = pa.BufferReader(data)
-    found = {own.name: (open_range(package, own.offset, own.size, own.method).read(), own.method) for own in read_directory(package)}
+    found = {
+        own.name: (open_range(package, own.offset, own.size, own.method).read(), own.method)
+        for own in read_directory(package)
+    }
     assert found == members and (b"PK\x06\x06" in data) == zip64
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-5], lambda data: b"", lambda data: data.replace(b"PK\x01\x02", b"none")])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:-5], lambda data: b"", lambda data: data.replace(b"PK\x01\x02", b"none")]
+)
 def test_a_damaged_directory_is_refused(damage):
     with pytest.raises(DamagedArchive):
         list(read_directory(pa.BufferReader(damage(zipped({"a": (b"abc", 0)})))))
@@ -90,12 +97,16 @@ def test_every_page_is_read_back_with_its_payload(spark, tmp_path):
 
 
 def test_small_payloads_can_be_stored_every_time(spark, output):
-    packages = write_packages(pages(spark, [(1, "a", "ab"), (2, "b", "ab"), (3, "c", "abc"), (4, "d", "abc")]), output, None, 3)
+    packages = write_packages(
+        pages(spark, [(1, "a", "ab"), (2, "b", "ab"), (3, "c", "abc"), (4, "d", "abc")]), output, None, 3
+    )
     assert [row.page_id for row in read_packages(packages).where("record_type = 'revisit'").collect()] == [3]
 
 
 def test_packages_of_other_writers_are_read_whole_and_damage_is_named(spark, tmp_path):
-    records = [format_record({"WARC-Type": "resource", "WARC-Target-URI": f"urn:{own}"}, b"%d" % own) for own in range(6)]
+    records = [
+        format_record({"WARC-Type": "resource", "WARC-Target-URI": f"urn:{own}"}, b"%d" % own) for own in range(6)
+    ]
     entry = {"url": "urn:1", "filename": "plain.warc", "offset": str(len(records[0])), "length": str(len(records[1]))}
     members = {
         "archive/plain.warc": (b"".join(records[:3]), 0),

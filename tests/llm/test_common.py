@@ -53,7 +53,9 @@ def test_chunks_cover_all_rows_and_exceed_their_size_by_one_text_at_most():
 def test_running_totals_of_every_length(spark):
     lists = [list(range(3, 3 + length)) for length in range(35)]
     rows = literal_table(spark, "numbers array<int>", [(numbers,) for numbers in lists])
-    assert [row[0] for row in rows.select(running(F.col("numbers"))).collect()] == [list(accumulate(each)) for each in lists]
+    assert [
+        row[0] for row in rows.select(running(F.col("numbers"))).collect()
+    ] == [list(accumulate(each)) for each in lists]
 
 
 def test_spans_count_code_points_and_merge_where_they_overlap_or_touch(spark):

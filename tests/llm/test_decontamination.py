@@ -49,7 +49,9 @@ def searched(text):
 def test_the_shift_tables_skip_no_occurrence(length, symbols, text_length, choose):
     text, starts = random.Random(choose.random()).choices(range(3), k=text_length), range(len(symbols) - length + 1)
     found = WuManber(np.array(symbols), np.array(starts), length).search(np.array(text, int))
-    expected = [(at, own) for at in range(len(text)) for own in starts if text[at : at + length] == symbols[own : own + length]]
+    expected = [
+        (at, own) for at in range(len(text)) for own in starts if text[at : at + length] == symbols[own : own + length]
+    ]
     assert sorted(zip(*found)) == expected
 
 

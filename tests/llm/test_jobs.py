@@ -39,7 +39,9 @@ def test_the_quality_job_is_one_pass_over_two_columns(spark, data_dir):
 
 def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_path):
     question, original = prose(25, seed=100), prose(300, seed=101)
-    literal_table(spark, "item_id bigint, text string", [(1, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    literal_table(spark, "item_id bigint, text string", [(1, question)]).write.parquet(
+        str(tmp_path / "benchmark.parquet")
+    )
     rows = [(own, f"{prose(60, own)}\nShared {own} times by the readers") for own in range(6)]
     rows += [(own, prose(40, seed=102)) for own in range(10, 16)]
     rows += [(20, original), (20, original), (21, edited(original, [7])), (30, f"{prose(80, seed=103)} {question}")]
@@ -58,7 +60,9 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
         "near_dedup": Counter([20, 21]),
         "decontamination": Counter([30]),
     }
-    assert [row.doc_id for row in kept if "Shared" in row.text] == [0] and all(row.n_chars == len(row.text) for row in kept)
+    assert [row.doc_id for row in kept if "Shared" in row.text] == [0] and all(
+        row.n_chars == len(row.text) for row in kept
+    )
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in kept}
 

@@ -36,11 +36,17 @@ def expected_drops(rows, min_documents):
     def goes(row, tokens):
         return len(holders := list(users[templates[tokens]])) >= min_documents and row != holders[0]
 
-    return {row: [number for number, tokens in own.items() if tokens and goes(row, tokens)] for row, own in lines.items()}
+    return {
+        row: [number for number, tokens in own.items() if tokens and goes(row, tokens)] for row, own in lines.items()
+    }
 
 
 def test_templates_with_variable_fields_are_dropped_and_prose_is_not(spark):
-    bylines = ["Posted by ann in news with tag red", "Posted by bo in sport with tag blue", "Posted by cy in art with tag tan"]
+    bylines = [
+        "Posted by ann in news with tag red",
+        "Posted by bo in sport with tag blue",
+        "Posted by cy in art with tag tan",
+    ]
     bodies = [f"{prose(30, seed)}\n\n{seed} 17 4.5" for seed in range(3)]
     rows = [(own, f"{bylines[own]}\n{bodies[own]}\nPage {own} of 3") for own in range(3)]
     rows.append((3, "Posted by mistake, this letter reached nobody else"))
@@ -59,7 +65,9 @@ def test_results_equal_a_tree_built_in_plain_python(spark, any_group_size):
 
     rows = [(own, "\n".join(line() for _ in range(choose.randint(1, 6)))) for own in range(250)]
     rows += [(250, "\n".join([prose(20_000, seed=3), *[passage] * 2_000])), (None, passage), *ODD_ROWS]
-    cleaned = drop_recurring_lines(documents(spark, rows).selectExpr("*", "text AS original"), min_documents=3).collect()
+    cleaned = drop_recurring_lines(
+        documents(spark, rows).selectExpr("*", "text AS original"), min_documents=3
+    ).collect()
     expected = expected_drops(rows, min_documents=3)
     assert len(cleaned) == len(rows) and keeps_extra_columns(cleaned)
     assert {(row.doc_id, row.original): row.dropped_lines for row in cleaned} == expected

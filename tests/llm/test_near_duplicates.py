@@ -17,7 +17,12 @@ from tests.llm.corpus import ODD_ROWS, alphanumeric_words, documents, edited, ke
 
 
 def bags_of(*weight_lists):
-    cells = [(bag, element, weight) for bag, own in enumerate(weight_lists) for element, weight in enumerate(own, 1) if weight]
+    cells = [
+        (bag, element, weight)
+        for bag, own in enumerate(weight_lists)
+        for element, weight in enumerate(own, 1)
+        if weight
+    ]
     owners, elements, weights = map(np.array, zip(*cells))
     return Bags(len(weight_lists), owners, mix(elements.astype(np.uint64)), weights)
 
@@ -80,7 +85,9 @@ def test_similarities_are_those_of_the_multisets(rows):
     texts = sorted({text for _, text in rows if text}, key=len)
     texts = texts[::9] + texts[-4:]
     found, bags = similarities(shingle_bags(pa.array(texts), 5)), list(map(shingles, texts))
-    assert all(found[one, other] == jaccard(bags[one], bags[other]) for one, other in combinations(range(len(texts)), 2))
+    assert all(
+        found[one, other] == jaccard(bags[one], bags[other]) for one, other in combinations(range(len(texts)), 2)
+    )
 
 
 @pytest.mark.parametrize("group_rows", [100_000, 100], ids=["large tiles", "small tiles"])
@@ -93,10 +100,14 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, configure, rows, grou
 
 def test_one_row_of_each_class_stays(spark):
     text = prose(100, seed=1)
-    docs = documents(spark, [(3, text), (2, edited(text, [50])), (None, text), (2, text), (4, prose(100, seed=2)), *ODD_ROWS])
+    docs = documents(
+        spark, [(3, text), (2, edited(text, [50])), (None, text), (2, text), (4, prose(100, seed=2)), *ODD_ROWS]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 4, 9001, 9003, 9004, 9005, 9006, 9006, None, 9007])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        [2, 4, 9001, 9003, 9004, 9005, 9006, 9006, None, 9007]
+    )
 
 
 def test_an_empty_table(spark):

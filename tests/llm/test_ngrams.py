@@ -92,14 +92,22 @@ def test_the_smoothed_probabilities_of_a_context_sum_to_one():
         assert sum(model.probability((*context, word)) for word in [*model.words, "unknown"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, sizes", [(3, Sizes()), (4, Sizes(block_bytes=9_000, shard_tokens=45))], ids=["whole", "cut"])
+@pytest.mark.parametrize(
+    "order, sizes", [(3, Sizes()), (4, Sizes(block_bytes=9_000, shard_tokens=45))], ids=["whole", "cut"]
+)
 def test_scores_equal_those_of_a_plain_model_however_it_is_cut(spark, order, sizes):
     choose = random.Random(2)
-    texts = [*(sentence(choose) for _ in range(200)), *(f"of the w{own} of the" for own in range(90)), prose(300, seed=1)]
+    texts = [
+        *(sentence(choose) for _ in range(200)),
+        *(f"of the w{own} of the" for own in range(90)),
+        prose(300, seed=1),
+    ]
     rows = [*enumerate(texts), (301, "w1 w8 " * 20_000), *ODD_ROWS]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 5]
     model, scores = fit_and_score(documents(spark, rows), F.col("doc_id") % 5 != 0, order=order, sizes=sizes)
-    exact, rounded = PlainModel(training, order), PlainModel(training, order, lambda value: PROBABILITIES[quantize(value)])
+    exact, rounded = PlainModel(training, order), PlainModel(
+        training, order, lambda value: PROBABILITIES[quantize(value)]
+    )
     assert (model.train_tokens, model.train_words) == (exact.words.total(), len(exact.words))
     assert len(model.shards) == 1 if sizes == Sizes() else len(model.shards) > 30
 

@@ -29,7 +29,9 @@ def fewest_bins(lengths, capacity):
     def opened(index, rooms):
         if index == len(lengths):
             return len(rooms)
-        choices = [(*rooms[:own], room - lengths[index], *rooms[own + 1 :]) for own, room in enumerate((*rooms, capacity))]
+        choices = [
+            (*rooms[:own], room - lengths[index], *rooms[own + 1 :]) for own, room in enumerate((*rooms, capacity))
+        ]
         return min(opened(index + 1, tuple(sorted(choice))) for choice in choices if min(choice) >= 0)
 
     return opened(0, ())
@@ -55,7 +57,9 @@ def test_the_reduction_fixes_a_pair_that_fills_a_bin_and_leaves_what_is_in_doubt
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_plans_hold_every_piece_and_best_fit_equals_its_item_by_item_form(lengths):
     plan, loads = plan_bins(Counter(lengths), 24), []
-    assert sorted(length for pattern, bins in plan for length, each in pattern for _ in range(each * bins)) == sorted(lengths)
+    assert sorted(
+        length for pattern, bins in plan for length, each in pattern for _ in range(each * bins)
+    ) == sorted(lengths)
     assert all(sum(length * each for length, each in pattern) <= 24 for pattern, _ in plan)
     for length in sorted(lengths, reverse=True):
         if fullest := max((load for load in loads if load + length <= 24), default=0):
@@ -80,14 +84,22 @@ def test_batches_get_the_ids_of_whole_texts(spark, cuts_words):
     parts = [" ", " ", "\n", " ", " ", "\x1c", "the", "s", "'", "'ll", "é", "7", ",", ".", "😀", "<|endoftext|>"]
     texts = ["".join(choose.choices(parts, k=choose.randint(0, 12))) for _ in range(5_000)]
     tokenizer = BatchTokenizer(library.to_str())
-    found = [own.tolist() for _, ids, counts in tokenizer.encode(pa.array(texts)) for own in np.split(ids, np.cumsum(counts)[:-1])]
+    found = [
+        own.tolist()
+        for _, ids, counts in tokenizer.encode(pa.array(texts))
+        for own in np.split(ids, np.cumsum(counts)[:-1])
+    ]
     assert tokenizer.cuts_words == cuts_words
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_sequences_hold_exactly_the_documents_tokens(spark):
     choose, library = random.Random(4), Tokenizer.from_str(read_tokenizer(spark))
-    rows = [(own, prose(choose.randint(1, 50), own)) for own in range(300)] + [(300, " a" * 63), (301, " a" * 64), *ODD_ROWS]
+    rows = [(own, prose(choose.randint(1, 50), own)) for own in range(300)] + [
+        (300, " a" * 63),
+        (301, " a" * 64),
+        *ODD_ROWS,
+    ]
     pieces = cut_pieces(documents(spark, rows), capacity=64).withColumns({name: F.lit(name) for name in CLASHING_NAMES})
     placed = place_pieces(pieces.withColumn("offset", F.lit("stale")), capacity=64)
     sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(placed).collect()}
@@ -100,7 +112,9 @@ def test_sequences_hold_exactly_the_documents_tokens(spark):
     found = placed.collect()
     assert keeps_extra_columns(found)
     assert expected == Counter(
-        (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset : row.offset + row.length]) for row in found
+        (
+            row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset : row.offset + row.length]
+        ) for row in found
     )
     tokens = sum(row.length for row in found)
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 64

@@ -74,7 +74,14 @@ def test_the_rules_find_what_their_plain_patterns_do(spark, detector):
 
 
 def test_unseen_sentences_and_very_long_texts_are_redacted(spark, detector):
-    marked = [*UNSEEN, prose(500, seed=1), "«10.0.0.1», " * 8_000, "7 " * 50_000, f"{'y' * 100_000} «a@b{'.c' * 30_000}»", ""]
+    marked = [
+        *UNSEEN,
+        prose(500, seed=1),
+        "«10.0.0.1», " * 8_000,
+        "7 " * 50_000,
+        f"{'y' * 100_000} «a@b{'.c' * 30_000}»",
+        "",
+    ]
     rows = [*enumerate(re.sub("[«»]", "", text) for text in marked), (len(marked), None)]
     cleaned = dict(redact_personal_data(documents(spark, rows), detector).select("doc_id", "text").collect())
     assert [cleaned[own] for own, _ in rows] == [*(re.sub("«.*?»", "[PII]", text) for text in marked), None]
@@ -88,7 +95,9 @@ def test_trees_learn_an_interaction_are_calibrated_and_give_the_same_scores_in_s
     trees = BoostedTrees.fit(samples[:3_000], labels[:3_000]).calibrated(samples[3_000:6_000], labels[3_000:6_000])
     scores, truth = trees.probabilities(samples[6_000:]), labels[6_000:]
     for side, rate in ((scores > 0.5, 0.9), (scores <= 0.5, 0.2)):
-        assert scores[side].mean() == pytest.approx(rate, abs=0.03) and truth[side].mean() == pytest.approx(rate, abs=0.03)
+        assert scores[side].mean() == pytest.approx(rate, abs=0.03) and truth[side].mean() == pytest.approx(
+            rate, abs=0.03
+        )
 
     rows = literal_table(spark, "features array<double>", [(own,) for own in samples[6_000:6_050].tolist()])
     assert [row[0] for row in rows.select(trees.probability(F.col("features"))).collect()] == pytest.approx(scores[:50])

@@ -19,7 +19,9 @@ def messages(spark, rows):
 
 def read_back(conversations):
     formatted = F.col("formatted")
-    return conversations.withColumns({"turns": parsed(formatted), "learned": learned_text(formatted, F.col("loss_spans"))})
+    return conversations.withColumns(
+        {"turns": parsed(formatted), "learned": learned_text(formatted, F.col("loss_spans"))}
+    )
 
 
 def best_paths(rows, branches):
@@ -45,8 +47,14 @@ def test_the_best_branches_are_formatted_and_read_back_exactly(spark):
         role = choose.choice(["user", "assistant", "assistant", "a<text>\n", None])
         return conv_id, message_id, parent_id, role, text, choose.choice([None, 0, 1, 2])
 
-    rows = [message(conv, own, choose.choice([None, 99, *range(own), *range(own)])) for conv in [None, *range(30)] for own in range(12)]
-    rows += [message(30, own, own - 1) for own in range(37)] + [message(31, own, 0 if own else None) for own in range(300)]
+    rows = [
+        message(conv, own, choose.choice([None, 99, *range(own), *range(own)]))
+        for conv in [None, *range(30)]
+        for own in range(12)
+    ]
+    rows += [message(30, own, own - 1) for own in range(37)] + [
+        message(31, own, 0 if own else None) for own in range(300)
+    ]
     rows.append((32, 1, None, "assistant", "long " * 100_000, 1))
     conversations = read_back(format_reply_trees(messages(spark, rows), branches=2))
     found = conversations.collect()
@@ -73,7 +81,13 @@ def test_repeated_ids_missing_ids_and_circles(spark):
 
 def test_a_log_keeps_every_row_in_order_of_turn(spark, any_group_size):
     log = [(1, turn, "user", str(turn)) for turn in range(-5, 20)]
-    log += [(1, 30, "assistant", None), (1, 30, "user", "a"), (1, 30, "user", "a"), (1, 30, "user", "b"), (1, None, None, "z")]
+    log += [
+        (1, 30, "assistant", None),
+        (1, 30, "user", "a"),
+        (1, 30, "user", "a"),
+        (1, 30, "user", "b"),
+        (1, None, None, "z"),
+    ]
     turns = literal_table(spark, "conv_id bigint, turn bigint, role string, text string", reversed(log))
     found = thread_turns(turns).select("message_id", "parent_id", "role", "text").collect()
     expected = [(own, own - 1 if own else None, role or "", text or "") for own, (_, _, role, text) in enumerate(log)]

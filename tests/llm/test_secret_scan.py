@@ -38,7 +38,18 @@ def model(spark):
 
 def test_the_rules_find_what_their_plain_patterns_do(spark, model):
     # Made-up credentials and pieces of them.
-    parts = [*"\"' :==é😀\n", "Token", "API_key=", "password: ", "ſecret=", "AKIA", "AKIAX7Q2X7Q", "X7Q2X7Q", "0123abcd", "zz-zz."]
+    parts = [
+        *"\"' :==é😀\n",
+        "Token",
+        "API_key=",
+        "password: ",
+        "ſecret=",
+        "AKIA",
+        "AKIAX7Q2X7Q",
+        "X7Q2X7Q",
+        "0123abcd",
+        "zz-zz.",
+    ]
     choose = random.Random(2)
     texts = ["".join(choose.choices(parts, k=choose.randint(1, 25))) for _ in range(1_500)]
     found = find_secrets(documents(spark, [*enumerate(texts), *ODD_ROWS]), model)
@@ -52,7 +63,9 @@ def test_the_rules_find_what_their_plain_patterns_do(spark, model):
 def test_unseen_random_strings_are_told_from_unseen_identifiers(spark, model):
     choose, alphabets = random.Random(3), [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits]
     made_up_keys = ["".join(choose.choices(choose.choice(alphabets), k=choose.randint(20, 44))) for _ in range(300)]
-    docs = documents(spark, enumerate([*made_up_keys, *IDENTIFIERS, prose(2_000, seed=4), "-" * 60, "x" * 40, "ab" * 20 + "z"]))
+    docs = documents(
+        spark, enumerate([*made_up_keys, *IDENTIFIERS, prose(2_000, seed=4), "-" * 60, "x" * 40, "ab" * 20 + "z"])
+    )
     flagged = {row.text for row in find_secrets(docs, model).collect() if any(not span.by_rule for span in row.secrets)}
     assert flagged <= set(made_up_keys) and len(flagged) >= 0.98 * len(made_up_keys)
 
@@ -66,7 +79,9 @@ def test_overlapping_secrets_are_redacted_once(spark, model):
 
 
 def test_the_evidence_is_the_log_ratio_of_the_counted_models(spark):
-    samples = literal_table(spark, "value string, is_secret boolean", [("ab", True), ("ab", True), ("aa", False), (None, False)])
+    samples = literal_table(
+        spark, "value string, is_secret boolean", [("ab", True), ("ab", True), ("aa", False), (None, False)]
+    )
     evidence = spark.range(1).select(SecretModel.fit(samples).evidence(F.lit("ab"))).first()[0]
     assert evidence == pytest.approx(math.log((2.5 / 35.5) ** 2 / (1.5 / 34.5 * 0.5 / 34.5)), abs=0.002)
     with pytest.raises(UsageError, match="both"):
