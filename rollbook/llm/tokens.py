@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from rollbook.errors import UsageError
-from rollbook.llm.common.arrays import as_binaries, as_lists, bounds_of, sums_of
+from rollbook.llm.common.arrays import as_binaries, bounds_of, sums_of
 from rollbook.llm.common.batches import chunk_slices
 from rollbook.llm.common.words import utf8
 from rollbook.sources import files
@@ -22,8 +21,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ASCII_ALPHANUMERIC = bytes(value < 128 and chr(value).isalnum() for value in range(256))
 
-# How much text the library is given at once. It keeps about a hundred bytes for each token.
-_CALL_BYTES = 2**17
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+
+# Byte-level models spell the bytes that are not printable as the characters from 256 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value for value in range(256)]
+
+_IDS = pa.list_(pa.uint32())
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
@@ -52,24 +56,23 @@ class BatchTokenizer:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(each.lstrip or each.rstrip or each.single_word or re.search("[ ,.]", each.content) for each in added)
+            and not any(each.lstrip or each.rstrip or each.single_word for each in added)
+            and not any(each.content.isalpha() or re.search("[ ,.]", each.content) for each in added)
         )
+        self.merge = self.tokenizer.model.tokenize
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one run of the texts after another: its rows, their ids end to end, and the number of ids of each."""
         chunks = chunk_slices(texts)
         fragments, text_bounds = zip(*(self._fragments(texts[rows]) for rows in chunks))
-        distinct = pa.concat_arrays(fragments).dictionary_encode()
-        del fragments
-        ids = self._encode_each(distinct.dictionary)
-
-        first = 0
-        for rows, bounds in zip(chunks, text_bounds):
-            chosen = ids.take(distinct.indices[first : first + bounds[-1]])
+        fragments = pa.chunked_array(fragments).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        ids = self._encode_each(fragments[0].dictionary)
+        for rows, own, bounds in zip(chunks, fragments, text_bounds, strict=True):
+            chosen = ids.take(own.indices)
             yield rows, chosen.flatten().to_numpy(), sums_of(chosen.value_lengths().to_numpy(), bounds)
-            first += bounds[-1]
 
-    def _fragments(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut where an ASCII letter or digit meets a space or ends before a comma or full stop."""
         contents = utf8(texts)
         joined, text_bounds = b"".join(contents), bounds_of(np.array(list(map(len, contents))))
@@ -80,13 +83,15 @@ class BatchTokenizer:
             is_cut[:-2] |= space[:-1] & plain[1:]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        return as_binaries(cuts, data), np.searchsorted(cuts, text_bounds)
+        return as_binaries(cuts, data).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def _encode_each(self, fragments: pa.BinaryArray) -> pa.ListArray:
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for rows in chunk_slices(fragments, _CALL_BYTES):
-            words = [fragment.decode(errors="replace") for fragment in fragments[rows].to_numpy(zero_copy_only=False)]
-            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words)))
-        return as_lists(bounds_of(np.fromiter(chain.from_iterable(lengths), np.int64)), np.concatenate(ids))
+        chunks = (fragments[rows].to_numpy(zero_copy_only=False) for rows in [slice(0), *chunk_slices(fragments)])
+        return pa.concat_arrays([pa.array(list(map(self._ids, chunk)), _IDS) for chunk in chunks])
+
+    def _ids(self, fragment: bytes) -> list[int]:
+        text = fragment.decode(errors="replace")
+        if self.cuts_words and _PLAIN_WORD.fullmatch(text):
+            # The library's splitter would leave such a word whole, and takes longer than its model does.
+            return [token.id for token in self.merge(fragment.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
