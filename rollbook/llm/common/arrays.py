@@ -66,16 +66,35 @@ def ranked(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Returns each tuple's number, and a position of each number.
     """
-    order, ranks = np.arange(len(columns[0])), columns[0].astype(np.uint64)
+    order, ranks = None, columns[0].astype(np.uint64)
     for column in columns[1:] if len(columns) > 1 else columns:
-        ranks <<= 32
-        ranks |= column[order].astype(np.uint32, copy=False)
-        shuffle = np.argsort(ranks)
-        order, fresh = order[shuffle], starts_run(ranks[shuffle])
+        ranks *= int(column.max(initial=0)) + 1
+        ranks += (column if order is None else column.take(order)).astype(np.uint32, copy=False)
+        ranks, shuffle = _sorted_with_order(ranks)
+        order, fresh = shuffle if order is None else order.take(shuffle), starts_run(ranks)
         np.cumsum(fresh, out=ranks)
-    numbers = np.empty(len(order), np.intp)
-    numbers[order] = ranks - 1
-    return numbers, order[fresh]
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = (ranks - 1).astype(np.int32)
+    return numbers.astype(np.intp), order[fresh]
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and where each came from.
+
+    Sorting keys that carry their position in their low bits is three times as fast as ``argsort``.
+    Bits that do not fit beside the position are left to a second sort, which finds little to do.
+    """
+    spare = len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + spare - 64, 0)
+    tagged = keys >> excess << spare
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & (2**spare - 1)).view(np.int64)
+    if not excess:
+        return tagged >> spare, order
+    keys = keys.take(order)
+    rest = np.argsort(keys, kind="stable")
+    return keys.take(rest), order.take(rest)
 
 
 def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -84,7 +84,7 @@ def pack(values: np.ndarray) -> bytes:
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.shape[-1], values.itemsize)
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     flush = partial(stream.flush, zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join(stream.compress(plane.tobytes()) + flush() for row in planes for plane in row.T) + stream.flush()
+    return b"".join(stream.compress(plane.copy()) + flush() for row in planes for plane in row.T) + stream.flush()
 
 
 def unpack(packed: bytes, dtype: type = np.uint32, rows: int | None = None) -> np.ndarray:

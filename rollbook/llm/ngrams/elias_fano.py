@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollbook.llm.common.arrays import bounds_of
+from rollbook.llm.common.arrays import bounds_of, starts_run
 
 _EACH_BYTE = np.uint64(0x0101010101010101)
 _TOP_OF_EACH_BYTE = _EACH_BYTE << 7
@@ -51,16 +51,19 @@ class EliasFano(NamedTuple):
         return (self._select(indexes, ones=True) - indexes) << self.width[0] | self._low_bits(indexes)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The first index of each value, or -1.
+        """The index of each value, or -1, in a sequence without repeats.
 
         This is a search for the value's successor, the first that is not smaller: two zeros of the
         unary part enclose the values with the same high bits, and those are searched by halving.
         """
         result = np.full(len(values), -1)
         asked = np.flatnonzero(values >> self.width[0] < self.zeros_before[-1])
-        highs, wanted = np.divmod(values[asked], 1 << self.width[0])
-        end = self._select(highs, ones=False) - highs
-        begin = (self._select(np.maximum(highs - 1, 0), ones=False) - highs + 1) * (highs > 0)
+        highs, wanted = values[asked] >> self.width[0], values[asked] & ((1 << self.width[0]) - 1)
+        # Questions in rising order often share their high bits.
+        fresh = starts_run(highs)
+        highs, bucket = highs[fresh], np.cumsum(fresh) - 1
+        end = (self._select(highs, ones=False) - highs)[bucket]
+        begin = ((self._select(np.maximum(highs - 1, 0), ones=False) - highs + 1) * (highs > 0))[bucket]
 
         while len(going := np.flatnonzero(begin < end)):
             asked, wanted, begin, end = asked[going], wanted[going], begin[going], end[going]

@@ -54,7 +54,8 @@ def sample_ngrams(places: list[str], rate: float, batches: Batches) -> Batches:
     """A share of the training n-grams of some blocks, with a column for each place."""
     for block in _rows(batches):
         ngrams = block_ngrams(block, len(places), training_only=True)
-        chosen = np.random.default_rng(block["block"][0].as_py()).random(ngrams.shape[1]) < rate
+        random, size = np.random.default_rng(block["block"][0].as_py()), ngrams.shape[1]
+        chosen = random.choice(size, random.binomial(size, rate), replace=False)
         yield pa.record_batch(list(ngrams[:, chosen].astype(np.int64)), places)
 
 
@@ -63,7 +64,7 @@ def count_in_blocks(model: NgramModel, batches: Batches) -> Batches:
     for block in _rows(batches):
         ngrams = block_ngrams(block, model.order, training_only=True)
         numbers, examples = ranked(ngrams)
-        ngrams, counts = ngrams[:, examples], np.bincount(numbers).astype(np.uint32)
+        ngrams, counts = ngrams.take(examples, axis=1), np.bincount(numbers).astype(np.uint32)
         if runs := [(shard, pack_ngrams(ngrams[:, run]), pack(counts[run])) for shard, run in model.by_shard(ngrams)]:
             shards, *packed = zip(*runs)
             yield pa.record_batch([pa.array(shards, pa.int32()), *map(pa.array, packed)], ["shard", "ngrams", "counts"])
@@ -73,19 +74,21 @@ def count_in_shards(model: NgramModel, schema: pa.Schema, batches: Batches) -> B
     """Merge the counts of each shard, and tally them."""
     for runs in single_groups(batches, "shard"):
         shard = runs["shard"][0].as_py()
-        # A text may ask this shard about a context whose successors all lie in the next, so it gets that one's first path.
+        # This shard may be asked about a context whose successors all lie in the next, so it gets the path to them.
         next_path = np.array(model.cuts[shard : shard + 1], np.uint32).reshape(-1, model.order).T
         ngrams = np.hstack([*(unpack_ngrams(run.as_py(), model.order) for run in runs["ngrams"]), next_path])
         counts = np.concatenate([*(unpack(run.as_py()) for run in runs["counts"]), 0 * next_path[0]])
         numbers, examples = ranked(ngrams)
-        ngrams, counts = ngrams[:, examples], np.bincount(numbers, counts).astype(np.int64)
+        ngrams, counts = ngrams.take(examples, axis=1), np.bincount(numbers, counts).astype(np.int64)
         yield pa.record_batch([[shard], [pack_ngrams(ngrams)], [pack(counts)], [list(tally(ngrams, counts))]], schema)
 
 
 def write_tries(model: NgramModel, smoothing: Smoothing, batches: Batches) -> Batches:
     """Save the trie of each counted shard, and give its file name."""
     for row in _rows(batches):
-        ngrams, counts = unpack_ngrams(row["ngrams"][0].as_py(), model.order), unpack(row["counts"][0].as_py(), np.int64)
+        ngrams, counts = unpack_ngrams(row["ngrams"][0].as_py(), model.order), unpack(
+            row["counts"][0].as_py(), np.int64
+        )
         path = attempt_path(f"{model.folder}/tries", ".arrow")
         Trie.of(ngrams, counts, smoothing).save(path)
         yield pa.record_batch({"shard": row["shard"], "name": [path.rpartition("/")[2]]})
@@ -96,7 +99,7 @@ def ask(model: NgramModel, batches: Batches) -> Batches:
     for block in _rows(batches):
         if model.shards:
             ngrams = block_ngrams(block, model.order)
-            ngrams = ngrams[:, ranked(ngrams)[1]]
+            ngrams = ngrams.take(ranked(ngrams)[1], axis=1)
             shards, packed = zip(*((shard, pack_ngrams(ngrams[:, run])) for shard, run in model.by_shard(ngrams)))
             askers = pa.repeat(block["block"][0], len(shards))
             yield pa.record_batch({"asker": askers, "shard": pa.array(shards, pa.int32()), "ngrams": pa.array(packed)})
