@@ -24,6 +24,9 @@ SPLITTING_JOBS = [
     "timetable_clashes",
 ]
 
+# The odd rows hold no stored email that is malformed and no semester old enough to archive.
+NEEDING_GENERATED_ROWS = ["archive_semesters", "check_email_format"]
+
 
 def run_selected_jobs(request, spark, folder, settings):
     """Run the jobs of all selected tests that use a fixture, and return a future for each.
@@ -59,7 +62,14 @@ def on_no_rows(request, spark, empty):
     return run_selected_jobs(request, spark, empty, {})
 
 
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("name", NEEDING_GENERATED_ROWS)
+def test_job_agrees_with_its_sql_on_generated_rows(spark, data_dir, name):
+    expected = run_sql(data_dir / "sf0.01", SQL[name])
+    assert expected.num_rows > 0
+    assert_same_rows(JOBS[name](spark, data_dir / "sf0.01"), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in SQL if name not in NEEDING_GENERATED_ROWS])
 def test_job_agrees_with_its_sql_on_odd_rows(on_odd_rows, messy, name):
     expected = run_sql(messy, SQL[name])
     assert expected.num_rows > 0

@@ -110,7 +110,7 @@ def test_a_delete_removes_all_copies_and_is_audited_once(spark, campus, output):
     assert values(after["enrollment_audit"], TRAIL) == [STORED_RECORD, (11, "E7", "DELETE")]
 
 
-def test_a_later_write_leaves_the_files_of_other_years_alone(spark, campus, tmp_path):
+def test_a_later_write_leaves_the_files_of_other_months_alone(spark, campus, tmp_path):
     folder = campus(
         grade_requests=[call(1, enrollment_id="E2", grade="B")],
         change_requests=[change(2, "DELETE", "enrollment", "E3")],
@@ -120,7 +120,7 @@ def test_a_later_write_leaves_the_files_of_other_years_alone(spark, campus, tmp_
     graded, dropped = (Database(spark, tmp_path / name) for name in ("graded", "dropped"))
     assert by_key(dropped["enrollment"], "enrollment_id", "grade") == {"E1": "A", "E2": "B", "E4": None}
     shared = set(graded.stored("enrollment").parts) & set(dropped.stored("enrollment").parts)
-    assert [part.segment for part in shared] == ["2024-01-01"]
+    assert [part.segment for part in shared] == ["2024-08-01"]
 
 
 def test_a_purge_leaves_every_other_row_as_it_was(spark, messy, output):
