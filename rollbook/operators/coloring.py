@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, groupby
-from operator import attrgetter
+from functools import partial
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import OrderedGroups, total
+from rollbook.operators.ordered import SLICE, OrderedGroups, total
 from rollbook.plans.joins import lookup, union_all
 from rollbook.plans.lineage import materialize, release
 
 _ENDS = ("one", "other")
+_TURN = ["rank", "shuffle", "node"]
 
 
 def color_greedily(edges: DataFrame, cliques: DataFrame) -> DataFrame:
     """Give every ``node`` its ``degree`` and a ``color`` from 1, the lowest that no earlier neighbor has.
 
-    The nodes of the cliques come first, and the others follow by falling degree, so a hub waits
-    for few. A large region is cut into slices of turns. In each pass every slice colors the nodes
-    whose earlier neighbors are known, which finishes at least the first slice that is left. The
-    result does not depend on how the work is split.
+    The nodes of the cliques come first. The others follow by the falling logarithm of their degree,
+    and in a fixed shuffle among equals, so a hub waits for few and chains of waiting stay short
+    (Hasenplaugh and others, "Ordering heuristics for parallel graph coloring", 2014).
+
+    A large region is cut into slices of turns. In each pass all slices color the nodes whose earlier
+    neighbors are known, so there are no more passes than links in the longest chain, however many
+    slices there are. Edges are written once; a pass rewrites only a row for each node that still
+    waits. The result does not depend on how the work is split.
 
     Args:
         edges: Each edge once, as ``one`` and ``other``, with a ``region`` that both ends lie in.
@@ -34,14 +39,18 @@ def color_greedily(edges: DataFrame, cliques: DataFrame) -> DataFrame:
     edges = materialize(_not_within(cliques, edges))
     degrees = materialize(_degrees(edges, cliques))
 
-    turns = OrderedGroups.of(materialize(_waits(edges, degrees)), "region", ["rank", "shuffle", "node"])
+    waits = materialize(_waits(edges, degrees))
+    turns = OrderedGroups.of(waits, "region", _TURN).transform(_waiting_nodes)
+    if turns.is_split:
+        turns = turns.transform(materialize)
     colored = [cliques.select("node", "color")]
     while True:
-        colors = materialize(turns.walk(_color_ready_nodes, "node string, color int"))
+        hopeful = turns.transform(lambda nodes: nodes.where("pending <= size(nearby)"))
+        colors = materialize(hopeful.walk(_color_ready_nodes, "node string, color int"))
         colored.append(colors)
         if not turns.is_split:
             break
-        previous, turns = turns.rows, _still_waiting(turns, colors)
+        previous, turns = turns.rows, turns.transform(partial(_still_waiting, waits, colors))
         release(previous)
         if turns.rows.isEmpty():
             break
@@ -75,36 +84,52 @@ def _degrees(edges: DataFrame, cliques: DataFrame) -> DataFrame:
 
 
 def _waits(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """A row for each uncolored node, and one more for each earlier ``neighbor`` that it must wait for."""
+    """A row for each uncolored node, and one more with the turn of each ``earlier`` neighbor."""
     # Ties are shuffled, or a path numbered in order would be one long chain of waiting.
-    turn = F.struct("uncolored", (-F.col("degree")).alias("rank"), F.hash("node").alias("shuffle"), "node")
+    turn = F.expr("struct(uncolored, -length(bin(degree)) AS rank, hash(node) AS shuffle, node)")
     for end in _ENDS:
         edges = lookup(edges, degrees.select(F.col("node").alias(end), turn.alias(f"{end}_turn")), end)
-    waits = edges.select(
-        "region",
-        F.greatest("one_turn", "other_turn").alias("turn"),
-        F.least("one_turn", "other_turn")["node"].alias("neighbor"),
-        "taken",
-    )
-    own_rows = degrees.where("uncolored").select("region", turn.alias("turn"), F.lit(0).alias("taken"))
-    return union_all([waits, own_rows]).select("region", "turn.rank", "turn.shuffle", "turn.node", "neighbor", "taken")
+    later, earlier = F.greatest("one_turn", "other_turn"), F.least("one_turn", "other_turn")
+    waits = edges.select("region", later.alias("turn"), earlier.alias("earlier"), "taken")
+    own_rows = degrees.where("uncolored").select("region", turn.alias("turn"))
+    return union_all([waits, own_rows]).select("region", "turn.*", "earlier", "taken")
 
 
-def _still_waiting(turns: OrderedGroups, colors: DataFrame) -> OrderedGroups:
-    """The rows of the nodes not yet colored, with ``taken`` filled in for colored neighbors."""
+def _waiting_nodes(waits: DataFrame) -> DataFrame:
+    """Each node with the colors ``taken``, the number of neighbors ``pending``, and those ``nearby`` in its slice."""
+    slice_start = F.min(F.struct("uncolored", *_TURN)).over(Window.partitionBy("region", SLICE))
+    return (
+        waits.withColumn("nearby", F.when(F.col("earlier") >= slice_start, F.col("earlier.node")))
+        .groupBy("region", SLICE, *_TURN)
+        .agg(
+            F.collect_set("taken").alias("taken"),
+            F.count_if("earlier.uncolored").alias("pending"),
+            F.collect_list("nearby").alias("nearby"),
+        )
+    )
 
-    def advance(rows: DataFrame) -> DataFrame:
-        waiting = lookup(rows, colors, "node", "left_anti")
-        informed = lookup(waiting, colors.toDF("neighbor", "color"), "neighbor", "left")
-        return materialize(informed.withColumn("taken", F.coalesce("taken", "color")).drop("color"))
 
-    return turns.split_groups().transform(advance)
+def _still_waiting(waits: DataFrame, colors: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes not yet colored, told of the ``colors`` that their neighbors have just taken."""
+    edges = waits.select("node", F.col("earlier.node").alias("neighbor"))
+    news = (
+        lookup(edges, colors.toDF("neighbor", "color"), "neighbor")
+        .groupBy("node")
+        .agg(F.collect_set("color").alias("fresh"), F.count("*").alias("settled"))
+    )
+    informed = {
+        "taken": F.expr("array_union(taken, coalesce(fresh, array()))"),
+        "pending": F.expr("pending - coalesce(settled, 0)"),
+    }
+    waiting = nodes.join(colors, "node", "left_anti").join(news, "node", "left")
+    return materialize(waiting.withColumns(informed).drop("fresh", "settled"))
 
 
 def _color_ready_nodes(rows: Iterator[Any]) -> Iterator[tuple[str, int]]:
     colors = {}
-    for node, waits in groupby(rows, attrgetter("node")):
-        taken = {colors.get(wait.neighbor, wait.taken) for wait in waits}
-        if None not in taken:
-            colors[node] = next(color for color in count(1) if color not in taken)
-            yield node, colors[node]
+    for row in rows:
+        fresh = [colors[neighbor] for neighbor in row.nearby if neighbor in colors]
+        if len(fresh) == row.pending:
+            taken = {*row.taken, *fresh}
+            colors[row.node] = next(color for color in count(1) if color not in taken)
+            yield row.node, colors[row.node]

@@ -62,7 +62,7 @@ def exam_slots(spark: SparkSession, database: Source) -> DataFrame:
 
     Offerings of one semester conflict if they share a student. Those of the semester's busiest
     student all conflict, so they take the first slots without being paired, which matters when a
-    catch-all id sits every exam. The others follow, most conflicts first, each in the lowest slot left.
+    catch-all id sits every exam. The others follow, the busier ones first, each in the lowest slot left.
     """
     tables = open_tables(spark, database)
     offerings = offerings_with(tables, "semester_id")

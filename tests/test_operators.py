@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators.coloring import color_greedily
 from rollbook.operators.components import connected_components
 from rollbook.operators.numbering import with_serial_ids
 from rollbook.operators.ordered import SLICE, OrderedGroups, lowest, nearest, total
@@ -111,6 +112,27 @@ def test_a_walk_sees_exact_python_values_in_order(spark):
     assert values(walked) == [(repr([rows[2], rows[0]]),), (repr([rows[1]]),)]
 
 
+def test_coloring_takes_far_fewer_passes_than_it_has_slices(spark, configure, monkeypatch):
+    ring = spark.range(600).selectExpr("'all' AS region", "string(id) AS one", "string((id + 1) % 600) AS other")
+    clique = frame(spark, "region node", [("all", "0"), ("all", "1")])
+    whole = by_key(color_greedily(ring, clique), "node", "color")
+    for node in range(600):
+        taken = {whole[str((node + step) % 600)] for step in (-1, 1)}
+        assert whole[str(node)] == min({1, 2, 3} - taken)
+
+    passes, walk = [], OrderedGroups.walk
+
+    def watched(groups, *arguments):
+        passes.append(values(groups.rows.select(SLICE).distinct()))
+        return walk(groups, *arguments)
+
+    monkeypatch.setattr(OrderedGroups, "walk", watched)
+    configure({GROUP_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": 48})
+    assert by_key(color_greedily(ring, clique), "node", "color") == whole
+    assert len(set().union(*passes)) == 48
+    assert len(passes) < 8
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, any_group_size):
     chain, hub = Random(2).sample(range(300), 300), range(1_000, 1_100)
     edges = [*pairwise(chain), *((1_050, spoke) for spoke in hub), (2_000, 2_001), (2_001, 2_000), (3_000, 3_000)]
