@@ -12,6 +12,7 @@ from rollbook.schema import RECORD_TABLES, TABLES
 from rollbook.sources.database import Database
 from rollbook.writes.loads import load_database
 from rollbook.writes.registration import registration_replay
+from rollbook.writes.replay import job as replay_job
 from rollbook.writes.replay.job import replay_all_changes
 from rollbook.writes.students import insert_students_atomic
 from tests.support import serial
@@ -25,9 +26,10 @@ def columns_of(table):
 
 def last_audit_records(database, count):
     """The end of the trail in order of id, which must count up without gaps."""
-    trail = values(database["enrollment_audit"], f"audit_id {serial.AUDIT_COLUMNS}")[-count:]
-    assert [record[0] for record in trail] == list(range(trail[0][0], trail[0][0] + count))
-    return [record[1:] for record in trail]
+    trail = values(database["enrollment_audit"], f"audit_id {serial.AUDIT_COLUMNS}")
+    last, end = trail[len(trail) - count :], trail[-1][0] + 1
+    assert [record[0] for record in last] == list(range(end - count, end))
+    return [record[1:] for record in last]
 
 
 def assert_registration_is_serial(spark, folder, output):
@@ -200,6 +202,52 @@ def test_replay_of_statements_too_large_for_one_task(spark, campus, output, conf
     }
 
 
+@pytest.fixture
+def walked(monkeypatch):
+    """For each pass of a replay, the requests that it takes one at a time."""
+    passes, run_in_turn = [], replay_job.run_in_turn
+
+    def watched(touches, run, schema, details):
+        passes.append({row["request_seq"] for row in records(details.select("request_seq"))})
+        return run_in_turn(touches, run, schema, details)
+
+    monkeypatch.setattr(replay_job, "run_in_turn", watched)
+    return passes
+
+
+def test_replay_decides_uncontested_statements_by_joins(spark, campus, output, walked):
+    changes = [
+        (change(1, "DELETE", "student", "S2"), "refused", "restricted"),
+        (change(2, "UPDATE", "student", "S4", email="CY@campus.example"), "refused", "unique"),
+        (change(3, "UPDATE", "student", "S5", phone="1"), "refused", "email_format"),
+        (change(4, "UPDATE", "student", "S1", phone="1"), "refused", "ambiguous_key"),
+        (change(5, "UPDATE", "semester", "SPR2025", end_date="2025-02-03"), "refused", "date_check"),
+        (change(6, "UPDATE", "enrollment", "E4", offering_id="O9"), "refused", "foreign_key"),
+        (change(7, "UPDATE", "course", "NONE", credits="0"), "not_found", None),
+        (change(8, "DELETE", "course", "ART9"), "applied", None),
+        (change(9, "INSERT", "department", statement=1, dept_id="LAW", dept_name="Law"), "aborted", None),
+        (change(10, "INSERT", "department", statement=1, dept_id="GEO", dept_name="Gems"), "refused", "primary_key"),
+        (change(11, "MERGE", "department", statement=1), "aborted", None),
+        (change(12, "INSERT", "department", statement=2, dept_id="MED", dept_name="Medicine"), "aborted", None),
+        (change(13, "INSERT", "department", statement=2, dept_id="VET", dept_name="MEDICINE"), "refused", "unique"),
+    ]
+    students = [{"student_id": "S5", "email": "none"}, {"student_id": "S1", "email": "other@campus.example"}]
+    folder = campus(student=students, change_requests=[request for request, *_ in changes])
+    result = assert_replay_is_serial(spark, folder, output)
+    assert values(result, "request_seq outcome error") == [(row["request_seq"], *rest) for row, *rest in changes]
+    assert walked == [{12, 13}]
+
+
+def test_a_large_failed_statement_reruns_only_the_turns_entangled_with_it(spark, campus, output, configure, walked):
+    configure({GROUP_ROWS_SETTING: 50})
+    intake = [new_student(row, 0, f"N{row}" if row < 50 else "S1", f"n{row}@campus.example") for row in range(51)]
+    entangled = [new_student(seq, seq, "N7", f"n{seq}@campus.example") for seq in (100, 101)]
+    apart = [new_student(seq, seq, "P1", f"n{seq}@campus.example") for seq in (200, 201)]
+    result = assert_replay_is_serial(spark, campus(change_requests=intake + entangled + apart), output)
+    assert {row["request_seq"] for row in result if row["outcome"] == "applied"} == {100, 200}
+    assert walked == [{7, 100, 101, 200, 201}, {100, 101}]
+
+
 def test_replay_keeps_a_loaded_database_consistent(spark, data_dir, tmp_path, output):
     load_database(spark, data_dir / "sf0.001", tmp_path / "loaded")
     outcomes = replay_all_changes(spark, tmp_path / "loaded", output, requests=data_dir / "sf0.001")
