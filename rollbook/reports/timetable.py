@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.schedules import with_meeting_times
 from rollbook.operators.coloring import color_greedily
-from rollbook.plans.joins import lookup, tiled_join
+from rollbook.plans.joins import lookup, tiled_join, with_match_flag
 from rollbook.plans.lineage import materialize
 from rollbook.sources.database import Source, Tables, open_tables
 from rollbook.sources.records import PAIR, offerings_with, without_nulls
@@ -61,8 +61,9 @@ def exam_slots(spark: SparkSession, database: Source) -> DataFrame:
     """An exam slot for each offering, such that no student has two exams at once.
 
     Offerings of one semester conflict if they share a student. Those of the semester's busiest
-    student all conflict, so they take the first slots without being paired, which matters when a
-    catch-all id sits every exam. The others follow, the busier ones first, each in the lowest slot left.
+    student all conflict, so they take the first slots, and two of them are never paired for any
+    student. That matters when catch-all ids sit every exam. The others follow, the busier ones
+    first, each in the lowest slot left.
     """
     tables = open_tables(spark, database)
     offerings = offerings_with(tables, "semester_id")
@@ -71,15 +72,16 @@ def exam_slots(spark: SparkSession, database: Source) -> DataFrame:
     most_exams = F.max(F.struct("count", "student_id"))["student_id"].alias("student_id")
     busiest = materialize(exams.groupBy(sitting).count().groupBy("semester_id").agg(most_exams))
 
-    others = lookup(exams, busiest, sitting, "left_anti")
+    cliques = materialize(lookup(exams, busiest, sitting).select("semester_id", "offering_id"))
+    marked = materialize(with_match_flag(exams, cliques, "offering_id", "in_clique"))
+    outside = marked.where("NOT in_clique").selectExpr(*sitting, "offering_id AS one")
     conflicts = (
-        tiled_join(others.toDF(*sitting, "one"), others.toDF(*sitting, "other"), sitting)
-        .where("one < other")
+        tiled_join(outside, marked.withColumnRenamed("offering_id", "other"), sitting)
+        .where("in_clique OR one < other")
         .select(F.col("semester_id").alias("region"), "one", "other")
         .distinct()
     )
-    cliques = lookup(exams, busiest, sitting).selectExpr("semester_id AS region", "offering_id AS node")
-    slots = color_greedily(conflicts, cliques).toDF("offering_id", "conflicts", "slot")
+    slots = color_greedily(conflicts, cliques.toDF("region", "node")).toDF("offering_id", "conflicts", "slot")
     return offerings.join(slots, "offering_id", "left").fillna({"conflicts": 0, "slot": 1})
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from rollbook.plans.sizing import GROUP_ROWS_SETTING
 from rollbook.reports import standard, views
+from rollbook.reports import timetable
 from rollbook.reports.attendance import roll_coverage
 from rollbook.reports.courses import course_pairs, course_pathway_rank
 from rollbook.reports.estimates import approx_attendance_quantiles, approx_attending_students, approx_hot_offerings
@@ -198,6 +199,24 @@ def test_exam_slots_do_not_depend_on_how_the_work_is_split(spark, messy, configu
     assert values(exam_slots(spark, messy)) == values(whole)
 
 
+def test_exam_slots_pair_nothing_that_five_catch_all_ids_share(spark, campus, monkeypatch):
+    seats = [(f"ALL{student}", f"X{number}") for student in range(5) for number in range(student, 120)]
+    seats.append(("ALL4", "O4"))
+    folder = campus(
+        course_offering=[{"offering_id": f"X{number}", "semester_id": "SPR2025"} for number in range(120)],
+        enrollment=[{"enrollment_id": who + what, "student_id": who, "offering_id": what} for who, what in seats],
+    )
+    paired, join = [], timetable.tiled_join
+
+    def watched(*arguments):
+        paired.append(join(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(timetable, "tiled_join", watched)
+    assert_slots_keep_both_laws(records(exam_slots(spark, folder)), folder)
+    assert [pairs.count() for pairs in paired] == [117 + 3]
+
+
 def test_attending_students_are_within_five_percent(spark, tables):
     exact = sql_rows(
         tables,
