@@ -80,7 +80,7 @@ class OrderedGroups:
         """
         keys, order, spark = key_list(keys), key_list(order), rows.sparkSession
         no_slice = F.lit(None).cast("int")
-        crowded = _crowded_groups(rows if sized_like is None else sized_like, keys)
+        crowded = crowded_groups(rows if sized_like is None else sized_like, keys)
         if not crowded:
             return cls(rows.withColumn(SLICE, no_slice), keys, order, is_split=False)
 
@@ -147,7 +147,7 @@ class OrderedGroups:
         return grouped.join(F.broadcast(summaries), ["_group", SLICE], "left").drop("_group")
 
 
-def _crowded_groups(rows: DataFrame, keys: list[str]) -> dict[int, float]:
+def crowded_groups(rows: DataFrame, keys: list[str]) -> dict[int, float]:
     """The hashed keys of the groups too large for one task, with their estimated sizes.
 
     At least as many are taken as there are shuffle partitions, largest first, so a group left
