@@ -10,50 +10,33 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.common.arrays import as_lists, bounds_of, ranges, starts_run
+from rollbook.llm.common.arrays import as_lists, bounds_of, ranges
 from rollbook.llm.common.batches import Batches, text_chunks
 from rollbook.llm.common.tables import store
 from rollbook.llm.common.words import NOT_WHITESPACE, Words
-from rollbook.operators.numbering import with_serial_ids
-from rollbook.plans.lineage import release
 
 # Every document is a start mark, its words and an end mark. The start is never predicted, so it has
 # an id but no count. The end is counted like a word, under a spelling that no word can have.
 UNKNOWN_ID, START_ID = 0, 1
-_START, _END = b" ", b"\n"
+MARKS = (b" ", b"\n")
+
+# Neither a word nor a mark holds a tab.
+_SEPARATOR = b"\t"
 
 
 def word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
     """Stored blocks whose ``tokens`` point into their own ``words``, with the words' ``counts`` in training rows."""
     texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    schema = f"{_document_columns(texts.dtypes[0][1])}, words array<binary>, counts array<bigint>"
+    schema = f"{_document_columns(texts.dtypes[0][1])}, words binary, counts binary, n_words bigint"
     blocks = texts.mapInArrow(partial(_split_words, block_bytes=block_bytes), schema)
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """Every training ``word`` with its ``count`` and an ``id``. Frequent words get small ids, which compress well."""
-    uses = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
-    counted = store(uses.groupBy("word").agg((-F.sum("count")).alias("rarity")))
-    ranked = with_serial_ids(counted, "rank", ["rarity", "word"])
-    release(counted)
-    return ranked.select("word", (-F.col("rarity")).alias("count"), (F.col("rank") + START_ID).alias("id"))
-
-
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Stored blocks whose ``tokens`` are ids. From each of the ``step_ids`` on, words have the ``step_counts``."""
-    words = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    known = words.join(vocabulary, "word").select("block", "code", "id", "count")
-    bodies = blocks.drop("words", "counts")
-    schema = f"{bodies.schema.toDDL()}, step_ids array<bigint>, step_counts array<bigint>"
-    paired = bodies.groupBy("block").cogroup(known.withColumnRenamed("block", "used_in").groupBy("used_in"))
-    return store(paired.applyInArrow(_replace_codes, schema))
-
-
 def word_counts(block: pa.RecordBatch | pa.Table, ids: np.ndarray) -> np.ndarray:
     """How often the words with these ids, all of the block, were seen in training."""
     steps = np.searchsorted(cell(block, "step_ids"), ids, "right")
@@ -79,6 +62,26 @@ def cell(row: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return row[column][0].values.to_numpy(zero_copy_only=False)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """The inverse of ``cell``: a column whose single row lists the values."""
+    return as_lists(np.array([0, len(values)]), values)
+
+
+def single_rows(batches: Batches) -> Batches:
+    """A batch for each row."""
+    return (batch[index : index + 1] for batch in batches for index in range(len(batch)))
+
+
+def pack_words(bounds: np.ndarray, words: pa.BinaryArray) -> pa.BinaryArray:
+    """The words between each two bounds as one value, which Spark moves without looking at each word."""
+    return pc.binary_join(as_lists(bounds, words), _SEPARATOR)
+
+
+def unpack_words(packed: pa.BinaryArray) -> pa.ListArray:
+    """The inverse of ``pack_words``, except that no words come back as one empty word."""
+    return pc.split_pattern(packed, _SEPARATOR)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress integers. Bytes of equal rank are put together and coded apart from the others."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.shape[-1], values.itemsize)
@@ -119,13 +122,9 @@ def _document_columns(id_type: str) -> str:
     return f"doc_ids array<{id_type}>, training array<boolean>, lengths array<bigint>, tokens binary"
 
 
-def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
-    return as_lists(np.array([0, len(values)]), values)
-
-
 def _split_words(batches: Batches, block_bytes: int) -> Batches:
     for block in text_chunks(batches, block_bytes):
-        spellings, counts = [pa.array([_START, _END])], []
+        spellings, counts = [pa.array(MARKS)], []
         for chunk in text_chunks([block]):
             words = Words.of(chunk["text"], NOT_WHITESPACE)
             spellings.append(words.spelled())
@@ -137,24 +136,14 @@ def _split_words(batches: Batches, block_bytes: int) -> Batches:
         codes[bounds[1:] - 1] = 1
         codes[ranges(bounds[:-1] + 1, lengths - 2)] = encoded.indices.to_numpy()[2:]
         counted = np.repeat(block["training"].to_numpy(zero_copy_only=False), lengths) & (codes != 0)
+        n_words = len(encoded.dictionary)
         columns = {
-            "doc_ids": _one_list(block["doc_id"]),
-            "training": _one_list(block["training"]),
-            "lengths": _one_list(lengths),
+            "doc_ids": one_list(block["doc_id"]),
+            "training": one_list(block["training"]),
+            "lengths": one_list(lengths),
             "tokens": [pack(codes)],
-            "words": _one_list(encoded.dictionary),
-            "counts": _one_list(np.bincount(codes[counted], minlength=len(encoded.dictionary))),
+            "words": [zstandard.compress(pack_words(np.array([0, n_words]), encoded.dictionary)[0].as_py(), 1)],
+            "counts": [pack(np.bincount(codes[counted], minlength=n_words).astype(np.uint32))],
+            "n_words": [n_words],
         }
         yield pa.record_batch(columns)
-
-
-def _replace_codes(block: pa.Table, known: pa.Table) -> pa.Table:
-    codes, known = unpack(block["tokens"][0].as_py()), known.sort_by("id")
-    ids = np.full(codes.max() + 1, UNKNOWN_ID, np.uint32)
-    ids[0], ids[known["code"].to_numpy()] = START_ID, known["id"].to_numpy()
-    steps = starts_run(known["count"].to_numpy())
-    return (
-        block.set_column(block.column_names.index("tokens"), "tokens", pa.array([pack(ids[codes])]))
-        .append_column("step_ids", _one_list(known["id"].to_numpy()[steps]))
-        .append_column("step_counts", _one_list(known["count"].to_numpy()[steps]))
-    )

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.errors import UsageError
-from rollbook.llm.common.tables import store
-from rollbook.llm.ngrams.blocks import START_ID, count_words, id_blocks, word_blocks
+from rollbook.llm.common.tables import freeing_shuffles, store
+from rollbook.llm.ngrams.blocks import word_blocks
 from rollbook.llm.ngrams.shards import (
     NgramModel,
     answer,
@@ -33,6 +33,7 @@ from rollbook.llm.ngrams.shards import (
     write_tries,
 )
 from rollbook.llm.ngrams.trie import TALLY, Smoothing
+from rollbook.llm.ngrams.vocabulary import bucket_count, count_words, id_blocks, word_id
 from rollbook.operators.numbering import with_serial_ids
 from rollbook.plans.lineage import release, scratch_path
 from rollbook.sources import files
@@ -45,16 +46,18 @@ _SAMPLES_PER_SHARD = 100
 class Sizes:
     """How much one task holds at a time, which changes no score.
 
-    The defaults need about 300 MB per task. Raise both with the corpus as far as memory allows,
-    because every block sends a row to every shard.
+    The defaults need about 300 MB per task. Raise them with the corpus as far as memory allows,
+    because every block sends a row to every shard and every bucket.
 
     Attributes:
         block_bytes: The text in a block.
         shard_tokens: The training tokens whose n-grams make up a shard.
+        bucket_words: The words that all blocks together send to one bucket of the vocabulary.
     """
 
     block_bytes: int = 2**24
     shard_tokens: int = 2_000_000
+    bucket_words: int = 500_000
 
 
 def fit_model(docs: DataFrame, folder: Folder | None = None, order: int = 3, sizes: Sizes = Sizes()) -> NgramModel:
@@ -77,7 +80,7 @@ def score_documents(docs: DataFrame, model: NgramModel, sizes: Sizes = Sizes())
     probability of the text; and ``base_score``, the same under the unigram model alone.
     """
     words = word_blocks(docs, F.lit(False), sizes.block_bytes)
-    blocks = id_blocks(words, docs.sparkSession.read.parquet(f"{model.folder}/vocabulary"))
+    blocks = id_blocks(words, docs.sparkSession.read.parquet(f"{model.folder}/vocabulary"), model.word_buckets)
     release(words)
     return _score(model, blocks).drop("held_out")
 
@@ -101,15 +104,18 @@ def _train(
     spark = docs.sparkSession
     folder = files.qualified(spark, scratch_path(spark) if folder is None else os.fspath(folder))
     words = word_blocks(docs, training, sizes.block_bytes)
-    count_words(words).write.parquet(f"{folder}/vocabulary")
+    buckets = bucket_count(words, sizes.bucket_words)
+    with freeing_shuffles(spark):
+        count_words(words, buckets).write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    if distinct + START_ID >= 2**32:
+    totals = vocabulary.selectExpr("sum(n_tokens)", "sum(n_words)", "max(n_words)").first()
+    tokens, distinct, fullest = (total or 0 for total in totals)
+    if word_id(fullest, 0, buckets) > 2**32:
         raise UsageError(f"{distinct} distinct words do not fit ids of 32 bits")
-    blocks = id_blocks(words, vocabulary)
+    blocks = id_blocks(words, vocabulary, buckets)
     release(words)
 
-    model = NgramModel(folder, order, tokens, distinct, _cuts(blocks, order, sizes.shard_tokens), shards=[])
+    model = NgramModel(folder, order, tokens, distinct, buckets, _cuts(blocks, order, sizes.shard_tokens), shards=[])
     runs = blocks.mapInArrow(partial(count_in_blocks, model), "shard int, ngrams binary, counts binary")
     schema = StructType.fromDDL(f"shard int, ngrams binary, counts binary, tallies array<{TALLY}>")
     merge = partial(count_in_shards, model, to_arrow_schema(schema))

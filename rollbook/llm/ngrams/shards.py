@@ -12,7 +12,16 @@ import pyarrow as pa
 from rollbook.llm.common.arrays import bounds_of, ranked, sums_of
 from rollbook.llm.common.batches import Batches, single_groups
 from rollbook.llm.common.storage import attempt_path
-from rollbook.llm.ngrams.blocks import block_ngrams, cell, pack, pack_ngrams, unpack, unpack_ngrams, word_counts
+from rollbook.llm.ngrams.blocks import (
+    block_ngrams,
+    cell,
+    pack,
+    pack_ngrams,
+    single_rows,
+    unpack,
+    unpack_ngrams,
+    word_counts,
+)
 from rollbook.llm.ngrams.trie import PROBABILITIES, Smoothing, Trie, tally
 
 
@@ -29,6 +38,7 @@ class NgramModel:
         order: The length of the longest n-grams.
         train_tokens: The number of tokens that it learned from.
         train_words: How many of them are distinct.
+        word_buckets: The number of buckets that the vocabulary is kept in.
         cuts: The first n-gram of every shard but the first.
         shards: The file name of each shard's trie.
     """
@@ -37,6 +47,7 @@ class NgramModel:
     order: int
     train_tokens: int
     train_words: int
+    word_buckets: int
     cuts: list[list[int]]
     shards: list[str]
 
@@ -52,7 +63,7 @@ class NgramModel:
 
 def sample_ngrams(places: list[str], rate: float, batches: Batches) -> Batches:
     """A share of the training n-grams of some blocks, with a column for each place."""
-    for block in _rows(batches):
+    for block in single_rows(batches):
         ngrams = block_ngrams(block, len(places), training_only=True)
         random, size = np.random.default_rng(block["block"][0].as_py()), ngrams.shape[1]
         chosen = random.choice(size, random.binomial(size, rate), replace=False)
@@ -61,7 +72,7 @@ def sample_ngrams(places: list[str], rate: float, batches: Batches) -> Batches:
 
 def count_in_blocks(model: NgramModel, batches: Batches) -> Batches:
     """For each block and shard, the distinct training n-grams and their counts."""
-    for block in _rows(batches):
+    for block in single_rows(batches):
         ngrams = block_ngrams(block, model.order, training_only=True)
         numbers, examples = ranked(ngrams)
         ngrams, counts = ngrams.take(examples, axis=1), np.bincount(numbers).astype(np.uint32)
@@ -85,10 +96,9 @@ def count_in_shards(model: NgramModel, schema: pa.Schema, batches: Batches) -> B
 
 def write_tries(model: NgramModel, smoothing: Smoothing, batches: Batches) -> Batches:
     """Save the trie of each counted shard, and give its file name."""
-    for row in _rows(batches):
-        ngrams, counts = unpack_ngrams(row["ngrams"][0].as_py(), model.order), unpack(
-            row["counts"][0].as_py(), np.int64
-        )
+    for row in single_rows(batches):
+        ngrams = unpack_ngrams(row["ngrams"][0].as_py(), model.order)
+        counts = unpack(row["counts"][0].as_py(), np.int64)
         path = attempt_path(f"{model.folder}/tries", ".arrow")
         Trie.of(ngrams, counts, smoothing).save(path)
         yield pa.record_batch({"shard": row["shard"], "name": [path.rpartition("/")[2]]})
@@ -96,7 +106,7 @@ def write_tries(model: NgramModel, smoothing: Smoothing, batches: Batches) -> Ba
 
 def ask(model: NgramModel, batches: Batches) -> Batches:
     """For each block and shard, the distinct n-grams to look up."""
-    for block in _rows(batches):
+    for block in single_rows(batches):
         if model.shards:
             ngrams = block_ngrams(block, model.order)
             ngrams = ngrams.take(ranked(ngrams)[1], axis=1)
@@ -144,7 +154,3 @@ def score_block(model: NgramModel, block: pa.Table, answered: pa.Table) -> pa.Ta
         "score": log_totals(),
     }
     return pa.table(columns)
-
-
-def _rows(batches: Batches) -> Batches:
-    return (batch[index : index + 1] for batch in batches for index in range(len(batch)))

@@ -93,7 +93,7 @@ def test_the_smoothed_probabilities_of_a_context_sum_to_one():
 
 
 @pytest.mark.parametrize(
-    "order, sizes", [(3, Sizes()), (4, Sizes(block_bytes=9_000, shard_tokens=45))], ids=["whole", "cut"]
+    "order, sizes", [(3, Sizes()), (4, Sizes(block_bytes=9_000, shard_tokens=45, bucket_words=3))], ids=["whole", "cut"]
 )
 def test_scores_equal_those_of_a_plain_model_however_it_is_cut(spark, order, sizes):
     choose = random.Random(2)
@@ -133,6 +133,14 @@ def test_a_saved_model_is_mapped_and_prefers_new_text_in_order_to_the_same_words
     assert score_documents(documents(spark, []), model).collect() == []
 
 
+def test_a_saved_vocabulary_of_many_buckets_tells_known_words_from_new_ones(spark, output):
+    fit_model(documents(spark, [(1, "a b c d a")]), output, sizes=Sizes(bucket_words=1))
+    new = " ".join(f"new{number}" for number in range(50))
+    (row,) = score_documents(documents(spark, [(2, f"A d {new}")]), load_model(spark, output)).collect()
+    assert (row.n_tokens, row.n_known) == (53, 3)
+    assert row.base_score == pytest.approx(math.log10(3 * 2 * 2 / 12**53))
+
+
 def test_with_nothing_to_learn_from_every_score_is_zero(spark):
     model, scores = fit_and_score(documents(spark, [(1, "two words")]), F.lit(False))
     assert model.shards == [] and list(map(tuple, scores.collect())) == [(1, True, 3, 0, 0.0, 0.0)]
