@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.chat_template import rendered
 from rollbook.llm.common.tables import store, text_or_empty, with_fields
-from rollbook.operators.ordered import OrderedGroups, total
-from rollbook.plans.joins import lookup
+from rollbook.operators.ordered import OrderedGroups, crowded_groups, total
+from rollbook.plans.joins import lookup, union_all
 from rollbook.plans.lineage import release
 
 _MESSAGE = ["tree", "message_id"]
@@ -28,11 +28,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     Every row becomes a message, even a repeated one. Rows of one turn are ordered by role and then
     text, and those without a turn come last.
     """
-    rows = turns.select(
-        "conv_id", F.isnull("turn").alias("unplaced"), "turn", *(
-            text_or_empty(name).alias(name) for name in ("role", "text")
-        )
-    )
+    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.isnull("turn").alias("unplaced"), "turn", *said)
     logs = OrderedGroups.of(rows, "conv_id", ["unplaced", "turn", "role", "text"])
     numbered = logs.with_preceding(message_id=total(F.lit(1))).rows
     parent = "nullif(message_id - 1, -1) AS parent_id"
@@ -60,22 +57,31 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, loss_roles: Seque
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("gain"),
         *(text_or_empty(name).alias(name) for name in ("role", "text")),
     )
-    stretches, circling = _stretches(_least(nodes, "above", "gain"))
+    links = nodes.groupBy(_MESSAGE).agg(F.min(F.struct("above", "gain")).alias("link"))
+    stretches, circling = _stretches(links.select(*_MESSAGE, "link.*"))
     ranking = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
     ranked = _paths(stretches, circling).withColumn("branch", F.row_number().over(ranking))
-    steps = store(_steps(ranked.where(F.col("branch") <= branches), stretches))
-    release(*stretches, circling)
-
-    turns = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
-    spoken = steps.join(_least(nodes, "above", "gain", "role", "text"), _MESSAGE)
-    paths = spoken.groupBy(
-        F.col("tree.conv_id").alias("conv_id"), "branch", "leaf_id", "score"
-    ).agg(turns.alias("turns"))
+    chosen = store(ranked.where(F.col("branch") <= branches))
+    steps = store(_steps(chosen, stretches))
+    release(*stretches, circling, chosen)
+
+    said = nodes.select(*_MESSAGE, F.struct("above", "gain", "role", "text").alias("said"))
+    rows = union_all([said, steps.select(*_MESSAGE, F.struct("branch", "leaf_id", "score", "height").alias("step"))])
+    # The texts of an ordinary tree are shuffled once, by tree. Those of a crowded one are first spread by message.
+    is_crowded = F.xxhash64("tree").isin(list(crowded_groups(nodes, ["tree"])))
+    paths = _turns(rows.where(~is_crowded).repartition("tree")).union(_turns(rows.where(is_crowded)))
     return with_fields(paths, rendered(F.col("turns"), loss_roles)).drop("turns")
 
 
-def _least(nodes: DataFrame, *columns: str) -> DataFrame:
-    return nodes.groupBy(_MESSAGE).agg(F.min(F.struct(*columns)).alias("least")).select(*_MESSAGE, "least.*")
+def _turns(rows: DataFrame) -> DataFrame:
+    """The ``turns`` of each path from its root on, given rows with what a message ``said`` or a ``step`` on it."""
+    messages = rows.groupBy(_MESSAGE).agg(F.min("said").alias("said"), F.collect_list("step").alias("steps"))
+    return (
+        messages.select("tree", "said.role", "said.text", F.inline("steps"))
+        .groupBy("tree", "branch", "leaf_id", "score")
+        .agg(F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False).alias("turns"))
+        .select("tree.conv_id", "branch", "leaf_id", "score", "turns")
+    )
 
 
 def _stretches(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:

@@ -38,7 +38,7 @@ def best_paths(rows, branches):
     return paths
 
 
-def test_the_best_branches_are_formatted_and_read_back_exactly(spark):
+def test_the_best_branches_are_formatted_and_read_back_exactly(spark, any_group_size):
     choose = random.Random(1)
     parts = ["<turn>", "</turn>", "<text>", "<", "\\", "turn>", "/", "\n", "### Assistant: ", "😀", "﻿", "ok"]
 
