@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rollbook.llm.chat_template import rendered
 from rollbook.llm.common.tables import store, text_or_empty, with_fields
@@ -27,13 +28,34 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 
     Every row becomes a message, even a repeated one. Rows of one turn are ordered by role and then
     text, and those without a turn come last.
+
+    Where the turns of a conversation are consecutive integers they serve as its ``message_id``, and
+    its texts stay where they lie. The other conversations are sorted and numbered from 0.
     """
-    said = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.isnull("turn").alias("unplaced"), "turn", *said)
-    logs = OrderedGroups.of(rows, "conv_id", ["unplaced", "turn", "role", "text"])
-    numbered = logs.with_preceding(message_id=total(F.lit(1))).rows
+    number = F.col("turn") if isinstance(turns.schema["turn"].dataType, IntegralType) else F.lit(None)
+    rows = turns.select(
+        F.struct("conv_id").alias("tree"),
+        F.when(number >= 0, number).cast("bigint").alias("message_id"),
+        F.isnull("turn").alias("unplaced"),
+        "turn",
+        *(text_or_empty(name).alias(name) for name in ("role", "text")),
+    )
+    uses = rows.groupBy(_MESSAGE).agg(F.count("*").alias("uses"))
+    in_step = "sum(uses) = count(message_id) AND max(message_id) - min(message_id) = count(*) - 1 AS in_step"
+    irregular = store(uses.groupBy("tree").agg(F.expr(in_step)).where("NOT in_step").select("tree"))
+    if irregular.isEmpty():
+        release(irregular)
+        return _chained(rows)
+
+    order = ["unplaced", "turn", "role", "text"]
+    logs = OrderedGroups.of(lookup(rows, irregular, "tree", "left_semi"), "tree", order, sized_like=rows)
+    renumbered = store(_chained(logs.with_preceding(message_id=total(F.lit(1))).rows))
+    return _chained(lookup(rows, irregular, "tree", "left_anti")).union(renumbered)
+
+
+def _chained(numbered: DataFrame) -> DataFrame:
     parent = "nullif(message_id - 1, -1) AS parent_id"
-    return store(numbered.selectExpr("conv_id", "message_id", parent, "role", "text", "0D AS score"))
+    return numbered.selectExpr("tree.conv_id", "message_id", parent, "role", "text", "0D AS score")
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:

@@ -9,8 +9,10 @@ from rollbook.llm.chat_template import learned_text, parsed
 from rollbook.llm.reply_trees import format_reply_trees, thread_turns
 from rollbook.sources.database import literal_table
 from tests.llm.corpus import runs_python
+from tests.support.plans import physical_plan
 
 MESSAGE = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+TURN = "conv_id bigint, turn bigint, role string, text string"
 
 
 def messages(spark, rows):
@@ -88,11 +90,36 @@ def test_a_log_keeps_every_row_in_order_of_turn(spark, any_group_size):
         (1, 30, "user", "b"),
         (1, None, None, "z"),
     ]
-    turns = literal_table(spark, "conv_id bigint, turn bigint, role string, text string", reversed(log))
+    turns = literal_table(spark, TURN, reversed(log))
     found = thread_turns(turns).select("message_id", "parent_id", "role", "text").collect()
     expected = [(own, own - 1 if own else None, role or "", text or "") for own, (_, _, role, text) in enumerate(log)]
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_log_of_consecutive_turns_is_threaded_where_it_lies(spark, tmp_path):
+    log = [(conv_id, first + own, "user", "Hi") for conv_id, first in [(1, 0), (2, 1), (None, 7)] for own in range(3)]
+    literal_table(spark, TURN, log).write.parquet(str(tmp_path / "log"))
+    turns = spark.read.parquet(str(tmp_path / "log"))
+    threaded = thread_turns(turns)
+    assert set(threaded.inputFiles()) == set(turns.inputFiles()) and "Exchange" not in physical_plan(threaded)
+
+
+def test_orderly_and_disorderly_conversations_are_formatted_whole(spark):
+    numbers = {1: [0, 1, 2], 2: [1, 2], 3: [0, 0, 2], 4: [0, 2], 5: [0, 1, None], 6: [None], 7: [-1, 0], None: [3, 3]}
+    log = [(conv_id, turn, "user", str(place)) for conv_id, own in numbers.items() for place, turn in enumerate(own)]
+    found = read_back(format_reply_trees(thread_turns(literal_table(spark, TURN, reversed(log))))).collect()
+    assert len(found) == len(numbers)
+    assert {row.conv_id: [int(turn.text) for turn in row.turns] for row in found} == {
+        conv_id: list(range(len(own))) for conv_id, own in numbers.items()
+    }
+
+
+def test_turns_need_not_be_integers(spark):
+    log = [(1, 1.5, "user", "b"), (1, 0.5, "user", "a")]
+    threaded = thread_turns(literal_table(spark, "conv_id bigint, turn double, role string, text string", log))
+    assert {row.text: row.parent_id for row in threaded.collect()} == {"a": None, "b": 0}
+
+
 def test_an_empty_table(spark):
     assert format_reply_trees(messages(spark, [])).collect() == []
+    assert thread_turns(literal_table(spark, TURN)).collect() == []
