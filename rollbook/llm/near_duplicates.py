@@ -6,11 +6,13 @@ connected components of those links. No bucket is capped, and the pairs of a buc
 
 1. Each text is compared with the leader of each of its buckets, the member with most neighbors.
    That joins a group of near copies, however large, at a cost in proportion to its size.
-2. In the buckets that still span several components, the texts outside the leader's component are
+2. A passage that many documents quote crowds a bucket with texts that are not near copies. Counting
+   shingles there rules out, with no comparison, those that have too much of their own to resemble another.
+3. In the buckets that still span several components, the texts outside the leader's component are
    compared with all the others, so no link that could change a class is missed.
 
-Both steps work in tiles: sets of texts of bounded size that one task compares, and of whose links
-it reports a spanning forest.
+Texts are compared in tiles: sets of bounded size that one task takes, and of whose links it
+reports a spanning forest.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from rollbook.errors import UsageError
 from rollbook.llm.bagminhash import signatures
 from rollbook.llm.common.arrays import as_lists, bounds_of, salted
-from rollbook.llm.common.batches import Batches, runs, text_function, whole_groups
+from rollbook.llm.common.batches import Batches, runs, text_chunks, text_function, whole_groups
 from rollbook.llm.common.tables import store, text_digest, text_or_empty, unused_name
 from rollbook.llm.shingles import shingle_bags, similarities
 from rollbook.operators.components import connected_components
@@ -37,6 +39,12 @@ from rollbook.plans.sizing import shuffle_partitions, tile_rows
 # In a block of texts, a long one takes a further place for every so many bytes.
 _BYTES_PER_PLACE = 4_096
 
+# Counting a text's shingles costs about as much as comparing it with a few blocks, so smaller buckets are left as is.
+_CROWDED_BLOCKS = 4
+
+# Bounds on an overlap give way by this many shingles, so that rounding rules out no pair at the threshold.
+_LEEWAY = 1e-3
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -76,6 +84,14 @@ class Likeness:
             roots = np.concatenate([nodes[tile][self._roots(texts[tile])] for tile in runs(batch["tile"].to_numpy())])
             yield pa.record_batch({"one": nodes[nodes != roots], "other": roots[nodes != roots]})
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        """Replace each ``text`` by a row for each ``shingle`` that it has, with its ``weight``."""
+        for chunk in text_chunks(batches):
+            bags = shingle_bags(chunk["text"], self.shingle_words)
+            holders = chunk.drop_columns("text").take(bags.owners)
+            shingles = holders.append_column("shingle", pa.array(bags.elements.view(np.int64)))
+            yield shingles.append_column("weight", pa.array(bags.weights))
+
     def _roots(self, texts: pa.Array) -> np.ndarray:
         similar = similarities(shingle_bags(texts, self.shingle_words)) >= self.threshold
         roots, lowest = None, np.arange(len(texts))
@@ -128,7 +144,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     links = _links(_leader_tiles(members), texts, likeness)
     components = connected_components(links)
-    unsettled = _unsettled(members, components)
+    unsettled = _thinned(_unsettled(members, components), texts, likeness)
     if not unsettled.isEmpty():
         components = connected_components(links.union(_links(_remaining_tiles(unsettled), texts, likeness)))
 
@@ -181,19 +197,68 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that may hold a further link, with their ``component`` and the leader's as ``main``."""
+    """The members of buckets that may hold a further link, with their ``component`` and the leader's as ``main``.
+
+    A bucket ``is_crowded`` if its texts fill more than a few blocks.
+    """
     labeled = _with_component(members, components)
     open_buckets = (
         labeled.groupBy("bucket")
         .agg(
             F.expr("max(component) FILTER (WHERE node = leader.node) AS main"),
             F.expr("count(*) > 2 AND min(component) < max(component) AS is_open"),
+            (F.sum("places") > _CROWDED_BLOCKS * _block_places(members)).alias("is_crowded"),
         )
         .where("is_open")
     )
     return store(lookup(labeled, open_buckets.drop("is_open"), "bucket"))
 
 
+def _block_places(rows: DataFrame) -> int:
+    return 2 * tile_rows(rows.sparkSession)
+
+
+def _thinned(unsettled: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out of crowded buckets the texts that provably resemble no member of another component."""
+    crowded = unsettled.where("is_crowded")
+    if crowded.isEmpty():
+        return unsettled
+    surpluses = _surpluses(texts.join(crowded.select("node", "component").distinct(), "node"), likeness)
+    hopeful = crowded.join(surpluses, "node")
+    best = hopeful.groupBy("bucket").agg(F.max("surplus").alias("best"))
+    kept = lookup(hopeful, best, "bucket").where(F.col("surplus") + F.col("best") >= -_LEEWAY)
+    thinned = store(unsettled.where("NOT is_crowded").union(kept.select(unsettled.columns)))
+    release(unsettled, surpluses)
+    return thinned
+
+
+def _surpluses(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``surplus`` of each ``node`` that may resemble one of another ``component``.
+
+    Two texts overlap in no more shingles than either has in common with all other components. To
+    reach a threshold t, that must be t of its own shingles, and 2t / (1 + t) of the mean of both.
+    The surplus is what a text has beyond the latter share, so those of near copies add up to 0 or more.
+    """
+    holdings = texts.select("node", "component", "text").mapInArrow(
+        likeness.list_shingles, "node bigint, component bigint, shingle bigint, weight bigint"
+    )
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = store(holdings.groupBy("shingle").agg(is_common).where("is_common"))
+    size, shared, threshold = F.sum("weight"), F.expr("sum(if(is_common, weight, 0))"), likeness.threshold
+    surpluses = store(
+        lookup(holdings, common, "shingle", "left")
+        .groupBy("node")
+        .agg(
+            (shared - threshold * size >= -_LEEWAY).alias("may_link"),
+            (shared - 2 * threshold / (1 + threshold) * size).alias("surplus"),
+        )
+        .where("may_link")
+        .drop("may_link")
+    )
+    release(common)
+    return surpluses
+
+
 def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
     """Tiles in which every text outside a bucket's main component meets all other members.
 
@@ -203,7 +268,7 @@ def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
     home = F.struct("leader", (F.col("component") == F.col("main")).alias("is_linked"))
     homes = store(unsettled.groupBy("node", "places").agg(F.xxhash64(F.max(home)).alias("home")))
     queued = OrderedGroups.of(homes, "home", "node").with_preceding(taken=total(F.col("places"))).rows
-    block = F.xxhash64("home", F.floor(F.col("taken") / (2 * tile_rows(homes.sparkSession))))
+    block = F.xxhash64("home", F.floor(F.col("taken") / _block_places(homes)))
     seated = store(unsettled.join(queued.select("node", block.alias("block")), "node"))
 
     cells = seated.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))

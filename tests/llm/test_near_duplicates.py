@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rollbook.llm import near_duplicates
 from rollbook.llm.bagminhash import Bags, signatures
 from rollbook.llm.common.arrays import mix
 from rollbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -98,6 +99,35 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, configure, rows, grou
     assert [(row.class_id, row.class_size) for row in found] == [expected[row.text or ""] for row in found]
 
 
+def test_texts_that_only_quote_one_passage_are_not_compared_with_each_other(spark, configure, monkeypatch):
+    configure({GROUP_ROWS_SETTING: 100})
+    monkeypatch.setattr(near_duplicates, "_CROWDED_BLOCKS", 1)
+    # The passage has 96 shingles, so two texts are near copies if they add 24 words or fewer between them.
+    passage, added = prose(100, seed=1), [10, 12, 14, *[15] * 100, *[25] * 100]
+    rows = [(own, " ".join([passage, *(f"w{own}x{word}" for word in range(count))])) for own, count in enumerate(added)]
+    remaining_tiles, left_in_crowds = near_duplicates._remaining_tiles, []
+
+    def counting(unsettled):
+        left_in_crowds.append(unsettled.where("is_crowded").select("node").distinct().count())
+        assert unsettled.groupBy("bucket").count().where("count > 20").isEmpty()
+        return remaining_tiles(unsettled)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counting)
+    found = {row.doc_id: row.class_id for row in near_duplicate_classes(documents(spark, rows)).collect()}
+    assert found == {own: own if own > 2 else 0 for own, _ in rows}
+    assert sum(left_in_crowds) <= 3
+
+
+def test_thinning_every_bucket_loses_no_link(spark, rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_BLOCKS", 0)
+    choose, passage = random.Random(3), prose(100, seed=7)
+    # Endings that begin alike make small groups of near copies, which the leader of the passage's buckets is not in.
+    endings = [prose(choose.randint(12, 60), seed=choose.randrange(300, 340)) for _ in range(120)]
+    rows = [*rows, *((20_000 + own, f"{passage} {ending}") for own, ending in enumerate(endings))]
+    found, expected = near_duplicate_classes(documents(spark, rows)).collect(), true_classes(rows)
+    assert [(row.class_id, row.class_size) for row in found] == [expected[row.text or ""] for row in found]
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(100, seed=1)
     docs = documents(
