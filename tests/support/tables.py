@@ -111,3 +111,9 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         for row in values(expected.to_pylist())
     ]
     assert values(found.to_pylist()) == rounded
+
+
+def assert_result(result: DataFrame, columns: str, rows: list[tuple]) -> None:
+    """Compare the names and types of the columns, and the rows as ``values`` sorts them."""
+    assert ", ".join(map(" ".join, result.dtypes)) == columns
+    assert values(result) == rows

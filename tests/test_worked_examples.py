@@ -1,16 +1,31 @@
 """Reports against answers worked out by hand, with the types of their columns. All rows are made up."""
 
 from datetime import date, datetime
+from hashlib import sha256
 
 from pytest import approx
 
 from rollbook.integrity.gates import email_gate_update
-from rollbook.reports.attendance import absence_streaks
-from rollbook.reports.enrollment import cohort_retention
-from rollbook.reports.grades import student_transcript
+from rollbook.reports.attendance import absence_streaks, weekly_attendance_trend
+from rollbook.reports.enrollment import (
+    cohort_retention,
+    cross_department_teaching,
+    enrollment_rollup,
+    inactive_students,
+    offering_seat_usage,
+)
+from rollbook.reports.grades import course_retakes, grade_distribution, overdue_grades, student_transcript
 from rollbook.reports.timetable import double_bookings, timetable_clashes
-from rollbook.reports.trail import enrollment_history, offering_seat_timeline
-from tests.support.tables import change, table_rows, values
+from rollbook.reports.trail import (
+    audit_sample,
+    enrollment_as_of,
+    enrollment_history,
+    late_record_changes,
+    offering_seat_timeline,
+)
+from rollbook.reports.views import sql_views
+from rollbook.writes.enroll import offering_waitlist
+from tests.support.tables import assert_result, call, change, table_rows
 
 ENROLLMENT = "enrollment_id student_id offering_id grade"
 
@@ -43,11 +58,6 @@ EVENTFUL_TRAIL = table_rows(
 )
 
 
-def assert_result(result, columns, rows):
-    assert ", ".join(map(" ".join, result.dtypes)) == columns
-    assert values(result) == rows
-
-
 def test_a_transcript_weighs_by_credits_and_counts_a_failure_as_attempted(spark, campus):
     graded = table_rows(ENROLLMENT, *[("E5", "S1", "O4", "b+")] * 2, ("E6", "S1", "O3", "F"), ("E7", "S2", "O1", "W"))
     assert_result(
@@ -141,3 +151,184 @@ def test_an_update_is_judged_by_the_email_that_the_row_would_have(spark, campus)
             (4, "S5", "none", "a@b.c", None),
         ],
     )
+
+
+def test_any_status_takes_a_seat_and_a_copy_takes_none(spark, campus):
+    added = table_rows(ENROLLMENT, *[("E5", "S3", "O2", "W")] * 2, ("E6", "S3", "O9", None))
+    assert_result(
+        offering_seat_usage(spark, campus(enrollment=added)),
+        "offering_id string, max_capacity int, seats_taken bigint, seats_free bigint, state string",
+        [
+            ("O1", 3, 1, 2, "open"),
+            ("O2", 2, 3, 0, "overfull"),
+            ("O3", None, 1, None, "unlimited"),
+            ("O4", 0, 0, 0, "full"),
+        ],
+    )
+
+
+def test_asking_again_does_not_change_a_place_on_the_waitlist(spark, campus):
+    asked = ["S1 O1", "S4 O1", "S9 O1", "S3 O1", "S2 O1", "S4 O2", "S3 O2", "S4 O2", "S4 O3"]
+    requests = [call(seq, student_id=pair[:2], offering_id=pair[3:]) for seq, pair in enumerate(asked, start=1)]
+    assert_result(
+        offering_waitlist(spark, campus(enroll_requests=requests)),
+        "offering_id string, student_id string, first_request_seq bigint, attempts bigint, position bigint",
+        [("O1", "S2", 5, 1, 1), ("O2", "S3", 7, 1, 2), ("O2", "S4", 6, 2, 1)],
+    )
+
+
+def test_enrollments_and_credits_add_up_in_a_rollup_and_students_do_not(spark, campus):
+    added = table_rows(ENROLLMENT, *[("E5", "S1", "O4", None)] * 2, ("E6", None, "O4", None), ("E7", "S4", "O9", None))
+    assert_result(
+        enrollment_rollup(spark, campus(enrollment=added)),
+        "level string, dept_id string, semester_id string, enrollments bigint, students bigint, credits bigint",
+        [
+            ("department", "ART", None, 4, 3, 12),
+            ("department", "GEO", None, 2, 1, 6),
+            ("department_semester", "ART", "AUT2024", 1, 1, 4),
+            ("department_semester", "ART", "SPR2025", 3, 3, 8),
+            ("department_semester", "GEO", "SPR2025", 2, 1, 6),
+            ("semester", None, "AUT2024", 1, 1, 4),
+            ("semester", None, "SPR2025", 5, 3, 14),
+            ("total", None, None, 6, 3, 18),
+        ],
+    )
+
+
+def test_a_student_in_two_departments_is_at_home_in_the_first(spark, campus):
+    added = table_rows(ENROLLMENT, ("E5", "S4", "O4", None), ("E6", "S9", "O4", None))
+    assert_result(
+        cross_department_teaching(spark, campus(enrollment=added, student=[{"student_id": "S3", "dept_id": "ECO"}])),
+        "teaching_dept_id string, home_dept_id string, enrollments bigint, students bigint, share double",
+        [("ART", "ART", 2, 1, 0.5), ("ART", "ECO", 1, 1, 0.25), ("ART", "GEO", 1, 1, 0.25), ("GEO", "ECO", 1, 1, 1)],
+    )
+
+
+def test_a_padded_or_missing_status_is_not_active(spark, campus):
+    added = table_rows(
+        "enrollment_id student_id offering_id enrollment_date status",
+        *[("E5", "S5", "O1", date(2024, 8, 1), "Active ")] * 2,
+        ("E6", "S5", "O9", date(2024, 8, 2), None),
+        ("E7", "S6", "O1", None, "ÁCTIVE"),
+    )
+    assert_result(
+        inactive_students(spark, campus(enrollment=added, student=table_rows("student_id", ("S5",), ("S6",), (None,)))),
+        "student_id string, past_enrollments bigint, last_enrollment_date date",
+        [("S4", 0, None), ("S5", 2, date(2024, 8, 2))],
+    )
+
+
+def test_only_grades_from_a_to_f_enter_a_pass_rate(spark, campus):
+    grades = ["a-", "B+", "D", "F", "I", "W", "A+", "C "]
+    added = table_rows(ENROLLMENT, *((f"G{place}", "S4", "O3", grade) for place, grade in enumerate(grades)))
+    assert_result(
+        grade_distribution(spark, campus(enrollment=added * 2)),
+        "course_id string, a_count bigint, b_count bigint, c_count bigint, d_count bigint, f_count bigint,"
+        " i_count bigint, w_count bigint, ungraded bigint, off_scale bigint, pass_rate double",
+        [("ART1", 2, 1, 0, 1, 1, 1, 1, 1, 2, 0.8), ("ART2", 0, 0, 0, 0, 0, 0, 0, 2, 0, None)],
+    )
+
+
+def test_a_retake_needs_another_semester(spark, campus):
+    added = table_rows(ENROLLMENT, ("E5", "S3", "O1", "f"), ("E6", "S3", "O3", "C"), ("E7", "S2", "O2", "B"))
+    assert_result(
+        course_retakes(spark, campus(enrollment=added)),
+        "student_id string, course_id string, attempts bigint, first_semester_id string, first_grade string,"
+        " last_semester_id string, last_grade string",
+        [("S3", "ART1", 2, "AUT2024", "f", "SPR2025", "C")],
+    )
+
+
+def test_only_a_valid_pending_grade_ends_a_delay(spark, campus):
+    added = table_rows(ENROLLMENT, ("E5", "S2", "O1", None), ("E6", "S3", "O1", None), *[("E7", "S4", "O1", None)] * 2)
+    pending = [call(1, enrollment_id="E5", grade="b"), call(2, enrollment_id="E6", grade="A+")]
+    assert_result(
+        overdue_grades(spark, campus(enrollment=added, grade_requests=pending)),
+        "faculty_id string, semester_id string, enrollments bigint, missing bigint, offerings bigint, days_overdue int",
+        [("T1", "AUT2024", 4, 2, 1, 32)],
+    )
+
+
+def test_a_moving_rate_covers_calendar_weeks_and_follows_corrections(spark, campus):
+    marks = table_rows(
+        "attendance_id enrollment_id attendance_date status",
+        (6, "E1", date(2024, 9, 4), "absent"),
+        (7, "E1", date(2024, 9, 8), "Present"),
+        (8, "E1", date(2024, 9, 9), "Excused"),
+        (9, "E1", date(2024, 9, 30), "Late"),
+    )
+    assert_result(
+        weekly_attendance_trend(spark, campus(attendance=marks)),
+        "dept_id string, week_start date, marks bigint, attended bigint, rate double, rate_4_weeks double",
+        [
+            ("ART", date(2024, 9, 2), 3, 2, approx(2 / 3), approx(2 / 3)),
+            ("ART", date(2024, 9, 9), 1, 0, 0, 0.5),
+            ("ART", date(2024, 9, 30), 1, 1, 1, 0.5),
+        ],
+    )
+
+
+def test_the_past_is_rebuilt_by_the_time_of_a_write_and_not_of_its_logging(spark, campus):
+    trail = table_rows(
+        "audit_id enrollment_id student_id offering_id action_type action_date",
+        (21, "E5", "S1", "O2", "UPDATE", datetime(2023, 10, 1)),
+        (22, "E5", "S1", "O1", "INSERT", datetime(2023, 9, 1)),
+        (23, "E5", "S1", "O2", "DELETE", datetime(2023, 10, 1, 0, 0, 1)),
+        (24, "E6", "S2", "O1", "INSERT", datetime(2023, 9, 2)),
+        (25, "E6", "S2", "O1", "DELETE", datetime(2023, 9, 2)),
+        (26, "E7", None, "O1", "UPDATE", datetime(2023, 9, 3)),
+    )
+    assert_result(
+        enrollment_as_of(spark, campus(enrollment_audit=trail)),
+        "enrollment_id string, student_id string, offering_id string, last_changed timestamp_ntz",
+        [("E5", "S1", "O2", datetime(2023, 10, 1)), ("E7", None, "O1", datetime(2023, 9, 3))],
+    )
+
+
+def test_a_change_is_late_from_the_thirty_first_day(spark, campus):
+    trail = table_rows(
+        "audit_id enrollment_id offering_id action_type action_date changed_by",
+        (21, "E1", "O1", "UPDATE", datetime(2025, 1, 13, 23), "dean"),
+        (22, "E1", "O1", "UPDATE", datetime(2025, 1, 14), "dean"),
+        (23, None, "O1", "DELETE", datetime(2025, 1, 20), "dean"),
+        (24, "E5", "O1", "INSERT", datetime(2025, 2, 1), "dean"),
+        (25, "E1", "O1", "UPDATE", datetime(2025, 1, 13), "portal"),
+    )
+    assert_result(
+        late_record_changes(spark, campus(enrollment_audit=trail)),
+        "changed_by string, semester_id string, changes bigint, late_changes bigint, late_enrollments bigint,"
+        " max_delay_days int",
+        [("dean", "AUT2024", 3, 2, 1, 37)],
+    )
+
+
+def test_a_sampled_record_weighs_as_much_as_those_it_stands_for(spark, campus):
+    ids = range(100, 140)
+    drawn = sorted(ids, key=lambda own: sha256(f"review:{own}".encode()).digest())[:25]
+    assert_result(
+        audit_sample(spark, campus(enrollment_audit=[{"audit_id": own, "action_type": "INSERT"} for own in ids])),
+        "audit_id bigint, enrollment_id string, changed_by string, action_type string, group_size bigint,"
+        " weight double",
+        [(10, "E1", "portal", "INSERT", 1, 1), *((own, None, None, "INSERT", 40, 1.6) for own in sorted(drawn))],
+    )
+
+
+def test_tables_count_copies_and_views_do_not(spark, campus):
+    added = table_rows(ENROLLMENT, *[("E5", "S4", "O1", None)] * 2, ("E6", "S9", "O1", None))
+    assert_result(
+        sql_views(spark, campus(enrollment=added)),
+        "name string, kind string, column_count int, row_count bigint",
+        [
+            ("attendance", "table", 4, 3),
+            ("course", "table", 5, 4),
+            ("course_offering", "table", 7, 4),
+            ("department", "table", 6, 3),
+            ("department_summary", "view", 5, 3),
+            ("enrollment", "table", 6, 7),
+            ("enrollment_audit", "table", 7, 1),
+            ("faculty", "table", 8, 3),
+            ("semester", "table", 4, 2),
+            ("student", "table", 9, 4),
+            ("student_courses", "view", 8, 5),
+        ],
+    )
