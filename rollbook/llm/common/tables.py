@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from rollbook.plans.lineage import materialize
 from rollbook.sources.database import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
@@ -45,17 +46,29 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free the shuffle files of each write made inside as soon as it is done.
 
     They can be as large as the corpus, and Spark would keep them until its next garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession, megabytes: int = 4) -> AbstractContextManager[None]:
+    """Hand Python about this much at a time in each job run inside.
+
+    A batch is held off the heap both by the executor and by its Python worker, which keeps the room afterwards.
+    """
+    return _setting(spark, _ARROW_BATCH_BYTES, str(megabytes * 10**6))
 
 
 def store(rows: DataFrame) -> DataFrame:

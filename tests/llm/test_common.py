@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.common.arrays import ranked
 from rollbook.llm.common.batches import chunk_slices, single_groups
 from rollbook.llm.common.spans import matches, merged, redacted, running
+from rollbook.llm.common.tables import small_batches
 from rollbook.llm.common.words import ALPHANUMERIC, Words
 from rollbook.sources.database import literal_table
 from tests.llm.corpus import alphanumeric_words
@@ -66,3 +67,14 @@ def test_spans_count_code_points_and_merge_where_they_overlap_or_touch(spark):
     assert list(map(tuple, found)) == [(3, 5, "12", "😀﻿b", "é"), (6, 9, "345", "é", "")]
     assert list(map(tuple, stretches)) == [(0, 1), (3, 8)]
     assert hidden == "_﻿b_5"
+
+
+def test_batches_are_small_only_inside_the_context(spark):
+    def largest_batch():
+        texts = spark.range(500, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+        sizes = texts.mapInArrow(lambda own: (pa.record_batch({"size": [each.nbytes]}) for each in own), "size bigint")
+        return max(row.size for row in sizes.collect())
+
+    with small_batches(spark, megabytes=1):
+        assert largest_batch() < 1_100_000
+    assert largest_batch() >= 5_000_000
