@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common.tables import read_table, store
+from rollbook.llm.common.tables import read_table, small_batches, store
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.line_templates import drop_recurring_lines
 from rollbook.llm.near_duplicates import drop_near_duplicates
@@ -22,6 +22,9 @@ from rollbook.plans.lineage import release
 # of that copy which no longer resembles its original, where the next stage removes the copy whole.
 BOILERPLATE_DOCUMENTS = 5
 
+# The words of a larger batch are tokenized sooner, but the earlier stages have left the executors less room.
+TOKENIZER_MEGABYTES = 16
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that break no quality rule."""
@@ -31,7 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and the documents that had no others. ``n_chars`` follows a text that changed."""
     textless = F.struct("*").withField("text", F.lit("")).alias("row")
-    cleaned = drop_recurring_lines(docs.select("doc_id", "text", textless), BOILERPLATE_DOCUMENTS)
+    with small_batches(spark):
+        cleaned = drop_recurring_lines(docs.select("doc_id", "text", textless), BOILERPLATE_DOCUMENTS)
     changed = F.size("dropped_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -41,7 +45,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies and near copies."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +56,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return each piece with its token ids and its place in a sequence."""
-    return place_pieces(cut_pieces(docs))
+    with small_batches(spark, TOKENIZER_MEGABYTES):
+        return place_pieces(cut_pieces(docs))
 
 
 STAGES = [
