@@ -18,10 +18,6 @@ from rollbook.llm.packing import cut_pieces, place_pieces
 from rollbook.llm.quality import drop_low_quality
 from rollbook.plans.lineage import release
 
-# A line that fewer documents share usually comes from a copy. Dropping it would leave a fragment
-# of that copy which no longer resembles its original, where the next stage removes the copy whole.
-BOILERPLATE_DOCUMENTS = 5
-
 # The words of a larger batch are tokenized sooner, but the earlier stages have left the executors less room.
 TOKENIZER_MEGABYTES = 16
 
@@ -32,10 +28,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that had no others. ``n_chars`` follows a text that changed."""
+    """Keep a line that two or more documents share only in the first, and drop the documents that had no others.
+
+    ``n_chars`` follows a text that changed.
+    """
     textless = F.struct("*").withField("text", F.lit("")).alias("row")
     with small_batches(spark):
-        cleaned = drop_recurring_lines(docs.select("doc_id", "text", textless), BOILERPLATE_DOCUMENTS)
+        cleaned = drop_recurring_lines(docs.select("doc_id", "text", textless), min_documents=2)
     changed = F.size("dropped_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

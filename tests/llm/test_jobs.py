@@ -67,6 +67,14 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
     assert {piece.doc_id for piece in pieces} == {row.doc_id for row in kept}
 
 
+@pytest.mark.parametrize("holders", [2, 4])
+def test_a_passage_that_a_few_unrelated_documents_share_stays_only_in_the_first(spark, tmp_path, holders):
+    passage, own = prose(60, seed=100), [prose(200, seed) for seed in range(holders)]
+    rows = [(doc_id, f"{text}\n{passage}") for doc_id, text in enumerate(own)]
+    kept = corpus_pipeline.remove_boilerplate(spark, documents(spark, rows), str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == [rows[0], *enumerate(own[1:], start=1)]
+
+
 def test_a_pipeline_whose_first_stage_keeps_nothing_returns_nothing(spark, tmp_path):
     literal_table(spark, "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     documents(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
