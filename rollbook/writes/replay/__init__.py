@@ -3,5 +3,6 @@
 ``edits`` parses the requests and checks their values. ``keys`` works out which ``cells`` each
 statement may touch and counts their stored holders. ``statement`` decides one statement against
 those counts, ``merge`` writes the statements that pass into the tables, and ``job`` runs it all.
-``deliveries`` puts the calls to enroll and to grade into the same sequence.
+``deliveries`` puts the calls to enroll and to grade into the same sequence, and ``calls`` decides
+those of them that need no turn among the statements.
 """
